@@ -8,8 +8,6 @@ Spark sums those in one pass into at most 12 rows for each of 4,095 month masks.
 sums equals the fit on all series, and comes back as one linear formula per mask and month.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -49,7 +47,7 @@ def low_rank_completion(panel: DataFrame, n_patterns: int = 2, min_months: int =
         monthwise(lambda other: F.sum(F.col("log") * other), "logs").alias("products"),
     )
     formulas = moments.groupBy("product_class").applyInPandas(
-        partial(_fit_class, n_patterns=n_patterns),
+        lambda sums: _fit_class(sums, n_patterns),
         "product_class string, mask int, month int, slopes array<double>, intercept double",
     )
     fitted = F.exp(F.col("mean_log") + F.col("intercept") + dot("slopes", "logs"))
@@ -61,7 +59,7 @@ def low_rank_completion(panel: DataFrame, n_patterns: int = 2, min_months: int =
     )
 
 
-def _fit_class(sums: pd.DataFrame, *, n_patterns: int) -> pd.DataFrame:
+def _fit_class(sums: pd.DataFrame, n_patterns: int) -> pd.DataFrame:
     sums = sums.sort_values(["mask", "month"])
     n = MONTHS_PER_YEAR
     masks = sums["mask"].to_numpy()[::n]

@@ -1,6 +1,5 @@
 """Seasonal segments: groups of outlets whose year has a similar shape, found by k-means."""
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -136,13 +135,13 @@ def _starting_centres(shapes: DataFrame, n_clusters: int, seed: int) -> DataFram
         .where(drawn)
         .groupBy("product_class")
         .applyInPandas(
-            partial(_cluster_sample, n_clusters=n_clusters, seed=seed),
+            lambda sample: _cluster_sample(sample, n_clusters, seed),
             "product_class string, cluster_id int, mean_shape array<double>",
         )
     )
 
 
-def _cluster_sample(sample: pd.DataFrame, *, n_clusters: int, seed: int) -> pd.DataFrame:
+def _cluster_sample(sample: pd.DataFrame, n_clusters: int, seed: int) -> pd.DataFrame:
     points = np.stack(sample.sort_values("outlet_id")["shape"])
     random = np.random.default_rng(seed)
     runs = [_k_means(points, n_clusters, random) for _ in range(_SEED_RESTARTS)]

@@ -1,5 +1,6 @@
 """Stored Parquet tables: those published as a whole, and those maintained by partition."""
 
+import json
 import posixpath
 import re
 from collections.abc import Callable, Collection, Sequence
@@ -43,16 +44,15 @@ class PublishedTable:
 
     def label(self) -> str | None:
         """The label of the current edition; None if nothing is published."""
-        if not (editions := self.editions()):
-            return None
-        with self._file_system.open_input_stream(self._marker(editions[-1])) as marker:
-            return marker.read().decode()
+        editions = self.editions()
+        return self._read_marker(editions[-1])["label"] if editions else None
 
-    def read(self) -> DataFrame:
-        """The current edition."""
+    def read(self, edition: int | None = None) -> DataFrame:
+        """The current edition, or an earlier one."""
         if not (editions := self.editions()):
             raise FileNotFoundError(f"Nothing is published at {self.path}")
-        return self.spark.read.parquet(literal_path(self._folder(editions[-1])))
+        number = edition or editions[-1]
+        return self._scan(number, StructType.fromJson(self._read_marker(number)["schema"]))
 
     def read_all(self, schema: str) -> DataFrame:
         """All editions together, for tables to which each edition adds rows."""
@@ -79,12 +79,22 @@ class PublishedTable:
         """
         number = max(self._started_editions(), default=0) + 1
         rows.write.partitionBy(*partition_by).parquet(self._folder(number))
-        stored = self.spark.read.schema(rows.schema).parquet(literal_path(self._folder(number)))
+        stored = self._scan(number, rows.schema)
         if check:
             check(stored)
-        with self._file_system.open_output_stream(self._marker(number)) as marker:
-            marker.write(label.encode())
-        return stored.select(*rows.columns)
+        draft = f"{self._marker(number)}.draft"
+        with self._file_system.open_output_stream(draft) as marker:
+            marker.write(json.dumps({"label": label, "schema": rows.schema.jsonValue()}).encode())
+        self._file_system.move(draft, self._marker(number))
+        return stored
+
+    def _scan(self, number: int, schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(literal_path(self._folder(number))).select(*schema.names)
+
+    def _read_marker(self, number: int) -> dict:
+        with self._file_system.open_input_stream(self._marker(number)) as marker:
+            return json.loads(marker.read())
 
     def _started_editions(self) -> list[int]:
         entries = self._file_system.get_file_info(fs.FileSelector(self._base, allow_not_found=True))
