@@ -7,7 +7,7 @@ from fullyear.functions.arithmetic import measure_totals, or_zero, ratio
 from fullyear.functions.text import normalize_code, source_matches
 from fullyear.operators.catalog import catalog_listings, recode_product_class
 from fullyear.operators.joins import join_lookup
-from fullyear.operators.lines import kept_lines
+from fullyear.operators.lines import join_by_code, kept_lines
 from fullyear.schemas import MEASURES, PERIOD, TOTAL_TYPE
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.workspace import materialize
@@ -48,7 +48,7 @@ def unmatched_products(
     kept = kept_lines(sales, settings).where(F.isnotnull("product_code"))
     reason = F.when(F.isnull("has_class"), "unlisted").when(~F.col("has_class"), "other_type")
     return (
-        join_lookup(kept, listed, ["product_code"], "left")
+        join_by_code(kept, listed, "left")
         .withColumn("reason", reason)
         .where(F.isnotnull("reason"))
         .groupBy("product_code", "reason")
@@ -67,7 +67,7 @@ def catalog_duplicate_impact(
         .where(F.col("n_listings") > 1)
     )
     sold = (
-        join_lookup(kept_lines(sales, settings), repeated, ["product_code"], "semi")
+        join_by_code(kept_lines(sales, settings), repeated)
         .groupBy("product_code")
         .agg(F.count("*").alias("n_lines"), *measure_totals())
     )

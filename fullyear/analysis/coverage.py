@@ -9,6 +9,7 @@ from fullyear.functions.text import source_matches
 from fullyear.operators.catalog import classify_catalog
 from fullyear.operators.estimates import attach_profile
 from fullyear.operators.joins import join_lookup
+from fullyear.operators.lines import join_by_code
 from fullyear.operators.ordering import MEDIAN, exact_quantiles, largest_group
 from fullyear.operators.panel import on_calendar
 from fullyear.operators.series import complete_series_indices, drop_missing_indices
@@ -28,7 +29,7 @@ def coverage_gaps(sales: DataFrame, catalog: DataFrame, settings: Settings = DEF
     lines = on_calendar(sales.where(F.isnotnull("outlet_id")))
     counts = source_matches(settings.source_pattern) & F.col("listed")
     months = (
-        join_lookup(lines, listed.distinct(), ["product_code"], "left")
+        join_by_code(lines, listed.distinct(), "left")
         .groupBy("outlet_id", "running_month")
         .agg(F.count("*").alias("n_lines"), (F.count_if(counts) > 0).alias("present"))
     )

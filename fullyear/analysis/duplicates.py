@@ -12,7 +12,7 @@ from fullyear.functions.fingerprints import bag_fingerprint
 from fullyear.functions.periods import is_period_file
 from fullyear.operators.components import connected_components
 from fullyear.operators.joins import join_lookup
-from fullyear.operators.lines import cast_period, kept_lines, stamp_period
+from fullyear.operators.lines import cast_period, kept_lines, normalize_codes, stamp_period
 from fullyear.schemas import LINE_FIELDS, MEASURES, PERIOD
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.workspace import materialize
@@ -58,7 +58,7 @@ def linked_outlet_ids(
     triple = ("product_code", *MEASURES)
     is_whole = F.isnotnull("product_code") & F.isnotnull("units") & F.isnotnull("revenue")
     months = materialize(
-        kept_lines(sales, settings)
+        normalize_codes(kept_lines(sales, settings))
         .select("outlet_id", *PERIOD, *triple)
         .distinct()
         .groupBy("outlet_id", *PERIOD, is_whole.alias("is_basket"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fullyear.operators.joins import join_lookup
-from fullyear.operators.lines import counted_lines, kept_lines, match_catalog
+from fullyear.operators.lines import counted_lines, product_lines
 from fullyear.operators.ordering import MEDIAN, running_totals
 from fullyear.operators.profile import normalize_profile, paired_indices
 from fullyear.operators.series import conditional_indices, outlet_coverage
@@ -56,8 +56,7 @@ def approx_product_reach(sales: DataFrame, settings: Settings = DEFAULTS) -> Dat
     """In about how many outlets each product was sold in each year."""
     outlets = F.hll_sketch_estimate(F.hll_sketch_agg("outlet_id", _HLL_LOG_REGISTERS))
     return (
-        kept_lines(sales, settings)
-        .where(F.isnotnull("product_code"))
+        product_lines(sales, settings)
         .groupBy("product_code", "year")
         .agg(F.count("*").alias("n_lines"), outlets.alias("approx_outlets"))
     )
@@ -94,11 +93,10 @@ def frequent_products(
 
     The counts are exact: with one counter per product, a sketch would save nothing.
     """
-    sold = kept_lines(sales, settings).groupBy("product_code").count()
     counts = materialize(
-        match_catalog(sold, catalog, settings).select(
-            "product_class", "product_code", (F.col("count") * F.col("n_listings")).alias("n_lines")
-        )
+        counted_lines(sales, catalog, settings)
+        .groupBy("product_class", "product_code")
+        .agg(F.sum("n_listings").alias("n_lines"))
     )
     classes = counts.groupBy("product_class").agg(F.sum("n_lines").alias("class_lines"))
     return (

@@ -16,7 +16,7 @@ from fullyear.operators.estimates import (
     estimate,
 )
 from fullyear.operators.joins import join_lookup
-from fullyear.operators.lines import counted_lines, kept_lines
+from fullyear.operators.lines import counted_lines, product_lines
 from fullyear.operators.panel import line_sums, monthly_sales, on_calendar
 from fullyear.operators.profile import median_indices, normalize_profile
 from fullyear.operators.series import INDICES, complete_series_indices, drop_missing_indices
@@ -92,8 +92,7 @@ def impute_missing_months(run: Estimation) -> DataFrame:
 def product_seasonal_profiles(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """A profile for every product that some outlet sold through the whole year of `sales`."""
     product_panel = (
-        kept_lines(sales, settings)
-        .where(F.isnotnull("product_code"))
+        product_lines(sales, settings)
         .groupBy("outlet_id", F.col("product_code").alias("product_class"), "month")
         .agg(*measure_totals())
     )

@@ -9,13 +9,14 @@ from fullyear.functions.arithmetic import as_column
 from fullyear.schemas import MEASURE_TYPE, NULL_MARKS
 
 
+def is_numeric_code(code: Column | str = "product_code") -> Column:
+    """Whether a code consists of ASCII digits only."""
+    return as_column(code).rlike(r"\A[0-9]+\z")
+
+
 def normalize_code(code: Column | str = "product_code") -> Column:
-    """Strip leading zeros from a code of ASCII digits (`000` is `0`); leave other codes alone."""
-    code = as_column(code)
-    stripped = F.regexp_replace(code, r"\A0+(?=[0-9]+\z)", "")
-    # Written so that Spark can see the result is null only for a null code. The null check that
-    # it adds before a join would otherwise run the regular expression a second time per line.
-    return F.when(code.isNotNull(), F.coalesce(stripped, F.lit("")))
+    """Strip leading zeros from a numeric code (`000` is `0`); leave other codes alone."""
+    return F.regexp_replace(code, r"\A0+(?=[0-9]+\z)", "")
 
 
 def source_matches(pattern: str, source: Column | str = "source") -> Column:

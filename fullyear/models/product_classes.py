@@ -11,7 +11,7 @@ from fullyear.functions.arithmetic import or_zero
 from fullyear.functions.periods import MONTHS_PER_YEAR, is_calendar_month
 from fullyear.models.logistic import fit_probability
 from fullyear.operators.catalog import catalog_listings
-from fullyear.operators.lines import kept_lines
+from fullyear.operators.lines import product_lines
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.workspace import materialize
 
@@ -59,8 +59,8 @@ def infer_product_class(
 def _describe_products(sales: DataFrame, settings: Settings) -> DataFrame:
     units = F.col("units").cast("double")
     lines = (
-        kept_lines(sales, settings)
-        .where(F.isnotnull("product_code") & (F.col("units") > 0) & (F.col("revenue") > 0))
+        product_lines(sales, settings)
+        .where((F.col("units") > 0) & (F.col("revenue") > 0))
         .select(
             "product_code",
             F.log(F.col("revenue").cast("double") / units).alias("price"),

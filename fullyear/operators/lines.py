@@ -1,7 +1,7 @@
 """Sales lines on their way into the panel: stamped, kept and counted.
 
-*Delivered lines* carry only their file's name. *Sales* are the lines of period files, with year,
-month and normalised code. Every step here also works on a stream.
+*Delivered lines* carry only their file's name. *Sales* are the lines of period files, with year
+and month; their codes may be in any spelling. Every step here also works on a stream.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fullyear.functions.periods import is_period_file, month_label, year_label
-from fullyear.functions.text import normalize_code, source_matches
+from fullyear.functions.text import is_numeric_code, normalize_code, source_matches
 from fullyear.operators.catalog import catalog_listings
 from fullyear.operators.joins import join_lookup
 from fullyear.settings import DEFAULTS, Settings
@@ -40,7 +40,12 @@ def period_sales(
     if years:
         lines = lines.where(reduce(or_, (F.col("file_name").startswith(year) for year in years)))
     selected = lines.where(is_period_file("file_name", settings.max_period))
-    return cast_period(stamp_period(selected)).withColumn("product_code", normalize_code())
+    return cast_period(stamp_period(selected))
+
+
+def normalize_codes(sales: DataFrame) -> DataFrame:
+    """Bring every product code to its one spelling without leading zeros."""
+    return sales.withColumn("product_code", normalize_code())
 
 
 def filter_source(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,9 +58,36 @@ def kept_lines(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return filter_source(sales, settings).where(F.col("outlet_id").isNotNull())
 
 
+def product_lines(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The kept lines that name a product, listed or not, with its code normalised."""
+    return normalize_codes(kept_lines(sales, settings).where(F.isnotnull("product_code")))
+
+
+def join_by_code(
+    sales: DataFrame, products: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+) -> DataFrame:
+    """Inner or left join with a table by normalised code; the result has normalised codes.
+
+    Normalising is the dearest step per line, so the small side takes it over: a numeric code is
+    looked up under its two usual spellings, and only lines with more zeros need the expression.
+    """
+    code = F.col("product_code")
+    padded = F.when(is_numeric_code(), F.concat(F.lit("0"), code))
+    spellings = products.withColumn("_spelling", F.explode(F.array_compact(F.array(code, padded))))
+    spelled = sales.withColumn(
+        "_spelling", F.when(code.startswith("00"), normalize_code()).otherwise(code)
+    )
+    lookup = spellings.withColumnRenamed("product_code", "_listed_code")
+    return (
+        join_lookup(spelled, lookup, [*also_on, "_spelling"], how)
+        .withColumn("product_code", F.coalesce("_listed_code", normalize_code()))
+        .drop("_spelling", "_listed_code")
+    )
+
+
 def match_catalog(sales: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per line and class of its product, with the times it counts in `n_listings`."""
-    return join_lookup(sales, catalog_listings(catalog, settings), ["product_code"])
+    return join_by_code(sales, catalog_listings(catalog, settings))
 
 
 def join_catalog(sales: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from fullyear.functions.arithmetic import measure_totals, sum_or_zero, total
 from fullyear.functions.periods import is_calendar_month, is_numeric_year, running_month
 from fullyear.operators.catalog import catalog_listings
-from fullyear.operators.joins import join_lookup
-from fullyear.operators.lines import counted_lines, kept_lines
+from fullyear.operators.lines import counted_lines, join_by_code, kept_lines
 from fullyear.schemas import MEASURES, PANEL_KEY, PANEL_SCHEMA, SERIES
 from fullyear.settings import DEFAULTS, Settings
 
@@ -68,7 +67,7 @@ def panel_as_of(
     started = ((F.col("received_at") >= F.lit(start)).cast("int") for start in in_force_from[1:])
     kept = kept_lines(sales, settings).withColumn("release", sum(started, F.lit(0)))
     listings = catalog_listings(releases, settings, by=["release"])
-    return monthly_sales(join_lookup(kept, listings, ["release", "product_code"]))
+    return monthly_sales(join_by_code(kept, listings, also_on=["release"]))
 
 
 def union_batches(*panels: DataFrame) -> DataFrame:

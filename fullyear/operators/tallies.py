@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fullyear.functions.arithmetic import sum_or_zero
 from fullyear.functions.text import source_matches
 from fullyear.operators.catalog import catalog_listings
-from fullyear.operators.joins import join_lookup
+from fullyear.operators.lines import join_by_code
 from fullyear.operators.panel import line_sums
 from fullyear.schemas import PERIOD, SERIES
 from fullyear.settings import DEFAULTS, Settings
@@ -29,7 +29,7 @@ def tally_files(
     listings = catalog_listings(catalog, settings).withColumn(
         "is_further_class", F.col("product_class") != first_class
     )
-    matched = join_lookup(sales, listings, ["product_code"], "left")
+    matched = join_by_code(sales, listings, "left")
 
     # The join repeats a line for each class of its product, but the line was read only once.
     is_first_copy = ~F.col("is_further_class").eqNullSafe(True)

@@ -47,7 +47,7 @@ SELECT *, substr(file_name, 1, 2) AS year, substr(file_name, 3, 2) AS month FROM
 
 def cast_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of period files, with the month as a number and the code normalised."""
-    return Inputs(spark, data_dir).sales()
+    return lines.normalize_codes(Inputs(spark, data_dir).sales())
 
 
 CAST_PERIOD_SQL = f"{sql.WITH_SALES} SELECT * FROM sales"
@@ -55,7 +55,7 @@ CAST_PERIOD_SQL = f"{sql.WITH_SALES} SELECT * FROM sales"
 
 def filter_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose source marks them as real transactions."""
-    return lines.filter_source(Inputs(spark, data_dir).sales())
+    return lines.filter_source(cast_period(spark, data_dir))
 
 
 FILTER_SOURCE_SQL = f"{sql.WITH_SALES} SELECT * FROM sales WHERE contains(source, 'tx')"

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fullyear.functions.arithmetic import or_zero, sum_or_zero
-from fullyear.functions.text import normalize_code, parse_measure
-from fullyear.operators.lines import cast_period, stamp_period
+from fullyear.functions.text import parse_measure
+from fullyear.operators.lines import cast_period, normalize_codes, stamp_period
 from fullyear.schemas import LINE_FIELDS, MEASURES, PERIOD
 from fullyear.session import GZIP_TASK_BYTES, TEXT_BLOCK_BYTES
 from fullyear.settings import DEFAULTS, Settings
@@ -39,9 +39,7 @@ def read_sales(file_set: FileSet) -> DataFrame:
 
 def records_to_sales(records: DataFrame) -> DataFrame:
     """Give sound records their file name, period and normalised code; `file_path` stays."""
-    named = records.withColumns(
-        {"file_name": F.substring_index("file_path", "/", -1), "product_code": normalize_code()}
-    )
+    named = normalize_codes(records).withColumn("file_name", F.substring_index("file_path", "/", -1))
     return cast_period(stamp_period(named)).select("file_path", "file_name", *PERIOD, *LINE_FIELDS)
 
 

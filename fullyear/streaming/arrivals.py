@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import measure_totals, total
 from fullyear.functions.periods import is_numeric_year, period_end
-from fullyear.operators.lines import kept_lines, period_sales
-from fullyear.schemas import LINE_FIELDS, LINE_FIELDS_SCHEMA, PERIOD
+from fullyear.operators.lines import kept_lines, normalize_codes, period_sales
+from fullyear.schemas import LINE_FIELDS_SCHEMA, PERIOD
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.sources.tables import PartitionedTable, PublishedTable
 from fullyear.streaming.job import StreamJob
@@ -24,8 +24,8 @@ def distinct_lines(lines: DataFrame, output: str, settings: Settings = DEFAULTS)
     """
     schema = f"year string, month int, {LINE_FIELDS_SCHEMA}"
     table = PartitionedTable(lines.sparkSession, f"{output}/lines", schema, PERIOD)
-    kept = kept_lines(period_sales(lines, settings), settings).select(*PERIOD, *LINE_FIELDS)
-    return StreamJob(kept, "append", table.append_missing, table.read, output)
+    kept = normalize_codes(kept_lines(period_sales(lines, settings), settings))
+    return StreamJob(kept.select(*table.columns), "append", table.append_missing, table.read, output)
 
 
 def outlet_month_totals(sales: DataFrame) -> DataFrame:

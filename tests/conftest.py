@@ -17,7 +17,7 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g"}
     )
     session.sparkContext.setLogLevel("OFF")
     return session
