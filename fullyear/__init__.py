@@ -12,9 +12,11 @@ from fullyear.session import build_session
 from fullyear.settings import Settings
 from fullyear.sources.catalog_file import scan_catalog
 from fullyear.sources.sales_files import scan_sales
+from fullyear.sources.tables import StoredTable
 
 __all__ = [
     "Settings",
+    "StoredTable",
     "annual_estimates",
     "build_panel",
     "build_session",

@@ -10,12 +10,12 @@ from fullyear.operators.catalog import classify_catalog
 from fullyear.operators.estimates import attach_profile
 from fullyear.operators.joins import join_lookup
 from fullyear.operators.lines import join_by_code
-from fullyear.operators.ordering import MEDIAN, exact_quantiles, largest_group
+from fullyear.operators.ordering import MEDIAN, exact_quantiles
 from fullyear.operators.panel import on_calendar
 from fullyear.operators.series import complete_series_indices, drop_missing_indices
 from fullyear.schemas import PROFILE_KEY, SERIES
 from fullyear.settings import DEFAULTS, Settings
-from fullyear.workspace import materialize
+from fullyear.workspace import materialize, size_of
 
 _NO_SPREAD = 1e-6
 
@@ -89,12 +89,13 @@ def thin_months(
     series = Window.partitionBy(*SERIES)
     adjusted = ratio("revenue", "revenue_index")
     level = F.col("level")
+    expected = level * F.col("revenue_index")
     return (
         attach_profile(panel, profile)
         .where(is_calendar_month() & (F.col("revenue_index") > 0))
         .withColumns({"level": F.median(adjusted).over(series), "n": F.count("*").over(series)})
         .where((F.col("n") >= min_months) & (level > 0) & (adjusted < below * level))
-        .select(*SERIES, "month", "revenue", (level * F.col("revenue_index")).alias("revenue_expected"))
+        .select(*SERIES, "month", "revenue", expected.alias("revenue_expected"))
     )
 
 
@@ -104,7 +105,7 @@ def seasonal_outliers(
     """Months of complete series that lie many median absolute deviations from their class."""
     indexed = drop_missing_indices(complete_series_indices(panel, settings))
     indexed = materialize(indexed.select(*SERIES, "month", "revenue_index"))
-    bound = largest_group(indexed, PROFILE_KEY)
+    bound = size_of(indexed).n_rows
 
     def with_median(rows: DataFrame, column: str, name: str) -> DataFrame:
         medians = exact_quantiles(rows, PROFILE_KEY, {name: (column, MEDIAN)}, bound)

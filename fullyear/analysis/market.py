@@ -31,7 +31,7 @@ def market_totals(estimates: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def sales_cube(panel: DataFrame) -> DataFrame:
-    """Sales and distinct outlets by class, year and month, with subtotals under 'ALL' or month 0."""
+    """Sales and distinct outlets by class, year and month; subtotals show 'ALL' or month 0."""
     return (
         panel.cube("product_class", *PERIOD)
         .agg(F.count_distinct("outlet_id").alias("n_outlets"), *panel_sums())

@@ -1,17 +1,19 @@
 """How far the estimates can be trusted, and how much they depend on the rules."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fullyear.functions.arithmetic import ratio, sum_or_zero, total
-from fullyear.functions.periods import MONTHS_PER_YEAR, is_calendar_month
+from fullyear.functions.arithmetic import clamp, measure_totals, ratio, sum_or_zero, total
+from fullyear.functions.periods import MONTHS_PER_YEAR, is_calendar_month, running_month, utc_date
 from fullyear.functions.vectors import by_month, vector_sum
 from fullyear.operators.estimates import Estimation, estimate, weigh_series
 from fullyear.operators.joins import join_lookup
-from fullyear.operators.ordering import MEDIAN, exact_quantiles, largest_group
+from fullyear.operators.ordering import MEDIAN, exact_quantiles
+from fullyear.operators.panel import monthly_sales
 from fullyear.operators.series import calendar_year_series
-from fullyear.schemas import SERIES
-from fullyear.workspace import materialize
+from fullyear.schemas import PANEL_KEY, SERIES
+from fullyear.settings import DEFAULTS, Settings
+from fullyear.workspace import materialize, size_of
 
 
 def estimate_backtest(run: Estimation, max_gap: int = 4) -> DataFrame:
@@ -42,7 +44,7 @@ def estimate_backtest(run: Estimation, max_gap: int = 4) -> DataFrame:
         F.avg("ratio").alias("mean_ratio"),
         F.avg("error").alias("mean_error"),
     )
-    bound = largest_group(complete, ["product_class"])
+    bound = size_of(complete).n_rows
     medians = exact_quantiles(errors, key, {"median_error": ("error", MEDIAN)}, bound)
     return means.join(medians.drop("n_values"), key)
 
@@ -85,3 +87,38 @@ def extra_period_impact(run: Estimation) -> DataFrame:
     )
     with_extra = run.estimates.select(*SERIES, *compared)
     return extra.join(with_extra, list(SERIES)).join(without, list(SERIES), "left")
+
+
+def estimate_vintages(
+    counted: DataFrame, settings: Settings = DEFAULTS, max_wait: int = 6
+) -> DataFrame:
+    """The market as it would have been published 1 to `max_wait` months after the year's end.
+
+    `counted` are the counted lines of one numeric year. `revenue_ratio` compares each vintage with
+    the estimate from all lines, which tells how long publishing should wait for late files.
+    """
+    final = max_wait + 1
+    arrival = utc_date("received_at")
+    arrival_month = running_month(F.year(arrival) - 2000, F.month(arrival))
+    waited = clamp(arrival_month - running_month("year", F.lit(MONTHS_PER_YEAR)), 1, final)
+    shares = monthly_sales(counted.withColumn("needed_wait", waited), by=["needed_wait"])
+    vintages = (
+        shares.repartition("outlet_id")
+        .withColumn("months_waited", F.explode(F.sequence("needed_wait", F.lit(final))))
+        .groupBy("months_waited", *PANEL_KEY)
+        .agg(*measure_totals())
+    )
+    is_final = F.col("months_waited") == final
+    in_the_end = F.max(F.when(is_final, F.col("revenue_estimate")))
+    return (
+        estimate(vintages, settings, span=["months_waited"])
+        .estimates.groupBy("product_class", "months_waited")
+        .agg(
+            F.count("revenue_estimate").alias("n_estimated"),
+            sum_or_zero("revenue_estimate").alias("revenue_estimate"),
+        )
+        .withColumn("final", in_the_end.over(Window.partitionBy("product_class")))
+        .withColumn("revenue_ratio", ratio("revenue_estimate", "final"))
+        .where(~is_final)
+        .drop("final")
+    )

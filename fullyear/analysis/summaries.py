@@ -102,7 +102,8 @@ def frequent_products(
     return (
         join_lookup(counts, classes, ["product_class"])
         .where(F.col("n_lines") * one_in >= F.col("class_lines"))
-        .select("product_class", "product_code", "class_lines", F.col("n_lines").alias("approx_lines"))
+        .select("product_class", "product_code", "class_lines", "n_lines")
+        .withColumnRenamed("n_lines", "approx_lines")
     )
 
 

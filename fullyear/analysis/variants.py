@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import measure_totals, ratio, sum_or_zero, total
 from fullyear.functions.periods import MONTHS_PER_YEAR, period_label
-from fullyear.operators.estimates import (
-    ESTIMATES,
-    Estimation,
-    annual_estimates,
-    attach_profile,
-    estimate,
-)
+from fullyear.operators.estimates import ESTIMATES, Estimation, annual_estimates, attach_profile
 from fullyear.operators.joins import join_lookup
 from fullyear.operators.lines import counted_lines, product_lines
+from fullyear.operators.ordering import largest_group
 from fullyear.operators.panel import line_sums, monthly_sales, on_calendar
 from fullyear.operators.profile import median_indices, normalize_profile
-from fullyear.operators.series import INDICES, complete_series_indices, drop_missing_indices
+from fullyear.operators.series import (
+    INDICES,
+    complete_series_indices,
+    conditional_indices,
+    drop_missing_indices,
+)
 from fullyear.schemas import MEASURE_TYPE, MEASURES, PROFILE_KEY, SERIES
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.workspace import materialize
@@ -29,7 +29,8 @@ def rolling_year_estimates(panel: DataFrame, settings: Settings = DEFAULTS) -> D
     """Moving annual totals: profile and estimates of every twelve-month span, by `span_end`.
 
     Spans end in each month of the panel that has eleven months of history before it. A row is
-    copied to the twelve spans that it can lie in, and all spans are estimated in one pass.
+    copied to the twelve spans that it can lie in, but only after the shuffle by outlet, which all
+    windows reuse; so the copies are neither shuffled nor stored.
     """
     dated = materialize(on_calendar(panel))
     # Two-digit years allow at most 1,200 distinct months.
@@ -37,10 +38,14 @@ def rolling_year_estimates(panel: DataFrame, settings: Settings = DEFAULTS) -> D
     ends = [month for month in months if month >= months[0] + MONTHS_PER_YEAR - 1]
     covering = F.sequence("running_month", F.col("running_month") + MONTHS_PER_YEAR - 1)
     spans = (
-        dated.select(F.explode(covering).alias("span_end"), *SERIES, "month", *MEASURES)
+        dated.repartition("outlet_id")
+        .select(F.explode(covering).alias("span_end"), *SERIES, "month", *MEASURES)
         .where(F.col("span_end").isin(ends))
     )
-    estimates = estimate(spans, settings, span=["span_end"]).estimates
+    span = ["span_end"]
+    bound = largest_group(dated, ["product_class", "running_month"])
+    medians = median_indices(conditional_indices(spans, settings, span), span, group_bound=bound)
+    estimates = annual_estimates(spans, normalize_profile(medians, settings, span), settings, span)
     return estimates.withColumn("span_end", period_label("span_end"))
 
 
@@ -120,14 +125,14 @@ def product_annual_estimates(sales: DataFrame, catalog: DataFrame, run: Estimati
             for m in MEASURES
         ),
     )
-    season = run.settings.season_length
+    scaled = {m: ratio(m, f"{m}_weight", run.settings.season_length) for m in MEASURES}
     return (
         join_lookup(sold, weights, SERIES)
         .groupBy("product_class", "product_code")
         .agg(
             F.count("*").alias("n_outlets"),
             *(total(m).alias(f"{m}_observed") for m in MEASURES),
-            *(sum_or_zero(ratio(m, f"{m}_weight", season)).alias(f"{m}_estimate") for m in MEASURES),
+            *(sum_or_zero(scaled[m]).alias(f"{m}_estimate") for m in MEASURES),
         )
     )
 

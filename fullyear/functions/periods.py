@@ -8,6 +8,7 @@ from fullyear.schemas import SALES_FILE_SUFFIX
 
 MONTHS_PER_YEAR = 12
 CALENDAR_MONTHS = tuple(range(1, MONTHS_PER_YEAR + 1))
+SECONDS_PER_DAY = 86_400
 
 
 def year_label(file_name: Column | str) -> Column:
@@ -59,7 +60,7 @@ def period_label(running: Column | str) -> Column:
 
 def each_calendar_month() -> Column:
     """Generator of one row for every `month` from January to December."""
-    return F.explode(F.lit(list(CALENDAR_MONTHS))).alias("month")
+    return F.explode(F.sequence(F.lit(1), F.lit(MONTHS_PER_YEAR))).alias("month")
 
 
 def period_end(year: Column | str = "year", month: Column | str = "month") -> Column:
@@ -67,4 +68,10 @@ def period_end(year: Column | str = "year", month: Column | str = "month") -> Co
     first_day = F.make_date(
         as_column(year).try_cast("int") + 2000, F.least(month, F.lit(MONTHS_PER_YEAR)), F.lit(1)
     )
-    return F.timestamp_seconds(F.unix_date(F.add_months(first_day, 1)).cast("bigint") * 86_400)
+    days = F.unix_date(F.add_months(first_day, 1)).cast("bigint")
+    return F.timestamp_seconds(days * SECONDS_PER_DAY)
+
+
+def utc_date(instant: Column | str) -> Column:
+    """The date of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

@@ -7,17 +7,17 @@ from fullyear.operators.catalog import classify_catalog
 from fullyear.operators.changes import changed_rows
 from fullyear.operators.joins import join_lookup
 from fullyear.settings import DEFAULTS, Settings
-from fullyear.sources.tables import PublishedTable
-from fullyear.workspace import materialize
+from fullyear.sources.tables import StoredTable
+from fullyear.workspace import materialize, size_of
 
 
 class CatalogStore:
-    """The tables `catalog` and `changes` in one folder; each release adds an edition to both."""
+    """The table `catalog`, and `changes` with a partition for each catalog edition replaced."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         self.settings = settings
-        self.catalog = PublishedTable(spark, f"{folder}/catalog")
-        self.changes = PublishedTable(spark, f"{folder}/changes")
+        self.catalog = StoredTable(spark, f"{folder}/catalog")
+        self.changes = StoredTable(spark, f"{folder}/changes", ["replaced_edition"])
 
     def load(self, catalog: DataFrame) -> None:
         """Start from the given working copy."""
@@ -27,13 +27,14 @@ class CatalogStore:
         """Bring the catalog up to a full release; log and return the `catalog_changes`."""
         old, new = self.catalog.read(), self._usable_rows(release)
         changes = materialize(catalog_changes(old, new))
-        if changes.isEmpty():
+        if size_of(changes).n_rows == 0:
             return changes
         # The log goes first, so that no change is ever in force without being logged.
-        logged = self.changes.publish(changes, f"to catalog edition {self.catalog.editions()[-1]}")
+        entries = changes.withColumn("replaced_edition", F.lit(self.catalog.edition()))
+        self.changes.replace_partitions(entries)
         unchanged = join_lookup(old, changes, ["product_code"], "anti")
         self.catalog.publish(unchanged.union(join_lookup(new, changes, ["product_code"], "semi")))
-        return logged
+        return changes
 
     def _usable_rows(self, catalog: DataFrame) -> DataFrame:
         classified = classify_catalog(catalog, self.settings)

@@ -10,8 +10,8 @@ from fullyear.settings import DEFAULTS, Settings
 from fullyear.sources.gzip_text import BAD_HEADER, UNREADABLE
 from fullyear.sources.listing import FileSet, delivery_files
 from fullyear.sources.sales_files import read_records, read_sales, records_to_sales
-from fullyear.sources.tables import PublishedTable, empty_table
-from fullyear.workspace import materialize
+from fullyear.sources.tables import StoredTable
+from fullyear.workspace import materialize, size_of
 
 _LINES_SCHEMA = f"folder string, file_path string, {SALES_SCHEMA}"
 _FILES_SCHEMA = (
@@ -53,10 +53,9 @@ def load_sound_deliveries(
     whether it is loaded, and so tells which bad files voided a delivery. Loaded files are never
     read again; a voided delivery is checked anew by each run, in case it has been mended.
     """
-    lines = PublishedTable(spark, f"{output}/lines")
-    register = PublishedTable(spark, f"{output}/files")
-    known = register.read() if register.editions() else empty_table(spark, _FILES_SCHEMA)
-    loaded = known.where("loaded")
+    lines = StoredTable(spark, f"{output}/lines", PERIOD, _LINES_SCHEMA)
+    register = StoredTable(spark, f"{output}/files", schema=_FILES_SCHEMA)
+    loaded = register.read().where("loaded")
 
     root, files = delivery_files(spark, deliveries_folder, settings)
     pending = FileSet(root, files.join(loaded, "file_path", "anti"))
@@ -65,12 +64,12 @@ def load_sound_deliveries(
     checked = join_lookup(verdicts, outcomes, ["folder"])
 
     # A run that stopped between its two writes has stored lines that the register does not show.
-    stored_files = lines.read_all(_LINES_SCHEMA).select("file_path").distinct()
+    stored_files = lines.read().select("file_path").distinct()
     new_files = materialize(checked.where("loaded").join(stored_files, "file_path", "anti"))
-    if not new_files.isEmpty():
-        lines.publish(_with_folder(read_sales(FileSet(root, new_files))), partition_by=PERIOD)
+    if size_of(new_files).n_rows > 0:
+        lines.append(_with_folder(read_sales(FileSet(root, new_files))))
     all_files = register.publish(loaded.unionByName(checked))
-    return _delivery_summary(all_files, lines.read_all(_LINES_SCHEMA))
+    return _delivery_summary(all_files, lines.read())
 
 
 def _delivery_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -90,18 +89,18 @@ def quarantine_bad_records(
 ) -> DataFrame:
     """Salvage what can be read, and return the records that were set aside.
 
-    `output` gets three tables: `lines` (good records), `quarantine` (bad records, with their
-    number in the file and a reason) and `rejected_files` (damaged files, of which nothing loads).
+    `output` gets three tables: `good_records`, `quarantine` (bad records, with their number
+    in the file and a reason) and `rejected_files` (damaged files, of which nothing loads).
     """
     records = materialize(read_records(delivery_files(spark, deliveries_folder, settings)))
-    rejected = PublishedTable(spark, f"{output}/rejected_files").publish(
+    rejected = StoredTable(spark, f"{output}/rejected_files").publish(
         records.where(_is_file_fault()).select(
             "file_path", F.col("fault").alias("verdict"), F.col("raw_text").alias("detail")
         )
     )
     readable = join_lookup(records, rejected.select("file_path"), ["file_path"], "anti")
     good = _with_folder(records_to_sales(readable.where(F.isnull("fault"))))
-    PublishedTable(spark, f"{output}/lines").publish(good, partition_by=PERIOD)
+    StoredTable(spark, f"{output}/good_records", PERIOD).publish(good)
 
     block = ["file_path", "block_no"]
     up_to_block = Window.partitionBy("file_path").orderBy("block_no")
@@ -116,7 +115,7 @@ def quarantine_bad_records(
         F.col("fault").alias("reason"),
         "raw_text",
     )
-    return PublishedTable(spark, f"{output}/quarantine").publish(bad)
+    return StoredTable(spark, f"{output}/quarantine").publish(bad)
 
 
 def _is_file_fault() -> Column:

@@ -12,8 +12,8 @@ from fullyear.settings import DEFAULTS, Settings
 from fullyear.sources.catalog_file import scan_catalog
 from fullyear.sources.listing import FileSet, period_files
 from fullyear.sources.sales_files import read_sales, scan_sales
-from fullyear.sources.tables import PublishedTable
-from fullyear.workspace import materialize, scratch_folder
+from fullyear.sources.tables import StoredTable
+from fullyear.workspace import materialize, scratch_folder, size_of
 
 _TALLIES_SCHEMA = f"file_name string, {PANEL_SCHEMA}, n_read bigint, n_source bigint"
 
@@ -23,7 +23,7 @@ def load_sales(
 ) -> DataFrame:
     """Store a folder's sales as the table `sales`, partitioned by period, and return it."""
     sales = scan_sales(spark, sales_folder, settings)
-    return PublishedTable(spark, f"{output}/sales").publish(sales, partition_by=PERIOD)
+    return StoredTable(spark, f"{output}/sales", PERIOD).publish(sales)
 
 
 def build_panel_from_files(
@@ -36,7 +36,7 @@ def build_panel_from_files(
     """Store the panel of a sales folder as the table `panel`, and return it."""
     catalog = scan_catalog(spark, catalog_file, settings)
     panel = build_panel(scan_sales(spark, sales_folder, settings), catalog, settings)
-    return PublishedTable(spark, f"{output}/panel").publish(panel)
+    return StoredTable(spark, f"{output}/panel").publish(panel)
 
 
 def estimate_year_from_files(
@@ -53,16 +53,16 @@ def estimate_year_from_files(
     """
     files = period_files(spark, sales_folder, settings)
     tallies = _tally(files, scan_catalog(spark, catalog_file, settings), settings)
-    stored = PublishedTable(spark, scratch_folder(spark, "tallies")).publish(tallies)
+    stored = StoredTable(spark, scratch_folder(spark, "tallies")).publish(tallies)
     return _publish(stored, output, settings)
 
 
 class ResumableEstimate:
     """`estimate_year_from_files` in steps that survive a stop at any point.
 
-    A step stores the tallies of some files as one edition of the table `tallies`. Every file has a
-    row there, so storing a file's sums and recording it as finished are the same atomic act. The
-    first step also stores the catalog, so that all steps classify alike.
+    A step appends the tallies of some files to the table `tallies`. Every file has a row there, so
+    storing a file's sums and recording it as finished are the same atomic act. The first step also
+    stores the catalog, so that all steps classify alike.
     """
 
     def __init__(
@@ -78,19 +78,20 @@ class ResumableEstimate:
         self.sales_folder = sales_folder
         self.output = output
         self.settings = settings
-        self.tallies = PublishedTable(spark, f"{output}/tallies")
-        self._catalog = PublishedTable(spark, f"{output}/catalog")
+        self.tallies = StoredTable(spark, f"{output}/tallies", schema=_TALLIES_SCHEMA)
+        self._catalog = StoredTable(spark, f"{output}/catalog")
         if self._catalog.label() not in (None, repr(settings)):
             raise ValueError(f"The run in {output} was started with other settings")
 
     def step(self, max_files: int) -> int:
         """Finish up to `max_files` unfinished files, and return how many that were."""
         root, selected = period_files(self.spark, self.sales_folder, self.settings)
-        finished = self.tallies.read_all(_TALLIES_SCHEMA).select(F.col("file_name").alias("file_path"))
+        finished = self.tallies.read().select(F.col("file_name").alias("file_path"))
         pending = selected.join(finished.distinct(), "file_path", "anti")
         chosen = materialize(pending.orderBy("file_path").limit(max_files))
-        if n_files := chosen.count():
-            self.tallies.publish(_tally(FileSet(root, chosen), self._pinned_catalog(), self.settings))
+        if n_files := size_of(chosen).n_rows:
+            catalog = self._pinned_catalog()
+            self.tallies.append(_tally(FileSet(root, chosen), catalog, self.settings))
         return n_files
 
     def run(self, files_per_step: int = 20_000) -> DataFrame:
@@ -99,14 +100,14 @@ class ResumableEstimate:
             raise ValueError("files_per_step must be positive")
         while self.step(files_per_step) == files_per_step:
             continue
-        label = f"tallies up to edition {max(self.tallies.editions(), default=0)}"
-        published = PublishedTable(self.spark, f"{self.output}/estimates")
+        label = f"tallies up to edition {self.tallies.edition()}"
+        published = StoredTable(self.spark, f"{self.output}/estimates")
         if published.label() == label:
             return sort_by_outlet(published.read())
-        return _publish(self.tallies.read_all(_TALLIES_SCHEMA), self.output, self.settings, label)
+        return _publish(self.tallies.read(), self.output, self.settings, label)
 
     def _pinned_catalog(self) -> DataFrame:
-        if self._catalog.editions():
+        if self._catalog.edition():
             return self._catalog.read()
         catalog = scan_catalog(self.spark, self.catalog_file, self.settings)
         return self._catalog.publish(catalog, label=repr(self.settings))
@@ -122,6 +123,6 @@ def _tally(file_set: FileSet, catalog: DataFrame, settings: Settings) -> DataFra
 def _publish(tallies: DataFrame, output: str, settings: Settings, label: str = "") -> DataFrame:
     spark = tallies.sparkSession
     run = estimate(consolidate(counted_shares(tallies)), settings)
-    PublishedTable(spark, f"{output}/funnel").publish(funnel_of(tallies), label)
-    PublishedTable(spark, f"{output}/profile").publish(run.profile, label)
+    StoredTable(spark, f"{output}/funnel").publish(funnel_of(tallies), label)
+    StoredTable(spark, f"{output}/profile").publish(run.profile, label)
     return write_estimates(run.estimates, f"{output}/estimates", label)

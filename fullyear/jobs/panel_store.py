@@ -10,19 +10,21 @@ from fullyear.operators.panel import panel_sums
 from fullyear.operators.tallies import counted_shares, tally_files
 from fullyear.schemas import PANEL_KEY, PANEL_SCHEMA, PANEL_VALUES, PERIOD
 from fullyear.settings import DEFAULTS, Settings
-from fullyear.sources.tables import PartitionedTable
+from fullyear.sources.tables import StoredTable
 from fullyear.workspace import materialize
 
 VERSION = ("file_name", "received_at")
 _SHARES_SCHEMA = f"file_name string, received_at timestamp, in_force boolean, {PANEL_SCHEMA}"
+_STORED_PANEL_SCHEMA = f"{PANEL_SCHEMA}, n_files bigint"
 
 
 class PanelStore:
     """Two tables in one folder, both partitioned by period.
 
     `shares` holds what each version of a file (its name and arrival time) gave to the panel, and
-    `panel` the sums of the versions in force. A change reads only its own lines and the shares of
-    the periods it touches. Since the store knows its versions, repeating a change does nothing.
+    `panel` the sums and number (`n_files`) of the versions in force. A change reads only its own
+    lines and the shares of the periods it touches. The shares are written last, so repeating a
+    change completes it if it was interrupted, and otherwise does nothing.
 
     All methods take sales with `received_at`, in whole versions. Those that change the panel
     return its `changed_rows`.
@@ -30,31 +32,31 @@ class PanelStore:
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         self.settings = settings
-        self.shares = PartitionedTable(spark, f"{folder}/shares", _SHARES_SCHEMA, PERIOD)
-        self.panel = PartitionedTable(
-            spark, f"{folder}/panel", f"{PANEL_SCHEMA}, n_files bigint", PERIOD
-        )
+        self.shares = StoredTable(spark, f"{folder}/shares", PERIOD, _SHARES_SCHEMA)
+        self.panel = StoredTable(spark, f"{folder}/panel", PERIOD, _STORED_PANEL_SCHEMA)
 
     def load(self, sales: DataFrame, catalog: DataFrame) -> None:
         """Start over from the given sales."""
-        shares = self._shares_of(sales, catalog)
-        self.panel.overwrite(_panel_of(shares))
-        self.shares.overwrite(shares)
+        self.panel.publish(_panel_of(self.shares.publish(self._shares_of(sales, catalog))))
 
     def merge(self, sales: DataFrame, catalog: DataFrame) -> DataFrame:
         """Add new and late files, however old their period. Known versions are passed over."""
         known = self.shares.read().select(*VERSION).distinct()
-        added = join_lookup(self._shares_of(sales, catalog), known, VERSION, "anti")
+        added = materialize(join_lookup(self._shares_of(sales, catalog), known, VERSION, "anti"))
         periods = self.shares.partitions_of(added)
-        return self._restate(periods, self.shares.read(periods).unionByName(added))
+        before = self.panel.read(periods)
+        if periods:
+            self.panel.replace_partitions(_panel_of(self.shares.read(periods).unionByName(added)))
+            self.shares.append(added)
+        return changed_rows(before, self.panel.read(periods), PANEL_KEY, PANEL_VALUES)
 
     def replace_resent(self, resent: DataFrame, catalog: DataFrame) -> DataFrame:
         """Let each file's newest version replace all stored ones, if it is strictly newer."""
-        offered = self._shares_of(resent, catalog)
-        newest = offered.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
-        stored = self.shares.read().groupBy("file_name").agg(F.max("received_at").alias("stored_at"))
+        offered = materialize(self._shares_of(resent, catalog))
+        stored = _newest_versions(self.shares.read()).withColumnRenamed("received_at", "stored_at")
         accepted = materialize(
-            newest.join(stored, "file_name", "left")
+            _newest_versions(offered)
+            .join(stored, "file_name", "left")
             .where(F.isnull("stored_at") | (F.col("received_at") > F.col("stored_at")))
             .select(*VERSION)
         )
@@ -71,9 +73,9 @@ class PanelStore:
 
     def reclassify(self, sales: DataFrame, catalog: DataFrame) -> DataFrame:
         """Count the given lines again with another catalog, as far as they are in force."""
-        stored = self.shares.read()
-        in_force = stored.where("in_force").select(*VERSION).distinct()
-        recounted = join_lookup(self._shares_of(sales, catalog), in_force, VERSION, "semi")
+        in_force = self.shares.read().where("in_force").select(*VERSION).distinct()
+        shares = self._shares_of(sales, catalog)
+        recounted = materialize(join_lookup(shares, in_force, VERSION, "semi"))
         periods = self.shares.partitions_of(recounted)
         versions = recounted.select(*VERSION).distinct()
         others = join_lookup(self.shares.read(periods), versions, VERSION, "anti")
@@ -81,23 +83,25 @@ class PanelStore:
 
     def _shares_of(self, sales: DataFrame, catalog: DataFrame) -> DataFrame:
         tallies = tally_files(sales, catalog, self.settings, by=VERSION)
-        return materialize(tallies.withColumn("in_force", F.lit(True)).select(*self.shares.columns))
+        return tallies.withColumn("in_force", F.lit(True)).select(*self.shares.schema.names)
 
-    def _restate(self, periods: set[tuple], shares: DataFrame) -> DataFrame:
-        panel = materialize(_panel_of(shares))
-        changes = materialize(changed_rows(self.panel.read(periods), panel, PANEL_KEY, PANEL_VALUES))
+    def _restate(self, periods: set[str], shares: DataFrame) -> DataFrame:
+        before = self.panel.read(periods)
         if periods:
-            # The shares go last: until they are written, a repeated call does the change again.
-            self.panel.replace_partitions(periods, panel)
-            self.shares.overwrite_touched(shares)
-        return changes
+            self.panel.replace_partitions(_panel_of(shares), periods)
+            self.shares.replace_partitions(shares)
+        return changed_rows(before, self.panel.read(periods), PANEL_KEY, PANEL_VALUES)
+
+
+def _newest_versions(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
 
 
 def _panel_of(shares: DataFrame) -> DataFrame:
     return (
         counted_shares(shares.where("in_force"))
         .groupBy(*PANEL_KEY)
-        .agg(*panel_sums(), F.count_distinct("file_name").alias("n_files"))
+        .agg(*panel_sums(), F.count("*").alias("n_files"))
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fullyear.operators.estimates import ESTIMATES, OBSERVED, estimate, sort_by_outlet
 from fullyear.operators.ordering import largest_group
-from fullyear.schemas import ESTIMATES_SCHEMA, PROFILE_SCHEMA, SERIES
+from fullyear.schemas import SERIES
 from fullyear.settings import DEFAULTS, Settings
-from fullyear.sources.tables import PartitionedTable, PublishedTable
+from fullyear.sources.tables import StoredTable
 from fullyear.workspace import materialize
 
 
@@ -18,7 +18,7 @@ def write_estimates(estimates: DataFrame, path: str, label: str = "") -> DataFra
 
     The new rows take effect only once they are complete and hold exactly one row per series.
     """
-    table = PublishedTable(estimates.sparkSession, path)
+    table = StoredTable(estimates.sparkSession, path)
     return sort_by_outlet(table.publish(estimates, label, check=_require_one_row_per_series))
 
 
@@ -35,18 +35,14 @@ def backfill_years(
     `output` gets the tables `profiles` and `estimates`, partitioned by year. Only the given
     `years`, or else those in the panel, are replaced.
     """
-    spark = panel.sparkSession
-    profiles, estimates = (
-        PartitionedTable(spark, f"{output}/{name}", f"year string, {schema}", ["year"])
-        for name, schema in (("profiles", PROFILE_SCHEMA), ("estimates", ESTIMATES_SCHEMA))
-    )
     chosen = panel.where(F.col("year").isin(*years)) if years else panel
     run = estimate(chosen, settings, span=["year"])
-    for table, rows in ((profiles, run.profile), (estimates, run.estimates)):
-        if years:
-            table.replace_partitions({(year,) for year in years}, rows)
-        else:
-            table.overwrite_touched(rows)
+    profiles, estimates = (
+        StoredTable(panel.sparkSession, f"{output}/{name}", ["year"])
+        for name in ("profiles", "estimates")
+    )
+    profiles.replace_partitions(run.profile, years)
+    estimates.replace_partitions(run.estimates, years)
     return estimates.read()
 
 
@@ -56,7 +52,7 @@ def revise_estimates(new: DataFrame, path: str, settings: Settings = DEFAULTS) -
     A series is 'new', 'suppressed' (below the gate), 'released' (was below it), 'restated' (its
     observed sales changed) or has the 'same_sales', so that only the profile can have moved it.
     """
-    old = PublishedTable(new.sparkSession, path).read()
+    old = StoredTable(new.sparkSession, path).read()
     new = materialize(new)
     write_estimates(old.join(new, list(SERIES), "anti").unionByName(new), path)
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from fullyear.analysis.market import ALL
 from fullyear.functions.arithmetic import ratio, sum_or_zero, total
 from fullyear.operators.estimates import ESTIMATES, attach_profile
-from fullyear.operators.ordering import MEDIAN, exact_quantiles, largest_group, running_totals
-from fullyear.operators.profile import normalize_profile
+from fullyear.operators.ordering import MEDIAN, exact_quantiles, running_totals
+from fullyear.operators.profile import MEDIANS, normalize_profile
 from fullyear.operators.series import (
     INDICES,
     complete_series_indices,
@@ -24,7 +24,7 @@ from fullyear.operators.series import (
 )
 from fullyear.schemas import MEASURES, PROFILE_KEY, SERIES
 from fullyear.settings import DEFAULTS, Settings
-from fullyear.workspace import materialize
+from fullyear.workspace import materialize, size_of
 
 ORIGINAL = 0
 
@@ -58,7 +58,9 @@ def bootstrap_intervals(
     )
 
 
-def replicate_figures(panel: DataFrame, settings: Settings, replicates: int, seed: int) -> DataFrame:
+def replicate_figures(
+    panel: DataFrame, settings: Settings, replicates: int, seed: int
+) -> DataFrame:
     """Every `statistic` of every replicate, each with its own profile; 0 is the original panel."""
     panel = materialize(panel)
     profiles = materialize(_replicate_profiles(panel, settings, replicates, seed))
@@ -101,17 +103,20 @@ def _replicate_profiles(
     is_near = F.abs(offset) <= _BAND_DEVIATIONS * F.sqrt("n_overall") / 2
     banded = F.when(is_near, F.col("index")).otherwise(F.signum(offset) * math.inf)
 
+    band = _spread(ranked.select("outlet_id", *group, banded.alias("index")))
     drawn = (
-        resample(_spread(ranked.select("outlet_id", *group, banded.alias("index"))), replicates, seed)
+        resample(band, replicates, seed)
+        .where(F.col("draws") > 0)
         .groupBy(*_SPAN, *group, "index")
         .agg(F.sum("draws").alias("draws"))
     )
-    bound = _BAND_DEVIATIONS * (math.isqrt(largest_group(values, group)) + 1) + 3
-    medians = exact_quantiles(drawn, [*_SPAN, *group], {"median": ("index", MEDIAN)}, bound, "draws")
+    bound = _BAND_DEVIATIONS * (math.isqrt(size_of(values).n_rows) + 1) + 3
+    wanted = {"median": ("index", MEDIAN)}
+    medians = exact_quantiles(drawn, [*_SPAN, *group], wanted, bound, times="draws")
     by_measure = medians.groupBy(*_SPAN, *PROFILE_KEY).agg(
         *(
-            F.max(F.when(F.col("measure") == position, _finite("median"))).alias(f"{measure}_median")
-            for position, measure in enumerate(MEASURES)
+            F.max(F.when(F.col("measure") == position, _finite("median"))).alias(name)
+            for position, name in enumerate(MEDIANS)
         )
     )
     return normalize_profile(by_measure, settings, _SPAN)
@@ -155,4 +160,5 @@ def _replicate_markets(
 
 def _spread(rows: DataFrame) -> DataFrame:
     """Fix the number of tasks, which Spark would size by the rows before they are replicated."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "outlet_id")
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_tasks, "outlet_id")

@@ -41,7 +41,7 @@ def _outlet_months(panel: DataFrame) -> DataFrame:
     now = F.col("running_month")
     history = Window.partitionBy("outlet_id").orderBy(now)
     last_year = history.rowsBetween(-MONTHS_PER_YEAR, -1)
-    logs = {name: F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in PANEL_VALUES}
+    logs = {name: F.log1p(F.greatest(name, F.lit(0.0))) for name in PANEL_VALUES}
     return materialize(
         on_calendar(panel)
         .repartition("outlet_id")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from fullyear.functions.arithmetic import clamp, or_zero, ratio
 from fullyear.functions.periods import CALENDAR_MONTHS, each_calendar_month, is_calendar_month
 from fullyear.functions.vectors import at_month
-from fullyear.operators.ordering import MEDIAN, exact_quantiles, largest_group
+from fullyear.operators.ordering import MEDIAN, exact_quantiles
 from fullyear.schemas import PROFILE_KEY, SERIES
-from fullyear.workspace import materialize
+from fullyear.workspace import materialize, size_of
 
 # A year with fewer months says little about the season or about growth.
 _MIN_MONTHS = 6
@@ -33,7 +33,7 @@ def forecast_monthly_revenue(panel: DataFrame, history: Sequence[str], year: str
     past = panel.where(F.col("year").isin(*history)).select(
         *SERIES, "month", years_back.alias("years_back"), F.col("revenue").cast("double")
     )
-    bound = largest_group(past, ["product_class"])
+    bound = size_of(panel).n_rows
     season = _class_season(past, bound)
     series = materialize(_describe_series(_with_season(past, season)))
     growth = exact_quantiles(series, ["product_class"], {"growth": ("own_growth", MEDIAN)}, bound)

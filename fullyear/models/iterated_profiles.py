@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import ratio
-from fullyear.functions.periods import (
-    CALENDAR_MONTHS,
-    MONTHS_PER_YEAR,
-    each_calendar_month,
-    is_calendar_month,
-)
+from fullyear.functions.periods import MONTHS_PER_YEAR, each_calendar_month, is_calendar_month
 from fullyear.functions.vectors import (
     at_month,
     manhattan_distance,
@@ -21,7 +16,7 @@ from fullyear.functions.vectors import (
     restricted_to,
     vector_sum,
 )
-from fullyear.operators.ordering import MEDIAN, exact_quantiles, largest_group
+from fullyear.operators.ordering import MEDIAN, exact_quantiles
 from fullyear.operators.series import (
     attach_outlet_coverage,
     calendar_year_series,
@@ -31,7 +26,7 @@ from fullyear.operators.series import (
 )
 from fullyear.schemas import SERIES
 from fullyear.settings import DEFAULTS, Settings
-from fullyear.workspace import materialize
+from fullyear.workspace import materialize, size_of
 
 _NO_DISTANCE = 1e-6
 _FIT_TOLERANCE = 1e-13
@@ -48,11 +43,11 @@ def refined_annual_estimates(
     """
     panel = materialize(panel.where(is_calendar_month()))
     series = materialize(revenue_vectors(panel))
-    bound = largest_group(series, ["product_class"])
+    bound = size_of(series).n_rows
     weight = vector_sum(restricted_to("indices", "revenues"))
     observed = F.col("revenue_observed").cast("double")
     teaches = (F.col("n_months") >= settings.min_months) & (observed > 0) & (F.col("weight") > 0)
-    levelled = F.when(teaches, F.transform("revenues", lambda x: x * F.col("weight") / observed))
+    levelled = F.transform("revenues", lambda x: F.when(teaches, x * F.col("weight") / observed))
     indices = F.transform(rescaled("medians", MONTHS_PER_YEAR), lambda x: F.coalesce(x, F.lit(0.0)))
 
     weighted = series.withColumn("weight", F.col("n_months").cast("double"))
@@ -80,26 +75,23 @@ def trimmed_seasonal_profile(
     """
     observed = F.col("revenue_observed")
     shape = F.transform("revenues", lambda x: ratio(x, observed, MONTHS_PER_YEAR))
-    start = materialize(
-        calendar_year_series(panel).where(observed > 0).select("product_class", shape.alias("shape"))
-    )
-    bound = n_kept = start.count()
-    kept, centres = start, materialize(_monthly_medians(start, bound))
+    complete = calendar_year_series(panel).where(observed > 0)
+    start = materialize(complete.select("product_class", shape.alias("shape")))
     distance = manhattan_distance("shape", "medians").alias("distance")
     limit = F.greatest(max_distance_ratio * F.col("usual"), F.lit(_NO_DISTANCE))
+    kept, centres = start, materialize(_monthly_medians(start, size_of(start).n_rows))
     for _ in range(max_iterations):
-        compared = kept.join(F.broadcast(centres), "product_class")
-        scored = materialize(compared.select(*start.columns, distance))
-        usual = exact_quantiles(scored, ["product_class"], {"usual": ("distance", MEDIAN)}, bound)
-        kept = (
-            scored.join(F.broadcast(materialize(usual)), "product_class")
+        n_kept = size_of(kept).n_rows
+        scored = kept.join(F.broadcast(centres), "product_class").select(*start.columns, distance)
+        usual = exact_quantiles(scored, ["product_class"], {"usual": ("distance", MEDIAN)}, n_kept)
+        kept = materialize(
+            scored.join(F.broadcast(usual), "product_class")
             .where(F.col("distance") <= limit)
             .select(*start.columns)
         )
-        centres = materialize(_monthly_medians(kept, bound))
-        n_before, n_kept = n_kept, centres.agg(F.sum("n_values")).first()[0] or 0
-        if n_kept == n_before:
+        if size_of(kept).n_rows == n_kept:
             break
+        centres = materialize(_monthly_medians(kept, n_kept))
 
     return (
         start.groupBy("product_class")
@@ -118,12 +110,14 @@ def trimmed_seasonal_profile(
 
 def _monthly_medians(series: DataFrame, bound: int) -> DataFrame:
     """Per class, the array `medians` of its series' `shape` arrays."""
-    names = [f"month_{month}" for month in CALENDAR_MONTHS]
-    columns = series.select(
-        "product_class", *(F.col("shape")[position].alias(name) for position, name in enumerate(names))
+    cells = series.select("product_class", F.posexplode("shape").alias("position", "index"))
+    key = ["product_class", "position"]
+    in_order = F.sort_array(F.collect_list(F.struct("position", "median")))
+    return (
+        exact_quantiles(cells, key, {"median": ("index", MEDIAN)}, bound)
+        .groupBy("product_class")
+        .agg(F.max("n_values").alias("n_values"), in_order["median"].alias("medians"))
     )
-    medians = exact_quantiles(columns, ["product_class"], {n: (n, MEDIAN) for n in names}, bound)
-    return medians.select("product_class", "n_values", F.array(*names).alias("medians"))
 
 
 def level_season_fit(panel: DataFrame) -> DataFrame:

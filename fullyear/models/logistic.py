@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_RIDGE = 1e-3
+_RIDGE = 1e-5
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: Column) -> Column:
@@ -21,6 +21,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: Column)
     n_examples, n_positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_positive in (0, n_examples):
         return F.lit((n_positive + 1) / (n_examples + 2))
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-4, maxIter=50).fit(training)
+    # With a dozen features, reweighted least squares needs far fewer passes than gradient steps.
+    model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(training)
     terms = (float(slope) * F.col(name) for slope, name in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -71,7 +71,7 @@ def _fit_class(sums: pd.DataFrame, n_patterns: int) -> pd.DataFrame:
     moments[:, :n, n] = moments[:, n, :n] = sums["sum"].to_numpy(float).reshape(-1, n)
     moments[:, n, n] = sums["n_series"].to_numpy()[::n]
 
-    formulas = _expectation_maximization(np.nan_to_num(moments), known, n_patterns).reshape(-1, n + 1)
+    formulas = _fit_formulas(np.nan_to_num(moments), known, n_patterns).reshape(-1, n + 1)
     return pd.DataFrame(
         {
             "product_class": sums["product_class"].iloc[0],
@@ -83,7 +83,7 @@ def _fit_class(sums: pd.DataFrame, n_patterns: int) -> pd.DataFrame:
     )
 
 
-def _expectation_maximization(moments: np.ndarray, known: np.ndarray, n_patterns: int) -> np.ndarray:
+def _fit_formulas(moments: np.ndarray, known: np.ndarray, n_patterns: int) -> np.ndarray:
     """Per mask, the matrix that takes a series' vector to its twelve fitted logs."""
     n = MONTHS_PER_YEAR
     counts = moments[:, n, n]
@@ -119,5 +119,6 @@ def _expectation_maximization(moments: np.ndarray, known: np.ndarray, n_patterns
         )
         errors = known[:, :, None] * (take_logs - fitted)
         squares = ((errors @ moments) * errors).sum() + ((design @ doubt) * design).sum()
-        effects, patterns, noise = solved[:, 0], solved[:, 1:], max(squares / cells.sum(), _MIN_NOISE)
+        effects, patterns = solved[:, 0], solved[:, 1:]
+        noise = max(squares / cells.sum(), _MIN_NOISE)
     return fitted

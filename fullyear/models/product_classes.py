@@ -58,6 +58,7 @@ def infer_product_class(
 
 def _describe_products(sales: DataFrame, settings: Settings) -> DataFrame:
     units = F.col("units").cast("double")
+    angle = F.col("month") * (math.tau / MONTHS_PER_YEAR)
     lines = (
         product_lines(sales, settings)
         .where((F.col("units") > 0) & (F.col("revenue") > 0))
@@ -65,7 +66,7 @@ def _describe_products(sales: DataFrame, settings: Settings) -> DataFrame:
             "product_code",
             F.log(F.col("revenue").cast("double") / units).alias("price"),
             F.log1p(units).alias("packs"),
-            F.when(is_calendar_month(), F.col("month") * (math.tau / MONTHS_PER_YEAR)).alias("angle"),
+            F.when(is_calendar_month(), angle).alias("angle"),
         )
         .withColumns({"winter": F.cos("angle"), "spring": F.sin("angle")})
     )

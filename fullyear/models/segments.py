@@ -27,11 +27,11 @@ _CLUSTER = ["product_class", "cluster_id"]
 _SEED_SAMPLE = 4000
 _SEED_RESTARTS = 8
 _MAX_ITERATIONS = 50
-_SETTLED_SHARE = 0.002
+_SETTLED_SHARE = 0.005
 
 
 class Clustering(NamedTuple):
-    """`members` has a row per series; `clusters` one per group, with `n_series` and `mean_shape`."""
+    """A row per series in `members`; each group's `n_series` and `mean_shape` in `clusters`."""
 
     members: DataFrame
     clusters: DataFrame
@@ -60,8 +60,8 @@ def cluster_shapes(panel: DataFrame, n_clusters: int = 4, seed: int = 0) -> Clus
                 monthwise(F.avg, "shape").alias("mean_shape"),
             )
         )
-        unsettled = F.col("n_moved") > _SETTLED_SHARE * F.col("n_series")
-        if iteration > 0 and clusters.where(unsettled).isEmpty():
+        moved = clusters.groupBy("product_class").agg(F.sum("n_moved") / F.sum("n_series"))
+        if iteration > 0 and all(share <= _SETTLED_SHARE for _, share in moved.collect()):
             break
 
     distance = euclidean_distance("shape", "mean_shape").alias("distance")
@@ -91,7 +91,8 @@ def segment_profile_estimates(
         .where(F.col("n_months") >= min_known_months)
         .select(*SERIES, rescaled("revenues", MONTHS_PER_YEAR).alias("shape"))
     )
-    assigned = _assign(shapes, clusters.where(F.col("n_series") >= min_segment_size), partial_year=True)
+    large_enough = clusters.where(F.col("n_series") >= min_segment_size)
+    assigned = _assign(shapes, large_enough, partial_year=True)
 
     def by_segment(series: DataFrame, how: str) -> DataFrame:
         segments = series.select(*SERIES, F.col("cluster_id").alias("segment_id"))

@@ -4,13 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from fullyear.functions.arithmetic import or_zero, sum_or_zero
 from fullyear.session import BROADCAST_BYTES, GROUP_ROWS
-from fullyear.workspace import materialize
+from fullyear.workspace import materialize, size_of
 
-_BYTES_PER_FIELD = 16
 # A key outside the thousand most frequent ones holds less than 0.1% of the rows.
 _HOT_KEYS = 1000
 _MAX_SALTS = 4096
@@ -26,20 +23,11 @@ def join_lookup(
     `spark.fullyear.broadcastBytes`; otherwise both sides are shuffled, with hot keys salted.
     """
     lookup = materialize(lookup)
-    if size_in_bytes(lookup) <= BROADCAST_BYTES.of(lookup.sparkSession):
+    if size_of(lookup).n_bytes <= BROADCAST_BYTES.of(lookup.sparkSession):
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how)
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """Uncompressed size of a table: a fixed width per field, plus its text and nested values."""
-    size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
-            size += or_zero(F.octet_length(F.col(field.name).cast("string")))
-    return rows.agg(sum_or_zero(size)).first()[0]
-
-
 def salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -48,19 +36,16 @@ def salted_join(
     Only the lookup rows of hot keys are replicated. A stream cannot be counted beforehand, so
     there every key is treated as hot.
     """
-    salted = F.pmod(F.xxhash64(*facts.columns), "_salts")
+    sides = (facts, lookup)
     if facts.isStreaming:
-        facts, lookup = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (facts, lookup))
+        left, right = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in sides)
     else:
         hot_keys = _hot_keys(facts, on)
-        facts, lookup = (_with_salt_count(side, hot_keys, on) for side in (facts, lookup))
-    replicated = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))
-    return (
-        facts.withColumn("_salt", salted)
-        .drop("_salts")
-        .join(lookup.withColumn("_salt", replicated).drop("_salts").hint("merge"), [*on, "_salt"], how)
-        .drop("_salt")
-    )
+        left, right = (_with_salt_count(side, hot_keys, on) for side in sides)
+    # The salt is a hash of the row, so that a retried task sends each row the same way again.
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), "_salts"))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt", "_salts")
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:

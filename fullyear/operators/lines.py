@@ -74,9 +74,9 @@ def join_by_code(
     code = F.col("product_code")
     padded = F.when(is_numeric_code(), F.concat(F.lit("0"), code))
     spellings = products.withColumn("_spelling", F.explode(F.array_compact(F.array(code, padded))))
-    spelled = sales.withColumn(
-        "_spelling", F.when(code.startswith("00"), normalize_code()).otherwise(code)
-    )
+    spelling = F.when(code.startswith("00"), normalize_code()).otherwise(code)
+    # No product is spelled "000". A key that is never null saves Spark a second look at each code.
+    spelled = sales.withColumn("_spelling", F.coalesce(spelling, F.lit("000")))
     lookup = spellings.withColumnRenamed("product_code", "_listed_code")
     return (
         join_lookup(spelled, lookup, [*also_on, "_spelling"], how)

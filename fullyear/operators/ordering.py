@@ -53,7 +53,8 @@ def running_totals(
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """Number of rows in the largest group; 0 without rows."""
-    return rows.groupBy(*keys).count().agg(or_zero(F.max("count"))).first()[0]
+    largest = rows.groupBy(*keys).count().select("count").orderBy(F.desc("count")).first()
+    return largest[0] if largest else 0
 
 
 def exact_quantiles(
@@ -72,20 +73,21 @@ def exact_quantiles(
         rows: Should be cheap to count, since group sizes are checked first.
         keys: Group columns.
         quantiles: Input column and probability for each output column.
-        group_bound: A known upper bound of the group sizes, which saves the check.
+        group_bound: A known upper bound of the group sizes; a low one saves the check.
         times: An integer column that says how often each row counts; once if not given.
 
     Returns:
         `keys`, `n_values` (non-null values of the first input column) and the quantiles.
     """
-    if group_bound is None:
+    limit = GROUP_ROWS.of(rows.sparkSession)
+    if group_bound is None or group_bound > limit:
         group_bound = largest_group(rows, keys)
     probabilities: dict[str, list[float]] = {}
     for column, probability in quantiles.values():
         probabilities.setdefault(column, []).append(probability)
     columns = list(probabilities)
     frequency = F.col(times) if times else F.lit(1)
-    if group_bound > GROUP_ROWS.of(rows.sparkSession):
+    if group_bound > limit:
         return _ranked_quantiles(rows, keys, columns, quantiles, frequency)
 
     def quantile(column: str, probability: float) -> Column:

@@ -13,7 +13,7 @@ from fullyear.operators.ordering import MEDIAN, exact_quantiles
 from fullyear.operators.series import INDICES, conditional_indices
 from fullyear.schemas import MEASURES, PROFILE_KEY
 from fullyear.settings import DEFAULTS, Settings
-from fullyear.workspace import materialize
+from fullyear.workspace import materialize, size_of
 
 MEDIANS = tuple(f"{measure}_median" for measure in MEASURES)
 QUARTILES = {"q1": 0.25, "median": MEDIAN, "q3": 0.75}
@@ -26,15 +26,20 @@ def paired_indices(indexed: DataFrame) -> DataFrame:
 
 
 def median_indices(
-    indexed: DataFrame, span: Sequence[str] = (), with_quartiles: bool = False
+    indexed: DataFrame,
+    span: Sequence[str] = (),
+    with_quartiles: bool = False,
+    group_bound: int | None = None,
 ) -> DataFrame:
     """Exact, unweighted medians of the indices, and the `n_series` behind them.
 
     Every class and month of the input gets a row, with null medians if no series has indices there.
+    `group_bound` is as in `exact_quantiles`.
     """
     points = QUARTILES if with_quartiles else {"median": MEDIAN}
     quantiles = {f"{m}_{name}": (f"{m}_index", p) for m in MEASURES for name, p in points.items()}
-    medians = exact_quantiles(paired_indices(indexed), [*span, *PROFILE_KEY], quantiles)
+    key = [*span, *PROFILE_KEY]
+    medians = exact_quantiles(paired_indices(indexed), key, quantiles, group_bound)
     return medians.withColumnRenamed("n_values", "n_series")
 
 
@@ -82,8 +87,10 @@ def profile_with_medians(
     panel: DataFrame, settings: Settings = DEFAULTS, span: Sequence[str] = ()
 ) -> DataFrame:
     """`seasonal_profile` together with the medians and series counts that it rests on."""
-    indexed = conditional_indices(materialize(panel), settings, span)
-    return normalize_profile(median_indices(indexed, span), settings, span)
+    panel = materialize(panel)
+    indexed = conditional_indices(panel, settings, span)
+    medians = median_indices(indexed, span, group_bound=size_of(panel).n_rows)
+    return normalize_profile(medians, settings, span)
 
 
 def seasonal_profile(

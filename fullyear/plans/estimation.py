@@ -9,7 +9,7 @@ from fullyear.plans import sql_fragments as sql
 from fullyear.plans.inputs import CLOSED_YEAR, PREVIOUS_YEAR, Inputs, output_folder
 from fullyear.schemas import PANEL_KEY, PANEL_VALUES, SERIES
 from fullyear.settings import DEFAULTS, Settings
-from fullyear.sources.tables import PublishedTable
+from fullyear.sources.tables import StoredTable
 from fullyear.workspace import materialize
 
 
@@ -60,7 +60,7 @@ def ingest_funnel(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store how many of each file's lines were read, passed the filter and matched the catalog."""
     inputs = Inputs(spark, data_dir)
     funnel = tallies.ingest_funnel(inputs.sales(), inputs.catalog())
-    return PublishedTable(spark, f"{output_folder(spark, output)}/funnel").publish(funnel)
+    return StoredTable(spark, f"{output_folder(spark, output)}/funnel").publish(funnel)
 
 
 INGEST_FUNNEL_SQL = f"""{sql.WITH_PANEL},

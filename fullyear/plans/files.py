@@ -1,9 +1,6 @@
 """Queries on delivered files, which are first restored from their archive tables to folders."""
 
-from datetime import UTC, datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fullyear.jobs import deliveries, file_loads
 from fullyear.operators.panel import panel_as_of
@@ -90,13 +87,8 @@ def quarantine_bad_records(
 def panel_as_of_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with each line classified by the catalog release in force when it arrived."""
     inputs = Inputs(spark, data_dir)
-    folder = inputs.folder("catalog_files")
-    index = inputs.table("catalog_files").select(F.unix_micros("modified_at"), "file_path")
-    history = sorted(index.collect())
-    releases = scan_catalog_releases(spark, [f"{folder}/{name}" for _, name in history])
-    epoch = datetime.fromtimestamp(0, UTC)
-    in_force_from = [epoch + timedelta(microseconds=micros) for micros, _ in history]
-    return panel_as_of(inputs.sales(), releases, in_force_from)
+    paths, in_force_from = zip(*inputs.catalog_releases())
+    return panel_as_of(inputs.sales(), scan_catalog_releases(spark, paths), in_force_from)
 
 
 def _locations(spark: SparkSession, data_dir: str, output: str | None) -> tuple[str, str, str]:

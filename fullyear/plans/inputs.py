@@ -1,6 +1,7 @@
 """The tables of a data folder, and the default periods of the queries."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ RUNNING_YEAR = "24"
 # When the closed year was first published; lines that arrived from then on are late.
 FIRST_PUBLICATION = datetime(2024, 1, 15, tzinfo=UTC)
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _SCHEMAS = {
     "outlet_lines": DELIVERED_LINES_SCHEMA,
     "resent_lines": DELIVERED_LINES_SCHEMA,
@@ -31,6 +33,13 @@ _SCHEMAS = {
 }
 
 
+class Release(NamedTuple):
+    """A catalog file, and when it was put there."""
+
+    path: str
+    in_force_from: datetime
+
+
 class Inputs:
     """A folder with one `<name>.parquet` per table, seen at each stage of the estimate."""
 
@@ -72,14 +81,27 @@ class Inputs:
         """Restore an archived folder tree, and return where it now lies."""
         return restore_folder(self.table(archive))
 
+    def catalog_releases(self, newest_only: bool = False) -> list[Release]:
+        """Restore the catalog releases, oldest first.
+
+        Spark's readers give meaning to parts of a file name, so the files get plain names.
+        """
+        archive = self.table("catalog_files")
+        history = sorted(archive.select(F.unix_micros("modified_at"), "file_path").collect())
+        if not history:
+            raise FileNotFoundError(f"There is no catalog release in {self.data_dir}")
+        times, names = zip(*(history[-1:] if newest_only else history))
+        position = F.array_position(F.lit(list(names)), F.col("file_path"))
+        renamed = F.format_string("release-%d.csv", position)
+        folder = restore_folder(archive.where(position > 0).withColumn("file_path", renamed))
+        return [
+            Release(f"{folder}/release-{number}.csv", _EPOCH + timedelta(microseconds=micros))
+            for number, micros in enumerate(times, 1)
+        ]
+
     def newest_catalog_file(self) -> str:
         """Restore the newest catalog release, and return where it now lies."""
-        releases = self.table("catalog_files")
-        name = releases.agg(F.max(F.struct("modified_at", "file_path"))["file_path"]).first()[0]
-        if name is None:
-            raise FileNotFoundError(f"There is no catalog release in {self.data_dir}")
-        folder = restore_folder(releases.where(F.col("file_path") == name))
-        return f"{folder}/{name}"
+        return self.catalog_releases(newest_only=True)[0].path
 
     def newest_catalog(self) -> DataFrame:
         """The classified rows of the newest catalog release."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fullyear.analysis import audits, coverage, duplicates
+from fullyear.analysis import audits, cleaning, coverage, duplicates
 from fullyear.operators.profile import seasonal_profile
 from fullyear.plans import sql_fragments as sql
 from fullyear.plans.inputs import CLOSED_YEAR, Inputs
@@ -18,7 +18,8 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 COVERAGE_GAPS_SQL = f"""{sql.WITH_PANEL},
 present AS (SELECT DISTINCT outlet_id, {sql.RUNNING_MONTH} AS t FROM panel WHERE {sql.ON_CALENDAR}),
 gaps AS (
-    SELECT outlet_id, t + 1 AS first_t, lead(t) OVER (PARTITION BY outlet_id ORDER BY t) - 1 AS last_t
+    SELECT outlet_id, t + 1 AS first_t,
+        lead(t) OVER (PARTITION BY outlet_id ORDER BY t) - 1 AS last_t
     FROM present QUALIFY last_t >= first_t),
 dated AS (SELECT outlet_id, {sql.RUNNING_MONTH} AS t FROM sales WHERE {sql.ON_CALENDAR})
 SELECT gaps.outlet_id, {sql.period_label("first_t")} AS first_period,
@@ -141,21 +142,52 @@ def linked_outlet_ids(spark: SparkSession, data_dir: str, year: str = CLOSED_YEA
 
 
 LINKED_OUTLET_IDS_SQL = f"""{sql.WITH_SALES},
-baskets AS (
-    SELECT outlet_id, year, month,
-        list_sort(list(DISTINCT struct_pack(product_code, units, revenue))) AS basket
-    FROM kept WHERE product_code IS NOT NULL AND units IS NOT NULL AND revenue IS NOT NULL
-    GROUP BY outlet_id, year, month HAVING len(basket) >= 5),
-links AS (
-    SELECT DISTINCT a.outlet_id AS one, b.outlet_id AS other
-    FROM baskets a JOIN baskets b USING (year, month, basket)),
-grouped AS (
-    WITH RECURSIVE reach AS (
-        SELECT DISTINCT outlet_id, outlet_id AS reached FROM kept
-        UNION SELECT outlet_id, other FROM reach JOIN links ON reached = one)
-    SELECT outlet_id, min(reached) AS group_id FROM reach GROUP BY outlet_id),
+{sql.outlet_groups_of("kept")},
 sizes AS (
     SELECT group_id, count(DISTINCT outlet_id) AS group_size,
         count(DISTINCT month) FILTER (year = '23') AS group_months
     FROM grouped JOIN kept USING (outlet_id) GROUP BY group_id)
 SELECT outlet_id, group_id, group_size, group_months FROM grouped JOIN sizes USING (group_id)"""
+
+
+def cleaned_annual_estimates(
+    spark: SparkSession, data_dir: str, year: str = CLOSED_YEAR
+) -> DataFrame:
+    """The estimates without copied files and repeated listings, and with renumbered ids joined."""
+    inputs = Inputs(spark, data_dir)
+    return cleaning.cleaned_estimates(inputs.lines(), inputs.catalog(), year)
+
+
+_WITH_REPAIRS = f"""{sql.WITH_PANEL},
+{sql.outlet_groups_of("(SELECT * FROM kept WHERE year = '23')")},
+originals AS (SELECT * FROM sales ANTI JOIN ({COPIED_FILES_SQL}) USING (file_name)),
+single AS (SELECT DISTINCT product_code, product_class FROM listed),
+listed_once AS {sql.panel_of("originals", "single")},
+steps AS (
+    SELECT 0 AS span, * FROM panel
+    UNION ALL SELECT 1, * FROM {sql.panel_of("originals", "listed")}
+    UNION ALL SELECT 2, * FROM listed_once
+    UNION ALL SELECT 3, listed_once.* REPLACE (group_id AS outlet_id)
+    FROM listed_once JOIN grouped USING (outlet_id)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY group_id, product_class, year, month ORDER BY revenue DESC, units DESC)),
+{sql.estimation_of("SELECT * FROM steps WHERE year = '23'")}"""
+
+CLEANED_ANNUAL_ESTIMATES_SQL = f"""{_WITH_REPAIRS}
+SELECT * EXCLUDE (span) FROM estimates WHERE span = 3"""
+
+
+def cleaning_waterfall(spark: SparkSession, data_dir: str, year: str = CLOSED_YEAR) -> DataFrame:
+    """How far each repair of the data moves the estimated market."""
+    inputs = Inputs(spark, data_dir)
+    return cleaning.cleaning_waterfall(inputs.lines(), inputs.catalog(), year)
+
+
+CLEANING_WATERFALL_SQL = f"""{_WITH_REPAIRS}
+SELECT span AS step,
+    ['none', 'copied_files', 'repeated_listings', 'renumbered_outlets'][span + 1] AS repair,
+    product_class, count(*) AS n_outlets, count(revenue_estimate) AS n_estimated,
+    sum(units_observed) AS units_observed, sum(revenue_observed) AS revenue_observed,
+    coalesce(sum(units_estimate), 0) AS units_estimate,
+    coalesce(sum(revenue_estimate), 0) AS revenue_estimate
+FROM estimates GROUP BY ALL"""

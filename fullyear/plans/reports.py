@@ -7,7 +7,7 @@ from fullyear.analysis import market, trends
 from fullyear.operators.profile import seasonal_profile
 from fullyear.plans import sql_fragments as sql
 from fullyear.plans.inputs import CLOSED_YEAR, PREVIOUS_YEAR, Inputs, output_folder
-from fullyear.sources.tables import PublishedTable
+from fullyear.sources.tables import StoredTable
 from fullyear.workspace import materialize
 
 
@@ -30,7 +30,7 @@ FROM estimates e GROUP BY ROLLUP (e.product_class)"""
 def sales_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store sales and reporting outlets by class, year and month, with all subtotals."""
     cube = market.sales_cube(Inputs(spark, data_dir).panel())
-    return PublishedTable(spark, f"{output_folder(spark, output)}/cube").publish(cube)
+    return StoredTable(spark, f"{output_folder(spark, output)}/cube").publish(cube)
 
 
 SALES_CUBE_SQL = f"""{sql.WITH_PANEL}
@@ -73,7 +73,7 @@ def deseasonalized_panel(
     """Store one year's profile, and divide the whole history by the stored copy."""
     panel = materialize(Inputs(spark, data_dir).panel())
     profile = seasonal_profile(panel.where(F.col("year") == year))
-    stored = PublishedTable(spark, f"{output_folder(spark, output)}/profile").publish(profile)
+    stored = StoredTable(spark, f"{output_folder(spark, output)}/profile").publish(profile)
     return trends.deseasonalize(panel, stored)
 
 
@@ -124,7 +124,8 @@ links AS (
     SELECT product_class, t, count(earlier) AS n_outlets, sum(earlier)::DOUBLE AS denominator,
         (sum(revenue) FILTER (earlier IS NOT NULL))::DOUBLE AS numerator,
         CASE WHEN numerator > 0 AND denominator > 0 THEN numerator / denominator END AS link_ratio
-    FROM dated LEFT JOIN (SELECT outlet_id, product_class, t + 1 AS t, revenue AS earlier FROM dated)
+    FROM dated
+    LEFT JOIN (SELECT outlet_id, product_class, t + 1 AS t, revenue AS earlier FROM dated)
         USING (outlet_id, product_class, t)
     GROUP BY product_class, t)
 SELECT product_class, {sql.period_label("t")} AS period, n_outlets, link_ratio,

@@ -89,6 +89,24 @@ estimates AS (
     FROM summary)"""
 
 
+def outlet_groups_of(kept: str) -> str:
+    """Every stage up to `grouped`, which gives each outlet the smallest id linked to it."""
+    return f"""
+baskets AS (
+    SELECT outlet_id, year, month,
+        list_sort(list(DISTINCT struct_pack(product_code, units, revenue))) AS basket
+    FROM {kept} WHERE product_code IS NOT NULL AND units IS NOT NULL AND revenue IS NOT NULL
+    GROUP BY outlet_id, year, month HAVING len(basket) >= 5),
+links AS (
+    SELECT DISTINCT a.outlet_id AS one, b.outlet_id AS other
+    FROM baskets a JOIN baskets b USING (year, month, basket)),
+grouped AS (
+    WITH RECURSIVE reach AS (
+        SELECT DISTINCT outlet_id, outlet_id AS reached FROM {kept}
+        UNION SELECT outlet_id, other FROM reach JOIN links ON reached = one)
+    SELECT outlet_id, min(reached) AS group_id FROM reach GROUP BY outlet_id)"""
+
+
 WITH_SALES = f"""
 WITH sales AS {sales_of("outlet_lines")},
 kept AS (SELECT * FROM sales WHERE contains(source, 'tx') AND outlet_id IS NOT NULL)"""

@@ -163,7 +163,8 @@ def conditional_indices(spark: SparkSession, data_dir: str, year: str = CLOSED_Y
     return series.conditional_indices(monthly_sales(spark, data_dir, year))
 
 
-CONDITIONAL_INDICES_SQL = f"{sql.WITH_ESTIMATES} SELECT * EXCLUDE (span, outlet_months) FROM indexed"
+CONDITIONAL_INDICES_SQL = f"""{sql.WITH_ESTIMATES}
+SELECT * EXCLUDE (span, outlet_months) FROM indexed"""
 
 
 def drop_missing_indices(spark: SparkSession, data_dir: str, year: str = CLOSED_YEAR) -> DataFrame:
@@ -171,7 +172,8 @@ def drop_missing_indices(spark: SparkSession, data_dir: str, year: str = CLOSED_
     return series.drop_missing_indices(conditional_indices(spark, data_dir, year))
 
 
-DROP_MISSING_INDICES_SQL = f"{sql.WITH_ESTIMATES} SELECT * EXCLUDE (span, outlet_months) FROM paired"
+DROP_MISSING_INDICES_SQL = f"""{sql.WITH_ESTIMATES}
+SELECT * EXCLUDE (span, outlet_months) FROM paired"""
 
 
 def attach_medians(spark: SparkSession, data_dir: str, year: str = CLOSED_YEAR) -> DataFrame:

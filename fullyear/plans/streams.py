@@ -16,7 +16,8 @@ def stream_inbox_to_panel(
     """The stored panel, kept current while the files appear in a watched sales folder."""
     inputs = Inputs(spark, data_dir)
     catalog, output = inputs.newest_catalog(), output_folder(spark, output)
-    return replay_files(inputs.table("inbox_files"), lambda inbox: watch_inbox(inbox, catalog, output))
+    archive = inputs.table("inbox_files")
+    return replay_files(archive, lambda inbox: watch_inbox(inbox, catalog, output))
 
 
 def stream_annual_estimates(

@@ -218,3 +218,24 @@ SELECT outlet_id, product_class,
     c.outlet_months AS outlet_months_12, c.revenue_estimate AS revenue_estimate_12
 FROM (SELECT * FROM estimates WHERE span = 14) a
 LEFT JOIN (SELECT * FROM estimates WHERE span = 12) c USING (outlet_id, product_class)"""
+
+
+def estimate_vintages(spark: SparkSession, data_dir: str, year: str = CLOSED_YEAR) -> DataFrame:
+    """The market as it would have been published one to six months after the year's end."""
+    return sensitivity.estimate_vintages(Inputs(spark, data_dir).counted_lines(year))
+
+
+ESTIMATE_VINTAGES_SQL = f"""{sql.WITH_PANEL},
+vintages AS (
+    SELECT span, {sql.PANEL_KEY}, {sql.MEASURE_SUMS}
+    FROM (SELECT *, unnest(range(1, 8))::INT AS span FROM counted WHERE year = '23')
+    WHERE span = 7 OR epoch_us(received_at) < epoch_us(make_date(2024, 1 + span, 1))
+    GROUP BY ALL),
+{sql.estimation_of("SELECT * FROM vintages")},
+markets AS (
+    SELECT product_class, span AS months_waited, count(revenue_estimate) AS n_estimated,
+        coalesce(sum(revenue_estimate), 0) AS revenue_estimate
+    FROM estimates GROUP BY ALL)
+SELECT early.*, early.revenue_estimate / nullif(whole.revenue_estimate, 0) AS revenue_ratio
+FROM markets early JOIN markets whole USING (product_class)
+WHERE early.months_waited < 7 AND whole.months_waited = 7"""

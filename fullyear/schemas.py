@@ -24,12 +24,6 @@ PANEL_SCHEMA = (
     "outlet_id bigint, product_class string, year string, month int, "
     f"n_lines bigint, units {TOTAL_TYPE}, revenue {TOTAL_TYPE}"
 )
-PROFILE_SCHEMA = "product_class string, month int, units_index double, revenue_index double"
-ESTIMATES_SCHEMA = (
-    "outlet_id bigint, product_class string, units_estimate double, revenue_estimate double, "
-    "units_weight double, revenue_weight double, outlet_months bigint, "
-    f"units_observed {TOTAL_TYPE}, revenue_observed {TOTAL_TYPE}"
-)
 
 # Header names that the collectors use in a sales file, and the column each one fills.
 SALES_FILE_HEADER = {

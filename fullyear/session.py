@@ -5,25 +5,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_UNLESS_CONFIGURED = {
+    "spark.sql.session.timeZone": "UTC",
+    # Stream state has a row per panel row, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("fullyear")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("fullyear").config(map={**_AT_START, **(config or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _UNLESS_CONFIGURED.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @dataclass(frozen=True)

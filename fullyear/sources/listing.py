@@ -24,7 +24,11 @@ from fullyear.sources.paths import open_location, qualify, require_folder
 from fullyear.workspace import materialize
 
 _LISTING = pa.schema(
-    [("file_path", pa.string()), ("n_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC"))]
+    [
+        ("file_path", pa.string()),
+        ("n_bytes", pa.int64()),
+        ("modified_at", pa.timestamp("us", "UTC")),
+    ]
 )
 
 

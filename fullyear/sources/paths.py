@@ -36,14 +36,9 @@ def path_info(spark: SparkSession, path: str) -> fs.FileInfo:
     return file_system.get_file_info(inner)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists at the path."""
-    return path_info(spark, path).type == fs.FileType.Directory
-
-
 def require_folder(spark: SparkSession, path: str) -> None:
     """Raise `FileNotFoundError` unless a folder exists at the path."""
-    if not is_folder(spark, path):
+    if path_info(spark, path).type != fs.FileType.Directory:
         raise FileNotFoundError(f"No such folder: {path}")
 
 

@@ -44,7 +44,8 @@ def write_sales_folder(sales: DataFrame, folder: str) -> None:
     # Spark chooses the names of its part files, but a period file's name must start with YYMM.
     parts = f"{base}/_parts"
     entries = file_system.get_file_info(fs.FileSelector(parts, recursive=True))
-    for number, path in enumerate(sorted(e.path for e in entries if e.base_name.startswith("part-"))):
+    written = sorted(entry.path for entry in entries if entry.base_name.startswith("part-"))
+    for number, path in enumerate(written):
         label = unquote(re.search(r"period=([^/]*)/[^/]*$", path)[1])
         file_system.move(path, f"{base}/{label}_{number:05}.csv{SALES_FILE_SUFFIX}")
     file_system.delete_dir(parts)

@@ -39,8 +39,9 @@ def read_sales(file_set: FileSet) -> DataFrame:
 
 def records_to_sales(records: DataFrame) -> DataFrame:
     """Give sound records their file name, period and normalised code; `file_path` stays."""
-    named = normalize_codes(records).withColumn("file_name", F.substring_index("file_path", "/", -1))
-    return cast_period(stamp_period(named)).select("file_path", "file_name", *PERIOD, *LINE_FIELDS)
+    named = records.withColumn("file_name", F.substring_index("file_path", "/", -1))
+    sales = normalize_codes(cast_period(stamp_period(named)))
+    return sales.select("file_path", "file_name", *PERIOD, *LINE_FIELDS)
 
 
 def read_records(file_set: FileSet) -> DataFrame:

@@ -1,196 +1,174 @@
-"""Stored Parquet tables: those published as a whole, and those maintained by partition."""
+"""Stored Parquet tables that are replaced without ever being half-written or deleted."""
 
 import json
-import posixpath
 import re
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fullyear.sources.paths import is_folder, literal_path, open_path
+from fullyear.sources.paths import literal_path, open_path
 from fullyear.workspace import materialize
 
 _MARKER = "_PUBLISHED"
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
-    return spark.range(0).select(*columns).limit(0)
+class StoredTable:
+    """A table folder in which every write adds a subfolder `edition=N`.
 
+    Spark's overwrite mode deletes first and writes afterwards. Here a write takes effect only when
+    its marker file appears, which says from which editions each partition is now read. So a failed
+    write changes nothing, a change may read the table that it replaces, and partitions that it
+    does not touch keep their files. One writer at a time is assumed.
 
-class PublishedTable:
-    """A table whose readers never see a half-written state.
+    Partitions are periods or years, whose number does not grow with the data. They are named by
+    their values, as in "23/4".
 
-    Each write goes to a new folder `edition=N` and takes effect when a marker file is put there.
-    A failed write leaves the previous edition in force, and earlier editions stay as history.
-    One writer at a time is assumed.
+    Args:
+        spark: The session.
+        path: The table's folder.
+        partition_by: Partition columns for writes; their values must not be null.
+        schema: If given, the table's columns; it then reads as empty before its first write.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        schema: str | None = None,
+    ):
         self.spark = spark
         self.path = str(path)
+        self.partition_by = list(partition_by)
+        self.schema = StructType.fromDDL(schema) if schema else None
         self._file_system, self._base = open_path(spark, path)
 
-    def editions(self) -> list[int]:
-        """Numbers of the published editions, oldest first."""
-        started = self._started_editions()
-        markers = self._file_system.get_file_info([self._marker(number) for number in started])
-        return [number for number, marker in zip(started, markers) if marker.is_file]
+    def edition(self) -> int:
+        """Number of the edition in force; 0 if there is none."""
+        for number in reversed(self._started_editions()):
+            if self._file_system.get_file_info(self._marker_path(number)).is_file:
+                return number
+        return 0
 
     def label(self) -> str | None:
-        """The label of the current edition; None if nothing is published."""
-        editions = self.editions()
-        return self._read_marker(editions[-1])["label"] if editions else None
-
-    def read(self, edition: int | None = None) -> DataFrame:
-        """The current edition, or an earlier one."""
-        if not (editions := self.editions()):
+        """The label that the edition in force was published with."""
+        return self._marker().get("label")
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows in force, of all or some partitions. Later writes do not affect the result."""
+        marker = self._marker()
+        schema = StructType.fromJson(marker["schema"]) if marker else self.schema
+        if schema is None:
             raise FileNotFoundError(f"Nothing is published at {self.path}")
-        number = edition or editions[-1]
-        return self._scan(number, StructType.fromJson(self._read_marker(number)["schema"]))
-
-    def read_all(self, schema: str) -> DataFrame:
-        """All editions together, for tables to which each edition adds rows."""
-        if not (editions := self.editions()):
-            return empty_table(self.spark, schema)
-        stored = self.spark.read.schema(f"{schema}, edition int").parquet(literal_path(self.path))
-        published = stored.where(F.col("edition").isin(editions))
-        return published.select(*StructType.fromDDL(schema).names)
+        wanted = [
+            (number, name)
+            for name, editions in marker.get("partitions", {}).items()
+            if partitions is None or name in partitions
+            for number in editions
+        ]
+        if not wanted:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*nulls).limit(0)
+
+        folders = sorted({literal_path(f"{self.path}/edition={number}") for number, _ in wanted})
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if marker["partition_by"]:
+            place = F.concat_ws("/", "edition", *marker["partition_by"])
+            rows = rows.where(place.isin([f"{number}/{name}" for number, name in wanted]))
+        return rows.select(*schema.names)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows fall into."""
+        names = rows.select(F.concat_ws("/", *self.partition_by)).distinct()
+        return {name for (name,) in names.collect()}
 
     def publish(
-        self,
-        rows: DataFrame,
-        label: str = "",
-        check: Callable[[DataFrame], None] | None = None,
-        partition_by: Sequence[str] = (),
+        self, rows: DataFrame, label: str = "", check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
-        """Write a new edition and return its stored rows.
+        """Replace the whole table, and return the stored rows.
 
         Args:
-            rows: The content of the edition.
+            rows: The new content.
             label: Names the input state behind it, so that a repeated run can tell it is current.
-            check: Gets the stored rows before anyone else can see them, and may raise.
-            partition_by: Partition columns within the edition.
+            check: Gets the written rows before they take effect, and may raise.
         """
-        number = max(self._started_editions(), default=0) + 1
-        rows.write.partitionBy(*partition_by).parquet(self._folder(number))
-        stored = self._scan(number, rows.schema)
-        if check:
-            check(stored)
-        draft = f"{self._marker(number)}.draft"
-        with self._file_system.open_output_stream(draft) as marker:
-            marker.write(json.dumps({"label": label, "schema": rows.schema.jsonValue()}).encode())
-        self._file_system.move(draft, self._marker(number))
-        return stored
+        self._write(rows, lambda name, written: False, label, check)
+        return self.read()
 
-    def _scan(self, number: int, schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        return reader.parquet(literal_path(self._folder(number))).select(*schema.names)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        self._write(rows, lambda name, written: True)
 
-    def _read_marker(self, number: int) -> dict:
-        with self._file_system.open_input_stream(self._marker(number)) as marker:
-            return json.loads(marker.read())
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
+        """Replace the partitions that the rows fall into, and `partitions` even without rows."""
+        self._write(rows, lambda name, written: name not in written and name not in partitions)
 
-    def _started_editions(self) -> list[int]:
-        entries = self._file_system.get_file_info(fs.FileSelector(self._base, allow_not_found=True))
-        matches = (re.fullmatch(r"edition=([0-9]+)", entry.base_name) for entry in entries)
-        return sorted(int(match[1]) for match in matches if match)
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert rows, replacing stored ones with the same key, which includes the partition."""
+        rows = materialize(rows)
+        if touched := self.partitions_of(rows):
+            others = self.read(touched).join(rows, list(key), "anti")
+            self.replace_partitions(others.unionByName(rows))
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/edition={number}"
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier editions from which nothing is read any more, for housekeeping."""
+        in_use = {n for editions in self._marker().get("partitions", {}).values() for n in editions}
+        earlier = set(range(self.edition())) & set(self._started_editions())
+        return [f"{self.path}/edition={number}" for number in sorted(earlier - in_use)]
 
-    def _marker(self, number: int) -> str:
+    def _write(
+        self,
+        rows: DataFrame,
+        stays: Callable[[str, set[str]], bool],
+        label: str = "",
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        number = max(self._started_editions(), default=0) + 1
+        folder = f"{self.path}/edition={number}"
+        if self.schema:
+            rows = rows.select(*self.schema.names)
+        if self.partition_by:
+            # This gives small partitions one file each and splits large ones over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        if check:
+            check(self.spark.read.schema(rows.schema).parquet(literal_path(folder)))
+
+        written = self._partitions_in(number)
+        earlier = self._marker().get("partitions", {})
+        partitions = {name: editions for name, editions in earlier.items() if stays(name, written)}
+        for name in sorted(written):
+            partitions.setdefault(name, []).append(number)
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by}
+        self._commit(number, {"label": label, "partitions": partitions, **layout})
+
+    def _commit(self, number: int, marker: dict) -> None:
+        draft = f"{self._marker_path(number)}.draft"
+        with self._file_system.open_output_stream(draft) as stream:
+            stream.write(json.dumps(marker).encode())
+        self._file_system.move(draft, self._marker_path(number))
+
+    def _marker(self) -> dict:
+        if not (number := self.edition()):
+            return {}
+        with self._file_system.open_input_stream(self._marker_path(number)) as stream:
+            return json.loads(stream.read())
+
+    def _marker_path(self, number: int) -> str:
         return f"{self._base}/edition={number}/{_MARKER}"
 
+    def _started_editions(self) -> list[int]:
+        entries = self._file_system.get_file_info(fs.FileSelector(self._base, allow_not_found=True))
+        matches = (re.fullmatch(r"edition=([0-9]+)", entry.base_name) for entry in entries)
+        return sorted(int(match[1]) for match in matches if match)
 
-class PartitionedTable:
-    """A plain partitioned Parquet table in which a change rewrites only the partitions it touches.
-
-    A partition is named by the tuple of its non-null values. Partitions are periods or years, so
-    their number does not grow with the data. Spark swaps the files in after all tasks have
-    succeeded, and every change here gives the same table when it is repeated.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
-        self.spark = spark
-        self.path = str(path)
-        self.schema = schema
-        self.partition_by = tuple(partition_by)
-        self.columns = StructType.fromDDL(schema).names
-
-    def partitions_of(self, rows: DataFrame) -> set[tuple]:
-        """The partitions that these rows fall into."""
-        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
-
-    def within(self, partitions: Collection[tuple]) -> Column:
-        """Whether a row lies in one of the partitions; prunes a scan of the table."""
-        values = [
-            F.struct(*(F.lit(value).alias(name) for name, value in zip(self.partition_by, partition)))
-            for partition in sorted(partitions)
-        ]
-        return F.struct(*self.partition_by).isin(values) if values else F.lit(False)
-
-    def read(self, partitions: Collection[tuple] | None = None) -> DataFrame:
-        """The table or some of its partitions; no rows if it has not been written yet."""
-        if not is_folder(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        rows = self._scan().select(*self.columns)
-        return rows if partitions is None else rows.where(self.within(partitions))
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with rows that do not depend on it."""
-        self._overwrite(rows, "static")
-
-    def overwrite_touched(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall into."""
-        self._overwrite(rows, "dynamic")
-
-    def replace_partitions(self, partitions: Collection[tuple], rows: DataFrame) -> None:
-        """Make `rows` the content of the given partitions, also of those it leaves empty."""
-        if not partitions:
-            return
-        rows = materialize(rows)
-        emptied = set(partitions) - self.partitions_of(rows)
-        self.overwrite_touched(rows.where(self.within(partitions)))
-        if emptied:
-            files = self._scan().where(self.within(emptied)).groupBy(*self.partition_by)
-            no_rows = empty_table(self.spark, self.schema).drop(*self.partition_by)
-            for row in files.agg(F.min("_metadata.file_path").alias("file")).collect():
-                no_rows.write.mode("overwrite").parquet(unquote(posixpath.dirname(row.file)))
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows, replacing stored ones with the same key, which includes the partition."""
-        rows = materialize(rows)
-        if touched := self.partitions_of(rows):
-            kept = self.read(touched).join(rows, list(key), "anti")
-            self.overwrite_touched(kept.unionByName(rows))
-
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add one copy of every row that the table does not hold yet; null equals null."""
-        rows = materialize(rows.select(*self.columns))
-        if not (touched := self.partitions_of(rows)):
-            return
-        missing = (
-            rows.withColumn("_is_new", F.lit(True))
-            .union(self.read(touched).withColumn("_is_new", F.lit(False)))
-            .groupBy(*self.columns)
-            .agg(F.every("_is_new").alias("_is_new"))
-            .where("_is_new")
-        )
-        self._writer(missing).mode("append").save(self.path)
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(literal_path(self.path))
-
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).save(self.path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        balanced = rows.select(*self.columns).hint("rebalance", *self.partition_by)
-        return balanced.write.format("parquet").partitionBy(*self.partition_by)
+    def _partitions_in(self, number: int) -> set[str]:
+        folder = f"{self._base}/edition={number}"
+        data_file = re.escape(folder) + r"/[^/=]+=([^/]*)" * len(self.partition_by) + "/part-.*"
+        entries = self._file_system.get_file_info(fs.FileSelector(folder, recursive=True))
+        matches = (re.fullmatch(data_file, entry.path) for entry in entries)
+        return {"/".join(map(unquote, match.groups())) for match in matches if match}

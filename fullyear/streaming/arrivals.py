@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import measure_totals, total
-from fullyear.functions.periods import is_numeric_year, period_end
+from fullyear.functions.periods import SECONDS_PER_DAY, is_numeric_year, period_end
 from fullyear.operators.lines import kept_lines, normalize_codes, period_sales
 from fullyear.schemas import LINE_FIELDS_SCHEMA, PERIOD
 from fullyear.settings import DEFAULTS, Settings
-from fullyear.sources.tables import PartitionedTable, PublishedTable
+from fullyear.sources.tables import StoredTable
 from fullyear.streaming.job import StreamJob
+from fullyear.workspace import materialize
 
-_MICROS_PER_DAY = 86_400 * 10**6
+_MICROS_PER_DAY = SECONDS_PER_DAY * 10**6
 # Windows count from 1 January 1970, a Thursday, whatever the session's time zone.
 _FIRST_MONDAY = "4 days"
 
@@ -23,9 +24,27 @@ def distinct_lines(lines: DataFrame, output: str, settings: Settings = DEFAULTS)
     periods that it touches. A state store would have to hold every line of the history for good.
     """
     schema = f"year string, month int, {LINE_FIELDS_SCHEMA}"
-    table = PartitionedTable(lines.sparkSession, f"{output}/lines", schema, PERIOD)
+    table = StoredTable(lines.sparkSession, f"{output}/lines", PERIOD, schema)
+
+    def store(batch: DataFrame) -> None:
+        batch = materialize(batch)
+        if periods := table.partitions_of(batch):
+            table.append(_not_yet_in(table.read(periods), batch))
+
     kept = normalize_codes(kept_lines(period_sales(lines, settings), settings))
-    return StreamJob(kept.select(*table.columns), "append", table.append_missing, table.read, output)
+    return StreamJob(kept.select(*table.schema.names), "append", store, table.read, output)
+
+
+def _not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """One copy of each row that is not stored. Copies collapse before the single shuffle."""
+    return (
+        rows.withColumn("is_new", F.lit(True))
+        .unionByName(stored.withColumn("is_new", F.lit(False)))
+        .groupBy(*rows.columns)
+        .agg(F.every("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def outlet_month_totals(sales: DataFrame) -> DataFrame:
@@ -54,7 +73,7 @@ def arrival_lateness(
             total(F.when(F.col("is_late"), F.col("revenue"))).alias("late_revenue"),
         )
     )
-    table = PublishedTable(lines.sparkSession, f"{output}/weeks")
+    table = StoredTable(lines.sparkSession, f"{output}/weeks")
     return StreamJob(weeks, "complete", table.publish, table.read, output)
 
 
@@ -76,7 +95,7 @@ def reporting_spells(
             total("revenue").alias("revenue"),
         )
     )
-    table = PublishedTable(lines.sparkSession, f"{output}/spells")
+    table = StoredTable(lines.sparkSession, f"{output}/spells")
     return StreamJob(
         slots,
         "complete",

@@ -1,5 +1,7 @@
 """Estimates, gate signals and alerts that follow a stream of delivered lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from fullyear.operators.lines import counted_lines, period_sales
 from fullyear.operators.panel import build_panel
 from fullyear.schemas import PANEL_KEY, PANEL_SCHEMA, PERIOD, SERIES, TOTAL_TYPE
 from fullyear.settings import DEFAULTS, Settings
-from fullyear.sources.tables import PartitionedTable, PublishedTable
+from fullyear.sources.tables import StoredTable
 from fullyear.streaming.job import StreamJob
 from fullyear.workspace import materialize
 
@@ -29,13 +31,13 @@ def running_estimates(
     from the stored panel. Earlier lines are never read again.
     """
     spark = lines.sparkSession
-    panel = PartitionedTable(spark, f"{output}/panel", PANEL_SCHEMA, PERIOD)
-    estimates = PublishedTable(spark, f"{output}/estimates")
+    panel = StoredTable(spark, f"{output}/panel", PERIOD, PANEL_SCHEMA)
+    estimates = StoredTable(spark, f"{output}/estimates")
 
     def store(changed: DataFrame) -> None:
         panel.upsert(changed, PANEL_KEY)
         run = estimate(panel.read(), settings)
-        PublishedTable(spark, f"{output}/profile").publish(run.profile)
+        StoredTable(spark, f"{output}/profile").publish(run.profile)
         write_estimates(run.estimates, estimates.path)
 
     updates = build_panel(period_sales(lines, settings, [year]), catalog, settings)
@@ -66,10 +68,9 @@ def gate_crossings(
         )
         .where(F.col("outlet_months") >= settings.min_months)
     )
-    table = PartitionedTable(lines.sparkSession, f"{output}/crossings", _CROSSINGS_SCHEMA, ["year"])
-    return StreamJob(
-        updates, "update", lambda rows: table.upsert(rows, ["outlet_id", "year"]), table.read, output
-    )
+    table = StoredTable(lines.sparkSession, f"{output}/crossings", ["year"], _CROSSINGS_SCHEMA)
+    store = partial(table.upsert, key=["outlet_id", "year"])
+    return StreamJob(updates, "update", store, table.read, output)
 
 
 def month_alerts(
@@ -87,18 +88,19 @@ def month_alerts(
     later lines resolve it.
     """
     key = [*SERIES, "month"]
-    table = PartitionedTable(lines.sparkSession, f"{output}/alerts", _ALERTS_SCHEMA, ["month"])
+    table = StoredTable(lines.sparkSession, f"{output}/alerts", ["month"], _ALERTS_SCHEMA)
     expectation = F.col("revenue_expected")
     expected = materialize(expected.where(expectation > 0).select(*key, expectation))
     revenue = F.col("revenue").cast("double")
-    alert = F.when(revenue < expectation / factor, "low").when(revenue > expectation * factor, "high")
+    lowest, highest = expectation / factor, expectation * factor
+    alert = F.when(revenue < lowest, "low").when(revenue > highest, "high")
 
     def store(changed: DataFrame) -> None:
         changed = materialize(changed.select(*key, "revenue"))
-        months = table.partitions_of(changed)
-        raised = changed.join(expected, key).withColumn("alert", alert).dropna(subset=["alert"])
-        standing = table.read(months).join(changed, key, "anti")
-        table.replace_partitions(months, standing.unionByName(raised))
+        if months := table.partitions_of(changed):
+            raised = changed.join(expected, key).withColumn("alert", alert).dropna(subset=["alert"])
+            standing = table.read(months).join(changed, key, "anti")
+            table.replace_partitions(standing.unionByName(raised), months)
 
     updates = build_panel(period_sales(lines, settings, [year]), catalog, settings)
     return StreamJob(updates, "update", store, table.read, output)

@@ -10,12 +10,10 @@ from fullyear.settings import DEFAULTS, Settings
 from fullyear.sources.listing import FileSet, period_files
 from fullyear.sources.paths import literal_path, qualify, require_folder
 from fullyear.sources.sales_files import read_sales
-from fullyear.streaming.job import StreamJob
-from fullyear.workspace import materialize
+from fullyear.streaming.job import ALL_FILES_BELOW, StreamJob
+from fullyear.workspace import materialize, size_of
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark's default forgets files that are a week older than the newest one; none is too old here.
-_ANY_AGE = "100000d"
 
 
 def watch_inbox(
@@ -34,7 +32,7 @@ def watch_inbox(
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+        .options(**ALL_FILES_BELOW)
         .load(literal_path(root))
         .select(
             F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
@@ -48,7 +46,7 @@ def watch_inbox(
         # Spark's source hides empty files, which are faults, and names that start with `_` or `.`.
         hidden = (F.col("n_bytes") == 0) | name.startswith("_") | name.startswith(".")
         files = materialize(arrived.union(period_files(spark, root, settings).files.where(hidden)))
-        if files.isEmpty():
+        if size_of(files).n_rows == 0:
             return
         times = files.select(name, F.col("modified_at").alias("received_at"))
         sales = join_lookup(read_sales(FileSet(root, files)), times, ["file_path"])

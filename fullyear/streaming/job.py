@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fullyear.schemas import DELIVERED_LINES_SCHEMA
 from fullyear.sources.paths import literal_path
 
+# By default a file stream ignores files a week older than the newest; none is too old here.
+ALL_FILES_BELOW = {"recursiveFileLookup": "true", "maxFileAge": "100000d"}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -47,5 +50,5 @@ class StreamJob:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered lines, as Parquet files with them appear anywhere below a folder."""
-    reader = spark.readStream.schema(DELIVERED_LINES_SCHEMA).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(DELIVERED_LINES_SCHEMA).options(**ALL_FILES_BELOW)
     return reader.parquet(literal_path(folder))

@@ -7,10 +7,24 @@ import re
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_BYTES_PER_VALUE = 16
+
+
+class Size(NamedTuple):
+    """How large a table is without compression."""
+
+    n_rows: int
+    n_bytes: int
+
+
+_sizes: weakref.WeakKeyDictionary[DataFrame, Size] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,9 +47,34 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage. Passing the result in again costs nothing."""
-    if rows not in _materialized:
-        shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
-        _materialized.add(rows)
-    return rows
+    """Compute `rows` once, measure them on the way, and cut their lineage.
+
+    Passing the result in again costs nothing.
+    """
+    if rows in _sizes:
+        return rows
+    shared_folder(rows.sparkSession)
+    observation = Observation()
+    lengths = [F.sum(length).alias(f"bytes_{n}") for n, length in enumerate(_variable_bytes(rows))]
+    stored = rows.observe(observation, F.count("*").alias("n_rows"), *lengths).checkpoint()
+    measured = observation.get
+    n_rows = measured.pop("n_rows")
+    fixed_bytes = n_rows * len(rows.columns) * _BYTES_PER_VALUE
+    _sizes[stored] = Size(n_rows, fixed_bytes + sum(filter(None, measured.values())))
+    return stored
+
+
+def size_of(materialized: DataFrame) -> Size:
+    """What `materialize` measured of a table that it returned."""
+    return _sizes[materialized]
+
+
+def _variable_bytes(rows: DataFrame) -> Iterator[Column]:
+    for field in rows.schema:
+        match field.dataType:
+            case StringType() | BinaryType():
+                yield F.octet_length(field.name)
+            case ArrayType(elementType=NumericType()):
+                yield F.array_size(field.name) * _BYTES_PER_VALUE
+            case ArrayType() | MapType() | StructType():
+                yield F.octet_length(F.col(field.name).cast("string"))

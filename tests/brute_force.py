@@ -42,7 +42,9 @@ def catalog_rows(content: bytes) -> list[dict]:
 
 
 def releases(data_dir: str) -> list[dict]:
-    return sorted(stored(data_dir, "catalog_files"), key=lambda f: (f["modified_at"], f["file_path"]))
+    return sorted(
+        stored(data_dir, "catalog_files"), key=lambda f: (f["modified_at"], f["file_path"])
+    )
 
 
 def newest_catalog(data_dir: str) -> list[dict]:
@@ -55,7 +57,9 @@ def sales_file(content: bytes) -> tuple[str, list[dict | str]]:
         text = gzip.decompress(content or b"?").decode("utf-8-sig")
     except (OSError, EOFError, zlib.error, UnicodeDecodeError):
         return "unreadable", []
-    header, *rows = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=";") if r] or [[]]
+    header, *rows = [
+        r for r in csv.reader(io.StringIO(text, newline=""), delimiter=";") if r
+    ] or [[]]
     if not set(SALES_FILE_HEADER) <= set(header):
         return "bad_header", []
     records = [_record(header, row) for row in rows]
@@ -81,7 +85,11 @@ def _record(header: list[str], row: list[str]) -> dict | str:
 
 def as_sales(lines: list[dict]) -> list[dict]:
     return [
-        line | {"year": name[:2], "month": int(name[2:4]), "product_code": normalized(line["product_code"])}
+        line | {
+            "year": name[:2],
+            "month": int(name[2:4]),
+            "product_code": normalized(line["product_code"]),
+        }
         for line in lines
         if is_period_file(name := line["file_name"])
     ]
@@ -144,7 +152,9 @@ def profile(panel_rows: list[dict]) -> dict[tuple, float]:
         if len(rows) == 12 and all(totals.values()):
             for row in rows:
                 for measure, total in totals.items():
-                    indices[product_class, row["month"], measure].append(12 * float(row[measure]) / total)
+                    indices[product_class, row["month"], measure].append(
+                        12 * float(row[measure]) / total
+                    )
     medians = {key: median(values) for key, values in indices.items()}
     sums = Counter()
     for (product_class, _, measure), value in medians.items():
@@ -157,7 +167,9 @@ def estimates(panel_rows: list[dict]) -> list[dict]:
     coverage = Counter(outlet for outlet, _ in {(r["outlet_id"], r["month"]) for r in panel_rows})
     result = []
     for (outlet, product_class), rows in by_series(panel_rows).items():
-        out = {"outlet_id": outlet, "product_class": product_class, "outlet_months": coverage[outlet]}
+        out = {
+            "outlet_id": outlet, "product_class": product_class, "outlet_months": coverage[outlet]
+        }
         for measure in MEASURES:
             observed = sum(row[measure] for row in rows)
             weight = sum(indices.get((product_class, row["month"], measure), 0.0) for row in rows)

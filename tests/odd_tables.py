@@ -44,7 +44,8 @@ _ODD_CODES = [
 _ODD_SOURCES = [None, "", "TX", " tx ", "t x", "est", "pos_tx", "ｔｘ", "tx", "tx", "tx_ret"]
 _ODD_NAMES = [
     *["xx04.gz", "XX04.gz", "é104.gz", "2 04.gz", "%404.gz", "_x04.gz", "0704.gz", "２304.gz"],
-    *["2300.gz", "2315.gz", "23ab.gz", "231.gz", "2302.GZ", "2303.csv", "23 1.gz", "23+1.gz", ".gz"],
+    *["2300.gz", "2315.gz", "23ab.gz", "231.gz", "23 1.gz", "23+1.gz"],
+    *["2302.GZ", "2303.csv", ".gz"],
 ]
 
 
@@ -60,11 +61,15 @@ def write_odd_tables(folder: Path, with_sales: bool = True) -> None:
         "inbox_files": (_ARCHIVE, _inbox_files(lines)),
         "trial_files": (_ARCHIVE, _trial_files()),
         "lineitem": (_ITEMS, _items(chance)),
-        "part": ({"p_partkey": pa.int64(), "p_type": pa.string()}, enumerate(["A", "a", "B", None])),
+        "part": (
+            {"p_partkey": pa.int64(), "p_type": pa.string()}, enumerate(["A", "a", "B", None])
+        ),
     }
     for name, (columns, rows) in tables.items():
         records = [dict(zip(columns, row)) for row in rows if with_sales or "catalog" in name]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet"
+        )
 
 
 def _lines(chance: random.Random) -> list[tuple]:
@@ -73,7 +78,9 @@ def _lines(chance: random.Random) -> list[tuple]:
     for number, (year, month) in enumerate(periods):
         ended = utc(2000 + year + month // 12, month % 12 + 1, 1)
         main = {"file": f"{year}{month:02}_a.csv.gz", "at": ended + timedelta(14, 0, -(month % 2))}
-        late = {"file": f"{year}{month:02}_a [b].gz", "at": ended + timedelta(chance.randint(20, 300))}
+        late = {
+            "file": f"{year}{month:02}_a [b].gz", "at": ended + timedelta(chance.randint(20, 300))
+        }
         for outlet in (*range(1, 19), -5, 0, 2**62):
             if outlet > 12 and chance.random() < 0.12:
                 continue
@@ -82,7 +89,9 @@ def _lines(chance: random.Random) -> list[tuple]:
             for code in ("1", "0002", "3", "4") * (12 if outlet == 1 else 1):
                 units = chance.randint(1, 9)
                 revenue = round(units * season * chance.uniform(8, 12), 2)
-                lines.append(line(**delivery, outlet=outlet, code=code, units=units, revenue=revenue))
+                lines.append(
+                    line(**delivery, outlet=outlet, code=code, units=units, revenue=revenue)
+                )
         for _ in range(15):
             odd = line(
                 **chance.choice([main, late]),
@@ -145,21 +154,25 @@ def _inbox_files(lines: list[tuple]) -> list[tuple]:
         if not name.startswith(("22", "24")):
             texts[name] += ";".join(map(field, values)) + "\n"
     texts["2306_empty.gz"] = HEADER
-    texts["2306_other.gz"] = '﻿"euro";n;unita;fonte;tx_aic_code;pdf_phy_id\r\n.00005;"a\r\n;";1;tx;1;7'
+    other_header = '\ufeff"euro";n;unita;fonte;tx_aic_code;pdf_phy_id\r\n'
+    texts["2306_other.gz"] = other_header + '.00005;"a\r\n;";1;tx;1;7'
     files = {name: gzip.compress(text.encode()) for name, text in texts.items()}
-    files |= {"2399.gz": b"corrupt", "2301/2301.gz": b"corrupt", "year=23/2301.gz": b"", "note": b""}
+    files |= {
+        "2399.gz": b"corrupt", "2301/2301.gz": b"corrupt", "year=23/2301.gz": b"", "note": b""
+    }
     return [(name, utc(2024, 1, 1), content) for name, content in files.items()]
 
 
 def _trial_files() -> list[tuple]:
     good = HEADER + "1;01;tx;2;3.5\n\nNA;;est;NULL;1\n"
+    bad = '1;2\n1;2\nx;1;tx;y;1\n1;"a\nb";tx;1,5;1\n'
     texts = {
         "sound/2401.gz": good,
         "sound/2402 [b].gz": HEADER.rstrip(),
         "sound/old/2401.gz": "junk",
         "header only/2401.gz": HEADER,
         "records/2401.gz": good,
-        "records/2402.gz": good + '1;2\n1;2\nx;1;tx;y;1\n1;"a\nb";tx;1,5;1\n' + good + "1;1;tx;1;1;\n",
+        "records/2402.gz": good + bad + good + "1;1;tx;1;1;\n",
         "headers/2401.gz": good.upper(),
         "headers/2402.gz": "",
         "2401.gz": good,

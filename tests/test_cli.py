@@ -4,7 +4,7 @@ import pytest
 
 from fullyear.cli import main
 from fullyear.plans.index import QUERIES
-from fullyear.sources.tables import PublishedTable
+from fullyear.sources.tables import StoredTable
 from tests.building import HEADER, write_files
 from tests.comparing import keyed
 
@@ -12,7 +12,9 @@ from tests.comparing import keyed
 @pytest.mark.parametrize("resumable", [[], ["--files-per-step", "3"]])
 def test_estimate_with_other_rules(spark, tmp_path, resumable):
     (tmp_path / "catalog.csv").write_text("code|type\n1|P\n")
-    files = {f"230{q}.gz": HEADER + "1;1;pos;5;1\n" + "2;1;pos;2;1\n" * (q > 1) for q in range(1, 5)}
+    files = {
+        f"230{q}.gz": HEADER + "1;1;pos;5;1\n" + "2;1;pos;2;1\n" * (q > 1) for q in range(1, 5)
+    }
     locations = {
         "--catalog": tmp_path / "catalog.csv",
         "--sales": write_files(tmp_path / "sales", files),
@@ -20,7 +22,7 @@ def test_estimate_with_other_rules(spark, tmp_path, resumable):
     }
     rules = "--classes P=care --source-pattern pos --season-length 4 --min-months 3".split()
     assert main(["estimate", *(f"{k}={v}" for k, v in locations.items()), *rules, *resumable]) == 0
-    published = PublishedTable(spark, tmp_path / "out" / "estimates").read()
+    published = StoredTable(spark, tmp_path / "out" / "estimates").read()
     assert keyed(published, "outlet_id")[2]["units_estimate"] == 8
 
 
@@ -36,7 +38,7 @@ def test_validate_tells_faults_in_its_exit_status(spark, tmp_path, capsys):
 def test_a_query_runs_for_another_year(spark, small_dir, tmp_path):
     options = ["--data", small_dir, "--year", "22", "--output", str(tmp_path)]
     assert main(["query", "monthly_sales", *options]) == 0
-    years = PublishedTable(spark, tmp_path / "result").read().select("year").distinct()
+    years = StoredTable(spark, tmp_path / "result").read().select("year").distinct()
     assert set(keyed(years, "year")) == {"22"}
     assert main(["query", "build_panel", *options]) == 2
 

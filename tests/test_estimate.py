@@ -34,7 +34,9 @@ CLASS_E = [
     series(6, "E", range(1, 10), 10),
 ]
 ONE_MONTH = series(6, "X", [10], 7)
-BY_HAND = [*CLASS_E, series(1, "X", ALL_YEAR, 5), series(2, "X", ALL_YEAR, flat(4, m10=16)), ONE_MONTH]
+BY_HAND = [
+    *CLASS_E, series(1, "X", ALL_YEAR, 5), series(2, "X", ALL_YEAR, flat(4, m10=16)), ONE_MONTH
+]
 
 
 def estimates_of(spark, *all_series):
@@ -48,7 +50,9 @@ def units(row):
 def test_profile_and_estimates_by_hand(spark, any_size):
     run = estimate(panel_of(spark, *BY_HAND))
     profile = keyed(run.profile, *PROFILE_KEY)
-    assert [profile["E", m]["units_index"] for m in ALL_YEAR] == approx([12 / 11] * 2 + [10.8 / 11] * 10)
+    assert [profile["E", m]["units_index"] for m in ALL_YEAR] == approx(
+        [12 / 11] * 2 + [10.8 / 11] * 10
+    )
     assert [profile["X", m]["units_index"] for m in ALL_YEAR] == approx([0.9] * 9 + [2.1, 0.9, 0.9])
     assert [row["revenue_index"] for row in profile.values()] == approx([1] * 24)
 
@@ -69,7 +73,8 @@ def test_a_thirteenth_period_adds_sales_but_no_weight(spark):
 def test_a_series_without_revenue_is_left_out_of_both_medians(spark):
     result = estimates_of(spark, *BY_HAND, series(9, "E", ALL_YEAR, 10, revenue=0))
     assert result[4, "E"]["units_estimate"] == approx(110)
-    assert (result[9, "E"]["units_estimate"], result[9, "E"]["revenue_estimate"]) == approx((120, 0))
+    assert result[9, "E"]["units_estimate"] == approx(120)
+    assert result[9, "E"]["revenue_estimate"] == 0
 
 
 def test_a_class_without_a_complete_series_gets_no_estimate(spark):
@@ -119,7 +124,8 @@ def test_every_rule_is_a_setting(spark):
     )
     panel = build_panel(period_sales(lines, quarters), catalog_of(spark, ("1", "P")), quarters)
     result = keyed(estimate(panel, quarters).estimates, *SERIES)
-    assert [result[outlet, "care"]["units_estimate"] for outlet in (1, 2, 3)] == approx([10, 10, None])
+    estimated = [result[outlet, "care"]["units_estimate"] for outlet in (1, 2, 3)]
+    assert estimated == approx([10, 10, None])
 
 
 @pytest.mark.parametrize(
@@ -147,7 +153,9 @@ def monthly(months):
 @settings(max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(
     complete=st.lists(monthly(ALL_YEAR), min_size=1, max_size=4),
-    partial=st.lists(st.sets(st.integers(1, 12), min_size=1, max_size=11).flatmap(monthly), max_size=4),
+    partial=st.lists(
+        st.sets(st.integers(1, 12), min_size=1, max_size=11).flatmap(monthly), max_size=4
+    ),
     factor=st.integers(2, 9),
     n_partitions=st.integers(1, 5),
 )

@@ -6,7 +6,7 @@ import pytest
 
 from fullyear.plans import files, maintenance, streams
 from fullyear.schemas import PANEL_KEY, PANEL_VALUES
-from fullyear.sources.tables import PublishedTable
+from fullyear.sources.tables import StoredTable
 from tests import brute_force
 from tests.comparing import assert_same_rows, keyed, rows_of
 
@@ -17,7 +17,9 @@ def data_dir(request) -> str:
 
 
 def counted_inbox(data_dir):
-    return brute_force.counted(brute_force.inbox_sales(data_dir), brute_force.newest_catalog(data_dir))
+    return brute_force.counted(
+        brute_force.inbox_sales(data_dir), brute_force.newest_catalog(data_dir)
+    )
 
 
 def test_scan_catalog(spark, data_dir):
@@ -54,7 +56,10 @@ def test_validate_sales_files(spark, data_dir):
     for path, (verdict, records) in brute_force.trial_files(data_dir).items():
         counts = {"n_records": len(records), "n_bad": sum(isinstance(r, str) for r in records)}
         readable = verdict in ("ok", "bad_records")
-        expected.append({"file_path": path, "verdict": verdict} | (counts if readable else dict.fromkeys(counts)))
+        expected.append(
+            {"file_path": path, "verdict": verdict}
+            | (counts if readable else dict.fromkeys(counts))
+        )
     assert_same_rows(files.validate_sales_files(spark, data_dir), expected)
 
 
@@ -78,18 +83,19 @@ def test_quarantine_bad_records(spark, data_dir, any_size, tmp_path):
     delivered = brute_force.trial_files(data_dir)
     records = [(path, n, r) for path, (_, rs) in delivered.items() for n, r in enumerate(rs, 1)]
     quarantine = rows_of(files.quarantine_bad_records(spark, data_dir, str(tmp_path)))
-    assert sorted((row["file_path"], row["record_no"], row["reason"]) for row in quarantine) == sorted(
-        record for record in records if isinstance(record[2], str)
-    )
+    found = [(row["file_path"], row["record_no"], row["reason"]) for row in quarantine]
+    assert sorted(found) == sorted(record for record in records if isinstance(record[2], str))
     assert all(row["raw_text"] for row in quarantine)
 
-    good = rows_of(PublishedTable(spark, tmp_path / "lines").read())
+    good = rows_of(StoredTable(spark, tmp_path / "good_records").read())
     assert Counter(row["file_path"] for row in good) == Counter(
         path for path, _, record in records if isinstance(record, dict)
     )
-    rejected = rows_of(PublishedTable(spark, tmp_path / "rejected_files").read())
+    rejected = rows_of(StoredTable(spark, tmp_path / "rejected_files").read())
     assert sorted((row["file_path"], row["verdict"]) for row in rejected) == sorted(
-        (path, verdict) for path, (verdict, _) in delivered.items() if verdict not in ("ok", "bad_records")
+        (path, verdict)
+        for path, (verdict, _) in delivered.items()
+        if verdict in ("unreadable", "bad_header")
     )
 
 
@@ -97,7 +103,9 @@ def test_panel_as_of_catalog(spark, data_dir):
     releases = brute_force.releases(data_dir)
     by_release = defaultdict(list)
     for sale in brute_force.as_sales(brute_force.stored(data_dir, "outlet_lines")):
-        in_force = [n for n, file in enumerate(releases) if file["modified_at"] <= sale["received_at"]]
+        in_force = [
+            n for n, file in enumerate(releases) if file["modified_at"] <= sale["received_at"]
+        ]
         by_release[max(in_force, default=0)].append(sale)
     counted = [
         line
@@ -111,7 +119,9 @@ def test_reclassify_panel(spark, data_dir):
     sales = brute_force.as_sales(brute_force.stored(data_dir, "outlet_lines"))
     old, new = (
         keyed(brute_force.panel(brute_force.counted(sales, catalog)), *PANEL_KEY)
-        for catalog in (brute_force.stored(data_dir, "product_catalog"), brute_force.newest_catalog(data_dir))
+        for catalog in (
+            brute_force.stored(data_dir, "product_catalog"), brute_force.newest_catalog(data_dir)
+        )
     )
     expected = [
         dict(zip(PANEL_KEY, key))

@@ -5,6 +5,7 @@ import gzip
 import io
 import random
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -31,15 +32,16 @@ def fields_of(sales) -> list[tuple]:
 
 def test_names_decide_which_files_are_read(spark, tmp_path):
     verdicts = {
-        "selected": ["2301.gz", "2312_b [2].csv.gz", "2314.gz", "xx05.gz", "_x04.gz", "2302 a:b%20.gz"],
+        "selected": [
+            "2301.gz", "2312_b [2].csv.gz", "2314.gz", "xx05.gz", "_x04.gz", "2302 a:b%20.gz"
+        ],
         "period": ["2300.gz", "2315.gz", "23ab.gz", "231.gz", "23 1.gz"],
         "suffix": ["2302.GZ", "2303.csv", ".2301.gz.crc"],
         "subfolder": ["sub/2306.gz", "2301/deep/2301.gz"],
     }
     expected = {name: verdict for verdict, names in verdicts.items() for name in names}
-    folder = write_files(
-        tmp_path / "in [box]", {name: GOOD if v == "selected" else b"" for name, v in expected.items()}
-    )
+    files = {name: GOOD if verdict == "selected" else b"" for name, verdict in expected.items()}
+    folder = write_files(tmp_path / "in [box]", files)
     listed = keyed(select_period_files(spark, folder), "file_path")
     assert {name: row["verdict"] for name, row in listed.items()} == expected
     assert (listed["xx05.gz"]["year"], listed["xx05.gz"]["month"]) == ("xx", 5)
@@ -56,7 +58,7 @@ def test_an_empty_folder_gives_no_rows_and_a_missing_one_fails(spark, tmp_path):
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path, any_size):
     files = {
         "2301_plain.gz": HEADER + "1;007;tx;1;0.00005\n\n2; 7;a\\;-1.5;-0.00005\n\n",
-        "2301_mixed.gz": '﻿"euro";year;note;unita;fonte;tx_aic_code;pdf_phy_id\r\n'
+        "2301_mixed.gz": '\ufeff"euro";year;note;unita;fonte;tx_aic_code;pdf_phy_id\r\n'
         '2;99;"a;""b""\r\nc";1;"p;""tx""";000;3\r\n4;99;5" tape;"NA";"";N/A;null',
         "2301_parts.gz": gzip.compress(HEADER.encode()) + gzip.compress(b"5;x;tx;1;1\n"),
         "2301_none.gz": HEADER.rstrip(),
@@ -90,7 +92,9 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path, any_size):
         (GOOD + "1;1;est;１;1\n", "measure"),
     ],
 )
-def test_a_bad_file_fails_the_load_even_if_its_fault_would_be_filtered(spark, tmp_path, content, fault):
+def test_a_bad_file_fails_the_load_even_if_its_fault_would_be_filtered(
+    spark, tmp_path, content, fault
+):
     sales = scan_sales(spark, write_files(tmp_path, {"2301.gz": GOOD, "2302_bad.gz": content}))
     with pytest.raises(Exception, match=rf"2302_bad\.gz \({fault}\)"):
         build_panel(sales, catalog_of(spark)).collect()
@@ -108,7 +112,7 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path):
     assert len({row["task"] for row in large}) > 4
 
 
-FIELD = st.text(st.sampled_from('ab1 ;"\n\\è﻿'), max_size=8)
+FIELD = st.text(st.sampled_from('ab1 ;"\n\\è\ufeff'), max_size=8)
 
 
 @settings(max_examples=200, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -126,10 +130,9 @@ def test_blocks_never_cut_a_record(tmp_path, records, quoting, line_end, block_b
     blocks = inflate(fs.LocalFileSystem(), folder, "2301.gz", block_bytes)
     rows = [row for block in blocks for batch in split_fields(block) for row in batch.to_pylist()]
     rows.sort(key=lambda row: (row["block_no"], row["position"]))
-    assert [row["fault"] or [row[name] for name in LINE_FIELDS] for row in rows] == [
-        [None if field in NULL_MARKS else field for field in record] if len(record) == 5 else "field_count"
-        for record in records
-    ]
+    values = [[None if field in NULL_MARKS else field for field in record] for record in records]
+    expected = [record if len(record) == 5 else "field_count" for record in values]
+    assert [row["fault"] or [row[name] for name in LINE_FIELDS] for row in rows] == expected
 
 
 def test_exported_sales_read_back_unchanged(spark, tmp_path):
@@ -149,7 +152,9 @@ def test_exported_sales_read_back_unchanged(spark, tmp_path):
 
 def test_the_catalog_binds_by_position(spark, tmp_path):
     path = tmp_path / "release [1].csv"
-    path.write_bytes(b'\r\nE|X\r\n007|G\r\n\r\n"a|""b"|"X"\n"NA"|E\n7 |E\n#1|X\n8|E \n9|e\n10|\n007|G')
+    path.write_bytes(
+        b'\r\nE|X\r\n007|G\r\n\r\n"a|""b"|"X"\n"NA"|E\n7 |E\n#1|X\n8|E \n9|e\n10|\n007|G'
+    )
     assert sorted(map(tuple, scan_catalog(spark, str(path)).collect()), key=str) == [
         ("#1", "X", "X"),
         ("7 ", "E", "E"),
@@ -160,9 +165,24 @@ def test_the_catalog_binds_by_position(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+def test_awkward_codes_survive_the_catalog_file(spark, tmp_path, quoting):
+    codes = ["".join(letters) for n in (1, 2, 3, 4) for letters in product('a |"\\#é', repeat=n)]
+    with open(tmp_path / "catalog.csv", "w", encoding="utf-8-sig", newline="") as file:
+        writer = csv.writer(file, delimiter="|", quoting=quoting)
+        writer.writerows((code, "E") for code in ["header", *codes])
+    catalog = scan_catalog(spark, str(tmp_path / "catalog.csv"))
+    assert sorted(row["product_code"] or "" for row in rows_of(catalog)) == sorted(codes)
+
+
 @pytest.mark.parametrize(
     ("content", "message"),
-    [(b"a|b\n1|P|3\n", "MALFORMED"), (b"a|b\n1|E\n2\n", "MALFORMED"), (b"", "empty"), (None, "No such")],
+    [
+        (b"a|b\n1|P|3\n", "MALFORMED"),
+        (b"a|b\n1|E\n2\n", "MALFORMED"),
+        (b"", "empty"),
+        (None, "No such"),
+    ],
 )
 def test_a_malformed_or_missing_catalog_fails(spark, tmp_path, content, message):
     if content is not None:

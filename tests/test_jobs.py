@@ -6,6 +6,7 @@ The corrupt files here are made up for the tests.
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from fullyear import Settings, estimate
 from fullyear.jobs.catalog_store import CatalogStore
@@ -14,7 +15,7 @@ from fullyear.jobs.file_loads import ResumableEstimate, estimate_year_from_files
 from fullyear.jobs.panel_store import PanelStore
 from fullyear.jobs.publishing import backfill_years, revise_estimates, write_estimates
 from fullyear.schemas import SERIES
-from fullyear.sources.tables import PublishedTable
+from fullyear.sources.tables import StoredTable
 from tests.building import (
     ALL_YEAR,
     HEADER,
@@ -24,6 +25,7 @@ from tests.building import (
     sales_of,
     series,
     snapshot,
+    table_of,
     utc,
     write_files,
 )
@@ -41,25 +43,29 @@ def stop(*_):
 @contextmanager
 def stopping_before_commit_of(table_name: str):
     """Crash when an edition of that table has been written but not yet put in force."""
-    publish = PublishedTable.publish
+    commit = StoredTable._commit
 
-    def interrupted(table, *arguments, **options):
-        if table.path.endswith(table_name):
-            options["check"] = stop
-        return publish(table, *arguments, **options)
+    def interrupted(table, *arguments):
+        (stop if table.path.endswith(table_name) else commit)(table, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(PublishedTable, "publish", interrupted)
+        patch.setattr(StoredTable, "_commit", interrupted)
         yield
 
 
+def files_of(table: StoredTable, partition: str) -> set[str]:
+    files = {name for (name,) in table.read([partition]).select(F.input_file_name()).collect()}
+    assert files
+    return files
+
+
 @pytest.fixture
 def locations(tmp_path) -> tuple[str, str, str]:
     (tmp_path / "catalog.csv").write_text("code|type\n1|E\n")
-    files = {
-        f"23{month:02}.gz": HEADER + f"1;1;tx;{month};1\n1;9;tx;1;1\n2;1;{'est' if month < 3 else 'tx'};1;1\n"
-        for month in ALL_YEAR
-    }
+    files = {}
+    for month in ALL_YEAR:
+        source = "est" if month < 3 else "tx"
+        files[f"23{month:02}.gz"] = HEADER + f"1;1;tx;{month};1\n1;9;tx;1;1\n2;1;{source};1;1\n"
     sales_folder = write_files(tmp_path / "sales", files | {"2301_none.gz": HEADER})
     return str(tmp_path / "catalog.csv"), sales_folder, str(tmp_path / "new" / "output")
 
@@ -73,8 +79,10 @@ EXPECTED = pytest.approx({1: 78, 2: 10 * 78 / 75})
 
 def test_the_whole_job_audits_each_file_and_survives_a_bad_one(spark, tmp_path, locations):
     assert units_estimates(estimate_year_from_files(spark, *locations)) == EXPECTED
-    funnel = keyed(PublishedTable(spark, f"{locations[2]}/funnel").read(), "file_name")
-    counts = {name: (row["n_read"], row["n_source"], row["n_joined"]) for name, row in funnel.items()}
+    funnel = keyed(StoredTable(spark, f"{locations[2]}/funnel").read(), "file_name")
+    counts = {
+        name: (row["n_read"], row["n_source"], row["n_joined"]) for name, row in funnel.items()
+    }
     assert (counts["2301.gz"], counts["2301_none.gz"], len(counts)) == ((3, 2, 1), (0, 0, 0), 13)
 
     before = snapshot(tmp_path / "new")
@@ -89,19 +97,21 @@ def test_no_selected_file_stores_empty_typed_tables(spark, tmp_path, locations):
     columns = estimate_year_from_files(spark, *locations).dtypes
     no_sales = write_files(tmp_path / "other", {"2399.gz": b"corrupt"})
     estimate_year_from_files(spark, catalog_file, no_sales, output)
-    published = PublishedTable(spark, f"{output}/estimates").read()
+    published = StoredTable(spark, f"{output}/estimates").read()
     assert (published.count(), published.dtypes) == (0, columns)
     columns = load_sales(spark, no_sales, output).dtypes
-    assert PublishedTable(spark, f"{output}/sales").read().dtypes == columns
+    assert StoredTable(spark, f"{output}/sales").read().dtypes == columns
 
 
 @pytest.mark.parametrize("interrupted_table", ["tallies", "estimates"])
 def test_a_resumed_run_counts_every_file_once(spark, tmp_path, locations, interrupted_table):
     assert ResumableEstimate(spark, *locations).step(max_files=3) == 3
-    write_files(tmp_path / "sales", dict.fromkeys(["2301.gz", "2301_none.gz", "2302.gz"], b"corrupt"))
+    write_files(
+        tmp_path / "sales", dict.fromkeys(["2301.gz", "2301_none.gz", "2302.gz"], b"corrupt")
+    )
     with stopping_before_commit_of(interrupted_table):
         ResumableEstimate(spark, *locations).run()
-    assert not PublishedTable(spark, f"{locations[2]}/estimates").editions()
+    assert not StoredTable(spark, f"{locations[2]}/estimates").edition()
 
     assert units_estimates(ResumableEstimate(spark, *locations).run(files_per_step=5)) == EXPECTED
     finished = snapshot(tmp_path / "new")
@@ -111,35 +121,56 @@ def test_a_resumed_run_counts_every_file_once(spark, tmp_path, locations, interr
         ResumableEstimate(spark, *locations, Settings(source_pattern="pos"))
 
 
+def test_a_table_changes_without_losing_a_file(spark, tmp_path):
+    def rows(*values):
+        return table_of(spark, values, "year string, n int")
+
+    table = StoredTable(spark, tmp_path / "a [table] %20", ["year"])
+    first = table.publish(rows(("07", 1), ("%/", 2), ("23", 3)))
+    files = snapshot(tmp_path)
+    table.append(rows(("07", 4)))
+    table.replace_partitions(rows(("23", 5)), ["%/"])
+    assert_same_rows(table.read(), rows(("07", 1), ("07", 4), ("23", 5)))
+    assert table.superseded_folders() == []
+    table.upsert(rows(("07", 6)), ["year"])
+    assert table.superseded_folders() == [f"{table.path}/edition={n}" for n in (1, 2)]
+    assert first.count() == 3
+    assert files.items() <= snapshot(tmp_path).items()
+
+
 def test_estimates_with_a_repeated_series_are_not_published(spark, tmp_path):
     estimates = estimate(panel_of(spark, series(1, "E", ALL_YEAR))).estimates
     write_estimates(estimates, str(tmp_path))
     with pytest.raises(ValueError, match="one row per series"):
         write_estimates(estimates.union(estimates), str(tmp_path))
-    assert PublishedTable(spark, tmp_path).read().count() == 1
+    assert StoredTable(spark, tmp_path).read().count() == 1
 
 
 def test_a_revision_keeps_series_that_it_does_not_mention(spark, tmp_path):
     old = panel_of(spark, series(1, "E", ALL_YEAR), series(2, "E", ALL_YEAR))
     write_estimates(estimate(old).estimates, str(tmp_path))
     new = estimate(panel_of(spark, series(2, "E", ALL_YEAR, units=20))).estimates
-    assert [row["revision"] for row in rows_of(revise_estimates(new, str(tmp_path)))] == ["restated"]
-    assert units_estimates(PublishedTable(spark, tmp_path).read()) == pytest.approx({1: 120, 2: 240})
+    assert [
+        row["revision"] for row in rows_of(revise_estimates(new, str(tmp_path)))
+    ] == ["restated"]
+    assert units_estimates(StoredTable(spark, tmp_path).read()) == pytest.approx({1: 120, 2: 240})
 
 
 def test_running_one_year_again_leaves_the_others_untouched(spark, tmp_path):
     history = [series(1, "E", ALL_YEAR, year=year) for year in ("07", "22", "23")]
     backfill_years(panel_of(spark, *history), str(tmp_path))
-    untouched = snapshot(tmp_path / "estimates" / "year=07")
+    untouched = files_of(StoredTable(spark, tmp_path / "estimates"), "07")
     again = panel_of(spark, series(2, "E", ALL_YEAR), series(3, "E", [1], year="07"))
     stored = backfill_years(again, str(tmp_path), years=["22", "23"])
     assert set(keyed(stored, "year", "outlet_id")) == {("07", 1), ("23", 2)}
-    assert snapshot(tmp_path / "estimates" / "year=07") == untouched != {}
+    assert files_of(StoredTable(spark, tmp_path / "estimates"), "07") == untouched
 
 
 def test_deliveries_load_once_and_a_mended_one_follows(spark, tmp_path):
     good = HEADER + "1;1;tx;1;1\n"
-    folder = write_files(tmp_path / "in", {"a/2401.gz": good, "b/2401.gz": good, "b/2402.gz": b"corrupt"})
+    folder = write_files(
+        tmp_path / "in", {"a/2401.gz": good, "b/2401.gz": good, "b/2402.gz": b"corrupt"}
+    )
 
     def load():
         summary = keyed(load_sound_deliveries(spark, folder, str(tmp_path / "out")), "folder")
@@ -148,7 +179,7 @@ def test_deliveries_load_once_and_a_mended_one_follows(spark, tmp_path):
     with stopping_before_commit_of("files"):
         load()
     assert load() == {"a": (True, 1), "b": (False, 0)}
-    register = keyed(PublishedTable(spark, tmp_path / "out" / "files").read(), "file_path")
+    register = keyed(StoredTable(spark, tmp_path / "out" / "files").read(), "file_path")
     assert register["b/2402.gz"]["verdict"] == "unreadable"
     write_files(tmp_path / "in", {"b/2402.gz": good})
     assert load() == load() == {"a": (True, 1), "b": (True, 2)}
@@ -159,7 +190,9 @@ def test_a_catalog_release_applies_once(spark, tmp_path):
     store.load(catalog_of(spark, ("01", "E"), ("2", "E"), ("3", "X"), ("4", "P"), (None, "E")))
     release = catalog_of(spark, ("1", "E"), ("2", "E"), ("2", "E"), ("4", "G"), (None, "X"))
     assert store.merge_release(release).count() == store.changes.read().count() == 3
-    assert sorted(map(tuple, store.catalog.read().collect())) == [("1", "E"), ("2", "E"), ("2", "E"), ("4", "G")]
+    assert sorted(map(tuple, store.catalog.read().collect())) == [
+        ("1", "E"), ("2", "E"), ("2", "E"), ("4", "G")
+    ]
     merged = snapshot(tmp_path)
     assert store.merge_release(release).isEmpty()
     assert snapshot(tmp_path) == merged
@@ -168,30 +201,38 @@ def test_a_catalog_release_applies_once(spark, tmp_path):
 @pytest.fixture
 def store(spark, tmp_path) -> PanelStore:
     panel_store = PanelStore(spark, str(tmp_path))
-    first = [line("2301_a.gz"), line("2301_b.gz", units=2), line("2302.gz", units=4), line("2303.gz", code="2")]
+    first = [
+        line("2301_a.gz"),
+        line("2301_b.gz", units=2),
+        line("2302.gz", units=4),
+        line("2303.gz", code="2"),
+    ]
     panel_store.load(sales_of(spark, *first), catalog_of(spark))
     return panel_store
 
 
 def units_by_month(store) -> dict:
-    return {key: row["units"] for key, row in keyed(store.panel.read(), "product_class", "month").items()}
+    return {
+        key: row["units"]
+        for key, row in keyed(store.panel.read(), "product_class", "month").items()
+    }
 
 
 def test_late_files_merge_once_and_only_into_their_period(spark, tmp_path, store):
-    february = snapshot(tmp_path / "panel" / "year=23" / "month=2")
+    february = files_of(store.panel, "23/2")
     late = sales_of(spark, line("2301_c.gz", units=8), line("2304.gz", units=16))
     assert store.merge(late, catalog_of(spark)).count() == 2
     assert units_by_month(store) == {("E", 1): 11, ("E", 2): 4, ("X", 3): 1, ("E", 4): 16}
-    assert snapshot(tmp_path / "panel" / "year=23" / "month=2") == february != {}
+    assert files_of(store.panel, "23/2") == february
     merged = snapshot(tmp_path)
     assert store.merge(late, catalog_of(spark)).isEmpty()
     assert snapshot(tmp_path) == merged
 
 
-def test_a_merge_that_stopped_between_its_writes_can_be_repeated(spark, store):
+@pytest.mark.parametrize("interrupted_table", ["panel", "shares"])
+def test_an_interrupted_merge_can_be_repeated(spark, store, interrupted_table):
     late = sales_of(spark, line("2301_c.gz", units=8))
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(store.shares, "overwrite_touched", stop)
+    with stopping_before_commit_of(interrupted_table):
         store.merge(late, catalog_of(spark))
     store.merge(late, catalog_of(spark))
     assert units_by_month(store)["E", 1] == 11
@@ -199,15 +240,18 @@ def test_a_merge_that_stopped_between_its_writes_can_be_repeated(spark, store):
 
 @pytest.mark.parametrize("order", [1, -1])
 def test_resent_versions_apply_in_any_order(spark, tmp_path, store, order):
-    march = snapshot(tmp_path / "panel" / "year=23" / "month=3")
+    march = files_of(store.panel, "23/3")
     versions = [
         [line("2301_a.gz", units=10, at=utc(2023, 5, 1))],
-        [line("2301_a.gz", units=20, at=utc(2023, 6, 1)), line("2302.gz", source="est", at=utc(2023, 6, 1))],
+        [
+            line("2301_a.gz", units=20, at=utc(2023, 6, 1)),
+            line("2302.gz", source="est", at=utc(2023, 6, 1)),
+        ],
     ]
     for version in versions[::order]:
         store.replace_resent(sales_of(spark, *version), catalog_of(spark))
     assert units_by_month(store) == {("E", 1): 22, ("X", 3): 1}
-    assert snapshot(tmp_path / "panel" / "year=23" / "month=3") == march
+    assert files_of(store.panel, "23/3") == march
 
     corrected = snapshot(tmp_path)
     store.replace_resent(sales_of(spark, *versions[1]), catalog_of(spark))

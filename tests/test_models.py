@@ -21,7 +21,7 @@ from fullyear.plans import models
 from fullyear.plans import sql_fragments as sql
 from fullyear.plans.inputs import Inputs
 from fullyear.schemas import PROFILE_KEY, SERIES
-from fullyear.sources.tables import PublishedTable
+from fullyear.sources.tables import StoredTable
 from tests import brute_force
 from tests.building import ALL_YEAR, panel_of, series
 from tests.comparing import assert_same_rows, keyed, rows_of, run_sql
@@ -39,7 +39,9 @@ def of_class(all_series: dict, product_class: str) -> list[dict]:
 def revenue_panel(spark, matrix: np.ndarray):
     """One class E series per row of monthly revenues, without the months that are NaN."""
     known = [{m: v for m, v in zip(ALL_YEAR, row) if not math.isnan(v)} for row in matrix]
-    return panel_of(spark, *(series(n, "E", months, revenue=months) for n, months in enumerate(known)))
+    return panel_of(
+        spark, *(series(n, "E", months, revenue=months) for n, months in enumerate(known))
+    )
 
 
 def two_kinds_of_outlet(n_outlets: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +82,9 @@ def test_refined_estimates(spark, data_dir):
             index = {month: 12 * value / sum(medians.values()) for month, value in medians.items()}
         profiles[product_class] = index
 
-    coverage = Counter(o for o, _ in {(o, m) for (o, _), months in all_series.items() for m in months})
+    coverage = Counter(
+        o for o, _ in {(o, m) for (o, _), months in all_series.items() for m in months}
+    )
     result = keyed(models.refined_annual_estimates(spark, data_dir), *SERIES)
     assert result.keys() == all_series.keys()
     for (outlet, product_class), months in all_series.items():
@@ -138,7 +142,8 @@ def assert_donors_are_near(result: dict, all_series: dict, tolerance: float) ->
             if donor_class == product_class and len(months) == 12:
                 common = np.array([months[month] for month in own])
                 scale = sum(months.values()) / common.sum()
-                options[donor] = np.linalg.norm(shares - common / common.sum()), scale * sum(own.values())
+                distance = np.linalg.norm(shares - common / common.sum())
+                options[donor] = distance, scale * sum(own.values())
         assert (row["distance"], row["revenue_estimate"]) == approx(options[row["donor_id"]])
         assert row["distance"] <= tolerance * min(options.values())[0] + 1e-12
 
@@ -155,18 +160,23 @@ def test_the_donor_search_keeps_its_tolerance_across_cells(
     monkeypatch.setattr(donors, "_TILE_SIDE", 8)
     panel = Inputs(spark, medium_dir).panel("23")
     result = donors.donor_outlet_estimates(panel, tolerance=tolerance, cell_size=cell_size)
-    assert_donors_are_near(keyed(result, *SERIES), brute_force.trading_revenues(medium_dir), tolerance)
+    assert_donors_are_near(
+        keyed(result, *SERIES), brute_force.trading_revenues(medium_dir), tolerance
+    )
 
 
 def test_a_class_without_donors_gets_nulls(spark):
     panel = panel_of(spark, series(1, "E", ALL_YEAR), series(2, "X", range(1, 11)))
     [row] = rows_of(donors.donor_outlet_estimates(panel))
-    assert (row["n_months"], row["donor_id"], row["distance"], row["revenue_estimate"]) == (10, None, None, None)
+    assert row["n_months"] == 10
+    assert row["donor_id"] is row["distance"] is row["revenue_estimate"] is None
 
 
 def test_shape_clusters(spark, data_dir, tmp_path):
     members = keyed(models.seasonal_shape_clusters(spark, data_dir, output=str(tmp_path)), *SERIES)
-    reported = keyed(PublishedTable(spark, tmp_path / "clusters").read(), "product_class", "cluster_id")
+    reported = keyed(
+        StoredTable(spark, tmp_path / "clusters").read(), "product_class", "cluster_id"
+    )
     shapes = {
         key: 12 * np.array([months[month] for month in ALL_YEAR]) / sum(months.values())
         for key, months in brute_force.monthly_revenues(data_dir).items()
@@ -248,9 +258,16 @@ def test_low_rank_fit_of_one_flat_series(spark):
 
 def test_each_replicate_is_the_whole_estimate_on_its_resampled_outlets(spark, odd_dir, any_size):
     many_outlets = revenue_panel(spark, two_kinds_of_outlet(300, seed=3)[1])
-    panel = Inputs(spark, odd_dir).panel("23").union(many_outlets.withColumn("outlet_id", F.col("outlet_id") + 1000))
-    figures = bootstrap.replicate_figures(panel, Inputs(spark, odd_dir).settings, replicates=3, seed=5)
-    result = {key: row["value"] for key, row in keyed(figures, "replicate", "statistic", *PROFILE_KEY).items()}
+    panel = Inputs(spark, odd_dir).panel("23").union(
+        many_outlets.withColumn("outlet_id", F.col("outlet_id") + 1000)
+    )
+    figures = bootstrap.replicate_figures(
+        panel, Inputs(spark, odd_dir).settings, replicates=3, seed=5
+    )
+    result = {
+        key: row["value"]
+        for key, row in keyed(figures, "replicate", "statistic", *PROFILE_KEY).items()
+    }
     drawn = rows_of(bootstrap.resample(panel, replicates=3, seed=5))
     for replicate in range(4):
         copies = [
@@ -272,17 +289,23 @@ def test_the_market_interval_has_the_width_that_theory_gives(spark, medium_dir):
     market = rows["revenue_estimate", "E", 0]
     assert market["value"] == approx(sum(outlets))
     assert market["standard_error"] == approx(np.std(outlets) * math.sqrt(len(outlets)), rel=0.35)
-    assert all(row["lower"] <= row["value"] <= row["upper"] for row in rows.values() if row["month"] <= 12)
+    assert all(
+        row["lower"] <= row["value"] <= row["upper"] for row in rows.values() if row["month"] <= 12
+    )
 
 
 def test_the_forecast_beats_the_baseline_without_seeing_its_year(spark, medium_dir):
     rows = rows_of(models.forecast_monthly_revenue(spark, medium_dir))
 
     def error(column):
-        return median(abs(r[column] - float(r["revenue_actual"])) for r in rows if r["revenue_actual"])
+        return median(
+            abs(r[column] - float(r["revenue_actual"])) for r in rows if r["revenue_actual"]
+        )
 
     assert error("revenue_forecast") < 0.75 * error("revenue_baseline")
-    blind = forecast_monthly_revenue(Inputs(spark, medium_dir).panel("22", "23"), ["22", "23"], "24")
+    blind = forecast_monthly_revenue(
+        Inputs(spark, medium_dir).panel("22", "23"), ["22", "23"], "24"
+    )
     assert_same_rows(blind, [row | {"revenue_actual": None} for row in rows])
 
 
@@ -291,7 +314,8 @@ def test_every_odd_series_gets_a_finite_forecast(spark, odd_dir):
         SELECT outlet_id, product_class, month, revenue_baseline, revenue AS revenue_actual
         FROM (SELECT outlet_id, product_class, avg(revenue) AS revenue_baseline,
                 unnest(range(1, 13)) AS month
-            FROM panel WHERE year IN ('22', '23') AND panel.month <= 12 GROUP BY outlet_id, product_class)
+            FROM panel WHERE year IN ('22', '23') AND panel.month <= 12
+            GROUP BY outlet_id, product_class)
         LEFT JOIN (SELECT * FROM panel WHERE year = '24') USING (outlet_id, product_class, month)"""
     rows = rows_of(models.forecast_monthly_revenue(spark, odd_dir))
     assert all(math.isfinite(row.pop("revenue_forecast")) for row in rows)
@@ -305,14 +329,17 @@ def test_dropout_risk_ranks_held_out_cases(spark, large_dir):
 
 def test_dropout_cases_and_that_no_risk_looks_ahead(spark, odd_dir):
     statement = f"""{sql.WITH_PANEL},
-        present AS (SELECT DISTINCT outlet_id, {sql.RUNNING_MONTH} AS t FROM panel WHERE {sql.ON_CALENDAR})
+        present AS (
+            SELECT DISTINCT outlet_id, {sql.RUNNING_MONTH} AS t FROM panel WHERE {sql.ON_CALENDAR})
         SELECT outlet_id, {sql.period_label("t")} AS period,
             (outlet_id, t + 1) NOT IN (SELECT (outlet_id, t) FROM present) AS missed_next
         FROM present WHERE t // 12 = 24 AND t < (SELECT max(t) FROM present)"""
     panel = Inputs(spark, odd_dir).panel()
     rows = rows_of(outlet_dropout_risk(panel, "24"))
     until_april = panel.where((F.col("year") != "24") | (F.col("month") <= 4))
-    assert_same_rows(outlet_dropout_risk(until_april, "24"), [r for r in rows if r["period"] < "2404"])
+    assert_same_rows(
+        outlet_dropout_risk(until_april, "24"), [r for r in rows if r["period"] < "2404"]
+    )
     assert all(0 <= row.pop("risk") <= 1 for row in rows)
     assert_same_rows(rows, run_sql(statement, odd_dir))
 
@@ -323,7 +350,11 @@ def test_product_classes_are_recognised_without_their_own_listing(spark, medium_
     listed = [row for row in scored.values() if row["listed_class"]]
     assert area_under_curve(listed, lambda row: row["listed_class"] == "X", "x_score") > 0.78
 
-    code = min(row["product_code"] for row in listed if row["listed_class"] == "E" and row["product_code"].isdigit())
+    code = min(
+        row["product_code"]
+        for row in listed
+        if row["listed_class"] == "E" and row["product_code"].isdigit()
+    )
     retyped = F.when(F.ltrim("product_code", F.lit("0")) == code, "X").otherwise(F.col("type_code"))
     again = infer_product_class(inputs.sales(), inputs.catalog().withColumn("type_code", retyped))
     row = keyed(again, "product_code")[code]

@@ -36,7 +36,9 @@ def test_lookup_join_equals_a_plain_join(spark, any_size, how):
 
 
 def test_salting_spreads_a_hot_key_over_tasks(spark):
-    facts = spark.range(30_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    facts = spark.range(30_000).withColumn(
+        "key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    )
     lookup = spark.range(30_000).toDF("key")
     with configured(spark, KEEP_PARTITIONS | {GROUP_ROWS.key: 200}):
         tasks = salted_join(facts, lookup, ["key"]).select(F.spark_partition_id().alias("task"))
@@ -47,7 +49,10 @@ def test_salting_spreads_a_hot_key_over_tasks(spark):
 
 def test_running_totals_carry_over_between_tasks(spark):
     chance = random.Random(1)
-    rows = [(chance.choice(["a", "big", "big", "big", None]), n, chance.randint(-5, 9)) for n in range(300)]
+    rows = [
+        (chance.choice(["a", "big", "big", "big", None]), n, chance.randint(-5, 9))
+        for n in range(300)
+    ]
     rows.append(("single", 0, 4))
     table = table_of(spark, rows, "key string, n int, value bigint")
     with configured(spark, KEEP_PARTITIONS):
@@ -91,9 +96,9 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     hub = [(5000, leaf) for leaf in range(1000, 1100)]
     edges = [*pairwise(chain), *hub, (-1, -2), (-2, -3), (-3, -1), (-1, -2), (777, 777)]
     result = keyed(connected_components(table_of(spark, edges, "node bigint, root bigint")), "node")
-    assert {node: row["root"] for node, row in result.items()} == (
-        dict.fromkeys(range(2, 201), 1) | dict.fromkeys([*range(1001, 1100), 5000], 1000) | {-1: -3, -2: -3}
-    )
+    members = {1: range(2, 201), 1000: [*range(1001, 1100), 5000], -3: [-1, -2]}
+    expected = {node: root for root, nodes in members.items() for node in nodes}
+    assert {node: row["root"] for node, row in result.items()} == expected
 
 
 def test_fingerprints_see_repeats_and_which_column_is_null(spark):

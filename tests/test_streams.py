@@ -88,7 +88,9 @@ def test_a_batch_that_is_repeated_after_a_crash_adds_nothing(feed):
 
     with pytest.raises(StreamingQueryException):
         feed.send(replace(job, store=store_then_crash), line(units=None), line(units=None))
-    rows = feed.send(job, line("2301_again.gz", code="01", units=None, at=utc(2030, 1, 1)), line(units=0))
+    rows = feed.send(
+        job, line("2301_again.gz", code="01", units=None, at=utc(2030, 1, 1)), line(units=0)
+    )
     assert sorted(str(row["units"]) for row in rows) == ["0.0000", "None"]
 
 

@@ -76,7 +76,9 @@ def test_assortment_to_date(spark, data_dir):
         FROM (SELECT *, unnest(range(month, 15)) AS up_to FROM counted) c
         GROUP BY product_class, year, up_to HAVING n_lines > 0"""
     exact = keyed(run_sql(statement, data_dir), "product_class", "year", "month")
-    result = keyed(summaries.approx_assortment_rollup(spark, data_dir), "product_class", "year", "month")
+    result = keyed(
+        summaries.approx_assortment_rollup(spark, data_dir), "product_class", "year", "month"
+    )
     assert result.keys() == exact.keys()
     for key, row in result.items():
         assert row["n_lines"] == exact[key]["n_lines"]
@@ -85,10 +87,18 @@ def test_assortment_to_date(spark, data_dir):
 
 
 def test_the_sample_is_stratified_unbiased_and_repeatable(spark):
-    panel = panel_of(spark, *(series(n, "E", range(1, 2 + n % 3)) for n in range(2000)), series(-1, "E", range(1, 9)))
+    panel = panel_of(
+        spark,
+        *(series(n, "E", range(1, 2 + n % 3)) for n in range(2000)),
+        series(-1, "E", range(1, 9)),
+    )
 
     def drawn(rows, seed):
-        return {row["outlet_id"]: row["outlet_months"] for row in rows_of(sample_outlets(rows, seed)) if row["sampled"]}
+        return {
+            row["outlet_id"]: row["outlet_months"]
+            for row in rows_of(sample_outlets(rows, seed))
+            if row["sampled"]
+        }
 
     sample = drawn(panel, 1)
     assert Counter(sample.values()) == {1: 67, 2: 67, 3: 67, 8: 1}
