@@ -4,11 +4,11 @@ Neither search compares pairs. Each file or basket is reduced to a fingerprint,
 a group of equal fingerprints is tied to the group's first.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import total
-from fullyear.functions.fingerprints import bag_fingerprint
+from fullyear.functions.fingerprints import bag_fingerprint, set_outline
 from fullyear.functions.periods import is_period_file
 from fullyear.operators.components import connected_components
 from fullyear.operators.joins import join_lookup
@@ -18,6 +18,8 @@ from fullyear.settings import DEFAULTS, Settings
 from fullyear.workspace import materialize
 
 _CONTENT = (*PERIOD, "fingerprint")
+_BASKET = ("outlet_id", *PERIOD)
+_TRIPLE = ("product_code", *MEASURES)
 
 
 def copied_files(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -34,15 +36,10 @@ def copied_files(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
     files = materialize(cast_period(stamp_period(files)))
     earliest = F.min(F.struct("received_at", "file_name"))["file_name"]
-    originals = (
-        files.groupBy(*_CONTENT)
-        .agg(earliest.alias("original_name"), F.count("*").alias("n_files"))
-        .where(F.col("n_files") > 1)
-    )
     return (
-        join_lookup(files, originals, _CONTENT)
-        .where(F.col("file_name") != F.col("original_name"))
-        .select("file_name", "original_name", "n_lines", "revenue")
+        _with_first_equal(files, earliest)
+        .where(F.col("file_name") != F.col("first"))
+        .select("file_name", F.col("first").alias("original_name"), "n_lines", "revenue")
     )
 
 
@@ -55,22 +52,14 @@ def linked_outlet_ids(
     (code, units, revenue) triples; links are transitive. Every outlet gets its group's smallest
     id, its size, and the months of `year` that the group covers together.
     """
-    triple = ("product_code", *MEASURES)
+    kept = kept_lines(sales, settings).select(*_BASKET, *_TRIPLE)
     is_whole = F.isnotnull("product_code") & F.isnotnull("units") & F.isnotnull("revenue")
     months = materialize(
-        normalize_codes(kept_lines(sales, settings))
-        .select("outlet_id", *PERIOD, *triple)
-        .distinct()
-        .groupBy("outlet_id", *PERIOD, is_whole.alias("is_basket"))
-        .agg(bag_fingerprint(*triple).alias("fingerprint"))
-    )
-    baskets = months.where(F.col("is_basket") & (F.col("fingerprint.n_rows") >= min_basket))
-    shared = (
-        baskets.groupBy(*_CONTENT)
-        .agg(F.min("outlet_id").alias("root"), F.count("*").alias("n_outlets"))
-        .where(F.col("n_outlets") > 1)
+        normalize_codes(kept)
+        .groupBy(*_BASKET, is_whole.alias("is_basket"))
+        .agg(set_outline(*_TRIPLE).alias("fingerprint"), F.count("*").alias("n_lines"))
     )
-    links = join_lookup(baskets, shared, _CONTENT).select(F.col("outlet_id").alias("node"), "root")
+    links = _links(kept.where(is_whole), months.where("is_basket"), min_basket)
     roots = connected_components(links).withColumnRenamed("node", "outlet_id")
 
     outlets = materialize(
@@ -90,3 +79,25 @@ def linked_outlet_ids(
     return join_lookup(outlets.drop("months"), groups, ["group_id"]).select(
         "outlet_id", "group_id", "group_size", "group_months"
     )
+
+
+def _links(lines: DataFrame, outlines: DataFrame, min_basket: int) -> DataFrame:
+    """Only the few baskets that share an outline are made distinct and compared in full."""
+    possible = outlines.where(F.col("n_lines") >= min_basket)
+    suspects = _with_first_equal(possible, F.min("outlet_id")).select(*_BASKET)
+    baskets = materialize(
+        normalize_codes(join_lookup(lines, suspects, _BASKET, "semi"))
+        .distinct()
+        .groupBy(*_BASKET)
+        .agg(bag_fingerprint(*_TRIPLE).alias("fingerprint"))
+        .where(F.col("fingerprint.n_rows") >= min_basket)
+    )
+    return _with_first_equal(baskets, F.min("outlet_id")).select(
+        F.col("outlet_id").alias("node"), F.col("first").alias("root")
+    )
+
+
+def _with_first_equal(rows: DataFrame, first: Column) -> DataFrame:
+    """The rows that share period and fingerprint with others, and their group's `first`."""
+    groups = rows.groupBy(*_CONTENT).agg(first.alias("first"), F.count("*").alias("n_equal"))
+    return join_lookup(rows, groups.where(F.col("n_equal") > 1), _CONTENT)

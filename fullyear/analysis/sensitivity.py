@@ -7,7 +7,7 @@ from fullyear.functions.arithmetic import clamp, measure_totals, ratio, sum_or_z
 from fullyear.functions.periods import MONTHS_PER_YEAR, is_calendar_month, running_month, utc_date
 from fullyear.functions.vectors import by_month, vector_sum
 from fullyear.operators.estimates import Estimation, estimate, weigh_series
-from fullyear.operators.joins import join_lookup
+from fullyear.operators.joins import join_lookup, spread_before_copying
 from fullyear.operators.ordering import MEDIAN, exact_quantiles
 from fullyear.operators.panel import monthly_sales
 from fullyear.operators.series import calendar_year_series
@@ -33,7 +33,7 @@ def estimate_backtest(run: Estimation, max_gap: int = 4) -> DataFrame:
     estimated = ratio(remaining("revenues"), remaining("indices"), run.settings.season_length)
     key = ["product_class", "gap_months", "first_month"]
     cases = materialize(
-        join_lookup(complete, indices, ["product_class"])
+        join_lookup(spread_before_copying(complete, "outlet_id"), indices, ["product_class"])
         .withColumn("gap_months", F.explode(F.sequence(F.lit(1), F.lit(max_gap))))
         .withColumn("first_month", F.explode(F.sequence(F.lit(1), MONTHS_PER_YEAR + 1 - length)))
         .select(*key, ratio(estimated, "revenue_observed").alias("ratio"))
@@ -103,7 +103,7 @@ def estimate_vintages(
     waited = clamp(arrival_month - running_month("year", F.lit(MONTHS_PER_YEAR)), 1, final)
     shares = monthly_sales(counted.withColumn("needed_wait", waited), by=["needed_wait"])
     vintages = (
-        shares.repartition("outlet_id")
+        spread_before_copying(shares, "outlet_id")
         .withColumn("months_waited", F.explode(F.sequence("needed_wait", F.lit(final))))
         .groupBy("months_waited", *PANEL_KEY)
         .agg(*measure_totals())

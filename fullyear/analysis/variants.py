@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fullyear.functions.arithmetic import measure_totals, ratio, sum_or_zero, total
 from fullyear.functions.periods import MONTHS_PER_YEAR, period_label
 from fullyear.operators.estimates import ESTIMATES, Estimation, annual_estimates, attach_profile
-from fullyear.operators.joins import join_lookup
+from fullyear.operators.joins import join_lookup, spread_before_copying
 from fullyear.operators.lines import counted_lines, product_lines
 from fullyear.operators.ordering import largest_group
 from fullyear.operators.panel import line_sums, monthly_sales, on_calendar
@@ -38,7 +38,7 @@ def rolling_year_estimates(panel: DataFrame, settings: Settings = DEFAULTS) -> D
     ends = [month for month in months if month >= months[0] + MONTHS_PER_YEAR - 1]
     covering = F.sequence("running_month", F.col("running_month") + MONTHS_PER_YEAR - 1)
     spans = (
-        dated.repartition("outlet_id")
+        spread_before_copying(dated, "outlet_id")
         .select(F.explode(covering).alias("span_end"), *SERIES, "month", *MEASURES)
         .where(F.col("span_end").isin(ends))
     )

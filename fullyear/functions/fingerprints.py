@@ -1,5 +1,7 @@
 """Order-independent fingerprints, to compare groups of rows without bringing them together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,10 +15,21 @@ def bag_fingerprint(*columns: str) -> Column:
     fixed size and is pre-aggregated before the shuffle however large a group is. Unequal groups
     agree only if both sums collide.
     """
+    sums = [F.sum(row_hash.cast("decimal(20,0)")) for row_hash in _row_hashes(columns)]
+    return F.struct(F.count("*").alias("n_rows"), *sums)
+
+
+def set_outline(*columns: str) -> Column:
+    """Aggregate that is equal for groups with the same distinct rows, and seldom for others.
+
+    It holds the extremes of the row hashes, which repeats do not change. So it finds the groups
+    that may be equal as sets without first shuffling all rows to make them distinct.
+    """
+    hashes = _row_hashes(columns)
+    return F.struct(*(extreme(row_hash) for row_hash in hashes for extreme in (F.min, F.max)))
+
+
+def _row_hashes(columns: Sequence[str]) -> list[Column]:
     # The hash skips nulls, so each value comes with a flag that tells which column was null.
     values = [part for name in columns for part in (F.isnull(name), F.col(name))]
-    sums = [
-        F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).alias(f"sum_{seed}")
-        for seed in _HASH_SEEDS
-    ]
-    return F.struct(F.count("*").alias("n_rows"), *sums)
+    return [F.xxhash64(F.lit(seed), *values) for seed in _HASH_SEEDS]

@@ -53,7 +53,7 @@ def load_sound_deliveries(
     whether it is loaded, and so tells which bad files voided a delivery. Loaded files are never
     read again; a voided delivery is checked anew by each run, in case it has been mended.
     """
-    lines = StoredTable(spark, f"{output}/lines", PERIOD, _LINES_SCHEMA)
+    lines = StoredTable(spark, f"{output}/lines", PERIOD, _LINES_SCHEMA, rebalance=False)
     register = StoredTable(spark, f"{output}/files", schema=_FILES_SCHEMA)
     loaded = register.read().where("loaded")
 
@@ -100,7 +100,7 @@ def quarantine_bad_records(
     )
     readable = join_lookup(records, rejected.select("file_path"), ["file_path"], "anti")
     good = _with_folder(records_to_sales(readable.where(F.isnull("fault"))))
-    StoredTable(spark, f"{output}/good_records", PERIOD).publish(good)
+    StoredTable(spark, f"{output}/good_records", PERIOD, rebalance=False).publish(good)
 
     block = ["file_path", "block_no"]
     up_to_block = Window.partitionBy("file_path").orderBy("block_no")

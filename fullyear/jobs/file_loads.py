@@ -23,7 +23,7 @@ def load_sales(
 ) -> DataFrame:
     """Store a folder's sales as the table `sales`, partitioned by period, and return it."""
     sales = scan_sales(spark, sales_folder, settings)
-    return StoredTable(spark, f"{output}/sales", PERIOD).publish(sales)
+    return StoredTable(spark, f"{output}/sales", PERIOD, rebalance=False).publish(sales)
 
 
 def build_panel_from_files(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fullyear.analysis.market import ALL
 from fullyear.functions.arithmetic import ratio, sum_or_zero, total
 from fullyear.operators.estimates import ESTIMATES, attach_profile
+from fullyear.operators.joins import spread_before_copying
 from fullyear.operators.ordering import MEDIAN, exact_quantiles, running_totals
 from fullyear.operators.profile import MEDIANS, normalize_profile
 from fullyear.operators.series import (
@@ -78,7 +79,8 @@ def resample(rows: DataFrame, replicates: int, seed: int) -> DataFrame:
     for count, probability in enumerate(_POISSON_CDF):
         draws = draws.when(F.col("uniform") < probability, count)
     return (
-        rows.withColumn("replicate", F.explode(F.sequence(F.lit(ORIGINAL), F.lit(replicates))))
+        spread_before_copying(rows, "outlet_id")
+        .withColumn("replicate", F.explode(F.sequence(F.lit(ORIGINAL), F.lit(replicates))))
         .withColumn("uniform", uniform)
         .withColumn("draws", draws.otherwise(len(_POISSON_CDF)))
         .drop("uniform")
@@ -103,7 +105,7 @@ def _replicate_profiles(
     is_near = F.abs(offset) <= _BAND_DEVIATIONS * F.sqrt("n_overall") / 2
     banded = F.when(is_near, F.col("index")).otherwise(F.signum(offset) * math.inf)
 
-    band = _spread(ranked.select("outlet_id", *group, banded.alias("index")))
+    band = ranked.select("outlet_id", *group, banded.alias("index"))
     drawn = (
         resample(band, replicates, seed)
         .where(F.col("draws") > 0)
@@ -142,7 +144,7 @@ def _replicate_markets(
     )
     pattern = [*_SPAN, "product_class", "months"]
     months = (
-        resample(_spread(series), replicates, seed)
+        resample(series, replicates, seed)
         .groupBy(*pattern)
         .agg(*(F.sum(F.col(m) * F.col("draws")).alias(m) for m in MEASURES))
         .withColumn("month", F.explode("months"))
@@ -156,9 +158,3 @@ def _replicate_markets(
         .groupBy(*_SPAN, "product_class")
         .agg(*(sum_or_zero(m).alias(f"{m}_estimate") for m in MEASURES))
     )
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """Fix the number of tasks, which Spark would size by the rows before they are replicated."""
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_tasks, "outlet_id")

@@ -1,5 +1,6 @@
 """Joining a large table to a lookup table when single keys may hold much of the data."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -42,12 +43,18 @@ def salted_join(
     else:
         hot_keys = _hot_keys(facts, on)
         left, right = (_with_salt_count(side, hot_keys, on) for side in sides)
-    # The salt is a hash of the row, so that a retried task sends each row the same way again.
-    left = left.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), "_salts"))
+    # The salt is a hash of the row's exact values, so a retried task sends it the same way again.
+    exact = [name for name, kind in facts.dtypes if not re.search("double|float|map<", kind)]
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(*on, *exact), "_salts"))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt", "_salts")
 
 
+def spread_before_copying(rows: DataFrame, key: str) -> DataFrame:
+    """Partition over all tasks; Spark would choose their number by the rows before the copying."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     rows_per_salt = GROUP_ROWS.of(facts.sparkSession)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MAX_SALTS))

@@ -10,6 +10,7 @@ _AT_START = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 _UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",

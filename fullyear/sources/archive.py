@@ -1,6 +1,7 @@
 """File archives: tables that hold a folder tree, with one row of path and bytes per file."""
 
 import posixpath
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,19 +19,26 @@ def restore_folder(archive: DataFrame) -> str:
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
-    """Let tasks write an archive's files below a folder. A retry writes the same bytes again."""
-    location = qualify(archive.sparkSession, folder)
+    """Let tasks write an archive's files below a folder.
+
+    Each file is moved into place when it is whole, so a lost task leaves no partial file.
+    """
+    spark = archive.sparkSession
+    location = qualify(spark, folder)
+    drafts = qualify(spark, new_folder(spark, f"{folder}.drafts"))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_location(location)
+        draft = f"{open_location(drafts)[1]}/{uuid.uuid4().hex}"
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
                 target = posixpath.normpath(posixpath.join(base, path))
                 if not target.startswith(f"{base}/"):
                     raise ValueError(f"The archived path leaves its folder: {path}")
-                file_system.create_dir(posixpath.dirname(target))
-                with file_system.open_output_stream(target, compression=None) as stream:
+                with file_system.open_output_stream(draft) as stream:
                     stream.write(content.as_py())
+                file_system.create_dir(posixpath.dirname(target))
+                file_system.move(draft, target)
             yield batch.select(["file_path"])
 
     files = archive.select("file_path", "file_bytes")

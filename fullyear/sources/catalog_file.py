@@ -11,14 +11,15 @@ from fullyear.operators.catalog import classify_catalog
 from fullyear.schemas import CATALOG_FILE_SEPARATOR, CATALOG_SCHEMA
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.sources.paths import literal_path, path_info
-from fullyear.workspace import materialize
+
+_DIALECT = {"sep": CATALOG_FILE_SEPARATOR, "escape": '"'}
 
 
 def scan_catalog(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read a catalog release and classify its products.
 
-    Columns bind by position, whatever the header says. A missing or empty file, or a record
-    without exactly two fields, raises.
+    Columns bind by position, whatever the header says. A missing or empty file, bad UTF-8, or a
+    record without exactly two fields, raises.
     """
     return scan_catalog_releases(spark, [path], settings).drop("release")
 
@@ -29,17 +30,19 @@ def scan_catalog_releases(
     """`scan_catalog` for several files; `release` is a file's position in `paths`."""
     if not paths:
         raise FileNotFoundError("There is no catalog release")
+    for path in paths:
+        _require_readable(spark, path)
+    _require_two_fields_everywhere(spark, paths)
+    reader = spark.read.schema(CATALOG_SCHEMA).options(header=True, **_DIALECT)
     releases = [
-        _read_records(spark, path).withColumn("release", F.lit(number))
+        reader.csv(literal_path(path)).withColumn("release", F.lit(number))
         for number, path in enumerate(paths)
     ]
-    # Read in full first: filters and pruning that reach a CSV scan hide malformed records.
-    records = materialize(reduce(DataFrame.union, releases))
     fields = {name: null_if_marked(name) for name in ("product_code", "type_code")}
-    return classify_catalog(records.withColumns(fields), settings)
+    return classify_catalog(reduce(DataFrame.union, releases).withColumns(fields), settings)
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
+def _require_readable(spark: SparkSession, path: str) -> None:
     info = path_info(spark, path)
     if not info.is_file:
         raise FileNotFoundError(f"No such catalog file: {path}")
@@ -47,11 +50,17 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"The catalog file is empty: {path}")
     if info.base_name.startswith(("_", ".")):
         raise ValueError(f"Spark does not read files whose name starts with '_' or '.': {path}")
-    return spark.read.csv(
-        literal_path(path),
-        schema=CATALOG_SCHEMA,
-        sep=CATALOG_FILE_SEPARATOR,
-        header=True,
-        escape='"',
-        mode="FAILFAST",
+
+
+def _require_two_fields_everywhere(spark: SparkSession, paths: Sequence[str]) -> None:
+    """A CSV scan alone passes bad UTF-8, a bad header, and records that a filter rules out."""
+    options = {**_DIALECT, "columnNameOfCorruptRecord": "misfit"}
+    misfit = F.from_csv("value", f"{CATALOG_SCHEMA}, misfit string", options)["misfit"]
+    fault = (
+        spark.read.text([literal_path(path) for path in paths])
+        .where((F.col("value") != "") & (~F.is_valid_utf8("value") | misfit.isNotNull()))
+        .select("_metadata.file_path", F.make_valid_utf8("value").alias("record"))
+        .first()
     )
+    if fault:
+        raise ValueError(f"Malformed record in catalog file {fault.file_path}: {fault.record!r}")

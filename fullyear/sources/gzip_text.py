@@ -102,9 +102,10 @@ def _cut(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
 def _take_header(text: bytes) -> tuple[list[str] | None, bytes]:
     text = text.lstrip(b"\r\n")
     end = _FIRST_RECORD.match(text).end()
-    lines = io.StringIO(text[:end].decode(), newline="")
+    if not end:
+        return None, text
     try:
-        return next(csv.reader(lines, delimiter=SALES_FILE_SEPARATOR), None), text[end:]
+        return next(csv.reader([text[:end].decode()], delimiter=SALES_FILE_SEPARATOR)), text[end:]
     except csv.Error:
         return [], text[end:]
 

@@ -32,6 +32,8 @@ class StoredTable:
         path: The table's folder.
         partition_by: Partition columns for writes; their values must not be null.
         schema: If given, the table's columns; it then reads as empty before its first write.
+        rebalance: Shuffle rows by partition, which gives small partitions one file each and splits
+            large ones over many tasks. Not needed for rows that come period by period.
     """
 
     def __init__(
@@ -40,11 +42,13 @@ class StoredTable:
         path: str,
         partition_by: Sequence[str] = (),
         schema: str | None = None,
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = str(path)
         self.partition_by = list(partition_by)
         self.schema = StructType.fromDDL(schema) if schema else None
+        self.rebalance = rebalance
         self._file_system, self._base = open_path(spark, path)
 
     def edition(self) -> int:
@@ -131,8 +135,7 @@ class StoredTable:
         folder = f"{self.path}/edition={number}"
         if self.schema:
             rows = rows.select(*self.schema.names)
-        if self.partition_by:
-            # This gives small partitions one file each and splits large ones over many tasks.
+        if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(folder)
         if check:

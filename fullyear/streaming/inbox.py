@@ -27,6 +27,7 @@ def watch_inbox(
     spark = catalog.sparkSession
     require_folder(spark, sales_folder)
     root = qualify(spark, sales_folder)
+    catalog = materialize(catalog)
     panel_store = PanelStore(spark, output, settings)
     name = F.col("file_path")
     arrivals = (

@@ -10,11 +10,12 @@ import weakref
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 _BYTES_PER_VALUE = 16
+_METRICS = "fullyear.size"
 
 
 class Size(NamedTuple):
@@ -54,13 +55,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     if rows in _sizes:
         return rows
     shared_folder(rows.sparkSession)
-    observation = Observation()
-    lengths = [F.sum(length).alias(f"bytes_{n}") for n, length in enumerate(_variable_bytes(rows))]
-    stored = rows.observe(observation, F.count("*").alias("n_rows"), *lengths).checkpoint()
-    measured = observation.get
-    n_rows = measured.pop("n_rows")
-    fixed_bytes = n_rows * len(rows.columns) * _BYTES_PER_VALUE
-    _sizes[stored] = Size(n_rows, fixed_bytes + sum(filter(None, measured.values())))
+    lengths = [F.sum(length) for length in _variable_bytes(rows)]
+    observed = rows.observe(_METRICS, F.count("*"), *lengths)
+    stored = observed.checkpoint()
+    # Read from the finished query: an `Observation` waits for an event a busy cluster may drop.
+    metrics = observed._jdf.queryExecution().observedMetrics().apply(_METRICS)
+    n_rows, *n_bytes = (metrics.get(position) or 0 for position in range(1 + len(lengths)))
+    _sizes[stored] = Size(n_rows, n_rows * len(rows.columns) * _BYTES_PER_VALUE + sum(n_bytes))
     return stored
 
 

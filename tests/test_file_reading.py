@@ -82,6 +82,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path, any_size):
         (gzip.compress(GOOD.encode())[:-2], "unreadable"),
         (gzip.compress(b"wrong;header\n\xe8\n"), "unreadable"),
         ("", "bad_header"),
+        (GOOD.replace("\n", "\r"), "bad_header"),
         (GOOD.replace(";", ","), "bad_header"),
         (GOOD + "1;1;est;1\n", "field_count"),
         (GOOD + "1.0;1;est;1;1\n", "outlet"),
@@ -178,8 +179,11 @@ def test_awkward_codes_survive_the_catalog_file(spark, tmp_path, quoting):
 @pytest.mark.parametrize(
     ("content", "message"),
     [
-        (b"a|b\n1|P|3\n", "MALFORMED"),
-        (b"a|b\n1|E\n2\n", "MALFORMED"),
+        (b"a|b\n1|P|3\n", "Malformed"),
+        (b"a|b\n1|E\n2\n", "Malformed"),
+        (b"a|b|c\n1|E\n", "Malformed"),
+        (b"a|b\n1|E\n \n", "Malformed"),
+        (b"a|b\n\xe8|E\n", "Malformed"),
         (b"", "empty"),
         (None, "No such"),
     ],
