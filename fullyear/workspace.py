@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 
 _BYTES_PER_VALUE = 16
 _METRICS = "fullyear.size"
+_ABSURD_BYTES = 2**256
 
 
 class Size(NamedTuple):
@@ -58,8 +59,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     lengths = [F.sum(length) for length in _variable_bytes(rows)]
     observed = rows.observe(_METRICS, F.count("*"), *lengths)
     stored = observed.checkpoint()
+    query = observed._jdf.queryExecution()
+    if query.optimizedPlan().stats().sizeInBytes() > _ABSURD_BYTES:
+        stored = _with_true_statistics(stored)
     # Read from the finished query: an `Observation` waits for an event a busy cluster may drop.
-    metrics = observed._jdf.queryExecution().observedMetrics().apply(_METRICS)
+    metrics = query.observedMetrics().apply(_METRICS)
     n_rows, *n_bytes = (metrics.get(position) or 0 for position in range(1 + len(lengths)))
     _sizes[stored] = Size(n_rows, n_rows * len(rows.columns) * _BYTES_PER_VALUE + sum(n_bytes))
     return stored
@@ -70,6 +74,17 @@ def size_of(materialized: DataFrame) -> Size:
     return _sizes[materialized]
 
 
+def _with_true_statistics(rows: DataFrame) -> DataFrame:
+    """Pass rows through a written table, whose size Spark takes from its files.
+
+    A checkpoint inherits the size estimate of its plan, and every join multiplies estimates. In a
+    loop their number of digits doubles with each pass, until planning stalls on the arithmetic.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _variable_bytes(rows: DataFrame) -> Iterator[Column]:
     for field in rows.schema:
         match field.dataType:
