@@ -1,16 +1,22 @@
 """Running totals and exact quantiles for groups that are too large for one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import or_zero, sum_or_zero
+from fullyear.operators.joins import join_lookup
 from fullyear.session import GROUP_ROWS
 from fullyear.workspace import materialize
 
 MEDIAN = 0.5
 
+Quantiles = Mapping[str, tuple[str, float]]
+
+_SKETCH_ACCURACY = 1000
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
@@ -60,7 +66,7 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
-    quantiles: Mapping[str, tuple[str, float]],
+    quantiles: Quantiles,
     group_bound: int | None = None,
     times: str | None = None,
 ) -> DataFrame:
@@ -82,52 +88,75 @@ def exact_quantiles(
     limit = GROUP_ROWS.of(rows.sparkSession)
     if group_bound is None or group_bound > limit:
         group_bound = largest_group(rows, keys)
-    probabilities: dict[str, list[float]] = {}
-    for column, probability in quantiles.values():
-        probabilities.setdefault(column, []).append(probability)
-    columns = list(probabilities)
-    frequency = F.col(times) if times else F.lit(1)
     if group_bound > limit:
-        return _ranked_quantiles(rows, keys, columns, quantiles, frequency)
+        return _ranked_quantiles(rows, keys, quantiles, times)
+
+    frequency = F.col(times) if times else F.lit(1)
 
     def quantile(column: str, probability: float) -> Column:
-        wanted = probabilities[column]
+        # Asking for all of a column's quantiles at once lets them share one buffer.
+        wanted = [p for other, p in quantiles.values() if other == column]
         return F.percentile(column, wanted, frequency)[wanted.index(probability)]
 
+    first_column, _ = next(iter(quantiles.values()))
     return rows.groupBy(*keys).agg(
-        sum_or_zero(F.when(F.isnotnull(columns[0]), frequency)).alias("n_values"),
+        sum_or_zero(F.when(F.isnotnull(first_column), frequency)).alias("n_values"),
         *(quantile(*spec).alias(name) for name, spec in quantiles.items()),
     )
 
 
 def _ranked_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    quantiles: Mapping[str, tuple[str, float]],
-    frequency: Column,
+    rows: DataFrame, keys: Sequence[str], quantiles: Quantiles, times: str | None
 ) -> DataFrame:
-    values = F.array(*(F.col(column).cast("double") for column in columns))
+    """Count equal values, rank the distinct ones across tasks, and pick those at each position."""
+    values = rows.select(
+        *keys,
+        (F.col(times) if times else F.lit(1)).alias("_n"),
+        *(F.col(column).cast("double").alias(name) for name, (column, _) in quantiles.items()),
+    )
+    if not times:
+        values = _collapse_far_values(materialize(values), keys, quantiles)
     distinct_values = (
-        rows.select(*keys, frequency.alias("_n"), F.posexplode(values).alias("_column", "_value"))
-        .groupBy(*keys, "_column", "_value")
+        values.select(*keys, "_n", F.posexplode(F.array(*quantiles)).alias("_target", "_value"))
+        .groupBy(*keys, "_target", "_value")
         .agg(sum_or_zero(F.when(F.isnotnull("_value"), F.col("_n"))).alias("_n"))
     )
-    ranked = running_totals(distinct_values, [*keys, "_column"], ["_value"], ["_n"])
+    ranked = running_totals(distinct_values, [*keys, "_target"], ["_value"], ["_n"])
 
-    def quantile(column: str, probability: float) -> Column:
-        in_column = F.col("_column") == columns.index(column)
+    def quantile(target: int, probability: float) -> Column:
+        is_target = F.col("_target") == target
         position = (F.col("_n_overall") - 1) * probability
 
         def value_at(rank: Column) -> Column:
             covers = rank.between(F.col("_n_running") - F.col("_n"), F.col("_n_running") - 1)
-            return F.max(F.when(in_column & covers, F.col("_value")))
+            return F.max(F.when(is_target & covers, F.col("_value")))
 
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        part = F.max(F.when(in_column, position - F.floor(position)))
+        part = F.max(F.when(is_target, position - F.floor(position)))
         return F.when(below == above, below).otherwise((1 - part) * below + part * above)
 
     return ranked.groupBy(*keys).agg(
-        F.sum(F.when(F.col("_column") == 0, F.col("_n"))).alias("n_values"),
-        *(quantile(*spec).alias(name) for name, spec in quantiles.items()),
+        F.sum(F.when(F.col("_target") == 0, F.col("_n"))).alias("n_values"),
+        *(quantile(n, p).alias(name) for n, (name, (_, p)) in enumerate(quantiles.items())),
     )
+
+
+def _collapse_far_values(values: DataFrame, keys: Sequence[str], quantiles: Quantiles) -> DataFrame:
+    """Turn the values that are certainly below or above a quantile into -inf or +inf.
+
+    Their ranks still count, but they collapse before the shuffle, so only about 0.6% of a large
+    group is sorted. The bracket comes from a sketch, and is wider than its guaranteed rank error.
+    """
+    margin = 3 / _SKETCH_ACCURACY
+    brackets, collapsed = [], {}
+    for name, (_, p) in quantiles.items():
+        around = [max(p - margin, 0.0), min(p + margin, 1.0)]
+        ends = F.percentile_approx(name, around, _SKETCH_ACCURACY)
+        # In a smaller group the margin would be less than the gap between two neighbours.
+        brackets.append(F.when(F.count(name) >= 2 * _SKETCH_ACCURACY, ends).alias(f"_{name}"))
+        value, bracket = F.col(name), F.col(f"_{name}")
+        far = F.when(value < bracket[0], -math.inf).when(value > bracket[1], math.inf)
+        collapsed[name] = far.otherwise(value)
+    sketched = values.groupBy(*keys).agg(*brackets)
+    large_groups = sketched.dropna("all", subset=[f"_{name}" for name in quantiles])
+    return join_lookup(values, large_groups, keys, "left").withColumns(collapsed)

@@ -65,7 +65,7 @@ def test_running_totals_carry_over_between_tasks(spark):
 @pytest.mark.parametrize("times", [None, "times"])
 def test_quantiles_are_exact(spark, any_size, times):
     chance = random.Random(2)
-    sizes = {"one": 1, "two": 2, "odd": 101, "even": 200}
+    sizes = {"one": 1, "two": 2, "odd": 101, "even": 200, "sketched": 2000, "large": 60_001}
     rows = [
         (key, chance.choice([chance.gauss(0, 1), chance.gauss(0, 1), 0.5]), chance.randint(1, 3))
         for key, size in sizes.items()
