@@ -1,5 +1,8 @@
 """The command line. The corrupt file here is made up for the test."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from fullyear.cli import main
@@ -46,3 +49,8 @@ def test_a_query_runs_for_another_year(spark, small_dir, tmp_path):
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["queries"]) == 0
     assert [row.split()[0] for row in capsys.readouterr().out.splitlines()] == list(QUERIES)
+
+
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", text, re.M) == list(QUERIES)
