@@ -109,7 +109,7 @@ def segment_profile_estimates(
 
 
 def _assign(shapes: DataFrame, clusters: DataFrame, partial_year: bool = False) -> DataFrame:
-    """Add the `cluster_id` of the nearest mean shape, judged on the months that a series has."""
+    """Add the `cluster_id` of the nearest mean shape, measured on the months that a series has."""
 
     def candidate(centre: Column) -> Column:
         mean = centre["mean_shape"]

@@ -36,13 +36,13 @@ def outlet_coverage(panel: DataFrame) -> DataFrame:
 
 def attach_series_totals(panel: DataFrame, span: Sequence[str] = ()) -> DataFrame:
     """Put `series_totals` on every row."""
-    series = Window.partitionBy(*span, *SERIES)
+    series = Window.partitionBy(*SERIES, *span)
     return panel.withColumns({f"{m}_total": F.sum(m).over(series) for m in MEASURES})
 
 
 def attach_series_months(panel: DataFrame, span: Sequence[str] = ()) -> DataFrame:
     """Put `series_month_counts` on every row."""
-    return panel.withColumn("series_months", F.count("*").over(Window.partitionBy(*span, *SERIES)))
+    return panel.withColumn("series_months", F.count("*").over(Window.partitionBy(*SERIES, *span)))
 
 
 def attach_outlet_coverage(panel: DataFrame, coverage: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def outlet_coverage_window(panel: DataFrame, span: Sequence[str] = ()) -> DataFr
 
     This partitions by outlet, which later windows and sums per series reuse without a shuffle.
     """
-    months = F.collect_set("month").over(Window.partitionBy(*span, "outlet_id"))
+    months = F.collect_set("month").over(Window.partitionBy("outlet_id", *span))
     return panel.withColumn("outlet_months", F.size(months).cast("bigint"))
 
 

@@ -106,7 +106,7 @@ SELECT * EXCLUDE (span, series_months, outlet_months) FROM indexed WHERE series_
 
 
 def median_indices(spark: SparkSession, data_dir: str, year: str = CLOSED_YEAR) -> DataFrame:
-    """The exact medians and quartiles behind the profile, to judge how firm each month is."""
+    """The exact medians and quartiles behind the profile, showing how firm each month is."""
     indexed = series.conditional_indices(materialize(Inputs(spark, data_dir).panel(year)))
     return profile.median_indices(indexed, with_quartiles=True).where(F.col("n_series") > 0)
 

@@ -89,6 +89,6 @@ def outlet_dropout_risk(spark: SparkSession, data_dir: str, year: str = RUNNING_
 
 
 def infer_product_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each well-sold product's chance of belonging to class X, judged by how it sells."""
+    """Each well-sold product's chance of belonging to class X, going by how it sells."""
     inputs = Inputs(spark, data_dir)
     return product_classes.infer_product_class(inputs.sales(), inputs.catalog())

@@ -53,13 +53,13 @@ def thin_months(spark: SparkSession, data_dir: str, year: str = CLOSED_YEAR) ->
 
 
 THIN_MONTHS_SQL = f"""{sql.WITH_ESTIMATES},
-judged AS (
+levelled AS (
     SELECT outlet_id, product_class, month, revenue, revenue_index, count(*) OVER series AS n,
         median(revenue::DOUBLE / revenue_index) OVER series AS usual
     FROM spans JOIN profile USING (product_class, month) WHERE month <= 12 AND revenue_index > 0
     WINDOW series AS (PARTITION BY outlet_id, product_class))
 SELECT outlet_id, product_class, month, revenue, usual * revenue_index AS revenue_expected
-FROM judged WHERE n >= 6 AND usual > 0 AND revenue::DOUBLE / revenue_index < usual / 2"""
+FROM levelled WHERE n >= 6 AND usual > 0 AND revenue::DOUBLE / revenue_index < usual / 2"""
 
 
 def seasonal_outliers(spark: SparkSession, data_dir: str, year: str = CLOSED_YEAR) -> DataFrame:

@@ -137,7 +137,7 @@ FROM links"""
 def profile_drift(
     spark: SparkSession, data_dir: str, year: str = CLOSED_YEAR, previous_year: str = PREVIOUS_YEAR
 ) -> DataFrame:
-    """Two years' profiles side by side, to judge whether an old one can still be used."""
+    """Two years' profiles side by side, showing whether an old one can still be used."""
     panel = Inputs(spark, data_dir).panel(previous_year, year)
     return trends.profile_drift(panel, previous_year, year)
 

@@ -14,6 +14,8 @@ _AT_START = {
 }
 _UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",
+    # A file stream would otherwise start one task per new file, just to look at its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # Stream state has a row per panel row, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

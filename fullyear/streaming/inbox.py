@@ -22,7 +22,8 @@ def watch_inbox(
     """Keep a `PanelStore` in `output` current with the files that are moved into a folder.
 
     The stream carries file names only, so files that are not selected are never opened. A bad
-    selected file stops the stream before anything of its batch is stored.
+    selected file stops the stream before anything of its batch is stored. A file whose name starts
+    with `_` or `.` does not start a batch, but is taken along by the next one.
     """
     spark = catalog.sparkSession
     require_folder(spark, sales_folder)

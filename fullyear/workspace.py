@@ -62,7 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     query = observed._jdf.queryExecution()
     if query.optimizedPlan().stats().sizeInBytes() > _ABSURD_BYTES:
         stored = _with_true_statistics(stored)
-    # Read from the finished query: an `Observation` waits for an event a busy cluster may drop.
+    # An `Observation` would wait for a listener event, which a busy cluster may drop.
     metrics = query.observedMetrics().apply(_METRICS)
     n_rows, *n_bytes = (metrics.get(position) or 0 for position in range(1 + len(lengths)))
     _sizes[stored] = Size(n_rows, n_rows * len(rows.columns) * _BYTES_PER_VALUE + sum(n_bytes))
