@@ -1,5 +1,6 @@
 """Session defaults, and the size limits that the library reads from a session."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -29,12 +30,20 @@ def build_session(
     """Start or reuse a session. Without `master`, `spark-submit` decides where it runs."""
     builder = SparkSession.builder.appName("fullyear").config(map={**_AT_START, **(config or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _UNLESS_CONFIGURED.items():
+    defaults = dict(_UNLESS_CONFIGURED)
+    if runs_on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 @dataclass(frozen=True)
 class Limit:
     """A size at which an operator changes strategy. Limits never change a result."""

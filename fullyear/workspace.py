@@ -3,7 +3,6 @@
 Everything here outlives an executor, so losing one never restarts a job from the sales lines.
 """
 
-import re
 import tempfile
 import uuid
 import weakref
@@ -14,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
+from fullyear.session import runs_on_one_machine
+
 _BYTES_PER_VALUE = 16
 _METRICS = "fullyear.size"
 _ABSURD_BYTES = 2**256
@@ -37,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not folder and not runs_on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fullyear-"))
     return context.getCheckpointDir()
