@@ -74,7 +74,7 @@ def inflate(file_system: fs.FileSystem, base: str, path: str, block_bytes: int)
             if not buffered.peek(1):
                 raise EOFError("The file has no bytes")
             for block_no, text in enumerate(_cut(gzip.GzipFile(fileobj=buffered), block_bytes)):
-                text.decode()
+                text.decode()  # Raises unless the block is UTF-8.
                 if header is None:
                     header, text = _take_header(text)
                 if header and text and not _missing_names(header):

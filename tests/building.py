@@ -14,9 +14,18 @@ from pyspark.sql.types import StructType
 
 from fullyear.operators.lines import period_sales
 from fullyear.schemas import CATALOG_SCHEMA, DELIVERED_LINES_SCHEMA, PANEL_SCHEMA
+from fullyear.session import BROADCAST_BYTES, GROUP_ROWS, GZIP_TASK_BYTES, TEXT_BLOCK_BYTES
 
 HEADER = "pdf_phy_id;tx_aic_code;fonte;unita;euro\n"
 ALL_YEAR = range(1, 13)
+# With these, small inputs take the paths meant for very large ones.
+LOW_LIMITS = {
+    BROADCAST_BYTES.key: -1,
+    GROUP_ROWS.key: 3,
+    GZIP_TASK_BYTES.key: 40_000,
+    TEXT_BLOCK_BYTES.key: 64,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 def utc(*parts: int) -> datetime:

@@ -3,14 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from fullyear.session import (
-    BROADCAST_BYTES,
-    GROUP_ROWS,
-    GZIP_TASK_BYTES,
-    TEXT_BLOCK_BYTES,
-    build_session,
-)
-from tests.building import configured
+from fullyear.session import build_session
+from tests.building import LOW_LIMITS, configured
 from tests.odd_tables import write_odd_tables
 
 
@@ -47,15 +41,7 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def beyond_limits(spark):
-    """Lower every size limit, so that small inputs take the paths meant for very large ones."""
-    limits = {
-        BROADCAST_BYTES.key: -1,
-        GROUP_ROWS.key: 3,
-        GZIP_TASK_BYTES.key: 40_000,
-        TEXT_BLOCK_BYTES.key: 64,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with configured(spark, limits):
+    with configured(spark, LOW_LIMITS):
         yield
 
 

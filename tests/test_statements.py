@@ -1,9 +1,11 @@
 """Every query that has a SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from fullyear.plans.index import QUERIES, STATEMENTS
-from tests.building import configured
+from tests.building import LOW_LIMITS, configured
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import write_odd_tables
 
@@ -21,21 +23,16 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables(spark, odd_dir, name):
-    with configured(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(STATEMENTS[name], odd_dir))
-
-
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_given_tables(spark, small_dir, name):
-    assert_same_rows(QUERIES[name](spark, small_dir), run_sql(STATEMENTS[name], small_dir))
+def run_together(request, spark, data_dir: str, settings: dict) -> dict[str, Future]:
+    """Run the queries of all selected tests that use a fixture at once; each is mostly planning."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
 
+    def run(name: str) -> list[dict]:
+        return rows_of(QUERIES[name](spark, data_dir))
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_beyond_the_size_limits(spark, odd_dir, beyond_limits, name):
-    assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(STATEMENTS[name], odd_dir))
+    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -45,10 +42,47 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    far_from_utc = {"spark.sql.session.timeZone": "America/Los_Angeles"}
+    return run_together(request, spark, odd_dir, far_from_utc)
+
+
+@pytest.fixture(scope="module")
+def results_beyond_limits(request, spark, odd_dir):
+    return run_together(request, spark, odd_dir, LOW_LIMITS)
+
+
+@pytest.fixture(scope="module")
+def small_results(request, spark, small_dir):
+    return run_together(request, spark, small_dir, {})
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_together(request, spark, empty_dir, {})
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_tables(odd_results, odd_dir, name):
+    assert_same_rows(odd_results[name].result(), run_sql(STATEMENTS[name], odd_dir))
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_beyond_the_size_limits(results_beyond_limits, odd_dir, name):
+    assert_same_rows(results_beyond_limits[name].result(), run_sql(STATEMENTS[name], odd_dir))
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_given_tables(small_results, small_dir, name):
+    assert_same_rows(small_results[name].result(), run_sql(STATEMENTS[name], small_dir))
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", QUERIES)
-def test_without_any_sales(spark, empty_dir, name):
-    rows = rows_of(QUERIES[name](spark, empty_dir))
+def test_without_any_sales(empty_results, empty_dir, name):
+    rows = empty_results[name].result()
     if name in STATEMENTS:
         assert_same_rows(rows, run_sql(STATEMENTS[name], empty_dir))
     else:
