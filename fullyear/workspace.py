@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-from fullyear.session import runs_on_one_machine
+from fullyear.session import configured, runs_on_one_machine
 
 _BYTES_PER_VALUE = 16
 _METRICS = "fullyear.size"
 _ABSURD_BYTES = 2**256
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Size(NamedTuple):
@@ -61,8 +62,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     observed = rows.observe(_METRICS, F.count("*"), *lengths)
     stored = observed.checkpoint()
     query = observed._jdf.queryExecution()
+    # A checkpoint inherits the size estimate of its plan, and every join multiplies estimates. In
+    # a loop their number of digits doubles with each pass, until planning stalls on the arithmetic.
     if query.optimizedPlan().stats().sizeInBytes() > _ABSURD_BYTES:
-        stored = _with_true_statistics(stored)
+        stored = store(stored)
     # An `Observation` would wait for a listener event, which a busy cluster may drop.
     metrics = query.observedMetrics().apply(_METRICS)
     n_rows, *n_bytes = (metrics.get(position) or 0 for position in range(1 + len(lengths)))
@@ -75,17 +78,24 @@ def size_of(materialized: DataFrame) -> Size:
     return _sizes[materialized]
 
 
-def _with_true_statistics(rows: DataFrame) -> DataFrame:
-    """Pass rows through a written table, whose size Spark takes from its files.
+def store(rows: DataFrame) -> DataFrame:
+    """Pass rows through a Parquet table in shared storage.
 
-    A checkpoint inherits the size estimate of its plan, and every join multiplies estimates. In a
-    loop their number of digits doubles with each pass, until planning stalls on the arithmetic.
+    For large results this beats `materialize`: the files are compressed, readers take only the
+    columns they need, and Spark knows the true size.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    folder = write_scratch_table(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def write_scratch_table(rows: DataFrame, *partition_by: str) -> str:
+    """Write rows to a new folder and return it. Spark then drops the shuffles that led to them."""
+    folder = scratch_folder(rows.sparkSession, "table")
+    with configured(rows.sparkSession, {_DROP_SHUFFLES: "true"}):
+        rows.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
+    return folder
+
+
 def _variable_bytes(rows: DataFrame) -> Iterator[Column]:
     for field in rows.schema:
         match field.dataType:

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from fullyear.session import build_session
-from tests.building import LOW_LIMITS, configured
+from fullyear.session import build_session, configured
+from tests.building import LOW_LIMITS
 from tests.odd_tables import write_odd_tables
 
 

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from fullyear import build_panel, scan_catalog, scan_sales
 from fullyear.schemas import LINE_FIELDS, NULL_MARKS
-from fullyear.session import GZIP_TASK_BYTES, TEXT_BLOCK_BYTES
+from fullyear.session import GZIP_TASK_BYTES, TEXT_BLOCK_BYTES, configured
 from fullyear.sources.archive import restore_folder
 from fullyear.sources.gzip_text import inflate, split_fields
 from fullyear.sources.listing import select_period_files
 from fullyear.sources.sales_export import write_sales_folder
-from tests.building import HEADER, catalog_of, configured, line, sales_of, table_of, write_files
+from tests.building import HEADER, catalog_of, line, sales_of, table_of, write_files
 from tests.comparing import assert_same_rows, keyed, rows_of
 
 GOOD = HEADER + "1;1;tx;1;1\n"

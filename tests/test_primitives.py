@@ -14,8 +14,8 @@ from fullyear.operators.components import connected_components
 from fullyear.operators.joins import join_lookup, salted_join
 from fullyear.operators.ordering import exact_quantiles, running_totals
 from fullyear.plans.inputs import Inputs
-from fullyear.session import GROUP_ROWS
-from tests.building import configured, table_of
+from fullyear.session import GROUP_ROWS, configured
+from tests.building import table_of
 from tests.comparing import assert_same_rows, keyed, rows_of
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -5,7 +5,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from fullyear.plans.index import QUERIES, STATEMENTS
-from tests.building import LOW_LIMITS, configured
+from fullyear.session import configured
+from tests.building import LOW_LIMITS
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import write_odd_tables
 
