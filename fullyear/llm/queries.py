@@ -4,12 +4,19 @@ Each applies one operator to a whole table. Where the operator's output is bulky
 sizes and digests of it, by which two runs or two implementations can be compared.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fullyear.llm import bpe
+from fullyear.llm.approximate_search import build_index, calibrate, nearest_neighbours
+from fullyear.llm.exact_search import exact_top_k
 from fullyear.llm.hilbert import hilbert_shards
+from fullyear.llm.language_id import fit_language_identifier, identify_languages
+from fullyear.llm.near_duplicates import near_duplicate_classes
 from fullyear.llm.packing import cut_pieces, pack_pieces
+from fullyear.llm.quality import quality_verdicts
 from fullyear.llm.tables import text_or_empty
 from fullyear.llm.token_files import read_token_files, write_token_files
 from fullyear.llm.tokenizing import TOKEN_ID
@@ -21,12 +28,21 @@ SHARD_DIMENSIONS = ("lang", "source", "size")
 FILE_END_ID = 0
 SEQUENCE_END_ID = 2
 SEQUENCE_TOKENS = 1024
+N_NEIGHBOURS = 5
+QUERY_STRIDE = 50
+QUANTISATION_STEPS = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as good and not as toxic."""
+    is_trusted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    return read_table(spark, data_dir, "labels").where(is_trusted).select("doc_id")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, in shards of equal row counts that cluster the metadata."""
     content = text_or_empty().cast("binary")
@@ -49,6 +65,64 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether it is low enough."""
+    documents = read_table(spark, data_dir, "documents")
+    return quality_verdicts(documents, trusted_ids(spark, data_dir)).drop("row_key")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third is held out of training, to measure accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", "lang", held_out.eqNullSafe(True).alias("held_out")
+    )
+    model = fit_language_identifier(documents.where(~F.col("held_out")))
+    return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest inner product once quantised."""
+    quantised = F.transform(
+        F.col("embedding").cast("array<double>"),
+        lambda x: F.when(F.abs(x) < math.inf, F.floor(x * QUANTISATION_STEPS)),
+    )
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantised.alias("embedding"))
+    return exact_top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, N_NEIGHBOURS)
+
+
+LARGEST_INNER_PRODUCTS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor({QUANTISATION_STEPS} * CAST(x AS DOUBLE)) FOR x IN embedding] AS steps
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, CAST(list_dot_product(q.steps, v.steps) AS BIGINT) AS score
+    FROM vectors q JOIN vectors v ON v.vec_id <> q.vec_id
+    WHERE q.vec_id % {QUERY_STRIDE} = 0
+)
+SELECT query_id,
+    CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= {N_NEIGHBOURS}
+"""
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five nearest found by cosine, and the recall measured."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    index = build_index(vectors)
+    leaf_visits, recall = calibrate(index, queries, N_NEIGHBOURS)
+    found = nearest_neighbours(index, queries, N_NEIGHBOURS, leaf_visits)
+    return found.withColumns({"leaf_visits": F.lit(leaf_visits), "measured_recall": F.lit(recall)})
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     return bpe.round_trip(read_table(spark, data_dir, "documents"), packed=True).select(
