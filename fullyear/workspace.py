@@ -29,6 +29,7 @@ class Size(NamedTuple):
 
 
 _sizes: weakref.WeakKeyDictionary[DataFrame, Size] = weakref.WeakKeyDictionary()
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,7 +86,17 @@ def store(rows: DataFrame) -> DataFrame:
     columns they need, and Spark knows the true size.
     """
     folder = write_scratch_table(rows)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Delete tables that `store` returned in this run, once nothing will read them again."""
+    for table in stored:
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def write_scratch_table(rows: DataFrame, *partition_by: str) -> str:
