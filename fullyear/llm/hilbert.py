@@ -4,13 +4,12 @@ Everything here is a DataFrame expression; no Python runs in a task.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fullyear.llm.tables import named, whole_row
+from fullyear.llm.tables import literal, named, whole_row
 from fullyear.operators.ordering import running_totals
 from fullyear.sources.paths import literal_path
 from fullyear.workspace import materialize
@@ -43,16 +42,15 @@ def hilbert_shards(
         _cell(named(name), floors, bits)
         for name, floors in zip(dimensions, _cell_floors(rows, dimensions, bits))
     ]
-    placed = with_curve_index(
-        rows.select(whole_row(rows).alias("row"), F.array(*cells).alias("cells")), len(cells), bits
-    )
-    ranked, n_rows = _with_position(placed, ["curve_index", *(F.col("row")[t] for t in tie_breakers)])
+    placed = rows.select(whole_row(rows).alias("row"), curve_index(cells, bits).alias("index"))
+    order = ["index", *(F.col("row")[name] for name in tie_breakers)]
+    ranked, n_rows = _with_position(placed, order)
     shard = F.expr(f"position * {n_shards} div {max(n_rows, 1)}")
     shard_start = F.expr(f"(shard * {n_rows} + {n_shards - 1}) div {n_shards}")
     kept = rows.drop("curve_index", "shard", "slot").columns
     return ranked.withColumn("shard", shard).select(
         *(F.col("row")[name].alias(name) for name in kept),
-        "curve_index",
+        F.col("index").alias("curve_index"),
         F.col("shard").cast("int"),
         (F.col("position") - shard_start).alias("slot"),
     )
@@ -75,7 +73,7 @@ def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 
 def read_box(spark: SparkSession, folder: str, box: Mapping[str, tuple]) -> DataFrame:
-    """The written rows within inclusive `(low, high)` ranges, from only the shards that meet them."""
+    """The written rows within inclusive `(low, high)` ranges; other shards are not opened."""
     bounds = spark.read.parquet(literal_path(f"{folder}/bounds"))
     rows = spark.read.parquet(literal_path(f"{folder}/rows"))
     for name, (low, high) in box.items():
@@ -84,40 +82,38 @@ def read_box(spark: SparkSession, folder: str, box: Mapping[str, tuple]) -> Data
     return rows.where(F.col("shard").isin([shard for (shard,) in bounds.select("shard").collect()]))
 
 
-def with_curve_index(rows: DataFrame, n_dimensions: int, bits: int) -> DataFrame:
-    """Replace `cells`, an array of coordinates, by `curve_index`, their place on the Hilbert curve.
+def curve_index(coordinates: Sequence[Column], bits: int) -> Column:
+    """The place on the Hilbert curve of a point whose coordinates have `bits` bits each.
 
-    This is the transform of Skilling, "Programming the Hilbert curve" (2004). Each step is its own
-    projection, which keeps the generated code linear in the number of bits.
+    This is the transform of Skilling, "Programming the Hilbert curve" (2004). It is a fold over
+    all bits, highest first, so the expression stays small however many there are.
     """
-    names = [f"x{axis}" for axis in range(n_dimensions)]
-    x = [F.col(name) for name in names]
-    rows = rows.withColumns({n: F.col("cells")[axis].cast("long") for axis, n in enumerate(names)})
-    for level in range(bits - 1, 0, -1):
-        lower_bits = (1 << level) - 1
-        for axis in range(n_dimensions):
-            # In the upper half of an axis the first axis is mirrored; else the two are exchanged.
-            is_upper = x[axis].bitwiseAND(1 << level) != 0
-            differing = x[0].bitwiseXOR(x[axis]).bitwiseAND(lower_bits)
-            step = {names[axis]: x[axis].bitwiseXOR(F.when(is_upper, 0).otherwise(differing))}
-            step[names[0]] = x[0].bitwiseXOR(F.when(is_upper, lower_bits).otherwise(differing))
-            rows = rows.withColumns(step)
-
-    interleaved = (
-        F.shiftleft(F.shiftright(value, level).bitwiseAND(1), level * n_dimensions + place)
-        for level in range(bits)
-        for place, value in enumerate(reversed(x))
-    )
-    rows = rows.withColumn("curve_index", reduce(lambda a, b: a.bitwiseOR(b), interleaved))
-    # The interleaved bits are the Gray code of the index.
-    for shift in (1, 2, 4, 8, 16, 32):
-        decoded = F.col("curve_index").bitwiseXOR(F.shiftright("curve_index", shift))
-        rows = rows.withColumn("curve_index", decoded)
-    return rows.drop("cells", *names)
+    axes = range(len(coordinates))
+    steps = [{"bit": 1 << level, "axis": axis} for level in reversed(range(bits)) for axis in axes]
+    steps = literal(steps, "array<struct<bit: int, axis: int>>")
+
+    def is_set(point: Column, step: Column) -> Column:
+        return point[step["axis"]].bitwiseAND(step["bit"]) != 0
+
+    def turn(point: Column, step: Column) -> Column:
+        """Below a set bit the first axis is mirrored, and else exchanged with the bit's axis."""
+        below, mirrors = step["bit"] - 1, is_set(point, step)
+        differing = point[0].bitwiseXOR(point[step["axis"]]).bitwiseAND(below)
+        flips = [F.when(mirrors, below).otherwise(differing)]
+        flips += [F.when((step["axis"] == a) & ~mirrors, differing).otherwise(0) for a in axes[1:]]
+        return F.array(*(point[axis].bitwiseXOR(flips[axis]) for axis in axes))
+
+    def read_gray_code(point: Column) -> Column:
+        def append_bit(index: Column, step: Column) -> Column:
+            return index * 2 + (index + is_set(point, step).cast("int")) % 2
+
+        return F.aggregate(steps, F.lit(0).cast("bigint"), append_bit)
+
+    return F.aggregate(steps, F.array(*coordinates).cast("array<int>"), turn, read_gray_code)
 
 
 def _cell_floors(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[list[Row]]:
-    """For each dimension its occupied cells in order, at most `2 ** bits`, with their least value."""
+    """For each dimension, its at most `2 ** bits` occupied cells in order, with their floors."""
     names = [f"value{axis}" for axis in range(len(dimensions))]
     one_per_axis = (
         F.struct(
@@ -151,7 +147,8 @@ def _cell(value: Column, floors: Sequence[Row], bits: int) -> Column:
         F.lit(0),
         lambda at, step: F.when(F.get(least, at + step) <= value, at + step).otherwise(at),
     )
-    return F.when(value.isNull(), 0).otherwise(F.get(F.lit([floor.cell for floor in floors]), found))
+    cell = F.get(literal([floor.cell for floor in floors], "array<int>"), found)
+    return F.when(value.isNull(), 0).otherwise(cell)
 
 
 def _with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
@@ -164,6 +161,6 @@ def _with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[Data
     partition = F.shiftright("position", _ROW_NUMBER_BITS).cast("int")
     sizes = dict(ranged.groupBy(partition).count().collect())
     bases = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
-    base = F.get(F.from_json(F.lit(str(bases)), "array<bigint>"), partition)
+    base = F.get(literal(bases, "array<bigint>"), partition)
     within = F.col("position").bitwiseAND((1 << _ROW_NUMBER_BITS) - 1)
     return ranged.withColumn("position", base + within), bases[-1]

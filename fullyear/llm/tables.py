@@ -1,5 +1,6 @@
 """Small steps on tables that several operators share."""
 
+import json
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -18,6 +19,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def literal(values: list, column_type: str) -> Column:
+    """A constant array in one call; `lit` would make several to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(values)), column_type)
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(named(name).cast("string"), F.lit(""))
 
@@ -57,4 +63,5 @@ def one_row_per_id(rows: DataFrame, key: str, prefer: Column) -> DataFrame:
         .groupBy("key")
         .agg(F.min_by("row", "order").alias("row"))
     )
-    return join_lookup(keyed, repeated, ["key"], "anti").select("row.*").union(chosen.select("row.*"))
+    others = join_lookup(keyed, repeated, ["key"], "anti")
+    return others.select("row.*").union(chosen.select("row.*"))
