@@ -46,9 +46,7 @@ class CoverTree:
     the first of them keeps its centre. Few or identical points are not divided further.
     """
 
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        points = vectors.astype(float)
+    def __init__(self, points: np.ndarray):
         nodes, radii, n_children = [(0, np.arange(len(points)))], [], []
         while len(radii) < len(nodes):
             centre, members = nodes[len(radii)]
@@ -72,14 +70,29 @@ class DualTreeSearch:
     """Descends a tree of queries and a tree of data together.
 
     A pair of nodes is pruned if even its highest possible score is below the worst k-th score among
-    the node's queries. `floors` holds for each query a score that its k-th is known to reach.
+    the node's queries. A query's length does not change its ranking, so queries are grouped by
+    their direction, and bounds are kept per unit of length.
+
+    Args:
+        queries: One per row of `best`.
+        vectors: The candidates, with their `ids`.
+        floors: For each query, a score that its k-th is known to reach.
     """
 
     def __init__(
-        self, queries: CoverTree, data: CoverTree, ids: np.ndarray, best: BestMatches, floors: np.ndarray
+        self,
+        queries: np.ndarray,
+        vectors: np.ndarray,
+        ids: np.ndarray,
+        best: BestMatches,
+        floors: np.ndarray,
     ):
-        self._queries, self._data, self._ids, self._best = queries, data, ids, best
-        self._floors = floors.astype(float)
+        self._query_vectors, self._vectors, self._ids, self._best = queries, vectors, ids, best
+        lengths = np.linalg.norm(queries.astype(float), axis=1)
+        self._lengths = np.where(lengths > 0, lengths, 1)
+        self._queries = CoverTree(queries / self._lengths[:, None])
+        self._data = CoverTree(vectors.astype(float))
+        self._floors = floors / self._lengths
         self.n_scored = 0
 
     def run(self) -> None:
@@ -119,9 +132,9 @@ class DualTreeSearch:
         while len(waiting := waiting[ceilings[waiting] >= self._floors[group].min()]):
             n_now = sizes[leaves[waiting]].cumsum().searchsorted(_POINTS_AT_ONCE) + 1
             rows, waiting = data.members.take(leaves[waiting[:n_now]]).values, waiting[n_now:]
-            scores = inner_products(self._queries.vectors[group], data.vectors[rows])
+            scores = inner_products(self._query_vectors[group], self._vectors[rows])
             self._best.offer(group, self._ids[rows], scores)
-            self._raise_floors(group, self._best.kth_scores(group))
+            self._raise_floors(group, self._best.kth_scores(group) / self._lengths[group])
             self.n_scored += scores.size
 
     def _raise_floors(self, group: np.ndarray, scores: np.ndarray | float) -> None:

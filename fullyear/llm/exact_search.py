@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from fullyear.llm.cover_tree import CoverTree, DualTreeSearch, greedy_net, score_margin
+from fullyear.llm.cover_tree import DualTreeSearch, greedy_net, score_margin
 from fullyear.llm.neighbours import (
     BLOCK_VECTORS,
     BestMatches,
@@ -59,9 +59,10 @@ def exact_top_k(
         return top_k(vectors.sparkSession.createDataFrame([], match_schema(vectors)), k)
 
     def search(probes: pa.Table, candidates: pa.Table) -> pa.Table:
-        trees = [CoverTree(matrix_of(side["embedding"], dimension)) for side in (probes, candidates)]
-        best = BestMatches(probes["vec_id"].to_numpy(), k, trees[0].vectors.dtype)
-        DualTreeSearch(*trees, candidates["vec_id"].to_numpy(), best, probes["floor"].to_numpy()).run()
+        sides = [matrix_of(side["embedding"], dimension) for side in (probes, candidates)]
+        best = BestMatches(probes["vec_id"].to_numpy(), k, sides[0].dtype)
+        ids, floors = candidates["vec_id"].to_numpy(), probes["floor"].to_numpy()
+        DualTreeSearch(*sides, ids, best, floors).run()
         return best.to_table()
 
     placed, cells = _divide(vectors, n_vectors, dimension, block_vectors)
@@ -104,7 +105,8 @@ class _Cells:
             norms = np.linalg.norm(self.centres, axis=1)
             for embeddings, floors in (column.flatten() for column in columns):
                 points = matrix_of(embeddings, self.centres.shape[1]).astype(float)
-                margins = score_margin(np.linalg.norm(points, axis=1)[:, None], 0, norms, self.radii)
+                lengths = np.linalg.norm(points, axis=1, keepdims=True)
+                margins = score_margin(lengths, 0, norms, self.radii)
                 reaches = points @ self.centres.T + margins >= floors.to_numpy()[:, None]
                 yield Ragged.of_lengths(reaches.nonzero()[1], reaches.sum(axis=1)).to_lists()
 
