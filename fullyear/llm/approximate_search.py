@@ -30,7 +30,7 @@ from fullyear.llm.neighbours import (
     usable_vectors,
 )
 from fullyear.llm.ragged import Ragged, offsets_of, run_offsets
-from fullyear.llm.tables import BatchStream, ColumnStream, per_row
+from fullyear.llm.tables import BatchStream, ColumnStream, literal, per_row
 from fullyear.operators.joins import join_lookup
 from fullyear.workspace import store
 
@@ -102,7 +102,11 @@ def calibrate(
 
 
 def nearest_neighbours(
-    index: TreeIndex, queries: DataFrame, k: int, leaf_visits: int, block_vectors: int = BLOCK_VECTORS
+    index: TreeIndex,
+    queries: DataFrame,
+    k: int,
+    leaf_visits: int,
+    block_vectors: int = BLOCK_VECTORS,
 ) -> DataFrame:
     """Each query's `k` nearest in its first `leaf_visits` leaves, or in more until it has `k`.
 
@@ -131,7 +135,7 @@ def nearest_neighbours(
 
     stops = per_row(route, F.col("embedding"), "array<struct<cell: bigint, leaves: array<int>>>")
     routed = store(_directed(queries).withColumn("stops", stops))
-    cells = F.from_json(F.lit(str(cell_of)), "array<bigint>")
+    cells = literal(cell_of, "array<bigint>")
     placed = index.vectors.withColumn("cell", F.get(cells, F.col("leaf").cast("int")))
     probes = routed.select("vec_id", "embedding", F.inline("stops"))
     return top_k(search_cells(probes, placed, search, block_vectors), k)
@@ -168,10 +172,10 @@ def _true_leaves(index: TreeIndex, sample: pa.Table, k: int) -> dict[int, list[i
 
 
 def _search_leaves(probes: pa.Table, candidates: pa.Table, dimension: int, k: int) -> pa.Table:
-    """Score each leaf of `candidates`, which are sorted by leaf, against the probes that visit it."""
+    """Score the `candidates`, which are sorted by leaf, against the probes that visit theirs."""
     points, vectors = (_unit_rows(side["embedding"], dimension) for side in (probes, candidates))
     ids, leaves = candidates["vec_id"].to_numpy(), candidates["leaf"].to_numpy()
-    visits = Ragged.of_lists(probes["leaves"].combine_chunks())
+    visits = Ragged.of_lists(probes["leaves"])
     by_leaf = visits.values.argsort()
     visited, visitors = visits.values[by_leaf], visits.rows()[by_leaf]
     best = BestMatches(probes["vec_id"].to_numpy(), k, float)

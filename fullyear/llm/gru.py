@@ -64,7 +64,7 @@ def gradients(network: Network, windows: np.ndarray, labels: np.ndarray) -> Netw
         for direction, order in enumerate(_DIRECTIONS)
     ]
     states = [steps.after[order] for steps, order in zip(passes, _DIRECTIONS)]
-    logits = network.bias + sum(readout @ state.mT for readout, state in zip(network.readout, states))
+    logits = network.bias + sum(out @ state.mT for out, state in zip(network.readout, states))
     errors = _softmax(logits, is_text)
     errors[:, labels, np.arange(len(labels))] -= is_text
     errors /= max(is_text.sum(), 1)

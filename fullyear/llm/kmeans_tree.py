@@ -1,6 +1,7 @@
 """A hierarchical k-means tree with best-bin-first traversal.
 
-See Muja and Lowe, "Fast Approximate Nearest Neighbors with Automatic Algorithm Configuration" (2009).
+See Muja and Lowe, "Fast Approximate Nearest Neighbors with Automatic Algorithm Configuration"
+(2009).
 """
 
 import heapq
@@ -30,7 +31,8 @@ class KMeansTree:
             if len(centres) < 2:
                 self._leaves[node] = len(self._leaves)
                 continue
-            children, nearest = range(n_nodes, n_nodes + len(centres)), nearest_centres(points, centres)
+            children = range(n_nodes, n_nodes + len(centres))
+            nearest = nearest_centres(points, centres)
             self._splits[node], n_nodes = (children, centres), children.stop
             pending += [(child, points[nearest == part]) for part, child in enumerate(children)]
 
@@ -52,7 +54,7 @@ class KMeansTree:
         return leaves
 
     def best_bins_first(self, point: np.ndarray) -> Iterator[int]:
-        """All leaves, each time following the queued branch whose centre is nearest to the point."""
+        """All leaves, by always following the queued branch whose centre is nearest."""
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
@@ -68,7 +70,8 @@ def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndar
     """At most `k` centres from k-means++ seeds, each of them nearest to some point."""
     seeds, squared = [], np.full(len(points), np.inf)
     while len(seeds) < k and squared.sum() > 0:
-        seeds.append(points[random.choice(len(points), p=squared / squared.sum() if seeds else None)])
+        chances = squared / squared.sum() if seeds else None
+        seeds.append(points[random.choice(len(points), p=chances)])
         squared = np.minimum(squared, ((points - seeds[-1]) ** 2).sum(axis=1))
     centres = np.array(seeds)
     for _ in range(_LLOYD_PASSES):

@@ -32,7 +32,7 @@ _WINDOWS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The learned languages in order, and their network; none if there was nothing to learn from."""
+    """The learned languages in order, and their network; none if there was nothing to learn."""
 
     languages: tuple[str, ...]
     network: gru.Network | None
@@ -92,7 +92,7 @@ def language_spans(documents: DataFrame, model: LanguageIdentifier) -> DataFrame
 
 
 def _sample_windows(labelled: DataFrame, max_windows: int) -> DataFrame:
-    """Draws depend on the text alone, so partitioning does not change them and copies count once."""
+    """Draws depend on the text alone, so partitioning changes nothing and copies count once."""
     labelled = labelled.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
     sizes = materialize(labelled.groupBy("lang").count())
     per_language = max_windows / max(size_of(sizes).n_rows, 1)
@@ -129,8 +129,10 @@ def _windows_of(text: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return windows, np.repeat(np.arange(len(text)), n_windows)
 
 
-def _probabilities(model: LanguageIdentifier, text: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For some windows at a time: their rows, and probabilities by position, language and window."""
+def _probabilities(
+    model: LanguageIdentifier, text: Ragged
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of some windows at a time, and probabilities by position, language and window."""
     windows, rows = _windows_of(text)
     for first in range(0, len(windows), _WINDOWS_AT_ONCE):
         some = slice(first, first + _WINDOWS_AT_ONCE)

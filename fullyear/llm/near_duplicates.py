@@ -40,10 +40,10 @@ def near_duplicate_classes(
     text of the table once. With the default bands, a pair exactly at 0.8 shares no band once in
     13,000 times, and one at 0.9 once in two billion.
 
-    Case and the kind of white space do not matter. A text of fewer than `shingle_words` words is one
-    shingle, so null, empty and blank texts form one class. An id names one document: of rows that
-    repeat it the one with the smallest text counts, and a row with a null id takes no part. Other
-    columns are ignored, and an empty table gives no rows.
+    Case and the kind of white space do not matter. A text of fewer than `shingle_words` words is
+    one shingle, so null, empty and blank texts form one class. An id names one document: of rows
+    that repeat it the one with the smallest text counts, and a row with a null id takes no part.
+    Texts of any length are read whole. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -64,7 +64,7 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The one row that stands for each class, with all its columns. Rows with a null id all stay."""
+    """The one row that stands for each class, with all its columns, and all rows without an id."""
     dropped = near_duplicate_classes(documents, threshold).where(~F.col("keep")).select("doc_id")
     unique = one_row_per_id(documents, "doc_id", text_or_empty())
     keyed = unique.select("doc_id", whole_row(unique).alias("row"))
@@ -82,14 +82,16 @@ def _with_originals(documents: DataFrame) -> DataFrame:
         .where(F.col("n_copies") > 1)
     )
     members = join_lookup(digests, copied, ["digest"], "left")
-    return store(members.select("doc_id", "n_bytes", F.coalesce("original", "doc_id").alias("original")))
+    original = F.coalesce("original", "doc_id").alias("original")
+    return store(members.select("doc_id", "n_bytes", original))
 
 
 def _signed(vectors: DataFrame, n_bands: int, band_width: int) -> DataFrame:
     """`doc_id`, `bands`, `n_shingles`, and as `oddness` the private share of the weight."""
 
     def sign(columns: ColumnStream) -> ColumnStream:
-        return (band_keys(pa.RecordBatch.from_struct_array(c), n_bands, band_width) for c in columns)
+        batches = map(pa.RecordBatch.from_struct_array, columns)
+        return (band_keys(batch, n_bands, band_width) for batch in batches)
 
     bands = per_row(sign, whole_row(vectors), "array<bigint>")
     return store(
@@ -103,18 +105,18 @@ def _signed(vectors: DataFrame, n_bands: int, band_width: int) -> DataFrame:
 
 
 def _links(vectors: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of `node` and `root` that connect all similar documents which share a bucket."""
+    """Pairs of `node` and `root` that connect all similar documents which share a bucket.
+
+    Documents are measured in *circles*. At first a home is one circle and its guests another. Then
+    a circle is all documents of one home that are *settled* (connected with it), or all the others.
+    """
     housed = materialize(signed.join(_homes(signed), "doc_id"))
-    alone = F.col("doc_id").alias("component")
-    guests = housed.where(F.col("doc_id") != F.col("home"))
     host_circle, guest_circle = (F.xxhash64("home", F.lit(role)) for role in ("host", "guest"))
-    hosts = housed.withColumn("home", F.col("doc_id"))
-    to_homes = _measure(
-        hosts.select("*", host_circle.alias("circle"), alone).union(guests.select("*", guest_circle, alone)),
-        guests.select(host_circle.alias("left"), guest_circle.alias("right")).distinct(),
-        vectors,
-        threshold,
-    )
+    hosts = housed.withColumn("home", F.col("doc_id")).withColumn("circle", host_circle)
+    guests = housed.where(F.col("doc_id") != F.col("home")).withColumn("circle", guest_circle)
+    visits = guests.select(host_circle.alias("left"), guest_circle.alias("right")).distinct()
+    unconnected = hosts.union(guests).withColumn("component", F.col("doc_id"))
+    to_homes = _measure(unconnected, visits, vectors, threshold)
 
     settled = to_homes.select(F.col("node").alias("doc_id"), F.col("root").alias("home"))
     members = (

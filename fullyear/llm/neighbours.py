@@ -23,7 +23,9 @@ from fullyear.workspace import materialize, store
 BLOCK_VECTORS = 8192
 
 
-def usable_vectors(rows: DataFrame, component_type: str, norm_fits: Callable[[Column], Column]) -> DataFrame:
+def usable_vectors(
+    rows: DataFrame, component_type: str, norm_fits: Callable[[Column], Column]
+) -> DataFrame:
     """The stored vectors that take part, and whose squared length `norm_fits`."""
     vectors = rows.select(
         F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{component_type}>")
@@ -48,7 +50,7 @@ def sample_of(vectors: DataFrame, n_vectors: int, at_most: int) -> pa.Table:
 
 def matrix_of(column: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """One row per vector, filled up with zeros or cut to `dimension`."""
-    vectors = Ragged.of_lists(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
+    vectors = Ragged.of_lists(column)
     width = max(vectors.lengths.max(initial=0), dimension)
     matrix = np.zeros((len(vectors), width), vectors.values.dtype)
     matrix[np.arange(width) < vectors.lengths[:, None]] = vectors.values
@@ -140,7 +142,7 @@ def search_cells(
         if len(some_probes) and len(some_vectors):
             return search(some_probes, some_vectors)
         score_type = some_vectors.schema.field("embedding").type.value_type
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type}).empty_table()
+        return BestMatches(np.empty(0, np.int64), 1, score_type.to_pandas_dtype()).to_table()
 
     pairs = grouped(probes, "probe_block", "vector_block").cogroup(
         grouped(vectors, "vector_block", "probe_block")

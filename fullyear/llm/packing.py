@@ -68,7 +68,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = 100_00
             places = []
             for group, length in zip(*(field.to_pylist() for field in column.flatten())):
                 if group != current:
-                    current, sequences = group, OpenSequences(capacity, group * _SEQUENCES_PER_GROUP)
+                    sequences = OpenSequences(capacity, group * _SEQUENCES_PER_GROUP)
+                    current = group
                 places.append(sequences.place(length) if 0 < (length or 0) <= capacity else None)
             yield pa.array(places, pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()}))
 

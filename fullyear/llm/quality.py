@@ -34,8 +34,9 @@ def quality_verdicts(
     own_language = text_or_empty("lang").alias("scope")
     trusted = join_lookup(scored.dropna(subset="perplexity"), trusted_ids, ["doc_id"], "semi")
     # Each document also counts in a null scope, which stands for all languages.
-    scopes = trusted.select(F.explode(F.array(own_language, F.lit(None))).alias("scope"), "perplexity")
-    limits = materialize(exact_quantiles(scopes, ["scope"], {"threshold": ("perplexity", quantile)}))
+    scopes = trusted.withColumn("scope", F.explode(F.array(own_language, F.lit(None))))
+    wanted = {"threshold": ("perplexity", quantile)}
+    limits = materialize(exact_quantiles(scopes, ["scope"], wanted))
     overall = limits.where(F.isnull("scope")).first()
     by_language = limits.where(F.col("n_values") >= least_trusted).select("scope", "threshold")
 
@@ -54,7 +55,8 @@ def drop_low_quality(
     """The rows that `quality_verdicts` keeps, with all their columns."""
     rejected = quality_verdicts(documents, trusted_ids, quantile).where(~F.col("keep"))
     keyed = documents.select(_row_key(), whole_row(documents).alias("row"))
-    return join_lookup(keyed, rejected.select("row_key").distinct(), ["row_key"], "anti").select("row.*")
+    kept = join_lookup(keyed, rejected.select("row_key").distinct(), ["row_key"], "anti")
+    return kept.select("row.*")
 
 
 def _row_key() -> Column:

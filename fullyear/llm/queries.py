@@ -66,7 +66,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of the trusted ones, and whether it is low enough."""
+    """Each document's perplexity under a model of the trusted ones, and whether to keep it."""
     documents = read_table(spark, data_dir, "documents")
     return quality_verdicts(documents, trusted_ids(spark, data_dir)).drop("row_key")
 
@@ -92,7 +92,7 @@ def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("embedding").cast("array<double>"),
         lambda x: F.when(F.abs(x) < math.inf, F.floor(x * QUANTISATION_STEPS)),
     )
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantised.alias("embedding"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantised)
     return exact_top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, N_NEIGHBOURS)
 
 
@@ -102,7 +102,7 @@ WITH vectors AS (
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scored AS (
-    SELECT q.vec_id AS query_id, v.vec_id, CAST(list_dot_product(q.steps, v.steps) AS BIGINT) AS score
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.steps, v.steps)::BIGINT AS score
     FROM vectors q JOIN vectors v ON v.vec_id <> q.vec_id
     WHERE q.vec_id % {QUERY_STRIDE} = 0
 )
@@ -134,7 +134,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write all documents as token files, and report from those where each lies and its checksum."""
+    """Write all documents as token files, and read back where each lies and its checksum."""
     folder = output or scratch_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), folder, FILE_END_ID)
     return read_token_files(spark, folder, packed=True).select(

@@ -1,4 +1,4 @@
-"""Rows of unequal length as two flat numpy arrays: the layout that Arrow uses for text and lists."""
+"""Rows of unequal length as two flat numpy arrays, the layout of Arrow's texts and lists."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -34,8 +34,10 @@ class Ragged:
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
     @classmethod
-    def of_lists(cls, column: pa.Array) -> Self:
+    def of_lists(cls, column: pa.Array | pa.ChunkedArray) -> Self:
         """The contents of a column of numeric lists; null is empty."""
+        if isinstance(column, pa.ChunkedArray):
+            column = column.combine_chunks()
         return cls(column.flatten().to_numpy(), list_offsets(column))
 
     def __len__(self) -> int:

@@ -42,7 +42,7 @@ def write_token_files(
     tokenizer: str | None = None,
     documents_per_part: int = 25_000,
 ) -> DataFrame:
-    """Tokenize whole texts, end each with `end_id`, write them to `folder`, and return the manifest.
+    """Write the tokens of whole texts to `folder`, each followed by `end_id`; return the manifest.
 
     A null or empty text is only its end id. Every row is written, also a repeated one; equal ids
     are ordered by a hash of their text, and null ids come last. Other columns are ignored. An empty

@@ -67,18 +67,17 @@ def spanning_links(seats: pa.Table, threshold: float) -> Iterator[tuple[int, int
     that it shares with those it is known to be connected with. A pair is measured, exactly, if it
     shares a band and is not connected yet.
     """
-    column = {name: seats[name].combine_chunks() for name in seats.column_names}
-    shingles, weights, bands = (Ragged.of_lists(column[n]) for n in ("shingles", "weights", "bands"))
-    doc_ids, total, private = (column[name].to_numpy() for name in ("doc_id", "total", "private"))
+    shingles, weights, bands = (Ragged.of_lists(seats[n]) for n in ("shingles", "weights", "bands"))
+    doc_ids, total, private = (seats[name].to_numpy() for name in ("doc_id", "total", "private"))
     bands, shareable = bands.values.reshape(len(seats), -1), total - private
-    component = column["component"].to_numpy().copy()
+    component = seats["component"].to_numpy().copy()
     distinct, numbers = np.unique_inverse(shingles.values)
     features, spread = Ragged(numbers.astype(np.int32), shingles.offsets), np.zeros(len(distinct))
 
     def is_similar(common: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
         return common * (1 + TOLERANCE) >= threshold * (total[row] + total[others] - common)
 
-    few, many = sorted((np.flatnonzero(column[side]) for side in ("is_left", "is_right")), key=len)
+    few, many = sorted((np.flatnonzero(seats[side]) for side in ("is_left", "is_right")), key=len)
     for row in few:
         many = many[many != row]
         others = many[component[many] != component[row]]
