@@ -13,7 +13,7 @@ therefore visits one shard, and no context is ever gathered in one place for sco
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, pairwise
@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fullyear.llm import postings
@@ -30,15 +30,15 @@ from fullyear.llm.ngrams import END, START, NgramCoder, frequent_words
 from fullyear.llm.ragged import batch_blocks, run_offsets, text_blocks
 from fullyear.llm.tables import BatchStream, text_or_empty
 from fullyear.sources.paths import open_location
-from fullyear.workspace import store, write_scratch_table
+from fullyear.workspace import discard, store, write_scratch_table
 
 # Weights are whole multiples of this, so their sums do not depend on the order of adding.
 _NATS_PER_UNIT = 2.0**-12
 # The discounts of counts 1, 2 and more where the data are too few to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BLOCKS_PER_COUNT = 12
-_WEIGHT_SCHEMA = "n int, gram bigint, weight int, shard int"
-_UNSHARDED = -1
+# All texts are scored, but in so many waves, each of which frees its shuffle files for the next.
+_WAVES = 2
 
 
 @dataclass(frozen=True)
@@ -76,25 +76,29 @@ def fit_kneser_ney(
     texts = trusted.select(text_or_empty().alias("text"))
     coder = NgramCoder(frequent_words(texts, vocabulary_size), order)
 
-    counts = {order: store(_ngram_counts(texts.withColumn("fold", _fold(n_folds)), coder))}
-    for n in range(order - 1, 0, -1):
-        suffix = F.shiftright("gram", coder.bits).alias("gram")
-        counts[n] = store(counts[n + 1].groupBy(suffix).count())
+    counts, by_order = store(_ngram_counts(texts.withColumn("fold", _fold(n_folds)), coder)), []
+    n_shards = max(math.ceil(counts.count() / ngrams_per_shard), 1)
+    for n in range(order, 0, -1):
+        by_order.append(store(_estimates(longer := counts, n, coder.bits)))
+        if n > 1:
+            counts = store(longer.groupBy(F.shiftright("gram", coder.bits).alias("gram")).count())
+        discard(longer)
+
+    terms = _terms(reduce(DataFrame.union, by_order), coder.bits)
+    probabilities, token_weights = _token_tables(terms.where(F.col("n") <= 1).collect(), coder)
+
+    def interpolate(batches: BatchStream) -> BatchStream:
+        if batches := list(batches):
+            yield from _shard_weights(pa.Table.from_batches(batches), probabilities, coder)
 
-    n_shards = max(math.ceil(counts[order].count() / ngrams_per_shard), 1)
     last_two = F.expr(f"shiftright(gram, (n - 2) * {coder.bits})")
-    shard = F.when(F.col("n") > 1, _shard_of(last_two, n_shards)).otherwise(_UNSHARDED)
-    location = write_scratch_table(
-        _weights(counts, coder)
-        .withColumn("shard", shard.cast("int"))
-        .repartitionById(n_shards + 1, F.col("shard") + 1)
-        .sortWithinPartitions("shard", "n", "gram"),
-        "shard",
+    weights = (
+        terms.where(F.col("n") > 1)
+        .repartitionById(n_shards, _shard_of(last_two, n_shards).cast("int"))
+        .mapInArrow(interpolate, "n int, gram bigint, weight int")
     )
-    weights = trusted.sparkSession.read.schema(_WEIGHT_SCHEMA).parquet(location)
-    token_weights = np.full(2 * coder.n_ids, round(-math.log(coder.n_ids - 1) / _NATS_PER_UNIT))
-    for n, gram, weight, _ in weights.where(F.col("shard") == _UNSHARDED).collect():
-        token_weights[gram if n else slice(gram, None, 2)] += weight
+    location = write_scratch_table(weights.withColumn("shard", F.spark_partition_id()), "shard")
+    discard(*by_order)
     return KneserNey(coder, n_folds, token_weights, location, n_shards)
 
 
@@ -122,18 +126,23 @@ def perplexities(documents: DataFrame, model: KneserNey, key: str = "doc_id") ->
                 messages = batch[first:end]
                 yield from (shard.score(messages[b]) for b in text_blocks(messages["postings"]))
 
+    texts = documents.select(F.col(key).cast("bigint").alias("key"), text_or_empty().alias("text"))
+    texts = texts.dropna().withColumn("fold", model.n_folds - 1 - _fold(model.n_folds))
+    waves = [
+        store(
+            texts.where(_fold(_WAVES) == wave)
+            .mapInArrow(ask, postings.MESSAGE_SCHEMA)
+            .hint("rebalance", "shard")
+            .sortWithinPartitions("shard")
+            .mapInArrow(answer, "key bigint, weight bigint, n_tokens bigint")
+            .groupBy("key")
+            .agg(F.sum("weight").alias("weight"), F.sum("n_tokens").alias("n_tokens"))
+        )
+        for wave in range(_WAVES)
+    ]
     nats_per_token = F.sum("weight") / F.sum("n_tokens") * _NATS_PER_UNIT
-    return (
-        documents.select(F.col(key).cast("bigint").alias("key"), text_or_empty().alias("text"))
-        .where(F.isnotnull("key"))
-        .withColumn("fold", model.n_folds - 1 - _fold(model.n_folds))
-        .mapInArrow(ask, postings.MESSAGE_SCHEMA)
-        .hint("rebalance", "shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(answer, "key bigint, weight bigint, n_tokens bigint")
-        .groupBy(F.col("key").alias(key))
-        .agg(F.exp(-nats_per_token).alias("perplexity"))
-    )
+    scored = reduce(DataFrame.union, waves).groupBy(F.col("key").alias(key))
+    return scored.agg(F.exp(-nats_per_token).alias("perplexity"))
 
 
 def discounts(n_with_count: Mapping[int, int]) -> tuple[float, ...]:
@@ -166,48 +175,76 @@ def _ngram_counts(texts: DataFrame, coder: NgramCoder) -> DataFrame:
     return partial.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def _weights(counts: Mapping[int, DataFrame], coder: NgramCoder) -> DataFrame:
-    """Rows of `n`, `gram` and `weight`; an n-gram can have one for its gain and one as a context.
+def _context(n: Column | int, bits: int) -> Column:
+    """An n-gram without its newest token. That of a single token is its fold."""
+    n_bits = F.greatest(F.lit((n - 1) * bits), F.lit(1))
+    return F.col("gram") % F.call_function("shiftleft", F.lit(1).cast("long"), n_bits)
+
+
+def _estimates(counts: DataFrame, n: int, bits: int) -> DataFrame:
+    """Each n-gram's `odds` and `backoff`: its probability is `backoff * (odds + the lower one)`."""
+    fold = F.col("gram").bitwiseAND(1)
+    rare = counts.where(F.col("count") <= 4).groupBy(fold, "count").agg(F.count("*")).collect()
+    by_fold = [discounts({count: size for f, count, size in rare if f == own}) for own in (0, 1)]
+    amounts = F.array(*(F.lit(list(three)) for three in by_fold))[fold]
+    discount = amounts[F.least("count", F.lit(3)) - 1]
+    same_context = Window.partitionBy(_context(n, bits))
+    freed = F.sum(discount).over(same_context)
+    return counts.select(
+        F.lit(n).alias("n"),
+        "gram",
+        ((F.col("count") - discount) / freed).cast("float").alias("odds"),
+        (freed / F.sum("count").over(same_context)).cast("float").alias("backoff"),
+        (F.col("gram") == F.min("gram").over(same_context)).alias("is_first"),
+    )
+
+
+def _terms(estimates: DataFrame, bits: int) -> DataFrame:
+    """The estimates, and for each context a row without `odds` that gives it its `backoff`.
 
-    The empty context is a row with `n` 0, whose `gram` is its fold.
+    No n-gram ends in `START`. Such a context occurs once per text, so `END` takes its place.
     """
-    tallies = reduce(DataFrame.union, (c.select(F.lit(n).alias("n"), "count") for n, c in counts.items()))
-    tallies = tallies.where(F.col("count") <= 4).groupBy("n", "count").agg(F.count("*")).collect()
-    terms, lower = [], None
-    for n in range(1, coder.order + 1):
-        amounts = discounts({count: n_grams for order, count, n_grams in tallies if order == n})
-        discount = F.element_at(F.lit(list(amounts)), F.least("count", F.lit(3)).cast("int"))
-        context = F.col("gram").bitwiseAND((1 << max((n - 1) * coder.bits, 1)) - 1)
-        grams = counts[n].select("*", discount.alias("discount"), context.alias("context"))
-        backoffs = grams.groupBy("context").agg(F.log(F.sum("discount") / F.sum("count")).alias("nats"))
-        terms.append(_as_ngrams(backoffs, n - 1, coder.bits))
-
-        same_context = Window.partitionBy("context")
-        grams = grams.select(
-            "gram",
-            (F.col("count") - F.col("discount")).alias("kept"),
-            F.sum("discount").over(same_context).alias("freed"),
-            F.sum("count").over(same_context).alias("total"),
-        )
-        if lower is None:
-            grams = grams.withColumn("lower", F.lit(1 / (coder.n_ids - 1)))
+    n, context = F.col("n"), _context(F.col("n"), bits)
+    is_start = (n > 1) & (F.expr(f"shiftright(context, (n - 2) * {bits} + 1)") == START)
+    contexts = estimates.where("is_first").withColumn("context", context).select(
+        F.when(is_start, 1).otherwise(n - 1).alias("n"),
+        F.when(is_start, END * 2 + context.bitwiseAND(1)).otherwise(context).alias("gram"),
+        "backoff",
+    )
+    return estimates.drop("is_first").unionByName(contexts, allowMissingColumns=True)
+
+
+def _token_tables(terms: Iterable[Row], coder: NgramCoder) -> tuple[np.ndarray, np.ndarray]:
+    """By code, each single token's probability and its weight."""
+    shares = np.full(2 * coder.n_ids, 1 / (coder.n_ids - 1))
+    scale, as_context = np.ones_like(shares), np.ones_like(shares)
+    for n, gram, odds, backoff in terms:
+        if n == 0:
+            scale[gram::2] = backoff
+        elif odds is None:
+            as_context[gram] *= backoff
         else:
-            grams = grams.join(lower, F.shiftright("gram", coder.bits) == F.col("suffix"))
-        borrowed = F.col("freed") * F.col("lower")
-        terms.append(grams.select(F.lit(n), "gram", F.log1p(F.col("kept") / borrowed)))
-        probability = (F.col("kept") + borrowed) / F.col("total")
-        lower = grams.select(F.col("gram").alias("suffix"), probability.alias("lower"))
+            shares[gram] += odds
+    return shares * scale, _in_units(np.log(shares * scale * as_context)).astype(np.int64)
+
 
-    weight = F.rint(F.col("nats") / _NATS_PER_UNIT).cast("int").alias("weight")
-    return reduce(DataFrame.union, terms).toDF("n", "gram", "nats").select("n", "gram", weight)
+def _shard_weights(terms: pa.Table, probabilities: np.ndarray, coder: NgramCoder) -> BatchStream:
+    """Interpolate upwards from single tokens; a shard holds all shorter forms of its n-grams."""
+    orders, grams, odds, backoffs = (column.to_numpy() for column in terms.columns)
+    known = np.arange(len(probabilities))
+    for n in range(2, coder.order + 1):
+        own = np.flatnonzero((orders == n) & ~np.isnan(odds))
+        contexts = np.flatnonzero((orders == n) & np.isnan(odds))
+        own = own[grams[own].argsort()]
+        lower = probabilities[known.searchsorted(grams[own] >> coder.bits)]
+        known, probabilities = grams[own], backoffs[own] * (odds[own] + lower)
+        nats = np.log1p(odds[own] / lower)
+        nats[known.searchsorted(grams[contexts])] += np.log(backoffs[contexts])
+        yield pa.record_batch({"n": orders[own], "gram": known, "weight": _in_units(nats)})
 
 
-def _as_ngrams(backoffs: DataFrame, n: int, bits: int) -> DataFrame:
-    """No n-gram ends in `START`. That context occurs once per text, so `END` takes its weight."""
-    context = F.col("context")
-    is_start = F.shiftright(context, (n - 1) * bits + 1) == START if n else F.lit(False)
-    gram = F.when(is_start, END * 2 + context.bitwiseAND(1)).otherwise(context)
-    return backoffs.select(F.when(is_start, 1).otherwise(n), gram, "nats")
+def _in_units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats / _NATS_PER_UNIT).astype(np.int32)
 
 
 class _Shard:
@@ -225,8 +262,7 @@ class _Shard:
         for n in range(2, model.coder.order + 1):
             chosen = np.flatnonzero(orders == n)
             if len(chosen := chosen[grams[chosen].argsort(kind="stable")]):
-                firsts = run_offsets(grams[chosen])[:-1]
-                self._orders[n] = grams[chosen[firsts]], np.add.reduceat(weights[chosen], firsts)
+                self._orders[n] = grams[chosen], weights[chosen]
 
     def score(self, messages: pa.RecordBatch) -> pa.RecordBatch:
         """For each document in each message, the summed weights and the number of its positions."""
