@@ -10,12 +10,16 @@ import csv
 import gzip
 import io
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
-from typing import BinaryIO, NamedTuple
+from contextlib import closing
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyarrow import fs
 
@@ -24,6 +28,7 @@ from fullyear.schemas import NULL_MARKS, SALES_FILE_HEADER, SALES_FILE_SEPARATOR
 UNREADABLE = "unreadable"
 BAD_HEADER = "bad_header"
 FIELD_COUNT = "field_count"
+DAMAGED_GZIP = (gzip.BadGzipFile, EOFError, zlib.error)
 
 BLOCKS = pa.schema(
     [
@@ -45,14 +50,19 @@ RECORDS = pa.schema(
     ]
 )
 
-# A record ends at a line break outside quotes; a quote opens only at the start of a field.
-_RECORD = rb'(?:[^"\n]++|(?<![^;\n])"(?:[^"]++|"")*+"|(?<=[^;\n])")*+\n'
-_FIRST_RECORD = re.compile(_RECORD + rb"|(?s:.*)")
-_WHOLE_RECORDS = re.compile(rb"(?:%s)*+" % _RECORD)
+# A record ends at a line feed outside quotes; a quote opens only at the start of a field.
+_FIELDS = re.compile(rb'(?:[^"\n]++|(?<![^;\n])"(?:[^"]++|"")*+"|(?<=[^;\n])")*+')
+_RECORD = re.compile(_FIELDS.pattern + rb"\n")
+_WHOLE_RECORDS = re.compile(rb"(?:%s)*+" % _RECORD.pattern)
+_LONE_RETURN = re.compile(rb"\r(?!\n)")
+_EXCERPT_BYTES = 1000
 
 
 class Block(NamedTuple):
-    """Whole data records of one file, or a `fault` of that file with its description as `text`."""
+    """Whole data records of one file, or a `fault` with its description as `text`.
+
+    A fault with a `block_no` is that of one record, and otherwise that of the file.
+    """
 
     file_path: str
     block_no: int | None
@@ -61,51 +71,109 @@ class Block(NamedTuple):
     fault: str | None = None
 
 
+class OpenQuoteError(Exception):
+    """A text ends inside a quoted field. The message is the start of that record."""
+
+
 def inflate(file_system: fs.FileSystem, base: str, path: str, block_bytes: int) -> Iterator[Block]:
     """Stream a file as blocks of about `block_bytes`.
 
     The file is always read to its end, since damage there outranks a bad header. Errors of the
     storage itself are no verdict on the file: they fail the task, and Spark retries it.
     """
-    header = None
+
+    def chunks() -> Iterator[bytes]:
+        return as_utf8(gzip_chunks(file_system, f"{base}/{path}", block_bytes))
+
+    header, block_no = None, 0
     try:
-        with file_system.open_input_stream(f"{base}/{path}", compression=None) as raw:
-            buffered = io.BufferedReader(raw)
-            if not buffered.peek(1):
-                raise EOFError("The file has no bytes")
-            for block_no, text in enumerate(_cut(gzip.GzipFile(fileobj=buffered), block_bytes)):
-                text.decode()  # Raises unless the block is UTF-8.
-                if header is None:
-                    header, text = _take_header(text)
-                if header and text and not _missing_names(header):
-                    yield Block(path, block_no, header, text)
-    except (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError) as error:
+        for block_no, text in enumerate(whole_records(chunks(), chunks())):
+            if header is None:
+                header, text = _take_header(text)
+            if header and text and not _missing_names(header):
+                yield Block(path, block_no, header, text)
+    except OpenQuoteError as record:
+        if not _missing_names(header or []):
+            yield Block(path, block_no + 1, header, str(record).encode(), FIELD_COUNT)
+    except (*DAMAGED_GZIP, UnicodeDecodeError) as error:
         yield Block(path, None, None, str(error).encode(), UNREADABLE)
         return
     if missing := _missing_names(header or []):
         yield Block(path, None, None, f"The header lacks {', '.join(missing)}".encode(), BAD_HEADER)
 
 
-def _cut(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
-    text = stream.read(len(codecs.BOM_UTF8) + block_bytes).removeprefix(codecs.BOM_UTF8)
-    while more := stream.read(block_bytes):
-        end = _WHOLE_RECORDS.match(text).end() if b'"' in text else text.rfind(b"\n") + 1
-        if end:
+def gzip_chunks(file_system: fs.FileSystem, path: str, n_bytes: int) -> Iterator[bytes]:
+    """A file's inflated content. Raises one of `DAMAGED_GZIP` if it is not whole."""
+    with file_system.open_input_stream(path, compression=None) as raw:
+        buffered = io.BufferedReader(raw)
+        if not buffered.peek(1):
+            raise EOFError("The file has no bytes")
+        inflated = gzip.GzipFile(fileobj=buffered)
+        while chunk := inflated.read(max(n_bytes, len(codecs.BOM_UTF8))):
+            yield chunk
+
+
+def as_utf8(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The chunks without a byte order mark. Raises unless they are UTF-8."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    for number, chunk in enumerate(chunks):
+        decoder.decode(chunk)
+        yield chunk if number else chunk.removeprefix(codecs.BOM_UTF8)
+    decoder.decode(b"", final=True)
+
+
+def whole_records(chunks: Iterator[bytes], same_chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Recut a text at the ends of records; raise `OpenQuoteError` if the last one has no end.
+
+    A chunk in which no record ends is not kept, as it may follow a quote that is never closed. If
+    its record does end, it is fetched again from `same_chunks`, which is otherwise never started.
+    """
+    begun, context, n_passed, n_behind = b"", b"", 0, 0
+
+    def with_passed_chunks() -> bytes:
+        nonlocal n_passed, n_behind
+        if not n_passed:
+            return begun
+        passed, n_passed, n_behind = islice(same_chunks, n_behind, n_behind + n_passed), 0, 0
+        return b"".join([begun, *passed])
+
+    with closing(same_chunks):
+        for chunk in chunks:
+            if not _RECORD.match(context + chunk):
+                context, n_passed = _shortened(context + chunk), n_passed + 1
+                continue
+            text = with_passed_chunks() + chunk
+            end = _WHOLE_RECORDS.match(text).end() if b'"' in text else text.rfind(b"\n") + 1
             yield text[:end]
-        else:
-            # One record fills the buffer: doubling it keeps the repeated search linear.
-            more += stream.read(len(text))
-        text = text[end:] + more
-    yield text
+            begun = context = text[end:]
+            n_behind += 1
+        if not _FIELDS.fullmatch(context):
+            n_passed = min(n_passed, 1)
+            raise OpenQuoteError(with_passed_chunks()[:_EXCERPT_BYTES].decode(errors="ignore"))
+        yield with_passed_chunks()
+
+
+def _shortened(unfinished: bytes) -> bytes:
+    """One byte after which quotes and line feeds mean the same as after an unfinished record."""
+    if not _FIELDS.fullmatch(unfinished):
+        return b'"'
+    return b"x" if _FIELDS.fullmatch(unfinished + b'"') else b";"
+
+
+def hide_lone_returns(text: bytes) -> tuple[bytes, str]:
+    """CSV readers would end a record at a lone carriage return, so they get a stand-in for it."""
+    stand_in = uuid.uuid4().hex
+    return _LONE_RETURN.sub(stand_in.encode(), text), stand_in
 
 
 def _take_header(text: bytes) -> tuple[list[str] | None, bytes]:
-    text = text.lstrip(b"\r\n")
-    end = _FIRST_RECORD.match(text).end()
-    if not end:
+    text = re.sub(rb"\A(?:\r?\n)+", b"", text, count=1)
+    if not text:
         return None, text
+    end = _FIELDS.match(text).end() + 1
+    line = hide_lone_returns(text[:end])[0].decode()
     try:
-        return next(csv.reader([text[:end].decode()], delimiter=SALES_FILE_SEPARATOR)), text[end:]
+        return next(csv.reader([line], delimiter=SALES_FILE_SEPARATOR)), text[end:]
     except csv.Error:
         return [], text[end:]
 
@@ -117,13 +185,15 @@ def _missing_names(header: list[str]) -> list[str]:
 def split_fields(block: Block) -> Iterator[pa.RecordBatch]:
     """The records of a block, numbered from 1 in `position`, with fields bound by header name."""
     if block.fault:
-        yield _record_batch(block, 1, fault=[block.fault], raw_text=[block.text.decode()])
+        position, detail = None if block.block_no is None else 1, block.text.decode()
+        yield _record_batch(block, 1, position=[position], fault=[block.fault], raw_text=[detail])
         return
 
     misfits: dict[int, str] = {}
+    hidden, stand_in = hide_lone_returns(block.text)
 
     def set_aside(row: arrow_csv.InvalidRow) -> str:
-        misfits[row.number] = row.text
+        misfits[row.number] = row.text.replace(stand_in, "\r")
         return "skip"
 
     names = [str(position) for position in range(len(block.header))]
@@ -131,7 +201,7 @@ def split_fields(block: Block) -> Iterator[pa.RecordBatch]:
         names[block.header.index(header_name)] = name
     wanted = list(SALES_FILE_HEADER.values())
     # The leading line break keeps Arrow from dropping a byte order mark that is part of a field.
-    text = b"\n" + block.text
+    text = b"\n" + hidden
     table = arrow_csv.read_csv(
         pa.BufferReader(text),
         arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(text) + 1),
@@ -157,6 +227,8 @@ def split_fields(block: Block) -> Iterator[pa.RecordBatch]:
             raw_text=list(misfits.values()),
         )
     fields = {name: table[name].combine_chunks() for name in wanted}
+    if len(hidden) > len(block.text):
+        fields = {name: pc.replace_substring(fields[name], stand_in, "\r") for name in wanted}
     yield _record_batch(block, len(table), position=positions, **fields)
 
 

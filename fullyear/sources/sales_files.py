@@ -21,6 +21,8 @@ from fullyear.sources.paths import open_location
 # Opening a file costs about as much as inflating and splitting this many bytes.
 _OPEN_COST_BYTES = 16 << 10
 _MIN_TASK_BYTES = 512 << 10
+# A file holds up the whole scan if it is more than so many times one core's share of the work.
+_DOMINANT_SHARES = 2
 
 
 def scan_sales(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,7 +50,8 @@ def read_records(file_set: FileSet) -> DataFrame:
     """Every data record of the given files, typed, and never failing on their content.
 
     A bad record has the `fault` 'field_count', 'outlet' or 'measure', and shows itself in
-    `raw_text`. A damaged file adds one row without `position`, whose fault is 'unreadable' or
+    `raw_text`. All that follows a quote which is never closed is one record with the first of these
+    faults. A damaged file adds one row without `position`, whose fault is 'unreadable' or
     'bad_header'. `block_no` and `position` give a record's place in its file.
     """
     parsed = _read_text_records(file_set).withColumns(
@@ -76,8 +79,9 @@ def read_records(file_set: FileSet) -> DataFrame:
 def _read_text_records(file_set: FileSet) -> DataFrame:
     """Spread the files over tasks that inflate them and split their fields.
 
-    Gzip can only be inflated from its start. A file larger than one task's share is therefore
-    merely inflated by its task; its blocks are shuffled, and all further work on it is parallel.
+    Gzip can only be inflated from its start. A file that would keep one core busy long after all
+    others is therefore merely inflated by its task, and its blocks are shuffled. Every other file,
+    however large, is filtered and summed in the stage that reads it.
     """
     root, files = file_set
     spark = files.sparkSession
@@ -105,17 +109,18 @@ def _read_text_records(file_set: FileSet) -> DataFrame:
     n_files, work_bytes, largest = files.agg(
         F.count("*"), sum_or_zero(F.col("n_bytes") + _OPEN_COST_BYTES), or_zero(F.max("n_bytes"))
     ).first()
-    even_share = max(work_bytes // spark.sparkContext.defaultParallelism, _MIN_TASK_BYTES)
-    task_bytes = min(even_share + 1, GZIP_TASK_BYTES.of(spark))
+    even_share = work_bytes // spark.sparkContext.defaultParallelism
+    task_bytes = min(max(even_share, _MIN_TASK_BYTES) + 1, GZIP_TASK_BYTES.of(spark))
     n_tasks = max(math.ceil(work_bytes / task_bytes), 1)
 
     def spread(chosen: DataFrame) -> DataFrame:
         return chosen.select("file_path").repartition(max(min(n_tasks, n_files), 1))
 
-    is_large = F.col("n_bytes") > task_bytes
+    dominant_bytes = max(_DOMINANT_SHARES * even_share, task_bytes)
+    is_large = F.col("n_bytes") > dominant_bytes
     record_schema = from_arrow_schema(RECORDS)
     records = spread(files.where(~is_large)).mapInArrow(inflate_and_split, record_schema)
-    if largest <= task_bytes:
+    if largest <= dominant_bytes:
         return records
     blocks = spread(files.where(is_large)).mapInArrow(inflate_only, from_arrow_schema(BLOCKS))
     shuffled = blocks.repartition(n_tasks, "file_path", "block_no")

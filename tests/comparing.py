@@ -22,6 +22,25 @@ def keyed(table: DataFrame | list[dict], *key: str) -> dict:
     return result
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan before it runs."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count those that were written to shuffles on the way."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in TABLES:

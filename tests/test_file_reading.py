@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+import tracemalloc
 from decimal import Decimal
 from itertools import product
 
@@ -14,6 +15,7 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from fullyear import build_panel, scan_catalog, scan_sales
+from fullyear.jobs.deliveries import validate_sales_files
 from fullyear.schemas import LINE_FIELDS, NULL_MARKS
 from fullyear.session import GZIP_TASK_BYTES, TEXT_BLOCK_BYTES, configured
 from fullyear.sources.archive import restore_folder
@@ -21,9 +23,12 @@ from fullyear.sources.gzip_text import inflate, split_fields
 from fullyear.sources.listing import select_period_files
 from fullyear.sources.sales_export import write_sales_folder
 from tests.building import HEADER, catalog_of, line, sales_of, table_of, write_files
-from tests.comparing import assert_same_rows, keyed, rows_of
+from tests.comparing import assert_same_rows, keyed, plan_of, rows_of
 
 GOOD = HEADER + "1;1;tx;1;1\n"
+WITH_NOTE = HEADER.replace("\n", ";note\n")
+OPEN_QUOTE = WITH_NOTE + '1;1;tx;1;1;\n2;1;tx;1;1;"open\n' + "3;1;tx;1;1;\n" * 1000
+LONE_RETURN = HEADER + "1;1;tx;1;1\r2;1;tx;1;1\n"
 
 
 def fields_of(sales) -> list[tuple]:
@@ -85,6 +90,8 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path, any_size):
         (GOOD.replace("\n", "\r"), "bad_header"),
         (GOOD.replace(";", ","), "bad_header"),
         (GOOD + "1;1;est;1\n", "field_count"),
+        pytest.param(OPEN_QUOTE, "field_count", id="open quote"),
+        (LONE_RETURN, "field_count"),
         (GOOD + "1.0;1;est;1;1\n", "outlet"),
         (GOOD + f"{2**63};1;est;1;1\n", "outlet"),
         (GOOD + ";;;1,5;1\n", "measure"),
@@ -101,6 +108,40 @@ def test_a_bad_file_fails_the_load_even_if_its_fault_would_be_filtered(
         build_panel(sales, catalog_of(spark)).collect()
 
 
+def test_no_record_is_lost_or_made_up_in_a_verdict(spark, tmp_path, any_size):
+    files = {"a/2401.gz": OPEN_QUOTE, "a/2402.gz": LONE_RETURN, "a/2403.gz": '"' + GOOD}
+    files["a/2404.gz"] = WITH_NOTE + "1;1;tx;1;1;a\rb\n"
+    verdicts = validate_sales_files(spark, write_files(tmp_path, files)).sort("file_path")
+    assert [row[1:] for row in verdicts.collect()] == [
+        ("bad_records", 2, 1), ("bad_records", 1, 1), ("bad_header", None, None), ("ok", 1, 0)
+    ]
+
+
+@pytest.mark.parametrize("ending", ["", '"\n4;1;tx;1;1;\n'])
+def test_only_a_quote_that_is_closed_is_held_in_memory(tmp_path, ending):
+    text = OPEN_QUOTE + "3;1;tx;1;1;\n" * 1_000_000 + ending
+    folder = write_files(tmp_path, {"2301.gz": text})
+    tracemalloc.start()
+    blocks = list(inflate(fs.LocalFileSystem(), folder, "2301.gz", 50_000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    if ending:
+        assert WITH_NOTE.encode() + b"".join(block.text for block in blocks) == text.encode()
+    else:
+        assert [block.fault for block in blocks] == [None, "field_count"]
+        assert peak < len(text) / 10
+
+
+def test_many_large_files_are_summed_where_they_are_read(spark, tmp_path):
+    n_files = 4 * spark.sparkContext.defaultParallelism
+    folder = write_files(tmp_path, {f"2301_{n}.gz": GOOD for n in range(n_files)})
+    with configured(spark, {GZIP_TASK_BYTES.key: 10}):
+        panel = build_panel(scan_sales(spark, folder), catalog_of(spark))
+    exchanges = [step for step in plan_of(panel).splitlines() if "Exchange" in step]
+    assert not any("block_no" in step for step in exchanges)
+    assert panel.first().n_lines == n_files
+
+
 def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path):
     chance = random.Random(1)
     records = [f'{n};{chance.getrandbits(90)};"tx\n{n}";1;1\n' for n in range(20_000)]
@@ -113,7 +154,7 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path):
     assert len({row["task"] for row in large}) > 4
 
 
-FIELD = st.text(st.sampled_from('ab1 ;"\n\\è\ufeff'), max_size=8)
+FIELD = st.text(st.sampled_from('ab1 ;"\n\r\\è\ufeff'), max_size=8)
 
 
 @settings(max_examples=200, deadline=None, database=None, suppress_health_check=list(HealthCheck))
