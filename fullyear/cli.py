@@ -13,7 +13,7 @@ from fullyear.plans.index import QUERIES
 from fullyear.session import build_session
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.sources.catalog_file import scan_catalog
-from fullyear.sources.tables import StoredTable
+from fullyear.sources.published import PublishedTable
 from fullyear.streaming.inbox import watch_inbox
 from fullyear.workspace import materialize
 
@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     try:
         return options.command(options) or 0
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"fullyear: {error}", file=sys.stderr)
         return 2
 
@@ -94,7 +94,7 @@ def _query(options: Namespace) -> None:
     arguments = {name: value for name, value in given.items() if value and name in accepted}
     result = query(_session(options), options.data, **arguments)
     if options.output:
-        result = StoredTable(result.sparkSession, f"{options.output}/result").publish(result)
+        result = PublishedTable(result.sparkSession, f"{options.output}/result").publish(result)
     _show(result, options)
 
 

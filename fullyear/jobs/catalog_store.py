@@ -21,7 +21,7 @@ class CatalogStore:
 
     def load(self, catalog: DataFrame) -> None:
         """Start from the given working copy."""
-        self.catalog.publish(self._usable_rows(catalog))
+        self.catalog.replace(self._usable_rows(catalog))
 
     def merge_release(self, release: DataFrame) -> DataFrame:
         """Bring the catalog up to a full release; log and return the `catalog_changes`."""
@@ -33,7 +33,7 @@ class CatalogStore:
         entries = changes.withColumn("replaced_edition", F.lit(self.catalog.edition()))
         self.changes.replace_partitions(entries)
         unchanged = join_lookup(old, changes, ["product_code"], "anti")
-        self.catalog.publish(unchanged.union(join_lookup(new, changes, ["product_code"], "semi")))
+        self.catalog.replace(unchanged.union(join_lookup(new, changes, ["product_code"], "semi")))
         return changes
 
     def _usable_rows(self, catalog: DataFrame) -> DataFrame:

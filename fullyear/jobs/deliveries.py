@@ -3,20 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fullyear.functions.arithmetic import measure_totals, or_zero
+from fullyear.functions.arithmetic import measure_totals, or_zero, sum_or_zero, total
 from fullyear.operators.joins import join_lookup
-from fullyear.schemas import PANEL_VALUES, PERIOD, SALES_SCHEMA
+from fullyear.operators.lines import cast_period, stamp_period
+from fullyear.schemas import MEASURES, PERIOD, SALES_SCHEMA, TOTAL_TYPE
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.sources.gzip_text import BAD_HEADER, UNREADABLE
 from fullyear.sources.listing import FileSet, delivery_files
-from fullyear.sources.sales_files import read_records, read_sales, records_to_sales
+from fullyear.sources.published import PublishedTable
+from fullyear.sources.sales_files import read_records, records_to_sales
 from fullyear.sources.tables import StoredTable
-from fullyear.workspace import materialize, size_of
+from fullyear.workspace import materialize, size_of, store
 
 _LINES_SCHEMA = f"folder string, file_path string, {SALES_SCHEMA}"
 _FILES_SCHEMA = (
     "folder string, file_path string, n_bytes bigint, verdict string, "
-    "n_records bigint, n_bad bigint, loaded boolean"
+    f"n_records bigint, n_bad bigint, units {TOTAL_TYPE}, revenue {TOTAL_TYPE}, loaded boolean"
 )
 
 
@@ -25,22 +27,24 @@ def validate_sales_files(
 ) -> DataFrame:
     """Give every delivered file the verdict 'unreadable', 'bad_header', 'bad_records' or 'ok'."""
     file_set = delivery_files(spark, deliveries_folder, settings)
-    return file_verdicts(file_set.files, read_records(file_set)).drop("n_bytes")
+    return file_verdicts(file_set.files, read_records(file_set)).drop("n_bytes", *MEASURES)
 
 
 def file_verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Sum up `read_records` per file. Counts are null for a file that is damaged as a whole."""
+    """Sum up `read_records` per file. Sums are null for a file that is damaged as a whole."""
     found = records.groupBy("file_path").agg(
         F.max(F.when(_is_file_fault(), F.col("fault"))).alias("file_fault"),
         F.count("*").alias("n_records"),
         F.count("fault").alias("n_bad"),
+        *measure_totals(),
     )
+    sums = ("n_records", "n_bad", *MEASURES)
     by_records = F.when(F.col("n_bad") > 0, "bad_records").otherwise("ok")
     return files.join(found, "file_path", "left").select(
         "file_path",
         "n_bytes",
         F.coalesce("file_fault", by_records).alias("verdict"),
-        *(F.when(F.isnull("file_fault"), or_zero(n)).alias(n) for n in ("n_records", "n_bad")),
+        *(F.when(F.isnull("file_fault"), or_zero(n)).alias(n) for n in sums),
     )
 
 
@@ -49,38 +53,54 @@ def load_sound_deliveries(
 ) -> DataFrame:
     """Load each delivery all or nothing, and return one summary row per delivery.
 
-    Lines are added to the table `lines`. The table `files` records every file's verdict and
-    whether it is loaded, and so tells which bad files voided a delivery. Loaded files are never
-    read again; a voided delivery is checked anew by each run, in case it has been mended.
+    Lines are added to the table `lines`. The table `files` records every file's verdict and sums
+    and whether it is loaded, and so tells which bad files voided a delivery. Loaded files are never
+    read again, but a bad file that joins them takes them out of force. A voided delivery is checked
+    anew by each run, in case it has been mended.
     """
     lines = StoredTable(spark, f"{output}/lines", PERIOD, _LINES_SCHEMA, rebalance=False)
     register = StoredTable(spark, f"{output}/files", schema=_FILES_SCHEMA)
-    loaded = register.read().where("loaded")
+    # The register names the edition of the lines that it describes. Later ones are a stopped run's.
+    lines.restore(int(register.label() or 0))
+    earlier = register.read().where("loaded")
 
     root, files = delivery_files(spark, deliveries_folder, settings)
-    pending = FileSet(root, files.join(loaded, "file_path", "anti"))
-    verdicts = materialize(_with_folder(file_verdicts(pending.files, read_records(pending))))
-    outcomes = verdicts.groupBy("folder").agg(F.every(F.col("verdict") == "ok").alias("loaded"))
-    checked = join_lookup(verdicts, outcomes, ["folder"])
-
-    # A run that stopped between its two writes has stored lines that the register does not show.
-    stored_files = lines.read().select("file_path").distinct()
-    new_files = materialize(checked.where("loaded").join(stored_files, "file_path", "anti"))
-    if size_of(new_files).n_rows > 0:
-        lines.append(_with_folder(read_sales(FileSet(root, new_files))))
-    all_files = register.publish(loaded.unionByName(checked))
-    return _delivery_summary(all_files, lines.read())
-
-
-def _delivery_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
-    deliveries = files.groupBy("folder").agg(
+    pending = FileSet(root, materialize(files.join(earlier, "file_path", "anti")))
+    records = store(read_records(pending))
+    checked = _with_folder(file_verdicts(pending.files, records)).withColumn("loaded", F.lit(False))
+    known = materialize(earlier.unionByName(checked).withColumnRenamed("loaded", "was_loaded"))
+    outcomes = known.groupBy("folder").agg(F.every(F.col("verdict") == "ok").alias("loaded"))
+    decided = join_lookup(known, outcomes, ["folder"])
+
+    changed = decided.where(F.col("loaded") != F.col("was_loaded"))
+    withdrawn, admitted = (
+        materialize(changed.where(state).select("file_path")) for state in ("was_loaded", "loaded")
+    )
+    if size_of(withdrawn).n_rows:
+        _withdraw(lines, withdrawn)
+    if size_of(admitted).n_rows:
+        sound = join_lookup(records, admitted, ["file_path"], "semi")
+        lines.append(_with_folder(records_to_sales(sound)))
+    return _delivery_summary(register.replace(decided, label=str(lines.edition())))
+
+
+def _withdraw(lines: StoredTable, files: DataFrame) -> None:
+    names = files.select(F.substring_index("file_path", "/", -1).alias("file_name"))
+    periods = lines.partitions_of(cast_period(stamp_period(names)))
+    others = join_lookup(lines.read(periods), files, ["file_path"], "anti")
+    lines.replace_partitions(others, periods)
+
+
+def _delivery_summary(files: DataFrame) -> DataFrame:
+    def if_loaded(name: str) -> Column:
+        return F.when(F.col("loaded"), F.col(name))
+
+    return files.groupBy("folder").agg(
         F.count("*").alias("n_files"),
         F.count_if(F.col("verdict") != "ok").alias("n_bad_files"),
         F.every("loaded").alias("loaded"),
-    )
-    sums = lines.groupBy("folder").agg(F.count("*").alias("n_lines"), *measure_totals())
-    return deliveries.join(sums, "folder", "left").withColumns(
-        {name: or_zero(name) for name in PANEL_VALUES}
+        sum_or_zero(if_loaded("n_records")).alias("n_lines"),
+        *(total(if_loaded(measure)).alias(measure) for measure in MEASURES),
     )
 
 
@@ -92,15 +112,15 @@ def quarantine_bad_records(
     `output` gets three tables: `good_records`, `quarantine` (bad records, with their number
     in the file and a reason) and `rejected_files` (damaged files, of which nothing loads).
     """
-    records = materialize(read_records(delivery_files(spark, deliveries_folder, settings)))
-    rejected = StoredTable(spark, f"{output}/rejected_files").publish(
+    records = store(read_records(delivery_files(spark, deliveries_folder, settings)))
+    rejected = PublishedTable(spark, f"{output}/rejected_files").publish(
         records.where(_is_file_fault()).select(
             "file_path", F.col("fault").alias("verdict"), F.col("raw_text").alias("detail")
         )
     )
     readable = join_lookup(records, rejected.select("file_path"), ["file_path"], "anti")
     good = _with_folder(records_to_sales(readable.where(F.isnull("fault"))))
-    StoredTable(spark, f"{output}/good_records", PERIOD, rebalance=False).publish(good)
+    PublishedTable(spark, f"{output}/good_records", PERIOD).publish(good)
 
     block = ["file_path", "block_no"]
     up_to_block = Window.partitionBy("file_path").orderBy("block_no")
@@ -115,7 +135,7 @@ def quarantine_bad_records(
         F.col("fault").alias("reason"),
         "raw_text",
     )
-    return StoredTable(spark, f"{output}/quarantine").publish(bad)
+    return PublishedTable(spark, f"{output}/quarantine").publish(bad)
 
 
 def _is_file_fault() -> Column:

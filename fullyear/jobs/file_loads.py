@@ -11,9 +11,10 @@ from fullyear.schemas import PANEL_SCHEMA, PERIOD
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.sources.catalog_file import scan_catalog
 from fullyear.sources.listing import FileSet, period_files
+from fullyear.sources.published import PublishedTable
 from fullyear.sources.sales_files import read_sales, scan_sales
 from fullyear.sources.tables import StoredTable
-from fullyear.workspace import materialize, scratch_folder, size_of
+from fullyear.workspace import materialize, size_of, store
 
 _TALLIES_SCHEMA = f"file_name string, {PANEL_SCHEMA}, n_read bigint, n_source bigint"
 
@@ -23,7 +24,7 @@ def load_sales(
 ) -> DataFrame:
     """Store a folder's sales as the table `sales`, partitioned by period, and return it."""
     sales = scan_sales(spark, sales_folder, settings)
-    return StoredTable(spark, f"{output}/sales", PERIOD, rebalance=False).publish(sales)
+    return PublishedTable(spark, f"{output}/sales", PERIOD).publish(sales)
 
 
 def build_panel_from_files(
@@ -36,7 +37,7 @@ def build_panel_from_files(
     """Store the panel of a sales folder as the table `panel`, and return it."""
     catalog = scan_catalog(spark, catalog_file, settings)
     panel = build_panel(scan_sales(spark, sales_folder, settings), catalog, settings)
-    return StoredTable(spark, f"{output}/panel").publish(panel)
+    return PublishedTable(spark, f"{output}/panel").publish(panel)
 
 
 def estimate_year_from_files(
@@ -53,8 +54,7 @@ def estimate_year_from_files(
     """
     files = period_files(spark, sales_folder, settings)
     tallies = _tally(files, scan_catalog(spark, catalog_file, settings), settings)
-    stored = StoredTable(spark, scratch_folder(spark, "tallies")).publish(tallies)
-    return _publish(stored, output, settings)
+    return _publish(store(tallies), output, settings)
 
 
 class ResumableEstimate:
@@ -101,7 +101,7 @@ class ResumableEstimate:
         while self.step(files_per_step) == files_per_step:
             continue
         label = f"tallies up to edition {self.tallies.edition()}"
-        published = StoredTable(self.spark, f"{self.output}/estimates")
+        published = PublishedTable(self.spark, f"{self.output}/estimates")
         if published.label() == label:
             return sort_by_outlet(published.read())
         return _publish(self.tallies.read(), self.output, self.settings, label)
@@ -110,7 +110,7 @@ class ResumableEstimate:
         if self._catalog.edition():
             return self._catalog.read()
         catalog = scan_catalog(self.spark, self.catalog_file, self.settings)
-        return self._catalog.publish(catalog, label=repr(self.settings))
+        return self._catalog.replace(catalog, label=repr(self.settings))
 
 
 def _tally(file_set: FileSet, catalog: DataFrame, settings: Settings) -> DataFrame:
@@ -123,6 +123,6 @@ def _tally(file_set: FileSet, catalog: DataFrame, settings: Settings) -> DataFra
 def _publish(tallies: DataFrame, output: str, settings: Settings, label: str = "") -> DataFrame:
     spark = tallies.sparkSession
     run = estimate(consolidate(counted_shares(tallies)), settings)
-    StoredTable(spark, f"{output}/funnel").publish(funnel_of(tallies), label)
-    StoredTable(spark, f"{output}/profile").publish(run.profile, label)
+    PublishedTable(spark, f"{output}/funnel").publish(funnel_of(tallies), label)
+    PublishedTable(spark, f"{output}/profile").publish(run.profile, label)
     return write_estimates(run.estimates, f"{output}/estimates", label)

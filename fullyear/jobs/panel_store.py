@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from fullyear.functions.arithmetic import or_zero
 from fullyear.operators.changes import changed_rows
 from fullyear.operators.joins import join_lookup
+from fullyear.operators.lines import cast_period, stamp_period
 from fullyear.operators.panel import panel_sums
 from fullyear.operators.tallies import counted_shares, tally_files
-from fullyear.schemas import PANEL_KEY, PANEL_SCHEMA, PANEL_VALUES, PERIOD
+from fullyear.schemas import LINE_FIELDS, PANEL_KEY, PANEL_SCHEMA, PANEL_VALUES, PERIOD
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.sources.tables import StoredTable
 from fullyear.workspace import materialize
 
 VERSION = ("file_name", "received_at")
-_SHARES_SCHEMA = f"file_name string, received_at timestamp, in_force boolean, {PANEL_SCHEMA}"
+_SHARES_SCHEMA = (
+    f"file_name string, received_at timestamp, in_force boolean, checksum bigint, {PANEL_SCHEMA}"
+)
 _STORED_PANEL_SCHEMA = f"{PANEL_SCHEMA}, n_files bigint"
 
 
@@ -37,12 +40,20 @@ class PanelStore:
 
     def load(self, sales: DataFrame, catalog: DataFrame) -> None:
         """Start over from the given sales."""
-        self.panel.publish(_panel_of(self.shares.publish(self._shares_of(sales, catalog))))
+        self.panel.replace(_panel_of(self.shares.replace(self._shares_of(sales, catalog))))
 
     def merge(self, sales: DataFrame, catalog: DataFrame) -> DataFrame:
-        """Add new and late files, however old their period. Known versions are passed over."""
-        known = self.shares.read().select(*VERSION).distinct()
-        added = materialize(join_lookup(self._shares_of(sales, catalog), known, VERSION, "anti"))
+        """Add new and late files, however old their period. Known versions are passed over.
+
+        Raises:
+            ValueError: If a known version comes with other lines than before. Nothing is stored.
+        """
+        offered = materialize(self._shares_of(sales, catalog))
+        stored = _checksums(self._shares_in_periods_of(offered), "before")
+        known = materialize(_checksums(offered, "now").join(stored, list(VERSION)))
+        if altered := known.where(F.col("now") != F.col("before")).first():
+            raise ValueError(f"{altered.file_name} was merged before with other lines")
+        added = materialize(join_lookup(offered, known, VERSION, "anti"))
         periods = self.shares.partitions_of(added)
         before = self.panel.read(periods)
         if periods:
@@ -53,7 +64,8 @@ class PanelStore:
     def replace_resent(self, resent: DataFrame, catalog: DataFrame) -> DataFrame:
         """Let each file's newest version replace all stored ones, if it is strictly newer."""
         offered = materialize(self._shares_of(resent, catalog))
-        stored = _newest_versions(self.shares.read()).withColumnRenamed("received_at", "stored_at")
+        known = _newest_versions(self._shares_in_periods_of(offered))
+        stored = known.withColumnRenamed("received_at", "stored_at")
         accepted = materialize(
             _newest_versions(offered)
             .join(stored, "file_name", "left")
@@ -73,16 +85,26 @@ class PanelStore:
 
     def reclassify(self, sales: DataFrame, catalog: DataFrame) -> DataFrame:
         """Count the given lines again with another catalog, as far as they are in force."""
-        in_force = self.shares.read().where("in_force").select(*VERSION).distinct()
-        shares = self._shares_of(sales, catalog)
+        shares = materialize(self._shares_of(sales, catalog))
+        in_force = self._shares_in_periods_of(shares).where("in_force").select(*VERSION).distinct()
         recounted = materialize(join_lookup(shares, in_force, VERSION, "semi"))
         periods = self.shares.partitions_of(recounted)
         versions = recounted.select(*VERSION).distinct()
         others = join_lookup(self.shares.read(periods), versions, VERSION, "anti")
         return self._restate(periods, others.unionByName(recounted))
 
+    def unknown_files(self, files: DataFrame) -> DataFrame:
+        """The rows with the `file_name` of a period file of which no version has been stored."""
+        stored = self._shares_in_periods_of(cast_period(stamp_period(files)))
+        return files.join(stored.select("file_name").distinct(), "file_name", "anti")
+
+    def _shares_in_periods_of(self, rows: DataFrame) -> DataFrame:
+        """A file's name tells its period, so no other period can hold a version of it."""
+        return self.shares.read(self.shares.partitions_of(rows))
+
     def _shares_of(self, sales: DataFrame, catalog: DataFrame) -> DataFrame:
-        tallies = tally_files(sales, catalog, self.settings, by=VERSION)
+        hashed = sales.withColumn("checksum", F.hash(*LINE_FIELDS))
+        tallies = tally_files(hashed, catalog, self.settings, VERSION, also_sum=["checksum"])
         return tallies.withColumn("in_force", F.lit(True)).select(*self.shares.schema.names)
 
     def _restate(self, periods: set[str], shares: DataFrame) -> DataFrame:
@@ -93,6 +115,11 @@ class PanelStore:
         return changed_rows(before, self.panel.read(periods), PANEL_KEY, PANEL_VALUES)
 
 
+def _checksums(shares: DataFrame, name: str) -> DataFrame:
+    """Per version, a sum of line hashes, which no order of lines and no catalog changes."""
+    return shares.groupBy(*VERSION).agg(F.sum("checksum").alias(name))
+
+
 def _newest_versions(shares: DataFrame) -> DataFrame:
     return shares.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
 

@@ -1,30 +1,75 @@
 """Publishing estimates: as a whole, year by year, or as a revision of what is published."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fullyear.functions.arithmetic import sum_or_zero, total
 from fullyear.operators.estimates import ESTIMATES, OBSERVED, estimate, sort_by_outlet
 from fullyear.operators.ordering import largest_group
-from fullyear.schemas import SERIES
+from fullyear.schemas import SERIES, TOTAL_TYPE
 from fullyear.settings import DEFAULTS, Settings
+from fullyear.sources.paths import literal_path
+from fullyear.sources.published import PublishedTable
 from fullyear.sources.tables import StoredTable
 from fullyear.workspace import materialize
 
+_RUNS_SCHEMA = (
+    "year string, accepted boolean, n_series bigint, published_year string, n_published bigint, "
+    f"revenue_observed {TOTAL_TYPE}, revenue_estimate double"
+)
+
+
+class RejectedEstimates(ValueError):
+    """Estimates failed a check, and were not published."""
+
 
 def write_estimates(estimates: DataFrame, path: str, label: str = "") -> DataFrame:
     """Publish estimates in place of any earlier ones, and return the stored rows in order.
 
     The new rows take effect only once they are complete and hold exactly one row per series.
     """
-    table = StoredTable(estimates.sparkSession, path)
+    table = PublishedTable(estimates.sparkSession, path)
     return sort_by_outlet(table.publish(estimates, label, check=_require_one_row_per_series))
 
 
 def _require_one_row_per_series(estimates: DataFrame) -> None:
     if (n_rows := largest_group(estimates, SERIES)) > 1:
-        raise ValueError(f"Estimates must have one row per series, but one series has {n_rows}")
+        raise RejectedEstimates(f"There must be one row per series, but one series has {n_rows}")
+
+
+def _require_every_class_estimated(estimates: DataFrame) -> None:
+    classes = estimates.groupBy("product_class").agg(F.count("revenue_estimate").alias("n"))
+    if unestimated := classes.where(F.col("n") == 0).first():
+        raise RejectedEstimates(f"Class {unestimated.product_class} has no revenue estimate")
+
+
+def publish_year_after_year(
+    panel: DataFrame, path: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish each year's estimates in turn at one path, unless one of its classes has none.
+
+    Returns:
+        For each year, whether it was `accepted`, and what a plain Parquet reader found afterwards.
+    """
+    spark = panel.sparkSession
+    table = PublishedTable(spark, path)
+    estimates = materialize(estimate(panel, settings, span=["year"]).estimates)
+    sums = (F.count("*"), total("revenue_observed"), sum_or_zero("revenue_estimate"))
+    runs = []
+    for year, n_series in sorted(estimates.groupBy("year").count().collect()):
+        accepted, found = True, (None, 0, Decimal(0), 0.0)
+        candidate = estimates.where(F.col("year") == year)
+        try:
+            table.publish(candidate, year, check=_require_every_class_estimated)
+        except RejectedEstimates:
+            accepted = False
+        if table.label() is not None:
+            found = spark.read.parquet(literal_path(path)).agg(F.max("year"), *sums).first()
+        runs.append((year, accepted, n_series, *found))
+    return spark.createDataFrame(runs, _RUNS_SCHEMA)
 
 
 def backfill_years(
@@ -52,7 +97,7 @@ def revise_estimates(new: DataFrame, path: str, settings: Settings = DEFAULTS) -
     A series is 'new', 'suppressed' (below the gate), 'released' (was below it), 'restated' (its
     observed sales changed) or has the 'same_sales', so that only the profile can have moved it.
     """
-    old = StoredTable(new.sparkSession, path).read()
+    old = materialize(PublishedTable(new.sparkSession, path).read())
     new = materialize(new)
     write_estimates(old.join(new, list(SERIES), "anti").unionByName(new), path)
 

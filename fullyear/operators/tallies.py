@@ -19,11 +19,13 @@ def tally_files(
     catalog: DataFrame,
     settings: Settings = DEFAULTS,
     by: Sequence[str] = ("file_name",),
+    also_sum: Sequence[str] = (),
 ) -> DataFrame:
     """Reduce sales to each file's panel rows, plus one row for its lines that do not count.
 
     That last row has no outlet and no class. All rows carry `n_read` and `n_source`: the lines
-    behind them, and those that pass the source filter.
+    behind them, and those that pass the source filter. The columns in `also_sum` are added up over
+    the lines read.
     """
     first_class = F.min("product_class").over(Window.partitionBy("product_code"))
     listings = catalog_listings(catalog, settings).withColumn(
@@ -40,6 +42,7 @@ def tally_files(
         *line_sums(F.when(passes, F.col("n_listings"))),
         F.count_if(is_first_copy).alias("n_read"),
         F.count_if(is_first_copy & passes).alias("n_source"),
+        *(sum_or_zero(F.when(is_first_copy, F.col(name))).alias(name) for name in also_sum),
     )
 
 

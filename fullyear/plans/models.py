@@ -13,7 +13,7 @@ from fullyear.models import (
     segments,
 )
 from fullyear.plans.inputs import CLOSED_YEAR, PREVIOUS_YEAR, RUNNING_YEAR, Inputs, output_folder
-from fullyear.sources.tables import StoredTable
+from fullyear.sources.published import PublishedTable
 
 
 def donor_outlet_estimates(
@@ -54,7 +54,7 @@ def seasonal_shape_clusters(
 ) -> DataFrame:
     """Group complete series by seasonal shape, and store each group's size and mean shape."""
     members, clusters = segments.cluster_shapes(Inputs(spark, data_dir).panel(year))
-    StoredTable(spark, f"{output_folder(spark, output)}/clusters").publish(clusters)
+    PublishedTable(spark, f"{output_folder(spark, output)}/clusters").publish(clusters)
     return members
 
 

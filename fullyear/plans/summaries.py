@@ -7,7 +7,7 @@ from fullyear.operators.joins import join_lookup
 from fullyear.plans import sql_fragments as sql
 from fullyear.plans.inputs import CLOSED_YEAR, Inputs, output_folder
 from fullyear.sources.sales_export import write_sales_folder
-from fullyear.sources.tables import StoredTable
+from fullyear.sources.published import PublishedTable
 from fullyear.workspace import materialize
 
 
@@ -34,7 +34,7 @@ def approx_assortment_rollup(
     """Store a sketch per class and period, and count outlet-product pairs to date from these."""
     inputs = Inputs(spark, data_dir)
     sketches = summaries.assortment_sketches(inputs.sales(), inputs.catalog())
-    stored = StoredTable(spark, f"{output_folder(spark, output)}/sketches").publish(sketches)
+    stored = PublishedTable(spark, f"{output_folder(spark, output)}/sketches").publish(sketches)
     return summaries.assortment_rollup(stored)
 
 

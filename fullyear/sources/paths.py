@@ -1,8 +1,12 @@
 """One meaning for a path, whether Spark's readers or a Python task opens it."""
 
+import posixpath
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 # URI schemes that Hadoop and Arrow spell differently.
@@ -49,6 +53,30 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def new_empty_folder(spark: SparkSession, path: str) -> str:
+    """`new_folder`, but raise `FileExistsError` if something already lies in it."""
+    file_system, inner = open_path(spark, path)
+    if file_system.get_file_info(fs.FileSelector(inner, allow_not_found=True)):
+        raise FileExistsError(f"The folder is not empty: {path}")
+    return new_folder(spark, path)
+
+
+@contextmanager
+def whole_file(location: str) -> Iterator[NativeFile]:
+    """Write a file that gets its name only when it is complete. Usable in tasks."""
+    file_system, path = open_location(location)
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
+    file_system.create_dir(posixpath.dirname(path))
+    stream = file_system.open_output_stream(draft)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        file_system.delete_file(draft)
+        raise
+    file_system.move(draft, path)
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))

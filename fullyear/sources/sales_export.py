@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fullyear.schemas import SALES_FILE_HEADER, SALES_FILE_SEPARATOR, SALES_FILE_SUFFIX
-from fullyear.sources.paths import open_path
+from fullyear.sources.paths import new_empty_folder, open_path
 
 _RECORDS_PER_FILE = 2_000_000
 
@@ -18,10 +18,7 @@ def write_sales_folder(sales: DataFrame, folder: str) -> None:
 
     Large periods are split over many files, so that reading them back is parallel too.
     """
-    file_system, base = open_path(sales.sparkSession, folder)
-    if file_system.get_file_info(fs.FileSelector(base, allow_not_found=True)):
-        raise FileExistsError(f"The folder is not empty: {folder}")
-
+    file_system, base = open_path(sales.sparkSession, new_empty_folder(sales.sparkSession, folder))
     period = F.concat("year", F.lpad(F.col("month").cast("string"), 2, "0"))
     fields = [F.col(name).alias(header) for header, name in SALES_FILE_HEADER.items()]
     (

@@ -1,8 +1,10 @@
-"""Stored Parquet tables that are replaced without ever being half-written or deleted."""
+"""The working tables of incremental jobs: Parquet that changes a partition at a time."""
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyarrow import fs
@@ -13,16 +15,27 @@ from pyspark.sql.types import StructType
 from fullyear.sources.paths import literal_path, open_path
 from fullyear.workspace import materialize
 
-_MARKER = "_PUBLISHED"
+_MARKER = "_COMMITTED"
+_PIECES_PER_MERGE = 8
+
+
+class _Piece(NamedTuple):
+    """What one edition wrote to one partition, and how many merges its rows have been through."""
+
+    partition: str
+    edition: int
+    subfolder: str
+    n_in_edition: int
+    n_merges: int
 
 
 class StoredTable:
-    """A table folder in which every write adds a subfolder `edition=N`.
+    """A table in which every write adds a folder `_editions/edition=N`.
 
-    Spark's overwrite mode deletes first and writes afterwards. Here a write takes effect only when
-    its marker file appears, which says from which editions each partition is now read. So a failed
-    write changes nothing, a change may read the table that it replaces, and partitions that it
-    does not touch keep their files. One writer at a time is assumed.
+    A write takes effect only when its marker file appears, which lists the pieces now in force. So
+    a failed write changes nothing, a change may read the table that it replaces, and partitions
+    that it does not touch keep their files. One writer at a time is assumed. A plain Parquet reader
+    finds nothing here rather than stale rows; results for other tools are `PublishedTable`s.
 
     Partitions are periods or years, whose number does not grow with the data. They are named by
     their values, as in "23/4".
@@ -34,6 +47,7 @@ class StoredTable:
         schema: If given, the table's columns; it then reads as empty before its first write.
         rebalance: Shuffle rows by partition, which gives small partitions one file each and splits
             large ones over many tasks. Not needed for rows that come period by period.
+        sort_by: Order the rows of each file, so that a filter on these skips most row groups.
     """
 
     def __init__(
@@ -43,13 +57,16 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         schema: str | None = None,
         rebalance: bool = True,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = str(path)
         self.partition_by = list(partition_by)
         self.schema = StructType.fromDDL(schema) if schema else None
         self.rebalance = rebalance
-        self._file_system, self._base = open_path(spark, path)
+        self.sort_by = list(sort_by)
+        self._editions = f"{path}/_editions"
+        self._file_system, self._base = open_path(spark, self._editions)
 
     def edition(self) -> int:
         """Number of the edition in force; 0 if there is none."""
@@ -59,57 +76,42 @@ class StoredTable:
         return 0
 
     def label(self) -> str | None:
-        """The label that the edition in force was published with."""
-        return self._marker().get("label")
+        """The label that the edition in force was written with."""
+        return self._marker(self.edition()).get("label")
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows in force, of all or some partitions. Later writes do not affect the result."""
-        marker = self._marker()
+        marker = self._marker(self.edition())
         schema = StructType.fromJson(marker["schema"]) if marker else self.schema
         if schema is None:
-            raise FileNotFoundError(f"Nothing is published at {self.path}")
-        wanted = [
-            (number, name)
-            for name, editions in marker.get("partitions", {}).items()
-            if partitions is None or name in partitions
-            for number in editions
-        ]
-        if not wanted:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-
-        folders = sorted({literal_path(f"{self.path}/edition={number}") for number, _ in wanted})
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        if marker["partition_by"]:
-            place = F.concat_ws("/", "edition", *marker["partition_by"])
-            rows = rows.where(place.isin([f"{number}/{name}" for number, name in wanted]))
-        return rows.select(*schema.names)
+            raise FileNotFoundError(f"Nothing is stored at {self.path}")
+        pieces = [p for p in _pieces_of(marker) if partitions is None or p.partition in partitions]
+        return self._read(pieces, schema)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows fall into."""
         names = rows.select(F.concat_ws("/", *self.partition_by)).distinct()
         return {name for (name,) in names.collect()}
 
-    def publish(
-        self, rows: DataFrame, label: str = "", check: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
-        """Replace the whole table, and return the stored rows.
-
-        Args:
-            rows: The new content.
-            label: Names the input state behind it, so that a repeated run can tell it is current.
-            check: Gets the written rows before they take effect, and may raise.
-        """
-        self._write(rows, lambda name, written: False, label, check)
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Replace the whole table, and return the stored rows."""
+        self._write(rows, lambda piece, written: False, label)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._write(rows, lambda name, written: True)
+        """Add rows.
+
+        Eight pieces of a partition that were merged equally often are merged again. So the number
+        of pieces to read, and the times a row is rewritten, are logarithmic in the appends.
+        """
+        self._write(rows, lambda piece, written: True)
+        while due := self._due_for_merging():
+            merged = self._read(due, self.schema or rows.schema)
+            self._write(merged, lambda piece, _: piece not in due, n_merges=due[0].n_merges + 1)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Replace the partitions that the rows fall into, and `partitions` even without rows."""
-        self._write(rows, lambda name, written: name not in written and name not in partitions)
+        self._write(rows, lambda piece, written: piece.partition not in {*written, *partitions})
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, replacing stored ones with the same key, which includes the partition."""
@@ -118,36 +120,61 @@ class StoredTable:
             others = self.read(touched).join(rows, list(key), "anti")
             self.replace_partitions(others.unionByName(rows))
 
+    def restore(self, edition: int) -> None:
+        """Undo all writes after that edition, if there are any."""
+        if edition != self.edition():
+            number = self._started_editions()[-1] + 1
+            self._file_system.create_dir(f"{self._base}/edition={number}")
+            self._commit(number, self._marker(edition))
+
     def superseded_folders(self) -> list[str]:
         """Folders of earlier editions from which nothing is read any more, for housekeeping."""
-        in_use = {n for editions in self._marker().get("partitions", {}).values() for n in editions}
+        in_use = {piece.edition for piece in self._pieces()}
         earlier = set(range(self.edition())) & set(self._started_editions())
-        return [f"{self.path}/edition={number}" for number in sorted(earlier - in_use)]
+        return [f"{self._editions}/edition={number}" for number in sorted(earlier - in_use)]
+
+    def _pieces(self) -> list[_Piece]:
+        return _pieces_of(self._marker(self.edition()))
+
+    def _due_for_merging(self) -> list[_Piece]:
+        pieces = self._pieces()
+        peers = Counter((piece.partition, piece.n_merges) for piece in pieces)
+        due = [p for p in pieces if peers[p.partition, p.n_merges] >= _PIECES_PER_MERGE]
+        return [piece for piece in due if piece.n_merges == due[0].n_merges]
+
+    def _read(self, pieces: Sequence[_Piece], schema: StructType) -> DataFrame:
+        if not pieces:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*nulls).limit(0)
+        n_wanted = Counter(piece.edition for piece in pieces)
+        folders = {
+            f"{self._editions}/edition={piece.edition}"
+            + ("" if n_wanted[piece.edition] == piece.n_in_edition else piece.subfolder)
+            for piece in pieces
+        }
+        reader = self.spark.read.schema(schema).option("basePath", self._editions)
+        return reader.parquet(*map(literal_path, sorted(folders))).select(*schema.names)
 
     def _write(
         self,
         rows: DataFrame,
-        stays: Callable[[str, set[str]], bool],
+        stays: Callable[[_Piece, Collection[str]], bool],
         label: str = "",
-        check: Callable[[DataFrame], None] | None = None,
+        n_merges: int = 0,
     ) -> None:
         number = max(self._started_editions(), default=0) + 1
-        folder = f"{self.path}/edition={number}"
         if self.schema:
             rows = rows.select(*self.schema.names)
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
-        if check:
-            check(self.spark.read.schema(rows.schema).parquet(literal_path(folder)))
-
-        written = self._partitions_in(number)
-        earlier = self._marker().get("partitions", {})
-        partitions = {name: editions for name, editions in earlier.items() if stays(name, written)}
-        for name in sorted(written):
-            partitions.setdefault(name, []).append(number)
-        layout = {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by}
-        self._commit(number, {"label": label, "partitions": partitions, **layout})
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self._editions}/edition={number}")
+
+        written = self._subfolders_in(number)
+        pieces = [piece for piece in self._pieces() if stays(piece, written)]
+        pieces += [_Piece(name, number, written[name], len(written), n_merges) for name in written]
+        self._commit(number, {"label": label, "pieces": pieces, "schema": rows.schema.jsonValue()})
 
     def _commit(self, number: int, marker: dict) -> None:
         draft = f"{self._marker_path(number)}.draft"
@@ -155,8 +182,8 @@ class StoredTable:
             stream.write(json.dumps(marker).encode())
         self._file_system.move(draft, self._marker_path(number))
 
-    def _marker(self) -> dict:
-        if not (number := self.edition()):
+    def _marker(self, number: int) -> dict:
+        if not number:
             return {}
         with self._file_system.open_input_stream(self._marker_path(number)) as stream:
             return json.loads(stream.read())
@@ -169,9 +196,15 @@ class StoredTable:
         matches = (re.fullmatch(r"edition=([0-9]+)", entry.base_name) for entry in entries)
         return sorted(int(match[1]) for match in matches if match)
 
-    def _partitions_in(self, number: int) -> set[str]:
+    def _subfolders_in(self, number: int) -> dict[str, str]:
+        """By partition, where an edition has files."""
         folder = f"{self._base}/edition={number}"
-        data_file = re.escape(folder) + r"/[^/=]+=([^/]*)" * len(self.partition_by) + "/part-.*"
+        subfolder = r"/[^/=]+=([^/]*)" * len(self.partition_by)
         entries = self._file_system.get_file_info(fs.FileSelector(folder, recursive=True))
-        matches = (re.fullmatch(data_file, entry.path) for entry in entries)
-        return {"/".join(map(unquote, match.groups())) for match in matches if match}
+        data_file = re.compile(f"{re.escape(folder)}({subfolder})/part-.*")
+        matches = (data_file.fullmatch(entry.path) for entry in entries)
+        return {"/".join(map(unquote, match.groups()[1:])): match[1] for match in matches if match}
+
+
+def _pieces_of(marker: dict) -> list[_Piece]:
+    return [_Piece(*piece) for piece in marker.get("pieces", [])]

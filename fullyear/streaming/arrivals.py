@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import measure_totals, total
 from fullyear.functions.periods import SECONDS_PER_DAY, is_numeric_year, period_end
+from fullyear.operators.joins import join_lookup
 from fullyear.operators.lines import kept_lines, normalize_codes, period_sales
-from fullyear.schemas import LINE_FIELDS_SCHEMA, PERIOD
+from fullyear.schemas import LINE_FIELDS_SCHEMA, PERIOD, TOTAL_TYPE
 from fullyear.settings import DEFAULTS, Settings
+from fullyear.sources.published import PublishedTable
 from fullyear.sources.tables import StoredTable
 from fullyear.streaming.job import StreamJob
 from fullyear.workspace import materialize
@@ -15,6 +17,10 @@ from fullyear.workspace import materialize
 _MICROS_PER_DAY = SECONDS_PER_DAY * 10**6
 # Windows count from 1 January 1970, a Thursday, whatever the session's time zone.
 _FIRST_MONDAY = "4 days"
+_SLOTS_SCHEMA = (
+    "outlet_id bigint, slot timestamp, n_lines bigint, "
+    f"first_at timestamp, last_at timestamp, revenue {TOTAL_TYPE}"
+)
 
 
 def distinct_lines(lines: DataFrame, output: str, settings: Settings = DEFAULTS) -> StreamJob:
@@ -24,22 +30,31 @@ def distinct_lines(lines: DataFrame, output: str, settings: Settings = DEFAULTS)
     periods that it touches. A state store would have to hold every line of the history for good.
     """
     schema = f"year string, month int, {LINE_FIELDS_SCHEMA}"
-    table = StoredTable(lines.sparkSession, f"{output}/lines", PERIOD, schema)
+    spark = lines.sparkSession
+    table = StoredTable(spark, f"{output}/lines", PERIOD, schema, sort_by=["outlet_id"])
 
     def store(batch: DataFrame) -> None:
         batch = materialize(batch)
         if periods := table.partitions_of(batch):
-            table.append(_not_yet_in(table.read(periods), batch))
+            table.append(not_yet_in(table.read(periods), batch))
 
     kept = normalize_codes(kept_lines(period_sales(lines, settings), settings))
     return StreamJob(kept.select(*table.schema.names), "append", store, table.read, output)
 
 
-def _not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """One copy of each row that is not stored. Copies collapse before the single shuffle."""
+def not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """One copy of each row that is not stored.
+
+    The scan skips the row groups of other outlets, and only stored rows with the hash of a new one
+    reach the shuffle, before which copies collapse.
+    """
+    outlets = F.col("outlet_id").between(*rows.agg(F.min("outlet_id"), F.max("outlet_id")).first())
+    digest = F.xxhash64(*rows.columns).alias("digest")
+    candidates = stored.where(outlets).select("*", digest)
+    alike = join_lookup(candidates, rows.select(digest).distinct(), ["digest"], "semi")
     return (
         rows.withColumn("is_new", F.lit(True))
-        .unionByName(stored.withColumn("is_new", F.lit(False)))
+        .unionByName(alike.drop("digest").withColumn("is_new", F.lit(False)))
         .groupBy(*rows.columns)
         .agg(F.every("is_new").alias("is_new"))
         .where("is_new")
@@ -73,21 +88,23 @@ def arrival_lateness(
             total(F.when(F.col("is_late"), F.col("revenue"))).alias("late_revenue"),
         )
     )
-    table = StoredTable(lines.sparkSession, f"{output}/weeks")
+    table = PublishedTable(lines.sparkSession, f"{output}/weeks")
     return StreamJob(weeks, "complete", table.publish, table.read, output)
 
 
 def reporting_spells(
     lines: DataFrame, output: str, settings: Settings = DEFAULTS, max_pause_days: int = 45
 ) -> StreamJob:
-    """Publish in `spells` each outlet's runs of deliveries without a pause over `max_pause_days`.
+    """Follow each outlet's runs of deliveries without a pause over `max_pause_days`.
 
     Time is cut into slots of that length, within which no spell can break. The state is one row
-    per outlet and slot, summed before the shuffle, and spells are put together from those rows.
+    per outlet and slot, summed before the shuffle. A batch appends only the slots that it changed
+    to the table `slots`, and reading puts the spells together from the newest version of each.
     """
+    slot = F.window("received_at", f"{max_pause_days} days")["start"].alias("slot")
     slots = (
         kept_lines(period_sales(lines, settings), settings)
-        .groupBy("outlet_id", F.window("received_at", f"{max_pause_days} days"))
+        .groupBy("outlet_id", slot)
         .agg(
             F.min("received_at").alias("first_at"),
             F.max("received_at").alias("last_at"),
@@ -95,14 +112,15 @@ def reporting_spells(
             total("revenue").alias("revenue"),
         )
     )
-    table = StoredTable(lines.sparkSession, f"{output}/spells")
-    return StreamJob(
-        slots,
-        "complete",
-        lambda all_slots: table.publish(_join_slots(all_slots, max_pause_days)),
-        table.read,
-        output,
-    )
+    table = StoredTable(lines.sparkSession, f"{output}/slots", schema=_SLOTS_SCHEMA)
+
+    def read() -> DataFrame:
+        # A slot only ever gains lines, so its newest version is the one with the most.
+        newest = F.max(F.struct("n_lines", "first_at", "last_at", "revenue")).alias("newest")
+        current = table.read().repartition("outlet_id").groupBy("outlet_id", "slot").agg(newest)
+        return _join_slots(current.select("outlet_id", "newest.*"), max_pause_days)
+
+    return StreamJob(slots, "update", table.append, read, output)
 
 
 def _join_slots(slots: DataFrame, max_pause_days: int) -> DataFrame:

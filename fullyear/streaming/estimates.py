@@ -11,6 +11,7 @@ from fullyear.operators.lines import counted_lines, period_sales
 from fullyear.operators.panel import build_panel
 from fullyear.schemas import PANEL_KEY, PANEL_SCHEMA, PERIOD, SERIES, TOTAL_TYPE
 from fullyear.settings import DEFAULTS, Settings
+from fullyear.sources.published import PublishedTable
 from fullyear.sources.tables import StoredTable
 from fullyear.streaming.job import StreamJob
 from fullyear.workspace import materialize
@@ -32,12 +33,12 @@ def running_estimates(
     """
     spark = lines.sparkSession
     panel = StoredTable(spark, f"{output}/panel", PERIOD, PANEL_SCHEMA)
-    estimates = StoredTable(spark, f"{output}/estimates")
+    estimates = PublishedTable(spark, f"{output}/estimates")
 
     def store(changed: DataFrame) -> None:
         panel.upsert(changed, PANEL_KEY)
         run = estimate(panel.read(), settings)
-        StoredTable(spark, f"{output}/profile").publish(run.profile)
+        PublishedTable(spark, f"{output}/profile").publish(run.profile)
         write_estimates(run.estimates, estimates.path)
 
     updates = build_panel(period_sales(lines, settings, [year]), catalog, settings)

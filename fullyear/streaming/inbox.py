@@ -22,8 +22,11 @@ def watch_inbox(
     """Keep a `PanelStore` in `output` current with the files that are moved into a folder.
 
     The stream carries file names only, so files that are not selected are never opened. A bad
-    selected file stops the stream before anything of its batch is stored. A file whose name starts
-    with `_` or `.` does not start a batch, but is taken along by the next one.
+    selected file stops the stream before anything of its batch is stored. A name is loaded once,
+    whatever happens to its file later.
+
+    Spark's source hides empty files, which are faults, and names that start with `_` or `.`. So a
+    heartbeat starts a batch at every trigger, and each batch looks for those in the listing.
     """
     spark = catalog.sparkSession
     require_folder(spark, sales_folder)
@@ -43,15 +46,19 @@ def watch_inbox(
         )
         .where(~name.contains("/") & is_period_file(name, settings.max_period))
     )
+    heartbeat = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    batches = arrivals.unionByName(heartbeat.select(), allowMissingColumns=True)
 
-    def store(arrived: DataFrame) -> None:
-        # Spark's source hides empty files, which are faults, and names that start with `_` or `.`.
-        hidden = (F.col("n_bytes") == 0) | name.startswith("_") | name.startswith(".")
-        files = materialize(arrived.union(period_files(spark, root, settings).files.where(hidden)))
+    def store(batch: DataFrame) -> None:
+        is_hidden = (F.col("n_bytes") == 0) | name.startswith("_") | name.startswith(".")
+        hidden = period_files(spark, root, settings).files.where(is_hidden)
+        seen = batch.dropna().union(hidden).dropDuplicates(["file_path"])
+        named = materialize(seen.withColumn("file_name", name))
+        files = materialize(panel_store.unknown_files(named))
         if size_of(files).n_rows == 0:
             return
         times = files.select(name, F.col("modified_at").alias("received_at"))
         sales = join_lookup(read_sales(FileSet(root, files)), times, ["file_path"])
         panel_store.merge(sales, catalog)
 
-    return StreamJob(arrivals, "append", store, panel_store.panel.read, output)
+    return StreamJob(batches, "append", store, panel_store.panel.read, output)

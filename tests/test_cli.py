@@ -7,7 +7,7 @@ import pytest
 
 from fullyear.cli import main
 from fullyear.plans.index import QUERIES
-from fullyear.sources.tables import StoredTable
+from fullyear.sources.published import PublishedTable
 from tests.building import HEADER, write_files
 from tests.comparing import keyed
 
@@ -25,7 +25,7 @@ def test_estimate_with_other_rules(spark, tmp_path, resumable):
     }
     rules = "--classes P=care --source-pattern pos --season-length 4 --min-months 3".split()
     assert main(["estimate", *(f"{k}={v}" for k, v in locations.items()), *rules, *resumable]) == 0
-    published = StoredTable(spark, tmp_path / "out" / "estimates").read()
+    published = PublishedTable(spark, tmp_path / "out" / "estimates").read()
     assert keyed(published, "outlet_id")[2]["units_estimate"] == 8
 
 
@@ -41,7 +41,7 @@ def test_validate_tells_faults_in_its_exit_status(spark, tmp_path, capsys):
 def test_a_query_runs_for_another_year(spark, small_dir, tmp_path):
     options = ["--data", small_dir, "--year", "22", "--output", str(tmp_path)]
     assert main(["query", "monthly_sales", *options]) == 0
-    years = StoredTable(spark, tmp_path / "result").read().select("year").distinct()
+    years = PublishedTable(spark, tmp_path / "result").read().select("year").distinct()
     assert set(keyed(years, "year")) == {"22"}
     assert main(["query", "build_panel", *options]) == 2
 

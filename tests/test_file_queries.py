@@ -6,7 +6,7 @@ import pytest
 
 from fullyear.plans import files, maintenance, streams
 from fullyear.schemas import PANEL_KEY, PANEL_VALUES
-from fullyear.sources.tables import StoredTable
+from fullyear.sources.published import PublishedTable
 from tests import brute_force
 from tests.comparing import assert_same_rows, keyed, rows_of
 
@@ -87,11 +87,11 @@ def test_quarantine_bad_records(spark, data_dir, any_size, tmp_path):
     assert sorted(found) == sorted(record for record in records if isinstance(record[2], str))
     assert all(row["raw_text"] for row in quarantine)
 
-    good = rows_of(StoredTable(spark, tmp_path / "good_records").read())
+    good = rows_of(PublishedTable(spark, tmp_path / "good_records").read())
     assert Counter(row["file_path"] for row in good) == Counter(
         path for path, _, record in records if isinstance(record, dict)
     )
-    rejected = rows_of(StoredTable(spark, tmp_path / "rejected_files").read())
+    rejected = rows_of(PublishedTable(spark, tmp_path / "rejected_files").read())
     assert sorted((row["file_path"], row["verdict"]) for row in rejected) == sorted(
         (path, verdict)
         for path, (verdict, _) in delivered.items()

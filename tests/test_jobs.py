@@ -5,7 +5,10 @@ The corrupt files here are made up for the tests.
 
 from contextlib import contextmanager
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fullyear import Settings, estimate
@@ -13,8 +16,15 @@ from fullyear.jobs.catalog_store import CatalogStore
 from fullyear.jobs.deliveries import load_sound_deliveries
 from fullyear.jobs.file_loads import ResumableEstimate, estimate_year_from_files, load_sales
 from fullyear.jobs.panel_store import PanelStore
-from fullyear.jobs.publishing import backfill_years, revise_estimates, write_estimates
+from fullyear.jobs.publishing import (
+    backfill_years,
+    publish_year_after_year,
+    revise_estimates,
+    write_estimates,
+)
 from fullyear.schemas import SERIES
+from fullyear.sources import tables
+from fullyear.sources.published import PublishedTable
 from fullyear.sources.tables import StoredTable
 from tests.building import (
     ALL_YEAR,
@@ -43,13 +53,16 @@ def stop(*_):
 @contextmanager
 def stopping_before_commit_of(table_name: str):
     """Crash when an edition of that table has been written but not yet put in force."""
-    commit = StoredTable._commit
 
-    def interrupted(table, *arguments):
-        (stop if table.path.endswith(table_name) else commit)(table, *arguments)
+    def interrupted(commit):
+        def attempt(table, *arguments):
+            (stop if table.path.endswith(table_name) else commit)(table, *arguments)
+
+        return attempt
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(StoredTable, "_commit", interrupted)
+        patch.setattr(StoredTable, "_commit", interrupted(StoredTable._commit))
+        patch.setattr(PublishedTable, "_move", interrupted(PublishedTable._move))
         yield
 
 
@@ -79,7 +92,7 @@ EXPECTED = pytest.approx({1: 78, 2: 10 * 78 / 75})
 
 def test_the_whole_job_audits_each_file_and_survives_a_bad_one(spark, tmp_path, locations):
     assert units_estimates(estimate_year_from_files(spark, *locations)) == EXPECTED
-    funnel = keyed(StoredTable(spark, f"{locations[2]}/funnel").read(), "file_name")
+    funnel = keyed(PublishedTable(spark, f"{locations[2]}/funnel").read(), "file_name")
     counts = {
         name: (row["n_read"], row["n_source"], row["n_joined"]) for name, row in funnel.items()
     }
@@ -97,10 +110,10 @@ def test_no_selected_file_stores_empty_typed_tables(spark, tmp_path, locations):
     columns = estimate_year_from_files(spark, *locations).dtypes
     no_sales = write_files(tmp_path / "other", {"2399.gz": b"corrupt"})
     estimate_year_from_files(spark, catalog_file, no_sales, output)
-    published = StoredTable(spark, f"{output}/estimates").read()
+    published = PublishedTable(spark, f"{output}/estimates").read()
     assert (published.count(), published.dtypes) == (0, columns)
     columns = load_sales(spark, no_sales, output).dtypes
-    assert StoredTable(spark, f"{output}/sales").read().dtypes == columns
+    assert PublishedTable(spark, f"{output}/sales").read().dtypes == columns
 
 
 @pytest.mark.parametrize("interrupted_table", ["tallies", "estimates"])
@@ -111,7 +124,7 @@ def test_a_resumed_run_counts_every_file_once(spark, tmp_path, locations, interr
     )
     with stopping_before_commit_of(interrupted_table):
         ResumableEstimate(spark, *locations).run()
-    assert not StoredTable(spark, f"{locations[2]}/estimates").edition()
+    assert PublishedTable(spark, f"{locations[2]}/estimates").label() is None
 
     assert units_estimates(ResumableEstimate(spark, *locations).run(files_per_step=5)) == EXPECTED
     finished = snapshot(tmp_path / "new")
@@ -126,24 +139,79 @@ def test_a_table_changes_without_losing_a_file(spark, tmp_path):
         return table_of(spark, values, "year string, n int")
 
     table = StoredTable(spark, tmp_path / "a [table] %20", ["year"])
-    first = table.publish(rows(("07", 1), ("%/", 2), ("23", 3)))
+    first = table.replace(rows(("07", 1), ("%/", 2), ("23", 3)))
     files = snapshot(tmp_path)
     table.append(rows(("07", 4)))
     table.replace_partitions(rows(("23", 5)), ["%/"])
     assert_same_rows(table.read(), rows(("07", 1), ("07", 4), ("23", 5)))
     assert table.superseded_folders() == []
     table.upsert(rows(("07", 6)), ["year"])
-    assert table.superseded_folders() == [f"{table.path}/edition={n}" for n in (1, 2)]
+    assert table.superseded_folders() == [f"{table.path}/_editions/edition={n}" for n in (1, 2)]
     assert first.count() == 3
     assert files.items() <= snapshot(tmp_path).items()
 
 
-def test_estimates_with_a_repeated_series_are_not_published(spark, tmp_path):
-    estimates = estimate(panel_of(spark, series(1, "E", ALL_YEAR))).estimates
-    write_estimates(estimates, str(tmp_path))
+def test_many_appends_leave_few_pieces_and_nothing_for_a_plain_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_PIECES_PER_MERGE", 2)
+    table = StoredTable(spark, tmp_path, ["year"], "year string, n int")
+    table.append(table_of(spark, [("22", 0)], "year string, n int"))
+    untouched = files_of(table, "22")
+    for n in range(1, 6):
+        table.append(table_of(spark, [("23", n)], "year string, n int"))
+    assert sorted(row.n for row in table.read().collect()) == list(range(6))
+    assert (len(files_of(table, "23")), files_of(table, "22")) == (2, untouched)
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_plain_readers_find_exactly_the_last_accepted_run(spark, tmp_path):
+    path = str(tmp_path / "estimates")
+    first, second = (estimate(panel_of(spark, series(n, "E", ALL_YEAR))).estimates for n in (1, 2))
+    write_estimates(first, path)
+    write_estimates(second, path)
     with pytest.raises(ValueError, match="one row per series"):
-        write_estimates(estimates.union(estimates), str(tmp_path))
-    assert StoredTable(spark, tmp_path).read().count() == 1
+        write_estimates(first.union(first), path)
+    with pytest.raises(Exception, match="task failed"):
+        write_estimates(first.where(F.raise_error("task failed").isNull()), path)
+    assert [row.outlet_id for row in spark.read.parquet(path).collect()] == [2]
+    assert pq.read_table(path)["outlet_id"].to_pylist() == [2]
+    assert duckdb.sql(f"SELECT outlet_id FROM '{path}/**/*.parquet'").fetchall() == [(2,)]
+
+
+@pytest.mark.parametrize("n_moves", [1, 2, 3])
+def test_an_interrupted_exchange_fails_readers_until_it_is_finished(spark, tmp_path, n_moves):
+    table = PublishedTable(spark, tmp_path / "numbers")
+    table.publish(spark.range(3))
+    moves = iter([PublishedTable._move] * n_moves + [stop])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(PublishedTable, "_move", lambda *arguments: next(moves)(*arguments))
+        table.publish(spark.range(10, 12))
+    with pytest.raises(ValueError, match="being-replaced"):
+        pq.read_table(tmp_path / "numbers")
+    assert sorted(row.id for row in table.read().collect()) == [10, 11]
+    assert spark.read.parquet(f"{table.editions_folder}/*").count() == 3
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    folder = write_files(tmp_path / "mine", {"notes.txt": b"keep"})
+    with pytest.raises(FileExistsError):
+        PublishedTable(spark, folder).publish(spark.range(1))
+
+
+def test_a_year_with_an_unestimated_class_leaves_the_last_good_one(spark, tmp_path):
+    panel = panel_of(
+        spark,
+        series(1, "E", [1], year="21"),
+        series(1, "E", ALL_YEAR, year="22"),
+        series(1, "E", ALL_YEAR, revenue=7),
+        series(1, "X", [1]),
+    )
+    runs = publish_year_after_year(panel, str(tmp_path / "estimates"))
+    assert [tuple(row) for row in runs.collect()] == [
+        ("21", False, 1, None, 0, 0, 0),
+        ("22", True, 1, "22", 1, 1200, 1200),
+        ("23", False, 2, "22", 1, 1200, 1200),
+    ]
 
 
 def test_a_revision_keeps_series_that_it_does_not_mention(spark, tmp_path):
@@ -153,7 +221,7 @@ def test_a_revision_keeps_series_that_it_does_not_mention(spark, tmp_path):
     assert [
         row["revision"] for row in rows_of(revise_estimates(new, str(tmp_path)))
     ] == ["restated"]
-    assert units_estimates(StoredTable(spark, tmp_path).read()) == pytest.approx({1: 120, 2: 240})
+    assert units_estimates(spark.read.parquet(str(tmp_path))) == pytest.approx({1: 120, 2: 240})
 
 
 def test_running_one_year_again_leaves_the_others_untouched(spark, tmp_path):
@@ -174,6 +242,9 @@ def test_deliveries_load_once_and_a_mended_one_follows(spark, tmp_path):
 
     def load():
         summary = keyed(load_sound_deliveries(spark, folder, str(tmp_path / "out")), "folder")
+        stored = StoredTable(spark, tmp_path / "out" / "lines").read().groupBy("folder").count()
+        loaded = {name: row["n_lines"] for name, row in summary.items() if row["loaded"]}
+        assert dict(stored.collect()) == loaded
         return {name: (row["loaded"], row["n_lines"]) for name, row in summary.items()}
 
     with stopping_before_commit_of("files"):
@@ -184,6 +255,13 @@ def test_deliveries_load_once_and_a_mended_one_follows(spark, tmp_path):
     write_files(tmp_path / "in", {"b/2402.gz": good})
     assert load() == load() == {"a": (True, 1), "b": (True, 2)}
 
+    write_files(tmp_path / "in", {"a/2403.gz": b"corrupt"})
+    with stopping_before_commit_of("files"):
+        load()
+    assert load() == {"a": (False, 0), "b": (True, 2)}
+    write_files(tmp_path / "in", {"a/2403.gz": good})
+    assert load() == {"a": (True, 2), "b": (True, 2)}
+
 
 def test_a_catalog_release_applies_once(spark, tmp_path):
     store = CatalogStore(spark, str(tmp_path))
@@ -229,6 +307,23 @@ def test_late_files_merge_once_and_only_into_their_period(spark, tmp_path, store
     assert snapshot(tmp_path) == merged
 
 
+def test_a_known_version_with_other_lines_is_refused(spark, tmp_path, store):
+    before = snapshot(tmp_path)
+    altered = sales_of(spark, line("2301_a.gz", units=5), line("2304.gz"))
+    with pytest.raises(ValueError, match="2301_a.gz was merged before"):
+        store.merge(altered, catalog_of(spark))
+    assert store.merge(sales_of(spark, line("2301_a.gz")), catalog_of(spark, ("9", "E"))).isEmpty()
+    assert snapshot(tmp_path) == before
+
+
+def test_a_change_reads_no_other_period(spark, tmp_path, store):
+    for file in tmp_path.rglob("month=[23]/part-*"):
+        file.write_bytes(b"corrupt")
+    store.merge(sales_of(spark, line("2301_c.gz", units=8)), catalog_of(spark))
+    resent = sales_of(spark, line("2301_b.gz", units=16, at=utc(2023, 5, 1)))
+    assert store.replace_resent(resent, catalog_of(spark)).first().units == 25
+
+
 @pytest.mark.parametrize("interrupted_table", ["panel", "shares"])
 def test_an_interrupted_merge_can_be_repeated(spark, store, interrupted_table):
     late = sales_of(spark, line("2301_c.gz", units=8))

@@ -3,15 +3,17 @@
 import os
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fullyear.sources.tables import StoredTable
 from fullyear.streaming import arrivals, estimates
 from fullyear.streaming.inbox import watch_inbox
 from fullyear.streaming.job import stream_lines
 from tests.building import ALL_YEAR, HEADER, catalog_of, line, lines_of, table_of, utc, write_files
-from tests.comparing import keyed, rows_of
+from tests.comparing import keyed, plan_of, rows_of, shuffled_rows
 
 
 class Feed:
@@ -69,6 +71,13 @@ def test_alerts_are_raised_withdrawn_and_raised_again(spark, feed):
     assert alerts_after(151) == [(201, "high")]
 
 
+def test_a_line_is_late_from_the_fourteenth_day_after_its_period(feed):
+    limit = utc(2023, 2, 15)
+    in_time, late = line(at=limit - timedelta(microseconds=1)), line(at=limit, revenue=7)
+    [week] = feed.send(arrivals.arrival_lateness(feed.lines, feed.output), in_time, late)
+    assert (week["week_start"], week["n_late"], week["late_revenue"]) == (utc(2023, 2, 13), 1, 7)
+
+
 def test_a_line_read_late_joins_two_spells(feed):
     job = arrivals.reporting_spells(feed.lines, feed.output)
     start = utc(2023, 1, 1)
@@ -94,6 +103,41 @@ def test_a_batch_that_is_repeated_after_a_crash_adds_nothing(feed):
     assert sorted(str(row["units"]) for row in rows) == ["0.0000", "None"]
 
 
+def test_one_late_line_reads_only_its_period_and_shuffles_only_its_equals(spark, feed):
+    job = arrivals.distinct_lines(feed.lines, feed.output)
+    feed.send(job, *(line(f"230{m}.gz", n % 3, units=n) for m in (1, 2) for n in range(500)))
+    for file in Path(feed.output).rglob("month=2/part-*"):
+        file.write_bytes(b"corrupt")
+    lines_of(spark, line(units=-1)).write.mode("append").parquet(feed.folder)
+    job.catch_up()
+
+    january = job.read().where("month = 1")
+    assert january.count() == 501
+    repeat = spark.createDataFrame(january.where("units = 7").toArrow())
+    assert "GreaterThanOrEqual(outlet_id,1)" in plan_of(arrivals.not_yet_in(january, repeat))
+    assert shuffled_rows(arrivals.not_yet_in(january, repeat)) == 2
+
+
+def test_one_late_line_stores_one_slot(spark, feed):
+    job = arrivals.reporting_spells(feed.lines, feed.output)
+    feed.send(job, *(line(outlet=outlet) for outlet in range(50)))
+    assert sum(row["n_lines"] for row in feed.send(job, line(outlet=7))) == 51
+    assert StoredTable(spark, f"{feed.output}/slots").read().count() == 51
+
+
+def test_a_hidden_name_is_loaded_alone_and_only_once(spark, tmp_path):
+    inbox, good = tmp_path / "inbox", HEADER + "1;1;tx;1;1\n"
+    write_files(inbox, {"2301.gz": good})
+    job = watch_inbox(str(inbox), catalog_of(spark), str(tmp_path / "output"))
+    job.catch_up()
+    write_files(inbox, {"_x04.gz": good})
+    for _ in range(2):
+        job.catch_up()
+        stored = [(row["year"], row["n_lines"], row["n_files"]) for row in rows_of(job.read())]
+        assert sorted(stored) == [("23", 1, 1), ("_x", 1, 1)]
+        os.utime(inbox / "_x04.gz", (10**9, 10**9))
+
+
 @pytest.mark.parametrize("damage", [b"", HEADER + "1;1;tx;1;1\n1;1\n"])
 def test_the_inbox_stops_on_a_bad_file_and_goes_on_once_it_is_mended(spark, tmp_path, damage):
     good = HEADER + "1;1;tx;1;1\n"
