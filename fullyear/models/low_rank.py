@@ -20,7 +20,9 @@ from fullyear.operators.series import revenue_vectors, trading_months
 from fullyear.schemas import SERIES
 from fullyear.workspace import materialize
 
-_EM_STEPS = 100
+# The fit has converged when a step moves the fitted logs by less than this, as a root mean square.
+_SETTLED_MOVE = 1e-5
+_MAX_EM_STEPS = 20_000
 _MIN_NOISE = 1e-8
 
 
@@ -96,7 +98,8 @@ def _fit_formulas(moments: np.ndarray, known: np.ndarray, n_patterns: int) -> np
     patterns = axes[:, -n_patterns:] * np.sqrt(np.maximum(variances[-n_patterns:], 0))
     noise = max(variances[:-n_patterns].mean(), _MIN_NOISE)
 
-    for _ in range(_EM_STEPS):
+    before = np.zeros((len(moments), n, n + 1))
+    for _ in range(_MAX_EM_STEPS):
         # Expectation: each series' level and pattern weights, as linear maps of its vector.
         loadings = np.column_stack([np.ones(n), patterns])
         design = known[:, :, None] * loadings
@@ -104,6 +107,9 @@ def _fit_formulas(moments: np.ndarray, known: np.ndarray, n_patterns: int) -> np
         weights = np.linalg.solve(precision, design.mT @ (take_logs - np.outer(effects, take_one)))
         doubt = noise * counts[:, None, None] * np.linalg.inv(precision)
         fitted = loadings @ weights + np.outer(effects, take_one)
+        move, before = fitted - before, fitted
+        if ((move @ moments) * move).sum() < _SETTLED_MOVE**2 * n * counts.sum():
+            return fitted
 
         # Maximisation: regress each month's log, less the level, on a constant and the weights.
         regressors = weights.copy()
@@ -121,4 +127,4 @@ def _fit_formulas(moments: np.ndarray, known: np.ndarray, n_patterns: int) -> np
         squares = ((errors @ moments) * errors).sum() + ((design @ doubt) * design).sum()
         effects, patterns = solved[:, 0], solved[:, 1:]
         noise = max(squares / cells.sum(), _MIN_NOISE)
-    return fitted
+    raise RuntimeError(f"The low-rank fit has not settled after {_MAX_EM_STEPS} steps")

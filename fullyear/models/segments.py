@@ -1,9 +1,11 @@
 """Seasonal segments: groups of outlets whose year has a similar shape, found by k-means."""
 
+import math
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,12 @@ from fullyear.workspace import materialize
 WHOLE_CLASS = -1
 
 _CLUSTER = ["product_class", "cluster_id"]
-_SEED_SAMPLE = 4000
-_SEED_RESTARTS = 8
-_MAX_ITERATIONS = 50
-_SETTLED_SHARE = 0.005
+_RESTARTS = 4
+_SERIES_PER_TASK = 200_000
+# A run has converged when no centre moves further than this; a month's mean is 1.
+_SETTLED_MOVE = 1e-7
+# Shapes are fitted at so many decimals, so that rounding cannot tell equal ones apart.
+_SHAPE_DECIMALS = 9
 
 
 class Clustering(NamedTuple):
@@ -37,36 +41,39 @@ class Clustering(NamedTuple):
     clusters: DataFrame
 
 
-def cluster_shapes(panel: DataFrame, n_clusters: int = 4, seed: int = 0) -> Clustering:
+def cluster_shapes(
+    panel: DataFrame, n_clusters: int = 4, seed: int = 0, max_passes: int = 2000
+) -> Clustering:
     """Cluster, class by class, the series that sold in every calendar month and no other period.
 
-    A series' shape is its monthly revenue over its mean, so its size plays no part. Starting
-    centres are the best of several k-means++ runs on a small hash sample. Lloyd iterations over all
-    series then run until hardly any series changes its group.
+    A series' shape is its monthly revenue over its mean, so its size plays no part. Every series
+    takes part in seeding (k-means||) and in every pass, and the best of several runs is kept.
+
+    Raises:
+        RuntimeError: If a run has not converged after `max_passes`.
     """
     shapes = materialize(
         calendar_year_series(panel)
         .where(F.array_min("revenues") > 0)
         .select(*SERIES, rescaled("revenues", MONTHS_PER_YEAR).alias("shape"))
     )
-    clusters = earlier = _starting_centres(shapes, n_clusters, seed)
-    for iteration in range(_MAX_ITERATIONS):
-        before = _assign(shapes, earlier).withColumnRenamed("cluster_id", "earlier_id")
-        members = _assign(before, clusters)
-        earlier, clusters = clusters, materialize(
-            members.groupBy(*_CLUSTER).agg(
-                F.count("*").alias("n_series"),
-                F.count_if(F.col("cluster_id") != F.col("earlier_id")).alias("n_moved"),
-                monthwise(F.avg, "shape").alias("mean_shape"),
-            )
+    centres = [
+        (product_class, cluster_id, centre)
+        for product_class, n_series in shapes.groupBy("product_class").count().collect()
+        for cluster_id, centre in enumerate(
+            _centres(_points(shapes, product_class, n_series), n_clusters, seed, max_passes)
         )
-        moved = clusters.groupBy("product_class").agg(F.sum("n_moved") / F.sum("n_series"))
-        if iteration > 0 and all(share <= _SETTLED_SHARE for _, share in moved.collect()):
-            break
-
+    ]
+    schema = "product_class string, cluster_id int, mean_shape array<double>"
+    members = materialize(_assign(shapes, panel.sparkSession.createDataFrame(centres, schema)))
+    clusters = materialize(
+        members.groupBy(*_CLUSTER).agg(
+            F.count("*").alias("n_series"), monthwise(F.avg, "shape").alias("mean_shape")
+        )
+    )
     distance = euclidean_distance("shape", "mean_shape").alias("distance")
     members = members.join(F.broadcast(clusters), _CLUSTER).select(*SERIES, "cluster_id", distance)
-    return Clustering(members, clusters.drop("n_moved"))
+    return Clustering(members, clusters)
 
 
 def segment_profile_estimates(
@@ -128,49 +135,29 @@ def _assign(shapes: DataFrame, clusters: DataFrame, partial_year: bool = False)
     )
 
 
-def _starting_centres(shapes: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    sizes = shapes.groupBy("product_class").count()
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "outlet_id"), "count") < _SEED_SAMPLE
+def _points(shapes: DataFrame, product_class: str, n_series: int) -> DataFrame:
+    """One class's shapes in an order that no setting changes, so that a seed fixes the result."""
+    rounded = F.transform("shape", lambda value: F.round(value, _SHAPE_DECIMALS))
     return materialize(
-        shapes.join(F.broadcast(sizes), "product_class")
-        .where(drawn)
-        .groupBy("product_class")
-        .applyInPandas(
-            lambda sample: _cluster_sample(sample, n_clusters, seed),
-            "product_class string, cluster_id int, mean_shape array<double>",
-        )
+        shapes.where(F.col("product_class") == product_class)
+        .repartition(math.ceil(n_series / _SERIES_PER_TASK) + 1, "outlet_id")
+        .sortWithinPartitions("outlet_id")
+        .select(array_to_vector(rounded).alias("features"))
     )
 
 
-def _cluster_sample(sample: pd.DataFrame, n_clusters: int, seed: int) -> pd.DataFrame:
-    points = np.stack(sample.sort_values("outlet_id")["shape"])
-    random = np.random.default_rng(seed)
-    runs = [_k_means(points, n_clusters, random) for _ in range(_SEED_RESTARTS)]
-    best = min(runs, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
-    return pd.DataFrame(
-        {
-            "product_class": sample["product_class"].iloc[0],
-            "cluster_id": range(len(best)),
-            "mean_shape": sorted(best.tolist()),
-        }
-    )
+def _centres(points: DataFrame, n_clusters: int, seed: int, max_passes: int) -> list[list[float]]:
+    distinct = points.distinct().take(n_clusters + 1)
+    if len(distinct) <= n_clusters:
+        return sorted(row.features.tolist() for row in distinct)
 
+    def run(restart: int) -> KMeansModel:
+        options = {"maxIter": max_passes, "tol": _SETTLED_MOVE, "seed": seed * _RESTARTS + restart}
+        model = KMeans(k=n_clusters, **options).fit(points)
+        if model.summary.numIter >= max_passes:
+            raise RuntimeError(f"The clusters have not settled after {max_passes} passes")
+        return model
 
-def _k_means(points: np.ndarray, n_clusters: int, random: np.random.Generator) -> np.ndarray:
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < n_clusters:
-        gaps = _squared_distances(points, centres).min(axis=1).round(12)
-        if not gaps.any():
-            break
-        centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
-    for _ in range(_MAX_ITERATIONS):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        means = np.stack([points[nearest == group].mean(axis=0) for group in np.unique(nearest)])
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2)
+    with ThreadPoolExecutor(_RESTARTS) as pool:
+        best = min(pool.map(run, range(_RESTARTS)), key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -21,7 +21,7 @@ from fullyear.plans import models
 from fullyear.plans import sql_fragments as sql
 from fullyear.plans.inputs import Inputs
 from fullyear.schemas import PROFILE_KEY, SERIES
-from fullyear.sources.tables import StoredTable
+from fullyear.sources.published import PublishedTable
 from tests import brute_force
 from tests.building import ALL_YEAR, panel_of, series
 from tests.comparing import assert_same_rows, keyed, rows_of, run_sql
@@ -153,16 +153,21 @@ def test_donor_estimates(spark, data_dir):
     assert_donors_are_near(result, brute_force.trading_revenues(data_dir), 1.25)
 
 
-@pytest.mark.parametrize(("tolerance", "cell_size"), [(1.0, 1), (1.25, 20)])
-def test_the_donor_search_keeps_its_tolerance_across_cells(
-    spark, medium_dir, monkeypatch, tolerance, cell_size
-):
-    monkeypatch.setattr(donors, "_TILE_SIDE", 8)
+def test_the_donor_search_is_exact_without_tolerance(spark, medium_dir):
     panel = Inputs(spark, medium_dir).panel("23")
-    result = donors.donor_outlet_estimates(panel, tolerance=tolerance, cell_size=cell_size)
-    assert_donors_are_near(
-        keyed(result, *SERIES), brute_force.trading_revenues(medium_dir), tolerance
-    )
+    result = donors.donor_outlet_estimates(panel, tolerance=1, leaf_size=3)
+    assert_donors_are_near(keyed(result, *SERIES), brute_force.trading_revenues(medium_dir), 1)
+
+
+def test_the_donor_search_keeps_its_tolerance_among_thousands(spark):
+    truth, gappy = two_kinds_of_outlet(2500, seed=3)
+    gappy[90:] = truth[90:]
+    known = {
+        (n, "E"): {m: round(v, 4) for m, v in zip(ALL_YEAR, row) if not math.isnan(v)}
+        for n, row in enumerate(gappy.tolist())
+    }
+    result = donors.donor_outlet_estimates(revenue_panel(spark, gappy))
+    assert_donors_are_near(keyed(result, *SERIES), known, 1.25)
 
 
 def test_a_class_without_donors_gets_nulls(spark):
@@ -175,7 +180,7 @@ def test_a_class_without_donors_gets_nulls(spark):
 def test_shape_clusters(spark, data_dir, tmp_path):
     members = keyed(models.seasonal_shape_clusters(spark, data_dir, output=str(tmp_path)), *SERIES)
     reported = keyed(
-        StoredTable(spark, tmp_path / "clusters").read(), "product_class", "cluster_id"
+        PublishedTable(spark, tmp_path / "clusters").read(), "product_class", "cluster_id"
     )
     shapes = {
         key: 12 * np.array([months[month] for month in ALL_YEAR]) / sum(months.values())
@@ -198,6 +203,25 @@ def test_shape_clusters(spark, data_dir, tmp_path):
             assert reported[product_class, group]["mean_shape"] == approx(means[group])
 
 
+def test_thousands_of_shapes_with_a_rare_one_and_outliers(spark):
+    revenues, _ = two_kinds_of_outlet(4500, seed=4)
+    revenues[:40] = 100 + 900 * (np.arange(12) == 3)
+    revenues[range(40, 52), range(12)] *= 100
+    members = keyed(cluster_shapes(revenue_panel(spark, revenues)).members, "outlet_id")
+    groups = np.array([members[n]["cluster_id"] for n in range(len(revenues))])
+    points = 12 * revenues / revenues.sum(axis=1, keepdims=True)
+    means = np.array([points[groups == group].mean(axis=0) for group in range(4)])
+    squares = ((points[:, None] - means) ** 2).sum(axis=2)
+    assert (squares.argmin(axis=1) == groups).all()
+    assert squares.min(axis=1).sum() < 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert 40 <= (groups == groups[0]).sum() < 45
+
+
+def test_clusters_that_have_not_settled_are_refused(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_shapes(revenue_panel(spark, two_kinds_of_outlet(50, seed=5)[0]), max_passes=1)
+
+
 def test_equal_shapes_of_any_size_form_one_cluster(spark):
     panel = revenue_panel(spark, np.outer([1, 3, 7, 1000], np.arange(1.0, 13)))
     assert {row["cluster_id"] for row in rows_of(cluster_shapes(panel).members)} == {0}
