@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fullyear.analysis.duplicates import copied_files, linked_outlet_ids
+from fullyear.analysis.duplicates import BASKET, TRIPLE, copies_among, is_whole_triple, outlet_roots
 from fullyear.functions.arithmetic import sum_or_zero, total
+from fullyear.functions.fingerprints import (
+    bag_fingerprint,
+    merged_bags,
+    merged_outlines,
+    set_outline,
+)
+from fullyear.functions.text import source_matches
+from fullyear.operators.catalog import catalog_listings
 from fullyear.operators.estimates import ESTIMATES, OBSERVED, estimate
 from fullyear.operators.joins import join_lookup
-from fullyear.operators.lines import counted_lines, period_sales
+from fullyear.operators.lines import join_by_code, kept_lines, period_sales
 from fullyear.operators.panel import consolidate, line_sums, union_batches
-from fullyear.schemas import PANEL_KEY, PANEL_VALUES, PERIOD
+from fullyear.schemas import MEASURES, PANEL_VALUES, PERIOD
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.workspace import materialize
 
@@ -21,38 +29,69 @@ def repaired_panels(
 ) -> dict[str, DataFrame]:
     """A year's panel after each of the `REPAIRS`, every one on top of those before it.
 
-    Copied files are left out; a product counts once per class however often it is listed; and the
-    ids of a renumbered outlet become its smallest. A month that was reported under several of
-    these ids counts once, with the largest revenue reported.
+    Copied files are left out. A sale counts once, in the class in which its product is listed most
+    often, or in the first of those by name. The ids of a renumbered outlet become its smallest, and
+    a month that was reported under several of them counts once, with the largest revenue reported.
+
+    The lines are scanned twice: for all sums and fingerprints, and for the few suspect baskets.
     """
-    copies = copied_files(lines.where(F.col("file_name").startswith(year)), settings)
-    marked = join_lookup(
-        counted_lines(period_sales(lines, settings, [year]), catalog, settings),
-        copies.select("file_name", F.lit(True).alias("is_copy")),
-        ["file_name"],
-        "left",
+    sales = period_sales(lines, settings, [year])
+    parts = materialize(_summed_parts(sales, catalog, settings))
+    files = parts.groupBy("file_name", *PERIOD).agg(
+        merged_bags("as_written").alias("fingerprint"), F.min("received_at").alias("received_at")
+    )
+    copies = copies_among(files).select("file_name", F.lit(True).alias("is_copy"))
+    outlines = (
+        parts.where(F.col("is_kept") & F.col("is_basket"))
+        .groupBy(*BASKET)
+        .agg(merged_outlines("outline").alias("fingerprint"), F.sum("n_lines").alias("n_lines"))
     )
-    sums = materialize(
-        marked.groupBy(*PANEL_KEY, "is_copy", "n_listings").agg(*line_sums(F.lit(1)))
+    roots = outlet_roots(kept_lines(sales, settings), outlines)
+
+    counted = (
+        join_lookup(parts.where("is_kept"), copies, ["file_name"], "left")
+        .select("*", F.posexplode("listings").alias("preference", "listing"))
+        .select("*", "listing.*")
     )
-    originals = sums.where(F.isnull("is_copy"))
+    originals = counted.where(F.isnull("is_copy"))
     per_listing = {name: F.col(name) * F.col("n_listings") for name in PANEL_VALUES}
-    listed_once = consolidate(originals)
-    groups = linked_outlet_ids(period_sales(lines, settings, [year]), year, settings)
+    counted_once = consolidate(originals.where(F.col("preference") == 0))
     panels = (
-        consolidate(sums.withColumns(per_listing)),
+        consolidate(counted.withColumns(per_listing)),
         consolidate(originals.withColumns(per_listing)),
-        listed_once,
-        _merge_outlets(listed_once, groups),
+        counted_once,
+        _merge_outlets(counted_once, roots),
     )
     return dict(zip(REPAIRS, panels))
 
 
-def _merge_outlets(panel: DataFrame, groups: DataFrame) -> DataFrame:
+def _summed_parts(sales: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:
+    """Sums and fingerprints of the lines of each file and outlet that all repairs treat alike."""
+    listing = F.struct(-F.col("n_listings"), "product_class", "n_listings")
+    products = (
+        catalog_listings(catalog, settings)
+        .groupBy("product_code")
+        .agg(F.sort_array(F.collect_list(listing)).alias("listings"))
+    )
+    is_kept = source_matches(settings.source_pattern) & F.isnotnull("outlet_id")
+    kinds = (is_kept.alias("is_kept"), is_whole_triple().alias("is_basket"), "listings")
+    return (
+        join_by_code(sales.withColumn("written_code", F.col("product_code")), products, "left")
+        .groupBy("file_name", *BASKET, *kinds)
+        .agg(
+            *line_sums(F.lit(1)),
+            F.min("received_at").alias("received_at"),
+            bag_fingerprint("outlet_id", "written_code", "source", *MEASURES).alias("as_written"),
+            set_outline(*TRIPLE).alias("outline"),
+        )
+    )
+
+
+def _merge_outlets(panel: DataFrame, roots: DataFrame) -> DataFrame:
     fullest = F.max(F.struct("revenue", "units", "n_lines"))
     return (
-        panel.join(groups, "outlet_id")
-        .groupBy(F.col("group_id").alias("outlet_id"), "product_class", *PERIOD)
+        join_lookup(panel, roots, ["outlet_id"], "left")
+        .groupBy(F.coalesce("root", "outlet_id").alias("outlet_id"), "product_class", *PERIOD)
         .agg(*(fullest[name].alias(name) for name in PANEL_VALUES))
     )
 

@@ -17,9 +17,11 @@ from fullyear.schemas import LINE_FIELDS, MEASURES, PERIOD
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.workspace import materialize
 
+BASKET = ("outlet_id", *PERIOD)
+TRIPLE = ("product_code", *MEASURES)
+MIN_BASKET = 5
+
 _CONTENT = (*PERIOD, "fingerprint")
-_BASKET = ("outlet_id", *PERIOD)
-_TRIPLE = ("product_code", *MEASURES)
 
 
 def copied_files(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -34,17 +36,22 @@ def copied_files(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             total("revenue").alias("revenue"),
         )
     )
-    files = materialize(cast_period(stamp_period(files)))
+    copies = copies_among(cast_period(stamp_period(files)))
+    return copies.select("file_name", "original_name", "n_lines", "revenue")
+
+
+def copies_among(files: DataFrame) -> DataFrame:
+    """The files with the period and `fingerprint` of an earlier one, and its `original_name`."""
     earliest = F.min(F.struct("received_at", "file_name"))["file_name"]
     return (
-        _with_first_equal(files, earliest)
+        _with_first_equal(materialize(files), earliest)
         .where(F.col("file_name") != F.col("first"))
-        .select("file_name", F.col("first").alias("original_name"), "n_lines", "revenue")
+        .withColumnRenamed("first", "original_name")
     )
 
 
 def linked_outlet_ids(
-    sales: DataFrame, year: str, settings: Settings = DEFAULTS, min_basket: int = 5
+    sales: DataFrame, year: str, settings: Settings = DEFAULTS, min_basket: int = MIN_BASKET
 ) -> DataFrame:
     """Group the ids of renumbered outlets, which report their handover month under both ids.
 
@@ -52,15 +59,13 @@ def linked_outlet_ids(
     (code, units, revenue) triples; links are transitive. Every outlet gets its group's smallest
     id, its size, and the months of `year` that the group covers together.
     """
-    kept = kept_lines(sales, settings).select(*_BASKET, *_TRIPLE)
-    is_whole = F.isnotnull("product_code") & F.isnotnull("units") & F.isnotnull("revenue")
+    kept = kept_lines(sales, settings).select(*BASKET, *TRIPLE)
     months = materialize(
         normalize_codes(kept)
-        .groupBy(*_BASKET, is_whole.alias("is_basket"))
-        .agg(set_outline(*_TRIPLE).alias("fingerprint"), F.count("*").alias("n_lines"))
+        .groupBy(*BASKET, is_whole_triple().alias("is_basket"))
+        .agg(set_outline(*TRIPLE).alias("fingerprint"), F.count("*").alias("n_lines"))
     )
-    links = _links(kept.where(is_whole), months.where("is_basket"), min_basket)
-    roots = connected_components(links).withColumnRenamed("node", "outlet_id")
+    roots = outlet_roots(kept, months.where("is_basket"), min_basket)
 
     outlets = materialize(
         months.groupBy("outlet_id")
@@ -81,20 +86,31 @@ def linked_outlet_ids(
     )
 
 
-def _links(lines: DataFrame, outlines: DataFrame, min_basket: int) -> DataFrame:
-    """Only the few baskets that share an outline are made distinct and compared in full."""
+def is_whole_triple() -> Column:
+    """Whether a line has all the values by which baskets are compared."""
+    return F.isnotnull("product_code") & F.isnotnull("units") & F.isnotnull("revenue")
+
+
+def outlet_roots(kept: DataFrame, outlines: DataFrame, min_basket: int = MIN_BASKET) -> DataFrame:
+    """Each `outlet_id` that is linked to a smaller one, with the smallest of its group as `root`.
+
+    `outlines` has the `n_lines` and, as `fingerprint`, the `set_outline` of each basket. Only the
+    few baskets that share an outline are taken from the `kept` lines and compared in full.
+    """
     possible = outlines.where(F.col("n_lines") >= min_basket)
-    suspects = _with_first_equal(possible, F.min("outlet_id")).select(*_BASKET)
+    suspects = _with_first_equal(possible, F.min("outlet_id")).select(*BASKET)
+    lines = kept.where(is_whole_triple()).select(*BASKET, *TRIPLE)
     baskets = materialize(
-        normalize_codes(join_lookup(lines, suspects, _BASKET, "semi"))
+        normalize_codes(join_lookup(lines, suspects, BASKET, "semi"))
         .distinct()
-        .groupBy(*_BASKET)
-        .agg(bag_fingerprint(*_TRIPLE).alias("fingerprint"))
+        .groupBy(*BASKET)
+        .agg(bag_fingerprint(*TRIPLE).alias("fingerprint"))
         .where(F.col("fingerprint.n_rows") >= min_basket)
     )
-    return _with_first_equal(baskets, F.min("outlet_id")).select(
+    links = _with_first_equal(baskets, F.min("outlet_id")).select(
         F.col("outlet_id").alias("node"), F.col("first").alias("root")
     )
+    return connected_components(links).withColumnRenamed("node", "outlet_id")
 
 
 def _with_first_equal(rows: DataFrame, first: Column) -> DataFrame:

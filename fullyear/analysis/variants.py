@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import measure_totals, ratio, sum_or_zero, total
 from fullyear.functions.periods import MONTHS_PER_YEAR, period_label
-from fullyear.operators.estimates import ESTIMATES, Estimation, annual_estimates, attach_profile
+from fullyear.operators.estimates import (
+    ESTIMATES,
+    Estimation,
+    annual_estimates,
+    attach_profile,
+    estimate,
+)
 from fullyear.operators.joins import join_lookup, spread_before_copying
 from fullyear.operators.lines import counted_lines, product_lines
 from fullyear.operators.ordering import largest_group
@@ -20,7 +26,7 @@ from fullyear.operators.series import (
     conditional_indices,
     drop_missing_indices,
 )
-from fullyear.schemas import MEASURE_TYPE, MEASURES, PROFILE_KEY, SERIES
+from fullyear.schemas import MEASURE_TYPE, MEASURES, PANEL_KEY, PROFILE_KEY, SERIES
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.workspace import materialize
 
@@ -108,16 +114,21 @@ def product_seasonal_profiles(sales: DataFrame, settings: Settings = DEFAULTS) -
     )
 
 
-def product_annual_estimates(sales: DataFrame, catalog: DataFrame, run: Estimation) -> DataFrame:
-    """Break the estimates that `run` made from these sales down to products.
+def product_annual_estimates(
+    sales: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Break the estimates of one year's sales down to products, in a single scan of the sales.
 
     A product that is unsold in a reported month is a true zero, so it takes its series' weight.
     """
-    sold = materialize(
-        counted_lines(sales, catalog, run.settings)
-        .groupBy(*SERIES, "product_code")
+    grains = [PANEL_KEY, (*SERIES, "product_code")]
+    sums = materialize(
+        counted_lines(sales, catalog, settings)
+        .groupingSets(list(map(list, grains)), *PANEL_KEY, "product_code")
         .agg(*line_sums(F.col("n_listings")))
     )
+    sold = sums.where(F.isnotnull("product_code"))
+    run = estimate(sums.where(F.isnull("product_code")).drop("product_code"), settings)
     weights = run.estimates.select(
         *SERIES,
         *(
@@ -125,7 +136,7 @@ def product_annual_estimates(sales: DataFrame, catalog: DataFrame, run: Estimati
             for m in MEASURES
         ),
     )
-    scaled = {m: ratio(m, f"{m}_weight", run.settings.season_length) for m in MEASURES}
+    scaled = {m: ratio(m, f"{m}_weight", settings.season_length) for m in MEASURES}
     return (
         join_lookup(sold, weights, SERIES)
         .groupBy("product_class", "product_code")

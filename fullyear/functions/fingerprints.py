@@ -1,11 +1,15 @@
 """Order-independent fingerprints, to compare groups of rows without bringing them together."""
 
 from collections.abc import Sequence
+from itertools import cycle
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _HASH_SEEDS = (1, 2)
+_EXTREMES = (F.min, F.max)
+_BAG_FIELDS = ("n_rows", *(f"sum_{seed}" for seed in _HASH_SEEDS))
+_OUTLINE_FIELDS = tuple(f"{end}_{seed}" for seed in _HASH_SEEDS for end in ("low", "high"))
 
 
 def bag_fingerprint(*columns: str) -> Column:
@@ -16,7 +20,12 @@ def bag_fingerprint(*columns: str) -> Column:
     agree only if both sums collide.
     """
     sums = [F.sum(row_hash.cast("decimal(20,0)")) for row_hash in _row_hashes(columns)]
-    return F.struct(F.count("*").alias("n_rows"), *sums)
+    return _named([F.count("*"), *sums], _BAG_FIELDS)
+
+
+def merged_bags(fingerprint: str) -> Column:
+    """Aggregate the `bag_fingerprint`s of the parts of a group into that of the whole."""
+    return _named([F.sum(F.col(fingerprint)[name]) for name in _BAG_FIELDS], _BAG_FIELDS)
 
 
 def set_outline(*columns: str) -> Column:
@@ -25,8 +34,18 @@ def set_outline(*columns: str) -> Column:
     It holds the extremes of the row hashes, which repeats do not change. So it finds the groups
     that may be equal as sets without first shuffling all rows to make them distinct.
     """
-    hashes = _row_hashes(columns)
-    return F.struct(*(extreme(row_hash) for row_hash in hashes for extreme in (F.min, F.max)))
+    extremes = [extreme(row_hash) for row_hash in _row_hashes(columns) for extreme in _EXTREMES]
+    return _named(extremes, _OUTLINE_FIELDS)
+
+
+def merged_outlines(outline: str) -> Column:
+    """Aggregate the `set_outline`s of the parts of a group into that of the whole."""
+    fields = zip(_OUTLINE_FIELDS, cycle(_EXTREMES))
+    return _named([extreme(F.col(outline)[name]) for name, extreme in fields], _OUTLINE_FIELDS)
+
+
+def _named(values: Sequence[Column], names: Sequence[str]) -> Column:
+    return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
 
 
 def _row_hashes(columns: Sequence[str]) -> list[Column]:

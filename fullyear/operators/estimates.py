@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import ratio, sum_or_zero, total
@@ -96,17 +96,18 @@ def sort_by_outlet(rows: DataFrame) -> DataFrame:
     return rows.orderBy(*SERIES)
 
 
-def reattach_measures(weighted: DataFrame, panel: DataFrame, match_year: bool = True) -> DataFrame:
-    """Bring the panel's measures and series lengths back to rows with indices and coverage.
+def reattach_measures(weighted: DataFrame, match_year: bool = True) -> DataFrame:
+    """Pair each panel row that has indices and coverage with the measures of its month.
 
     With `match_year=False` this reproduces the legacy weighted panel, which matched months without
     their year: a month seen in k years gives k * k rows, so its sales count k times. That mode is
-    for reconciling old multi-year results, where k is the number of years compared.
+    for reconciling old multi-year results, where k is the number of years compared. The pairing
+    reuses the partitioning by outlet that the coverage needed.
     """
     key = list(PANEL_KEY) if match_year else [*SERIES, "month"]
-    measures = attach_series_months(panel).select(*key, *MEASURES, "series_months")
+    same_month = F.collect_list(F.struct(*MEASURES)).over(Window.partitionBy(*key))
     return (
-        weighted.select(*key, *INDICES, "outlet_months")
-        .join(measures, key, "left")
-        .select(*key, *MEASURES, "series_months", *INDICES, "outlet_months")
+        attach_series_months(weighted)
+        .withColumn("same_month", same_month)
+        .select(*key, F.inline("same_month"), "series_months", *INDICES, "outlet_months")
     )

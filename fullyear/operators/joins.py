@@ -1,6 +1,7 @@
 """Joining a large table to a lookup table when single keys may hold much of the data."""
 
 import re
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,17 @@ _HOT_KEYS = 1000
 _MAX_SALTS = 4096
 _STREAM_SALTS = 32
 
+_known_small: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
+
+def known_small(lookup: DataFrame) -> DataFrame:
+    """Vouch that a table is small at any scale, so `join_lookup` need not store and measure it.
+
+    A profile of the classes in the settings is such a table: it has a row per class and month.
+    """
+    _known_small.add(lookup)
+    return lookup
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -23,10 +35,11 @@ def join_lookup(
     The lookup is computed and measured first. It is broadcast if it fits
     `spark.fullyear.broadcastBytes`; otherwise both sides are shuffled, with hot keys salted.
     """
-    lookup = materialize(lookup)
-    if size_of(lookup).n_bytes <= BROADCAST_BYTES.of(lookup.sparkSession):
-        return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how)
+    if lookup not in _known_small:
+        lookup = materialize(lookup)
+        if size_of(lookup).n_bytes > BROADCAST_BYTES.of(lookup.sparkSession):
+            return salted_join(facts, lookup, on, how)
+    return facts.join(F.broadcast(lookup), list(on), how)
 
 
 def salted_join(

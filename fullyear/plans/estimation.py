@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from fullyear.jobs.publishing import write_estimates
 from fullyear.operators import catalog, estimates, panel, profile, series, tallies
+from fullyear.operators.joins import known_small
 from fullyear.plans import sql_fragments as sql
 from fullyear.plans.inputs import CLOSED_YEAR, PREVIOUS_YEAR, Inputs, output_folder
 from fullyear.schemas import PANEL_KEY, PANEL_VALUES, SERIES
 from fullyear.settings import DEFAULTS, Settings
-from fullyear.sources.tables import StoredTable
+from fullyear.sources.published import PublishedTable
 from fullyear.workspace import materialize
 
 
@@ -38,8 +39,10 @@ def annual_estimates(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish each outlet's full-year units and revenue per class, from the months it reported."""
-    run = Inputs(spark, data_dir, settings).estimation(year)
-    return write_estimates(run.estimates, f"{output_folder(spark, output)}/estimates")
+    rows = materialize(Inputs(spark, data_dir, settings).panel(year))
+    learned = known_small(profile.seasonal_profile(rows, settings))
+    result = estimates.annual_estimates(rows, learned, settings)
+    return write_estimates(result, f"{output_folder(spark, output)}/estimates")
 
 
 ANNUAL_ESTIMATES_SQL = f"""{sql.WITH_ESTIMATES}
@@ -60,7 +63,7 @@ def ingest_funnel(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store how many of each file's lines were read, passed the filter and matched the catalog."""
     inputs = Inputs(spark, data_dir)
     funnel = tallies.ingest_funnel(inputs.sales(), inputs.catalog())
-    return StoredTable(spark, f"{output_folder(spark, output)}/funnel").publish(funnel)
+    return PublishedTable(spark, f"{output_folder(spark, output)}/funnel").publish(funnel)
 
 
 INGEST_FUNNEL_SQL = f"""{sql.WITH_PANEL},
@@ -123,7 +126,7 @@ FROM paired GROUP BY ALL"""
 def replace_with_median(spark: SparkSession, data_dir: str, year: str = CLOSED_YEAR) -> DataFrame:
     """Every panel row of the year with its class's median indices beside its own."""
     indexed = series.conditional_indices(materialize(Inputs(spark, data_dir).panel(year)))
-    attached = profile.attach_medians(indexed, profile.median_indices(indexed))
+    attached = profile.attach_medians(indexed, known_small(profile.median_indices(indexed)))
     return profile.replace_with_median(attached).select(
         *SERIES, "month", "series_months", "units_own", "revenue_own", *series.INDICES
     )
@@ -169,9 +172,9 @@ def reattach_measures(
 ) -> DataFrame:
     """The legacy weighted panel of two years, which matched months without their year."""
     two_years = materialize(Inputs(spark, data_dir).panel(previous_year, year))
-    learned = profile.seasonal_profile(two_years.where(F.col("year") == year))
+    learned = known_small(profile.seasonal_profile(two_years.where(F.col("year") == year)))
     weighted = series.outlet_coverage_window(estimates.attach_profile(two_years, learned))
-    return estimates.reattach_measures(weighted, two_years, match_year=False)
+    return estimates.reattach_measures(weighted, match_year=False)
 
 
 REATTACH_MEASURES_SQL = f"""{sql.WITH_ESTIMATES},

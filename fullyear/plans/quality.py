@@ -161,7 +161,9 @@ def cleaned_annual_estimates(
 _WITH_REPAIRS = f"""{sql.WITH_PANEL},
 {sql.outlet_groups_of("(SELECT * FROM kept WHERE year = '23')")},
 originals AS (SELECT * FROM sales ANTI JOIN ({COPIED_FILES_SQL}) USING (file_name)),
-single AS (SELECT DISTINCT product_code, product_class FROM listed),
+single AS (
+    SELECT product_code, product_class FROM listed GROUP BY product_code, product_class
+    QUALIFY 1 = row_number() OVER (PARTITION BY product_code ORDER BY -count(*), product_class)),
 listed_once AS {sql.panel_of("originals", "single")},
 steps AS (
     SELECT 0 AS span, * FROM panel

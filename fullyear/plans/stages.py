@@ -7,13 +7,7 @@ from fullyear.jobs import publishing
 from fullyear.operators import catalog, estimates, lines, panel, profile, series
 from fullyear.plans import estimation
 from fullyear.plans import sql_fragments as sql
-from fullyear.plans.inputs import (
-    CLOSED_YEAR,
-    FIRST_PUBLICATION,
-    PREVIOUS_YEAR,
-    Inputs,
-    output_folder,
-)
+from fullyear.plans.inputs import CLOSED_YEAR, FIRST_PUBLICATION, Inputs, output_folder
 from fullyear.schemas import SALES_FILE_HEADER
 from fullyear.workspace import materialize
 
@@ -271,7 +265,7 @@ KEEP_OBSERVED_SQL = f"{sql.WITH_ESTIMATES} SELECT * EXCLUDE (span) FROM estimate
 
 
 def project_columns(spark: SparkSession, data_dir: str, year: str = CLOSED_YEAR) -> DataFrame:
-    """The bare estimates under the column names of a sales file, to be sent to collectors."""
+    """The bare estimates, with outlet and measures under the names that collectors use."""
     header_of = {name: header for header, name in SALES_FILE_HEADER.items()}
     columns = ["outlet_id", "product_class", *estimates.ESTIMATES]
     renames = {name: header_of.get(name.removesuffix("_estimate"), name) for name in columns}
@@ -284,13 +278,11 @@ FROM estimates"""
 
 
 def write_estimates(
-    spark: SparkSession, data_dir: str, year: str = PREVIOUS_YEAR, output: str | None = None
+    spark: SparkSession, data_dir: str, year: str = CLOSED_YEAR, output: str | None = None
 ) -> DataFrame:
-    """Publish the last stage's table for a year, by default the one before the closed year."""
+    """Publish the last stage's table, in place of any earlier one."""
     path = f"{output_folder(spark, output)}/estimates"
     return publishing.write_estimates(keep_observed(spark, data_dir, year), path)
 
 
-WRITE_ESTIMATES_SQL = f"""{sql.WITH_PANEL},
-{sql.estimation_of("SELECT *, year AS span FROM panel WHERE year = '22'")}
-SELECT * EXCLUDE (span) FROM estimates"""
+WRITE_ESTIMATES_SQL = KEEP_OBSERVED_SQL

@@ -112,9 +112,7 @@ def product_annual_estimates(
 ) -> DataFrame:
     """Each product's estimated full-year market."""
     inputs = Inputs(spark, data_dir)
-    return variants.product_annual_estimates(
-        inputs.sales(year), inputs.catalog(), inputs.estimation(year)
-    )
+    return variants.product_annual_estimates(inputs.sales(year), inputs.catalog())
 
 
 PRODUCT_ANNUAL_ESTIMATES_SQL = f"""{sql.WITH_ESTIMATES}

@@ -88,7 +88,7 @@ def test_a_month_under_two_years(spark, match_year, expected):
     repeated = series(7, "E", range(3, 13), 9) + series(7, "E", [3], 18, year="24")
     run = estimate(panel_of(spark, *BY_HAND, repeated))
     weighted = outlet_coverage_window(attach_profile(run.panel, run.profile))
-    summary = series_summary(reattach_measures(weighted, run.panel, match_year))
+    summary = series_summary(reattach_measures(weighted, match_year))
     row = keyed(annualize(summary), *SERIES)[7, "E"]
     assert (row["units"], row["units_weight"], row["units_estimate"]) == approx(expected)
     assert units(keyed(run.estimates, *SERIES)[7, "E"]) == approx((10, 108, 10.8, 120))
