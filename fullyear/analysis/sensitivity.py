@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import clamp, measure_totals, ratio, sum_or_zero, total
-from fullyear.functions.periods import MONTHS_PER_YEAR, is_calendar_month, running_month, utc_date
+from fullyear.functions.periods import (
+    MONTHS_PER_YEAR,
+    is_calendar_month,
+    running_month,
+    running_month_at,
+)
 from fullyear.functions.vectors import by_month, vector_sum
 from fullyear.operators.estimates import Estimation, estimate, weigh_series
 from fullyear.operators.joins import join_lookup, spread_before_copying
@@ -98,8 +103,7 @@ def estimate_vintages(
     the estimate from all lines, which tells how long publishing should wait for late files.
     """
     final = max_wait + 1
-    arrival = utc_date("received_at")
-    arrival_month = running_month(F.year(arrival) - 2000, F.month(arrival))
+    arrival_month = running_month_at("received_at")
     waited = clamp(arrival_month - running_month("year", F.lit(MONTHS_PER_YEAR)), 1, final)
     shares = monthly_sales(counted.withColumn("needed_wait", waited), by=["needed_wait"])
     vintages = (

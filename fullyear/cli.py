@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fullyear.jobs import deliveries, file_loads
+from fullyear.jobs import deliveries, file_loads, repairs
 from fullyear.plans.index import QUERIES
 from fullyear.session import build_session
 from fullyear.settings import DEFAULTS, Settings
@@ -84,6 +84,12 @@ def _salvage(options: Namespace) -> None:
     _show(deliveries.quarantine_bad_records(*job), options)
 
 
+def _repair(options: Namespace) -> None:
+    """Rewrite some deliveries as files that load, as far as their faults are mechanical."""
+    job = (_session(options), options.deliveries, options.output, _settings(options))
+    _show(repairs.repair_sales_files(*job), options)
+
+
 def _query(options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     query = QUERIES[options.name]
@@ -130,6 +136,7 @@ def _parser() -> ArgumentParser:
     add(_validate, "deliveries")
     add(_load, "deliveries", "output")
     add(_salvage, "deliveries", "output")
+    add(_repair, "deliveries", "output")
     query = add(_query, "data", rules=False)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see 'fullyear queries'")
     query.add_argument("--year", metavar="YY", help="the year label, for queries on one year")

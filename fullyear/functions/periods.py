@@ -72,6 +72,12 @@ def period_end(year: Column | str = "year", month: Column | str = "month") -> Co
     return F.timestamp_seconds(days * SECONDS_PER_DAY)
 
 
+def running_month_at(instant: Column | str) -> Column:
+    """The `running_month` in which an instant lies in UTC, with 2000 as year 00."""
+    day = utc_date(instant)
+    return running_month(F.year(day) - 2000, F.month(day))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The date of an instant in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fullyear.jobs import deliveries, file_loads
+from fullyear.jobs import deliveries, file_loads, repairs
 from fullyear.operators.panel import panel_as_of
 from fullyear.plans import sql_fragments as sql
 from fullyear.plans.inputs import Inputs, output_folder
@@ -84,6 +84,12 @@ def quarantine_bad_records(
     return deliveries.quarantine_bad_records(spark, folder, output_folder(spark, output))
 
 
+def repair_sales_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the first deliveries as files that load, as far as their faults are mechanical."""
+    folder = Inputs(spark, data_dir).folder("trial_files")
+    return repairs.repair_sales_files(spark, folder, output_folder(spark, output))
+
+
 def panel_as_of_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with each line classified by the catalog release in force when it arrived."""
     inputs = Inputs(spark, data_dir)

@@ -31,6 +31,28 @@ BACKFILL_YEARLY_ESTIMATES_SQL = f"""{sql.WITH_PANEL},
 SELECT span AS year, * EXCLUDE (span) FROM estimates"""
 
 
+def publish_checked_estimates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish year after year to one place, keeping the last good result when a check fails."""
+    path = f"{output_folder(spark, output)}/estimates"
+    return publishing.publish_year_after_year(Inputs(spark, data_dir).panel(), path)
+
+
+PUBLISH_CHECKED_ESTIMATES_SQL = f"""{sql.WITH_PANEL},
+{sql.estimation_of("SELECT *, year AS span FROM panel")},
+runs AS (
+    SELECT span AS year, count(*) AS n_series, sum(revenue_observed) AS observed,
+        sum(revenue_estimate) AS estimated, count(DISTINCT product_class)
+            = count(DISTINCT product_class) FILTER (revenue_estimate IS NOT NULL) AS accepted
+    FROM estimates GROUP BY span),
+history AS (SELECT *, max(year) FILTER (accepted) OVER (ORDER BY year) AS shown FROM runs)
+SELECT h.year, h.accepted, h.n_series, h.shown AS published_year,
+    coalesce(r.n_series, 0) AS n_published, coalesce(r.observed, 0) AS revenue_observed,
+    coalesce(r.estimated, 0) AS revenue_estimate
+FROM history h LEFT JOIN runs r ON r.year = h.shown"""
+
+
 def merge_late_files(
     spark: SparkSession,
     data_dir: str,

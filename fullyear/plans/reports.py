@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fullyear.analysis import market, trends
+from fullyear.analysis import market, nowcast, prices, trends
 from fullyear.operators.profile import seasonal_profile
 from fullyear.plans import sql_fragments as sql
 from fullyear.plans.inputs import CLOSED_YEAR, PREVIOUS_YEAR, Inputs, output_folder
-from fullyear.sources.tables import StoredTable
+from fullyear.sources.published import PublishedTable
 from fullyear.workspace import materialize
 
 
@@ -30,7 +30,7 @@ FROM estimates e GROUP BY ROLLUP (e.product_class)"""
 def sales_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store sales and reporting outlets by class, year and month, with all subtotals."""
     cube = market.sales_cube(Inputs(spark, data_dir).panel())
-    return StoredTable(spark, f"{output_folder(spark, output)}/cube").publish(cube)
+    return PublishedTable(spark, f"{output_folder(spark, output)}/cube").publish(cube)
 
 
 SALES_CUBE_SQL = f"""{sql.WITH_PANEL}
@@ -73,7 +73,7 @@ def deseasonalized_panel(
     """Store one year's profile, and divide the whole history by the stored copy."""
     panel = materialize(Inputs(spark, data_dir).panel())
     profile = seasonal_profile(panel.where(F.col("year") == year))
-    stored = StoredTable(spark, f"{output_folder(spark, output)}/profile").publish(profile)
+    stored = PublishedTable(spark, f"{output_folder(spark, output)}/profile").publish(profile)
     return trends.deseasonalize(panel, stored)
 
 
@@ -150,3 +150,59 @@ SELECT product_class, month, b.units_index AS units_before, a.units_index AS uni
     a.revenue_index / nullif(b.revenue_index, 0) AS revenue_ratio
 FROM (SELECT * FROM profile WHERE span = '22') b
 FULL JOIN (SELECT * FROM profile WHERE span = '23') a USING (product_class, month)"""
+
+
+def late_sales_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's revenue will total once its late files have arrived."""
+    return nowcast.late_sales_nowcast(Inputs(spark, data_dir).counted_lines())
+
+
+LATE_SALES_NOWCAST_SQL = f"""{sql.WITH_PANEL},
+dated AS (
+    SELECT product_class, coalesce(revenue, 0) AS revenue, {sql.RUNNING_MONTH} AS sold,
+        date_diff('month', DATE '2000-01-01', make_timestamp(epoch_us(received_at))) AS arrived
+    FROM counted WHERE {sql.ON_CALENDAR}),
+timed AS (
+    SELECT *, greatest(arrived - sold, 1) AS delay, greatest(max(arrived) OVER () - sold, 1) AS age
+    FROM dated),
+growth AS (
+    SELECT product_class, step, sum(revenue) FILTER (delay < step) AS earlier,
+        sum(revenue) FILTER (delay <= step) AS later
+    FROM (SELECT *, unnest(range(2, age + 1)) AS step FROM timed) GROUP BY ALL),
+periods AS (
+    SELECT product_class, sold, age, sum(revenue) AS revenue_received FROM timed GROUP BY ALL)
+SELECT p.product_class, {sql.period_label("sold")} AS period, age, revenue_received,
+    coalesce(product(later::DOUBLE / earlier::DOUBLE), 1) AS completion_factor,
+    revenue_received * completion_factor AS revenue_expected
+FROM periods p LEFT JOIN growth g
+    ON g.product_class = p.product_class AND step > age AND earlier > 0 AND later > 0
+GROUP BY p.product_class, sold, age, revenue_received"""
+
+
+def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class's monthly price level from the same products in the same outlets."""
+    return prices.matched_price_index(Inputs(spark, data_dir).counted_lines())
+
+
+MATCHED_PRICE_INDEX_SQL = f"""{sql.WITH_PANEL},
+items AS (
+    SELECT product_class, outlet_id, product_code, {sql.RUNNING_MONTH} AS sold, {sql.MEASURE_SUMS}
+    FROM counted WHERE {sql.ON_CALENDAR} GROUP BY ALL),
+priced AS (
+    SELECT *, revenue::DOUBLE / units::DOUBLE AS price FROM items WHERE least(units, revenue) > 0),
+changes AS (
+    SELECT product_class, a.sold AS s, b.sold AS t, ln(b.price / a.price) AS change,
+        (a.revenue / sum(a.revenue) OVER pair + b.revenue / sum(b.revenue) OVER pair) / 2 AS weight
+    FROM priced a JOIN priced b USING (product_class, outlet_id, product_code)
+    WINDOW pair AS (PARTITION BY product_class, a.sold, b.sold)),
+links AS (SELECT product_class, s, t, sum(weight * change) AS change FROM changes GROUP BY ALL),
+levels AS (
+    SELECT product_class, b.t AS sold, 100 * exp(avg(a.change + b.change)) AS price_index
+    FROM (FROM links QUALIFY s = min(s) OVER (PARTITION BY product_class)) a
+    JOIN links b USING (product_class) WHERE a.t = b.s GROUP BY ALL),
+months AS (
+    SELECT product_class, sold, count(*) AS n_items, sum(revenue) AS revenue
+    FROM priced GROUP BY ALL)
+SELECT product_class, {sql.period_label("sold")} AS period, n_items, revenue, price_index,
+    100 * revenue::DOUBLE / price_index AS revenue_real
+FROM months LEFT JOIN levels USING (product_class, sold)"""
