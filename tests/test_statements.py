@@ -1,6 +1,7 @@
-"""Every query that has a SQL statement returns what DuckDB computes from it."""
+"""Every query has its promised columns, and returns what DuckDB computes from its statement."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -10,8 +11,13 @@ from tests.building import LOW_LIMITS
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import write_odd_tables
 
+# The columns and types on which the users of each query rely.
+LAYOUTS = dict(
+    line.split(": ") for line in Path(__file__).with_name("layouts.txt").read_text().splitlines()
+)
 SIZE_DEPENDENT = [
     "annual_estimates",
+    "cleaning_waterfall",
     "copied_files",
     "estimate_backtest",
     "ingest_funnel",
@@ -30,7 +36,10 @@ def run_together(request, spark, data_dir: str, settings: dict) -> dict[str, Fut
     names = [test.callspec.params["name"] for test in tests]
 
     def run(name: str) -> list[dict]:
-        return rows_of(QUERIES[name](spark, data_dir))
+        result = QUERIES[name](spark, data_dir)
+        layout = ", ".join(map(" ".join, result.dtypes))
+        assert layout == LAYOUTS.get(name, layout)
+        return rows_of(result)
 
     with configured(spark, settings), ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in names}
@@ -69,6 +78,11 @@ def test_on_odd_tables(odd_results, odd_dir, name):
     assert_same_rows(odd_results[name].result(), run_sql(STATEMENTS[name], odd_dir))
 
 
+@pytest.mark.parametrize("name", [name for name in LAYOUTS if name not in STATEMENTS])
+def test_layout_of_a_query_without_statement(odd_results, name):
+    odd_results[name].result()
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_beyond_the_size_limits(results_beyond_limits, odd_dir, name):
     assert_same_rows(results_beyond_limits[name].result(), run_sql(STATEMENTS[name], odd_dir))
