@@ -11,10 +11,12 @@ from fullyear.operators.profile import seasonal_profile
 from fullyear.session import build_session
 from fullyear.settings import Settings
 from fullyear.sources.catalog_file import scan_catalog
+from fullyear.sources.published import PublishedTable
 from fullyear.sources.sales_files import scan_sales
 from fullyear.sources.tables import StoredTable
 
 __all__ = [
+    "PublishedTable",
     "Settings",
     "StoredTable",
     "annual_estimates",
