@@ -35,7 +35,9 @@ _ORDINARY, _HOT, _LENGTH = range(3)
 # A shingle beyond the hottest so many has less than a millionth of all occurrences.
 _MOST_HOT = 1 << 20
 _EXPECTED_SIGHTINGS, _LEAST_SIGHTINGS = 16, 4
-_ENTRY = np.dtype([("kind", "i1"), ("value", "<i8"), ("count", "<i4"), ("frequency", "<u4")])
+_ENTRY = np.dtype(
+    [("doc_id", "<i8"), ("kind", "i1"), ("count", "<i4"), ("frequency", "<u4"), ("value", "<i8")]
+)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -87,20 +89,20 @@ def tf_idf_vectors(texts: DataFrame, n_texts: int, n_bytes: int, width: int) ->
     entries = store(
         texts.mapInArrow(router.messages, postings.MESSAGE_SCHEMA)
         .repartitionById(n_shards, "shard")
-        .mapInArrow(_count_shard, "doc_id bigint, entries binary")
+        .mapInArrow(router.replies, "shard int, entries binary")
     )
     hot_frequencies = share(_hot_frequencies(entries, len(hot)))
 
     def weigh(batches: BatchStream) -> BatchStream:
-        for batch in batches:
-            from_shards = Ragged.of_bytes(batch["entries"].flatten(), _ENTRY)
-            found = from_shards.joined(list_offsets(batch["entries"]))
-            for block in blocks(found.lengths * _ENTRY.itemsize):
-                some = found.take(np.arange(block.start, block.stop))
-                yield _vectors(batch["doc_id"][block], some, hot_frequencies.value, n_texts)
+        if replies := [Ragged.of_bytes(batch["entries"], _ENTRY).values for batch in batches]:
+            found = np.concatenate(replies)
+            found = found.take(np.lexsort((found["value"], found["doc_id"])))
+            by_document = Ragged(found, run_offsets(found["doc_id"]))
+            for block in blocks(by_document.lengths * _ENTRY.itemsize):
+                some = by_document.take(np.arange(block.start, block.stop))
+                yield _vectors(some, hot_frequencies.value, n_texts)
 
-    gathered = entries.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("entries"))
-    return gathered.toDF("doc_id", "entries").mapInArrow(weigh, VECTOR_SCHEMA)
+    return entries.repartitionById(n_shards, "shard").mapInArrow(weigh, VECTOR_SCHEMA)
 
 
 def _hot_shingles(texts: DataFrame, width: int) -> np.ndarray:
@@ -128,13 +130,14 @@ def _hot_shingles(texts: DataFrame, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Router:
-    """Sends a shingle to the shard of its hash, but hot ones and the length to the document's."""
+    """Takes occurrences to the shard of their shingle, and counts back to that of the document."""
 
     width: int
     n_shards: int
     hot: Broadcast
 
     def messages(self, batches: BatchStream) -> BatchStream:
+        """Hot shingles, and each text's number of shingles, go straight to the document's shard."""
         hot = self.hot.value
         for block in batch_blocks(batches):
             doc_ids = block["doc_id"].to_numpy()
@@ -147,26 +150,32 @@ class _Router:
             routes = np.where(keys >> _HASH_BITS == _ORDINARY, hashes.values, mix(doc_ids)[rows])
             yield postings.pack(doc_ids, rows, keys, routes % self.n_shards)
 
-
-def _count_shard(batches: BatchStream) -> BatchStream:
-    """From all messages of one shard, each document's entries other than private shingles."""
-    if not (batches := list(batches)):
-        return
-    shard = batches[0]["shard"][0].as_py()
-    keys, slots, documents = postings.unpack(pa.concat_batches(batches))
+    def replies(self, batches: BatchStream) -> BatchStream:
+        """Answer all messages of one shard."""
+        if batches := list(batches):
+            entries = _count_shard(pa.concat_batches(batches))
+            shards = (mix(entries["doc_id"]) % self.n_shards).astype(np.int32)
+            order = shards.argsort(kind="stable")
+            by_shard = Ragged(entries.take(order), run_offsets(shards[order]))
+            receivers = shards[order[by_shard.starts]]
+            yield pa.record_batch({"shard": receivers, "entries": by_shard.to_binary()})
+
+
+def _count_shard(messages: pa.RecordBatch) -> np.ndarray:
+    """An entry for each key in each document, except for private shingles."""
+    shard = messages["shard"][0].as_py()
+    keys, slots, documents = postings.unpack(messages)
     repeats = run_offsets(keys, slots)
     keys, slots, counts = keys[repeats[:-1]], slots[repeats[:-1]], np.diff(repeats)
     _, numbers, frequencies = np.unique(keys, return_inverse=True, return_counts=True)
     kept = np.flatnonzero((frequencies[numbers] > 1) | (keys >> _HASH_BITS != _ORDINARY))
-    kept = kept[slots[kept].argsort(kind="stable")]
 
     entries = np.empty(len(kept), _ENTRY)
     entries["kind"], values = np.divmod(keys[kept], 1 << _HASH_BITS)
     entries["value"] = np.where(entries["kind"] == _ORDINARY, shard << 32 | numbers[kept], values)
     entries["count"], entries["frequency"] = counts[kept], frequencies[numbers[kept]]
-    by_document = Ragged(entries, run_offsets(slots[kept]))
-    doc_ids = documents[slots[kept[by_document.starts]]]
-    yield pa.record_batch({"doc_id": doc_ids, "entries": by_document.to_binary()})
+    entries["doc_id"] = documents[slots[kept]]
+    return entries
 
 
 def _hot_frequencies(entries: DataFrame, n_hot: int) -> np.ndarray:
@@ -184,9 +193,7 @@ def _hot_frequencies(entries: DataFrame, n_hot: int) -> np.ndarray:
     return frequencies
 
 
-def _vectors(
-    doc_ids: pa.Array, entries: Ragged, hot_frequencies: np.ndarray, n_texts: int
-) -> pa.RecordBatch:
+def _vectors(entries: Ragged, hot_frequencies: np.ndarray, n_texts: int) -> pa.RecordBatch:
     def rarity(frequency: np.ndarray | int) -> np.ndarray:
         return 1 + np.log((1 + n_texts) / (1 + frequency))
 
@@ -200,7 +207,7 @@ def _vectors(
     private = (n_shingles - np.bincount(rows, shared["count"], len(entries))) * rarity(1)
     return pa.record_batch(
         {
-            "doc_id": doc_ids,
+            "doc_id": entries.values["doc_id"][entries.starts],
             "shingles": shingles.to_lists(),
             "weights": weights.to_lists(),
             "private": private,
