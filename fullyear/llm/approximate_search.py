@@ -29,7 +29,7 @@ from fullyear.llm.neighbours import (
     top_k,
     usable_vectors,
 )
-from fullyear.llm.ragged import Ragged, offsets_of, run_offsets
+from fullyear.llm.ragged import ArrowColumn, Ragged, offsets_of, run_offsets
 from fullyear.llm.tables import BatchStream, ColumnStream, literal, per_row
 from fullyear.operators.joins import join_lookup
 from fullyear.workspace import store
@@ -145,7 +145,7 @@ def _directed(rows: DataFrame) -> DataFrame:
     return usable_vectors(rows, "double", lambda squared: squared > 0)
 
 
-def _unit_rows(column: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+def _unit_rows(column: ArrowColumn, dimension: int) -> np.ndarray:
     """Components beyond `dimension` meet only zeros, but they count towards a vector's length."""
     whole = matrix_of(column, max(pc.max(pc.list_value_length(column)).as_py() or 0, dimension))
     inside, outside = whole[:, :dimension], whole[:, dimension:]

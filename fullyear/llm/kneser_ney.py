@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fullyear.llm import postings
+from fullyear.llm.hashing import mix
 from fullyear.llm.ngrams import END, START, NgramCoder, frequent_words
-from fullyear.llm.ragged import batch_blocks, run_offsets, text_blocks
+from fullyear.llm.ragged import Ragged, batch_blocks, run_offsets, text_blocks
 from fullyear.llm.tables import BatchStream, text_or_empty
 from fullyear.sources.paths import open_location
 from fullyear.workspace import discard, store, write_scratch_table
@@ -39,6 +40,8 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BLOCKS_PER_COUNT = 12
 # All texts are scored, but in so many waves, each of which frees its shuffle files for the next.
 _WAVES = 2
+_WEIGHT_SCHEMA = "shard bigint, n bigint, gaps array<bigint>, weights array<int>"
+_PARTIAL_SUM = np.dtype([("key", "<i8"), ("weight", "<i8"), ("n_tokens", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ def fit_kneser_ney(
         trusted: The training texts. Without any, all tokens are equally likely.
         order: The length of the longest n-grams, at least 2.
         vocabulary_size: The number of token ids; rarer words count as their shape. It also bounds
-            every group of a window or join, as a context has no more continuations than that.
+            the rows of a context, which has no more continuations than that.
         cross_fit: Split the texts into two folds by their hash and fit a model on each. Any text
             is then scored by the model that cannot have seen it or a copy of it.
         ngrams_per_shard: About how much of the model a scoring task holds in memory.
@@ -76,28 +79,20 @@ def fit_kneser_ney(
     texts = trusted.select(text_or_empty().alias("text"))
     coder = NgramCoder(frequent_words(texts, vocabulary_size), order)
 
-    counts, by_order = store(_ngram_counts(texts.withColumn("fold", _fold(n_folds)), coder)), []
+    counts = store(_ngram_counts(texts.withColumn("fold", _fold(n_folds)), coder))
     n_shards = max(math.ceil(counts.count() / ngrams_per_shard), 1)
-    for n in range(order, 0, -1):
-        by_order.append(store(_estimates(longer := counts, n, coder.bits)))
-        if n > 1:
-            counts = store(longer.groupBy(F.shiftright("gram", coder.bits).alias("gram")).count())
-        discard(longer)
-
+    by_order = _estimates_by_order(counts, coder)
     terms = _terms(reduce(DataFrame.union, by_order), coder.bits)
     probabilities, token_weights = _token_tables(terms.where(F.col("n") <= 1).collect(), coder)
 
-    def interpolate(batches: BatchStream) -> BatchStream:
-        if batches := list(batches):
-            yield from _shard_weights(pa.Table.from_batches(batches), probabilities, coder)
-
     last_two = F.expr(f"shiftright(gram, (n - 2) * {coder.bits})")
     weights = (
         terms.where(F.col("n") > 1)
-        .repartitionById(n_shards, _shard_of(last_two, n_shards).cast("int"))
-        .mapInArrow(interpolate, "n int, gram bigint, weight int")
+        .withColumn("shard", _shard_of(last_two, n_shards))
+        .groupBy("shard")
+        .applyInArrow(lambda shard: _interpolate(shard, probabilities, coder), _WEIGHT_SCHEMA)
     )
-    location = write_scratch_table(weights.withColumn("shard", F.spark_partition_id()), "shard")
+    location = write_scratch_table(weights, "shard")
     discard(*by_order)
     return KneserNey(coder, n_folds, token_weights, location, n_shards)
 
@@ -109,6 +104,7 @@ def perplexities(documents: DataFrame, model: KneserNey, key: str = "doc_id") ->
     without tokens gives no row. Spark splits a much-visited shard over as many tasks as it needs.
     """
     coder = model.coder
+    n_receivers = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def ask(batches: BatchStream) -> BatchStream:
         for block in batch_blocks(batches):
@@ -124,7 +120,9 @@ def perplexities(documents: DataFrame, model: KneserNey, key: str = "doc_id") ->
                 if shard is None or shard.number != numbers[first]:
                     shard = _Shard(model, numbers[first])
                 messages = batch[first:end]
-                yield from (shard.score(messages[b]) for b in text_blocks(messages["postings"]))
+                for block in text_blocks(messages["postings"]):
+                    sums = shard.score(messages[block])
+                    yield postings.pack_replies(sums, mix(sums["key"]) % n_receivers)
 
     texts = documents.select(F.col(key).cast("bigint").alias("key"), text_or_empty().alias("text"))
     texts = texts.dropna().withColumn("fold", model.n_folds - 1 - _fold(model.n_folds))
@@ -134,9 +132,9 @@ def perplexities(documents: DataFrame, model: KneserNey, key: str = "doc_id") ->
             .mapInArrow(ask, postings.MESSAGE_SCHEMA)
             .hint("rebalance", "shard")
             .sortWithinPartitions("shard")
-            .mapInArrow(answer, "key bigint, weight bigint, n_tokens bigint")
-            .groupBy("key")
-            .agg(F.sum("weight").alias("weight"), F.sum("n_tokens").alias("n_tokens"))
+            .mapInArrow(answer, postings.REPLY_SCHEMA)
+            .repartition("shard")
+            .mapInArrow(_add_up, "key bigint, weight bigint, n_tokens bigint")
         )
         for wave in range(_WAVES)
     ]
@@ -181,6 +179,18 @@ def _context(n: Column | int, bits: int) -> Column:
     return F.col("gram") % F.call_function("shiftleft", F.lit(1).cast("long"), n_bits)
 
 
+def _estimates_by_order(counts: DataFrame, coder: NgramCoder) -> list[DataFrame]:
+    """A shorter n-gram counts the different tokens before it. The stored `counts` are used up."""
+    by_order = [store(_estimates(counts, coder.order, coder.bits))]
+    for n in range(coder.order - 1, 0, -1):
+        shorter = store(counts.groupBy(F.shiftright("gram", coder.bits).alias("gram")).count())
+        by_order.append(store(_estimates(shorter, n, coder.bits)))
+        discard(counts)
+        counts = shorter
+    discard(counts)
+    return by_order
+
+
 def _estimates(counts: DataFrame, n: int, bits: int) -> DataFrame:
     """Each n-gram's `odds` and `backoff`: its probability is `backoff * (odds + the lower one)`."""
     fold = F.col("gram").bitwiseAND(1)
@@ -228,10 +238,13 @@ def _token_tables(terms: Iterable[Row], coder: NgramCoder) -> tuple[np.ndarray,
     return shares * scale, _in_units(np.log(shares * scale * as_context)).astype(np.int64)
 
 
-def _shard_weights(terms: pa.Table, probabilities: np.ndarray, coder: NgramCoder) -> BatchStream:
-    """Interpolate upwards from single tokens; a shard holds all shorter forms of its n-grams."""
-    orders, grams, odds, backoffs = (column.to_numpy() for column in terms.columns)
-    known = np.arange(len(probabilities))
+def _interpolate(terms: pa.Table, probabilities: np.ndarray, coder: NgramCoder) -> pa.Table:
+    """A shard's weights, a row for each order. It holds all the shorter forms of its n-grams.
+
+    The sorted n-grams are kept as the `gaps` between them, which compress well.
+    """
+    orders, grams, odds, backoffs, shards = (column.to_numpy() for column in terms.columns)
+    known, rows = np.arange(len(probabilities)), []
     for n in range(2, coder.order + 1):
         own = np.flatnonzero((orders == n) & ~np.isnan(odds))
         contexts = np.flatnonzero((orders == n) & np.isnan(odds))
@@ -240,13 +253,24 @@ def _shard_weights(terms: pa.Table, probabilities: np.ndarray, coder: NgramCoder
         known, probabilities = grams[own], backoffs[own] * (odds[own] + lower)
         nats = np.log1p(odds[own] / lower)
         nats[known.searchsorted(grams[contexts])] += np.log(backoffs[contexts])
-        yield pa.record_batch({"n": orders[own], "gram": known, "weight": _in_units(nats)})
+        gaps = np.diff(known, prepend=0)
+        rows.append({"shard": shards[0], "n": n, "gaps": gaps, "weights": _in_units(nats)})
+    return pa.Table.from_pylist(rows)
 
 
 def _in_units(nats: np.ndarray) -> np.ndarray:
     return np.rint(nats / _NATS_PER_UNIT).astype(np.int32)
 
 
+def _add_up(replies: BatchStream) -> BatchStream:
+    """Within each batch, add up what the shards found for the same key."""
+    for batch in replies:
+        sums = Ragged.of_bytes(batch["entries"], _PARTIAL_SUM).values
+        keys, numbers = np.unique_inverse(sums["key"])
+        totals = {n: np.bincount(numbers, sums[n]).astype(np.int64) for n in ("weight", "n_tokens")}
+        yield pa.record_batch({"key": keys, **totals})
+
+
 class _Shard:
     """One shard of a model in a task's memory: for each order, sorted n-grams and their weights."""
 
@@ -258,13 +282,11 @@ class _Shard:
             file_system.get_file_info(fs.FileSelector(path.rpartition("/")[0]))
             return
         rows = pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
-        orders, grams, weights = (rows[name].to_numpy() for name in ("n", "gram", "weight"))
-        for n in range(2, model.coder.order + 1):
-            chosen = np.flatnonzero(orders == n)
-            if len(chosen := chosen[grams[chosen].argsort(kind="stable")]):
-                self._orders[n] = grams[chosen], weights[chosen]
+        for n, gaps, weights in zip(rows["n"].to_pylist(), rows["gaps"], rows["weights"]):
+            if len(gaps):
+                self._orders[n] = gaps.values.to_numpy().cumsum(), weights.values.to_numpy()
 
-    def score(self, messages: pa.RecordBatch) -> pa.RecordBatch:
+    def score(self, messages: pa.RecordBatch) -> np.ndarray:
         """For each document in each message, the summed weights and the number of its positions."""
         coder, (keys, slots, documents) = self._model.coder, postings.unpack(messages)
         runs = run_offsets(keys)
@@ -274,5 +296,7 @@ class _Shard:
             suffixes = asked >> (coder.order - n) * coder.bits
             places = known.searchsorted(suffixes).clip(max=len(known) - 1)
             weights += np.where(known[places] == suffixes, known_weights[places], 0)
-        sums = np.bincount(slots, np.repeat(weights, np.diff(runs))).astype(np.int64)
-        return pa.record_batch({"key": documents, "weight": sums, "n_tokens": np.bincount(slots)})
+        sums = np.empty(len(documents), _PARTIAL_SUM)
+        sums["key"], sums["n_tokens"] = documents, np.bincount(slots)
+        sums["weight"] = np.bincount(slots, np.repeat(weights, np.diff(runs)))
+        return sums

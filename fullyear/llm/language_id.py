@@ -54,7 +54,7 @@ def fit_language_identifier(
     if not sample.num_rows:
         return LanguageIdentifier((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    windows, _ = _windows_of(Ragged.of_bytes(sample["window"].combine_chunks()))
+    windows, _ = _windows_of(Ragged.of_bytes(sample["window"]))
     network = gru.train(windows, labels, len(languages), n_units, n_steps)
     return LanguageIdentifier(tuple(languages), network)
 

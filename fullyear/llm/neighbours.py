@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fullyear.llm.ragged import Ragged
+from fullyear.llm.ragged import ArrowColumn, Ragged
 from fullyear.llm.tables import one_row_per_id
 from fullyear.operators.joins import join_lookup
 from fullyear.workspace import materialize, store
@@ -48,7 +48,7 @@ def sample_of(vectors: DataFrame, n_vectors: int, at_most: int) -> pa.Table:
     return likely.orderBy(draw, "vec_id").limit(at_most).toArrow()
 
 
-def matrix_of(column: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+def matrix_of(column: ArrowColumn, dimension: int) -> np.ndarray:
     """One row per vector, filled up with zeros or cut to `dimension`."""
     vectors = Ragged.of_lists(column)
     width = max(vectors.lengths.max(initial=0), dimension)

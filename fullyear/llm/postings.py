@@ -3,7 +3,8 @@
 A row per occurrence would be several times the size of the text. Here a block of documents sends
 one *message* to each shard: the documents concerned, and their sorted `(key, document)` pairs as
 variable-length gaps, as in an inverted index. A message is self-contained, so it does not matter
-if a retried task cuts its blocks differently.
+if a retried task cuts its blocks differently. With very many shards the messages get short, and the
+cost approaches that of a row per occurrence.
 """
 
 from typing import NamedTuple
@@ -14,6 +15,7 @@ import pyarrow as pa
 from fullyear.llm.ragged import BLOCK_ROWS, Ragged, offsets_of, run_offsets
 
 MESSAGE_SCHEMA = "shard int, documents array<bigint>, postings binary"
+REPLY_SCHEMA = "shard int, entries binary"
 
 _SLOT_BITS = (BLOCK_ROWS - 1).bit_length()
 KEY_BITS = 63 - _SLOT_BITS
@@ -55,7 +57,7 @@ def pack(
     )
 
 
-def unpack(messages: pa.RecordBatch) -> Postings:
+def unpack(messages: pa.RecordBatch | pa.Table) -> Postings:
     """All occurrences in some messages."""
     named, coded = Ragged.of_lists(messages["documents"]), Ragged.of_bytes(messages["postings"])
     gaps = _from_varints(coded)
@@ -65,6 +67,14 @@ def unpack(messages: pa.RecordBatch) -> Postings:
     return Postings(pairs >> _SLOT_BITS, slots, named.values)
 
 
+def pack_replies(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+    """One row of `REPLY_SCHEMA` for each shard, with all the numpy records that go there."""
+    order = shards.argsort(kind="stable")
+    by_shard = Ragged(records.take(order), run_offsets(shards[order]))
+    receivers = shards[order[by_shard.starts]].astype(np.int32)
+    return pa.record_batch({"shard": receivers, "entries": by_shard.to_binary()})
+
+
 def _to_varints(numbers: np.ndarray) -> Ragged:
     """Seven bits to a byte, lowest first; the eighth bit says that another byte follows."""
     lengths = np.ones(len(numbers), np.uint8)

@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 2 << 20
 BLOCK_ROWS = 1 << 11
 
+ArrowColumn = pa.Array | pa.ChunkedArray
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -25,19 +27,18 @@ class Ragged:
         return cls(values, offsets_of(lengths))
 
     @classmethod
-    def of_bytes(cls, column: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> Self:
+    def of_bytes(cls, column: ArrowColumn, dtype: np.typing.DTypeLike = np.uint8) -> Self:
         """The contents of a string or binary column, seen as `dtype`; null is empty."""
-        column = column.cast(pa.large_binary()).fill_null(b"")
+        column = _in_one_piece(column.cast(pa.large_binary()).fill_null(b""))
         _, bounds, data = column.buffers()
         bounds = np.frombuffer(bounds, np.int64)[column.offset :][: len(column) + 1]
         values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
     @classmethod
-    def of_lists(cls, column: pa.Array | pa.ChunkedArray) -> Self:
+    def of_lists(cls, column: ArrowColumn) -> Self:
         """The contents of a column of numeric lists; null is empty."""
-        if isinstance(column, pa.ChunkedArray):
-            column = column.combine_chunks()
+        column = _in_one_piece(column)
         return cls(column.flatten().to_numpy(), list_offsets(column))
 
     def __len__(self) -> int:
@@ -138,3 +139,7 @@ def column_blocks(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
 def batch_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Recut a stream of batches into blocks, by the size of their `text`."""
     return (batch[block] for batch in batches for block in text_blocks(batch["text"]))
+
+
+def _in_one_piece(column: ArrowColumn) -> pa.Array:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fullyear.llm import postings
-from fullyear.llm.ragged import Ragged, batch_blocks, blocks, list_offsets, ranges, run_offsets
+from fullyear.llm.hashing import mix
+from fullyear.llm.ragged import Ragged, batch_blocks, list_offsets, ranges, run_offsets
 from fullyear.llm.tables import BatchStream
 from fullyear.session import GROUP_ROWS
 from fullyear.workspace import store
@@ -40,16 +41,6 @@ _ENTRY = np.dtype(
 )
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers with the finalizer of SplitMix64."""
-    values = values.astype(np.uint64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> shift
-        values *= factor
-    values ^= values >> 31
-    return values
-
-
 def shingle_hashes(texts: pa.Array, width: int) -> Ragged:
     """A 64-bit hash for every run of `width` lower-cased words between white space.
 
@@ -88,21 +79,17 @@ def tf_idf_vectors(texts: DataFrame, n_texts: int, n_bytes: int, width: int) ->
     router = _Router(width, n_shards, share(hot))
     entries = store(
         texts.mapInArrow(router.messages, postings.MESSAGE_SCHEMA)
-        .repartitionById(n_shards, "shard")
-        .mapInArrow(router.replies, "shard int, entries binary")
+        .groupBy("shard")
+        .applyInArrow(lambda messages: router.replies(messages), postings.REPLY_SCHEMA)
     )
     hot_frequencies = share(_hot_frequencies(entries, len(hot)))
 
-    def weigh(batches: BatchStream) -> BatchStream:
-        if replies := [Ragged.of_bytes(batch["entries"], _ENTRY).values for batch in batches]:
-            found = np.concatenate(replies)
-            found = found.take(np.lexsort((found["value"], found["doc_id"])))
-            by_document = Ragged(found, run_offsets(found["doc_id"]))
-            for block in blocks(by_document.lengths * _ENTRY.itemsize):
-                some = by_document.take(np.arange(block.start, block.stop))
-                yield _vectors(some, hot_frequencies.value, n_texts)
+    def weigh(replies: pa.Table) -> pa.Table:
+        found = Ragged.of_bytes(replies["entries"], _ENTRY).values
+        found = found.take(np.lexsort((found["value"], found["doc_id"])))
+        return _vectors(Ragged(found, run_offsets(found["doc_id"])), hot_frequencies.value, n_texts)
 
-    return entries.repartitionById(n_shards, "shard").mapInArrow(weigh, VECTOR_SCHEMA)
+    return entries.groupBy("shard").applyInArrow(weigh, VECTOR_SCHEMA)
 
 
 def _hot_shingles(texts: DataFrame, width: int) -> np.ndarray:
@@ -150,18 +137,13 @@ class _Router:
             routes = np.where(keys >> _HASH_BITS == _ORDINARY, hashes.values, mix(doc_ids)[rows])
             yield postings.pack(doc_ids, rows, keys, routes % self.n_shards)
 
-    def replies(self, batches: BatchStream) -> BatchStream:
+    def replies(self, messages: pa.Table) -> pa.Table:
         """Answer all messages of one shard."""
-        if batches := list(batches):
-            entries = _count_shard(pa.concat_batches(batches))
-            shards = (mix(entries["doc_id"]) % self.n_shards).astype(np.int32)
-            order = shards.argsort(kind="stable")
-            by_shard = Ragged(entries.take(order), run_offsets(shards[order]))
-            receivers = shards[order[by_shard.starts]]
-            yield pa.record_batch({"shard": receivers, "entries": by_shard.to_binary()})
+        entries = _count_shard(messages)
+        return pa.table(postings.pack_replies(entries, mix(entries["doc_id"]) % self.n_shards))
 
 
-def _count_shard(messages: pa.RecordBatch) -> np.ndarray:
+def _count_shard(messages: pa.Table) -> np.ndarray:
     """An entry for each key in each document, except for private shingles."""
     shard = messages["shard"][0].as_py()
     keys, slots, documents = postings.unpack(messages)
@@ -193,7 +175,7 @@ def _hot_frequencies(entries: DataFrame, n_hot: int) -> np.ndarray:
     return frequencies
 
 
-def _vectors(entries: Ragged, hot_frequencies: np.ndarray, n_texts: int) -> pa.RecordBatch:
+def _vectors(entries: Ragged, hot_frequencies: np.ndarray, n_texts: int) -> pa.Table:
     def rarity(frequency: np.ndarray | int) -> np.ndarray:
         return 1 + np.log((1 + n_texts) / (1 + frequency))
 
@@ -205,7 +187,7 @@ def _vectors(entries: Ragged, hot_frequencies: np.ndarray, n_texts: int) -> pa.R
     shingles = Ragged(np.where(is_hot, ~shared["value"], shared["value"]), weights.offsets)
     rows = weights.rows()
     private = (n_shingles - np.bincount(rows, shared["count"], len(entries))) * rarity(1)
-    return pa.record_batch(
+    return pa.table(
         {
             "doc_id": entries.values["doc_id"][entries.starts],
             "shingles": shingles.to_lists(),

@@ -10,8 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from fullyear.llm.hashing import mix
 from fullyear.llm.ragged import Ragged
-from fullyear.llm.shingles import mix
 
 # Sums of weights are compared with so much relative slack, so that rounding cannot lose a tie.
 TOLERANCE = 1e-9
