@@ -74,7 +74,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = 100_00
             yield pa.array(places, pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()}))
 
     # The place in the stored table is the same for every attempt, and it parts equal rows.
-    dealt = F.pmod(F.xxhash64("doc_id", "piece", "_metadata.row_index"), n_groups).cast("int")
+    row_index = pieces.metadataColumn("_metadata")["row_index"]
+    dealt = F.pmod(F.xxhash64("doc_id", "piece", row_index), n_groups).cast("int")
     spot = per_row(place, F.struct("group", "row.length"), "sequence_id bigint, offset bigint")
     return (
         pieces.select(dealt.alias("group"), whole_row(pieces).alias("row"))

@@ -51,7 +51,7 @@ def test_groups_cost_few_sequences_even_if_a_third_of_the_rows_are_equal(spark):
 
 def test_unplaceable_pieces_stay_and_other_columns_pass(spark):
     pieces = table_of(spark, [(None, None, 4), (2, 0, None), (3, 0, 0), (4, 0, 11)], PIECE_SCHEMA)
-    clashing = with_clashing(pieces, ["offset", "group", "row", "spot"])
+    clashing = with_clashing(pieces, ["offset", "group", "row", "spot", "_metadata"])
     placed = keyed(pack_pieces(clashing, 10), "doc_id")
     assert [placed[doc_id]["offset"] for doc_id in (None, 2, 3, 4)] == [0, None, None, None]
     assert {(row["group"], row["row"]) for row in placed.values()} == {("group", "row")}
