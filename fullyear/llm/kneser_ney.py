@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from fullyear.llm import postings
 from fullyear.llm.hashing import mix
 from fullyear.llm.ngrams import END, START, NgramCoder, frequent_words
-from fullyear.llm.ragged import Ragged, batch_blocks, run_offsets, text_blocks
+from fullyear.llm.ragged import Ragged, batch_blocks, release_spare_memory, run_offsets, text_blocks
 from fullyear.llm.tables import BatchStream, text_or_empty
 from fullyear.sources.paths import open_location
 from fullyear.workspace import discard, store, write_scratch_table
@@ -40,7 +40,6 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BLOCKS_PER_COUNT = 12
 # All texts are scored, but in so many waves, each of which frees its shuffle files for the next.
 _WAVES = 2
-_WEIGHT_SCHEMA = "shard bigint, n bigint, gaps array<bigint>, weights array<int>"
 _PARTIAL_SUM = np.dtype([("key", "<i8"), ("weight", "<i8"), ("n_tokens", "<i8")])
 
 
@@ -60,7 +59,7 @@ def fit_kneser_ney(
     order: int = 3,
     vocabulary_size: int = 8192,
     cross_fit: bool = False,
-    ngrams_per_shard: int = 1_000_000,
+    ngrams_per_shard: int = 500_000,
 ) -> KneserNey:
     """Count every n-gram of every `text`; none is pruned. Texts without tokens add nothing.
 
@@ -85,12 +84,17 @@ def fit_kneser_ney(
     terms = _terms(reduce(DataFrame.union, by_order), coder.bits)
     probabilities, token_weights = _token_tables(terms.where(F.col("n") <= 1).collect(), coder)
 
+    def interpolate(batches: BatchStream) -> BatchStream:
+        release_spare_memory()
+        if batches := list(batches):
+            yield _interpolate(pa.concat_batches(batches), probabilities, coder)
+
     last_two = F.expr(f"shiftright(gram, (n - 2) * {coder.bits})")
     weights = (
         terms.where(F.col("n") > 1)
-        .withColumn("shard", _shard_of(last_two, n_shards))
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _interpolate(shard, probabilities, coder), _WEIGHT_SCHEMA)
+        .repartitionById(n_shards, _shard_of(last_two, n_shards).cast("int"))
+        .mapInArrow(interpolate, "n bigint, gaps array<bigint>, weights array<int>")
+        .withColumn("shard", F.spark_partition_id())
     )
     location = write_scratch_table(weights, "shard")
     discard(*by_order)
@@ -238,12 +242,14 @@ def _token_tables(terms: Iterable[Row], coder: NgramCoder) -> tuple[np.ndarray,
     return shares * scale, _in_units(np.log(shares * scale * as_context)).astype(np.int64)
 
 
-def _interpolate(terms: pa.Table, probabilities: np.ndarray, coder: NgramCoder) -> pa.Table:
+def _interpolate(
+    terms: pa.RecordBatch, probabilities: np.ndarray, coder: NgramCoder
+) -> pa.RecordBatch:
     """A shard's weights, a row for each order. It holds all the shorter forms of its n-grams.
 
     The sorted n-grams are kept as the `gaps` between them, which compress well.
     """
-    orders, grams, odds, backoffs, shards = (column.to_numpy() for column in terms.columns)
+    orders, grams, odds, backoffs = map(np.asarray, terms.columns)
     known, rows = np.arange(len(probabilities)), []
     for n in range(2, coder.order + 1):
         own = np.flatnonzero((orders == n) & ~np.isnan(odds))
@@ -254,8 +260,8 @@ def _interpolate(terms: pa.Table, probabilities: np.ndarray, coder: NgramCoder)
         nats = np.log1p(odds[own] / lower)
         nats[known.searchsorted(grams[contexts])] += np.log(backoffs[contexts])
         gaps = np.diff(known, prepend=0)
-        rows.append({"shard": shards[0], "n": n, "gaps": gaps, "weights": _in_units(nats)})
-    return pa.Table.from_pylist(rows)
+        rows.append({"n": n, "gaps": gaps, "weights": _in_units(nats)})
+    return pa.RecordBatch.from_pylist(rows)
 
 
 def _in_units(nats: np.ndarray) -> np.ndarray:

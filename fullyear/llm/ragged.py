@@ -126,8 +126,14 @@ def blocks(sizes: np.ndarray) -> Iterator[slice]:
         start = stop
 
 
+def release_spare_memory() -> None:
+    """Hand back what Arrow has kept from earlier batches and tasks, as numpy cannot reuse it."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_blocks(texts: pa.Array) -> Iterator[slice]:
     """The blocks of a string or binary column."""
+    release_spare_memory()
     return blocks(pc.binary_length(texts).fill_null(0).to_numpy())
 
 

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from fullyear.llm import postings
 from fullyear.llm.hashing import mix
-from fullyear.llm.ragged import Ragged, batch_blocks, list_offsets, ranges, run_offsets
+from fullyear.llm.ragged import (
+    Ragged,
+    batch_blocks,
+    list_offsets,
+    ranges,
+    release_spare_memory,
+    run_offsets,
+)
 from fullyear.llm.tables import BatchStream
 from fullyear.session import GROUP_ROWS
 from fullyear.workspace import store
@@ -139,6 +146,7 @@ class _Router:
 
     def replies(self, messages: pa.Table) -> pa.Table:
         """Answer all messages of one shard."""
+        release_spare_memory()
         entries = _count_shard(messages)
         return pa.table(postings.pack_replies(entries, mix(entries["doc_id"]) % self.n_shards))
 

@@ -9,13 +9,14 @@ import os
 import re
 import string
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from fullyear.llm.ragged import Ragged, offsets_of, text_blocks
+from fullyear.llm.ragged import Ragged, offsets_of, release_spare_memory, text_blocks
 
 TOKEN_ID = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -23,7 +24,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Which rows a block holds, and their ids.
 EncodedBlocks = Iterator[tuple[slice, Ragged]]
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 750_000
+_BLOCKS_PER_LOOKUP = 4
 _NEW_WORDS_AT_ONCE = 50_000
 _WORDS_PER_CALL = 128
 
@@ -84,10 +86,15 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> EncodedBlocks:
         """The ids of the texts, a block at a time."""
+        for some_blocks in batched(text_blocks(texts), _BLOCKS_PER_LOOKUP):
+            yield from self._encode_blocks(texts, some_blocks)
+            release_spare_memory()
+
+    def _encode_blocks(self, texts: pa.Array, blocks: Iterable[slice]) -> EncodedBlocks:
         if len(self._words) > _CACHED_WORDS:
             self._forget()
         words, layout = [self._words], []
-        for block in text_blocks(texts):
+        for block in blocks:
             text = Ragged.of_bytes(texts[block])
             bounds = self._word_bounds(text)
             words.append(Ragged(text.values, bounds).to_strings())
