@@ -57,7 +57,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = 100_00
     task streams its pieces and remembers only the open sequences.
 
     All columns pass through, except that those named like a result are replaced. Repeated rows are
-    each placed. A piece whose length is null or not within 1 to `capacity` gets nulls.
+    each placed. A piece whose length is null or not within 1 to `capacity` gets nulls. An empty
+    table stays empty.
     """
     pieces = store(pieces.drop("sequence_id", "offset"))
     n_groups = max(math.ceil(pieces.count() / pieces_per_group), 1)

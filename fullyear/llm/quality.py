@@ -23,7 +23,8 @@ def quality_verdicts(
     Null is a language of its own. One with fewer than `least_trusted` trusted documents takes the
     quantile over all languages, and without any trusted document there is no threshold. A null,
     empty or blank text has no perplexity and is rejected. Repeated rows get equal verdicts, rows
-    with a null id are judged like any other, and other columns are ignored.
+    with a null id are judged like any other, and other columns are ignored. Texts of any length are
+    scored whole, and an empty table gives no rows.
     """
     trusted_ids = materialize(trusted_ids.select("doc_id").distinct())
     rows = documents.select("doc_id", "lang", "text", _row_key())
