@@ -2,6 +2,11 @@
 
 Each stage takes `(spark, docs, sf_dir)`, works on all that the stage before it kept, and is written
 as Parquet before the next one reads it. `sf_dir` is the folder with `documents` and `labels`.
+
+A null or empty text goes in the first stage, and a null `lang` is filled in there. Of rows that
+repeat an id, one stays in the third; rows without an id are never taken for copies. Long texts are
+read whole, and ties go to the smaller id. Further columns of any name pass through all stages but
+the last, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
