@@ -17,6 +17,8 @@ from fullyear.sources.tables import StoredTable
 from fullyear.workspace import materialize, size_of, store
 
 _TALLIES_SCHEMA = f"file_name string, {PANEL_SCHEMA}, n_read bigint, n_source bigint"
+# The names of so many files pass through one task, and their tallies are stored together.
+_FILES_AT_ONCE = 20_000
 
 
 def load_sales(
@@ -85,6 +87,14 @@ class ResumableEstimate:
 
     def step(self, max_files: int) -> int:
         """Finish up to `max_files` unfinished files, and return how many that were."""
+        n_finished = 0
+        while (wanted := min(max_files - n_finished, _FILES_AT_ONCE)) > 0:
+            n_finished += (n_files := self._finish(wanted))
+            if n_files < wanted:
+                break
+        return n_finished
+
+    def _finish(self, max_files: int) -> int:
         root, selected = period_files(self.spark, self.sales_folder, self.settings)
         finished = self.tallies.read().select(F.col("file_name").alias("file_path"))
         pending = selected.join(finished.distinct(), "file_path", "anti")
@@ -94,7 +104,7 @@ class ResumableEstimate:
             self.tallies.append(_tally(FileSet(root, chosen), catalog, self.settings))
         return n_files
 
-    def run(self, files_per_step: int = 20_000) -> DataFrame:
+    def run(self, files_per_step: int = _FILES_AT_ONCE) -> DataFrame:
         """Finish all files and publish, unless the published estimates already cover them."""
         if files_per_step < 1:
             raise ValueError("files_per_step must be positive")

@@ -3,7 +3,8 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyarrow import NativeFile, fs
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 # URI schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_MOVES_AT_ONCE = 32
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -77,6 +79,19 @@ def whole_file(location: str) -> Iterator[NativeFile]:
     file_system.move(draft, path)
 
 
+def move_files(file_system: fs.FileSystem, targets: Mapping[str, str]) -> None:
+    """Move each file to its target unless that exists, many at a time as object stores are slow."""
+
+    def move(source: str, target: str) -> None:
+        if not file_system.get_file_info(target).is_file:
+            file_system.move(source, target)
+
+    for folder in set(map(posixpath.dirname, targets.values())):
+        file_system.create_dir(folder)
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(move, targets, targets.values()))
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))

@@ -4,19 +4,17 @@ import json
 import posixpath
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fullyear.sources.paths import literal_path, open_location, qualify
+from fullyear.sources.paths import literal_path, move_files, open_location, qualify
 
 _MARKER = "_PUBLISHED"
 # The next marker. It is not Parquet, so a read fails rather than see only some of the files.
 _PENDING = "being-replaced.parquet"
-_MOVES_AT_ONCE = 32
 
 
 class PublishedTable:
@@ -100,11 +98,4 @@ class PublishedTable:
         return [posixpath.relpath(entry.path, folder) for entry in entries if entry.is_file]
 
     def _move(self, names: Sequence[str], source: str, target: str) -> None:
-        def move(name: str) -> None:
-            if not self._file_system.get_file_info(f"{target}/{name}").is_file:
-                self._file_system.move(f"{source}/{name}", f"{target}/{name}")
-
-        for folder in {posixpath.dirname(f"{target}/{name}") for name in names}:
-            self._file_system.create_dir(folder)
-        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(move, names))
+        move_files(self._file_system, {f"{source}/{name}": f"{target}/{name}" for name in names})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fullyear.schemas import SALES_FILE_HEADER, SALES_FILE_SEPARATOR, SALES_FILE_SUFFIX
-from fullyear.sources.paths import new_empty_folder, open_path
+from fullyear.sources.paths import move_files, new_empty_folder, open_path
 
 _RECORDS_PER_FILE = 2_000_000
 
@@ -42,7 +42,9 @@ def write_sales_folder(sales: DataFrame, folder: str) -> None:
     parts = f"{base}/_parts"
     entries = file_system.get_file_info(fs.FileSelector(parts, recursive=True))
     written = sorted(entry.path for entry in entries if entry.base_name.startswith("part-"))
+    targets = {}
     for number, path in enumerate(written):
         label = unquote(re.search(r"period=([^/]*)/[^/]*$", path)[1])
-        file_system.move(path, f"{base}/{label}_{number:05}.csv{SALES_FILE_SUFFIX}")
+        targets[path] = f"{base}/{label}_{number:05}.csv{SALES_FILE_SUFFIX}"
+    move_files(file_system, targets)
     file_system.delete_dir(parts)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fullyear.sources.archive import restore_files
-from fullyear.sources.paths import new_folder, open_path
+from fullyear.sources.paths import move_files, new_folder, open_path
 from fullyear.streaming.job import StreamJob, stream_lines
 from fullyear.workspace import scratch_folder
 
@@ -30,9 +30,10 @@ def replay_lines(
     for number in range(n_batches):
         waiting = f"{base}/waiting/batch={number}"
         if file_system.get_file_info(waiting).type == fs.FileType.Directory:
-            for file in file_system.get_file_info(fs.FileSelector(waiting)):
-                if file.extension == "parquet":
-                    file_system.move(file.path, f"{base}/arrived/{number}-{file.base_name}")
+            entries = file_system.get_file_info(fs.FileSelector(waiting))
+            files = [entry for entry in entries if entry.extension == "parquet"]
+            arrived = f"{base}/arrived/{number}"
+            move_files(file_system, {file.path: f"{arrived}-{file.base_name}" for file in files})
         else:
             lines.limit(0).write.mode("append").parquet(f"{folder}/arrived")
         job.catch_up()
