@@ -7,11 +7,14 @@
    That connects most of a large group of near copies at one comparison each.
 4. The pairs that share a bucket and are not yet connected through a home are measured in tiles of
    bounded size. No bucket is capped, and only links that connect something new leave a task.
+
+A document's *oddness* is the private share of its weight. That of two documents bounds their
+similarity, so a large group is tiled by oddness, and tiles that cannot hold a link never meet.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import sum_or_zero
@@ -24,6 +27,9 @@ from fullyear.workspace import materialize, store
 
 # A tile holds about so many shingles, and every document counts as at least the second number.
 _TILE_SHINGLES, _LEAST_SHINGLES = 1 << 18, 1 << 8
+# A circle that exceeds one tile is first cut into so many grades of oddness.
+_GRADES = 8
+_SIDES = ("left", "right")
 
 
 def near_duplicate_classes(
@@ -87,7 +93,7 @@ def _with_originals(documents: DataFrame) -> DataFrame:
 
 
 def _signed(vectors: DataFrame, n_bands: int, band_width: int) -> DataFrame:
-    """`doc_id`, `bands`, `n_shingles`, and as `oddness` the private share of the weight."""
+    """`doc_id`, `bands`, `n_shingles` and `oddness`."""
 
     def sign(columns: ColumnStream) -> ColumnStream:
         batches = map(pa.RecordBatch.from_struct_array, columns)
@@ -114,7 +120,9 @@ def _links(vectors: DataFrame, signed: DataFrame, threshold: float) -> DataFrame
     host_circle, guest_circle = (F.xxhash64("home", F.lit(role)) for role in ("host", "guest"))
     hosts = housed.withColumn("home", F.col("doc_id")).withColumn("circle", host_circle)
     guests = housed.where(F.col("doc_id") != F.col("home")).withColumn("circle", guest_circle)
-    visits = guests.select(host_circle.alias("left"), guest_circle.alias("right")).distinct()
+    visits = guests.groupBy(host_circle.alias("left"), guest_circle.alias("right")).agg(
+        F.lit(0.0).alias("left_least"), F.min("oddness").alias("right_least")
+    )
     unconnected = hosts.union(guests).withColumn("component", F.col("doc_id"))
     to_homes = _measure(unconnected, visits, vectors, threshold)
 
@@ -125,7 +133,8 @@ def _links(vectors: DataFrame, signed: DataFrame, threshold: float) -> DataFrame
         .withColumn("is_settled", F.col("component") == F.col("home"))
     )
     members = materialize(members.withColumn("circle", F.xxhash64("home", "is_settled")))
-    return to_homes.union(_measure(members, _open_meetings(members), vectors, threshold))
+    meetings = _open_meetings(members, threshold)
+    return to_homes.union(_measure(members, meetings, vectors, threshold))
 
 
 def _homes(signed: DataFrame) -> DataFrame:
@@ -140,54 +149,106 @@ def _homes(signed: DataFrame) -> DataFrame:
     return shared.groupBy("doc_id").agg(F.min("head")["doc_id"].alias("home"))
 
 
-def _open_meetings(members: DataFrame) -> DataFrame:
-    """The pairs of circles that share a bucket. A circle meets itself unless it is settled."""
-    present = members.select("circle", "is_settled", F.explode("bands").alias("bucket"))
-    present = present.groupBy("bucket", "circle", "is_settled").count()
-    meets_itself = (~F.col("is_settled") & (F.col("count") > 1)).alias("meets_itself")
-    left = present.select("bucket", F.col("circle").alias("left"), meets_itself)
-    right = present.select("bucket", F.col("circle").alias("right"))
+def _may_match(threshold: float) -> Column:
+    """Whether documents at least as odd as `left_least` and `right_least` can be similar.
+
+    Private weight adds to the union alone, so with oddness a and b the similarity is at most
+    1 / (1 + a / (1 - a) + b / (1 - b)).
+    """
+    a, b = F.col("left_least"), F.col("right_least")
+    return (1 - a) * (1 - b) + 2 * TOLERANCE >= threshold * (1 - a * b)
+
+
+def _open_meetings(members: DataFrame, threshold: float) -> DataFrame:
+    """The `left` and `right` circles that may match in a bucket, with their least oddness there.
+
+    A circle meets itself unless it is settled.
+    """
+    present = (
+        members.withColumn("bucket", F.explode("bands"))
+        .groupBy("bucket", "circle", "is_settled")
+        .agg(F.count("*").alias("size"), F.min("oddness").alias("least"))
+    )
+    meets_itself = (~F.col("is_settled") & (F.col("size") > 1)).alias("meets_itself")
+
+    def seen_as(side: str, *more: Column) -> DataFrame:
+        circle, least = F.col("circle").alias(side), F.col("least").alias(f"{side}_least")
+        return present.select("bucket", circle, least, *more)
+
     is_open = F.when(F.col("left") == F.col("right"), F.col("meets_itself"))
-    pairs = left.join(right, "bucket").where(is_open.otherwise(F.col("left") < F.col("right")))
-    return pairs.select("left", "right").distinct()
+    return (
+        seen_as("left", meets_itself)
+        .join(seen_as("right"), "bucket")
+        .where(is_open.otherwise(F.col("left") < F.col("right")) & _may_match(threshold))
+        .groupBy(*_SIDES)
+        .agg(*(F.min(f"{side}_least").alias(f"{side}_least") for side in _SIDES))
+    )
 
 
 def _measure(
     members: DataFrame, meetings: DataFrame, vectors: DataFrame, threshold: float
 ) -> DataFrame:
-    """Links between the `members` of each `left` and `right` circle, one task per pair of tiles.
+    """Links between the `members` of each `left` and `right` circle, one call per pair of tiles.
 
     In a link, `root` is from the smaller tile, or from the left one if they are of one size.
     """
-    load = F.sum(F.greatest("n_shingles", F.lit(_LEAST_SHINGLES)))
-    sizes = members.groupBy("circle").agg(F.ceil(load / _TILE_SHINGLES).alias("n_tiles"))
-    large = materialize(sizes.where(F.col("n_tiles") > 1))
 
-    def with_tile_count(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, large, ["circle"], "left").fillna({"n_tiles": 1})
+    def link(table: pa.Table) -> pa.Table:
+        roots, nodes = np.array(list(spanning_links(table, threshold)), np.int64).reshape(-1, 2).T
+        return pa.table({"node": nodes, "root": roots})
 
-    tile = F.struct("circle", "part")
-    for side in ("left", "right"):
-        meetings = (
-            with_tile_count(meetings.withColumn("circle", F.col(side)))
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-            .withColumn(side, tile)
-            .select("left", "right")
-        )
-    once = (F.col("left.circle") != F.col("right.circle")) | (F.col("left") <= F.col("right"))
-    both_tiles = F.explode(F.array_distinct(F.array("left", "right"))).alias("tile")
-    tiled = with_tile_count(members).withColumn("part", F.pmod(F.xxhash64("doc_id"), "n_tiles"))
-    seats = (
-        meetings.where(once)
-        .select("*", both_tiles)
+    seats = _seats(members, meetings, threshold).join(vectors, "doc_id")
+    return store(seats.groupBy(*_SIDES).applyInArrow(link, "node bigint, root bigint"))
+
+
+def _seats(members: DataFrame, meetings: DataFrame, threshold: float) -> DataFrame:
+    """A row for each member in each pair of a `left` and a `right` tile that may hold a link."""
+    grade = F.floor(F.col("oddness") * _GRADES / (1 - threshold + TOLERANCE))
+    members = members.withColumn("grade", grade)
+    grades = _grades_of_large_circles(members)
+    tiled = join_lookup(members, grades, ["circle", "grade"], "left")
+    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_tiles", F.lit(1)))
+    tile = _tile(F.col("circle"), F.when(F.isnotnull("n_tiles"), F.col("grade")), part)
+    return (
+        _tile_pairs(meetings, grades, threshold)
+        .withColumn("tile", F.explode(F.array_distinct(F.array(*_SIDES))))
         .join(tiled.select(tile.alias("tile"), "doc_id", "bands", "component"), "tile")
-        .withColumns({f"is_{side}": F.col("tile") == F.col(side) for side in ("left", "right")})
+        .withColumns({f"is_{side}": F.col("tile") == F.col(side) for side in _SIDES})
         .drop("tile")
-        .join(vectors, "doc_id")
     )
 
-    def link(table: pa.Table) -> pa.Table:
-        roots, nodes = np.array(list(spanning_links(table, threshold)), np.int64).reshape(-1, 2).T
-        return pa.table({"node": nodes, "root": roots})
 
-    return store(seats.groupBy("left", "right").applyInArrow(link, "node bigint, root bigint"))
+def _grades_of_large_circles(members: DataFrame) -> DataFrame:
+    """For each `circle` beyond one tile and each `grade`, `n_tiles` and the `least` oddness."""
+    load = F.sum(F.greatest("n_shingles", F.lit(_LEAST_SHINGLES))) / _TILE_SHINGLES
+    return materialize(
+        members.groupBy("circle", "grade")
+        .agg(load.alias("load"), F.min("oddness").alias("least"))
+        .withColumn("circle_load", F.sum("load").over(Window.partitionBy("circle")))
+        .where(F.col("circle_load") > 1)
+        .select("circle", "grade", "least", F.ceil("load").alias("n_tiles"))
+    )
+
+
+def _tile_pairs(meetings: DataFrame, grades: DataFrame, threshold: float) -> DataFrame:
+    """Grades that cannot match are ruled out before their tiles are multiplied."""
+    for side in _SIDES:
+        meetings = (
+            join_lookup(meetings.withColumn("circle", F.col(side)), grades, ["circle"], "left")
+            .withColumn(f"{side}_least", F.greatest(f"{side}_least", "least"))
+            .withColumn(side, F.struct("circle", "grade", "n_tiles"))
+            .drop(*grades.columns)
+        )
+    pairs = meetings.where(_may_match(threshold))
+    for side in _SIDES:
+        parts = F.sequence(F.lit(0), F.coalesce(f"{side}.n_tiles", F.lit(1)) - 1)
+        tile = _tile(F.col(f"{side}.circle"), F.col(f"{side}.grade"), F.col("part"))
+        pairs = pairs.withColumn("part", F.explode(parts)).withColumn(side, tile).select(*_SIDES)
+    once = (F.col("left.circle") != F.col("right.circle")) | (F.col("left") <= F.col("right"))
+    return pairs.where(once)
+
+
+def _tile(circle: Column, grade: Column, part: Column) -> Column:
+    """The key of a tile. A circle that fits into one has no grade."""
+    grade = F.coalesce(grade, F.lit(-1))
+    return F.struct(circle.alias("circle"), grade.alias("grade"), part.alias("part"))

@@ -11,6 +11,7 @@ import pytest
 from fullyear.llm import near_duplicates, shingles
 from fullyear.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from fullyear.llm.weighted_minhash import weighted_samples
+from fullyear.workspace import materialize, size_of
 from tests.comparing import rows_of
 from tests.llm.samples import documents_of, with_clashing, words
 
@@ -82,6 +83,25 @@ def test_classes_equal_those_from_all_pairs(spark, any_size, monkeypatch):
     assert sorted(row["doc_id"] for row in found if row["keep"]) == sorted(set(expected.values()))
 
 
+def test_a_large_group_that_just_misses_the_threshold_costs_linear_work(spark, monkeypatch):
+    chance, n_seats, seats_of = random.Random(3), [], near_duplicates._seats
+
+    def counted_seats(*arguments):
+        seats = materialize(seats_of(*arguments))
+        n_seats.append(size_of(seats).n_rows)
+        return seats
+
+    monkeypatch.setattr(near_duplicates, "_seats", counted_seats)
+    monkeypatch.setattr(near_duplicates, "_TILE_SHINGLES", 2000)
+    centre = words(chance, 280)
+    texts = [" ".join(edited(chance, centre, n_edits)) for n_edits in [0] + [1] * 100 + [2] * 200]
+    expected = classes_by_brute_force(texts)
+    assert len(set(expected.values())) > 150 and Counter(expected.values())[0] > 90
+    found = rows_of(near_duplicate_classes(documents_of(spark, enumerate(texts))))
+    assert {row["doc_id"]: row["class_id"] for row in found} == expected
+    assert sum(n_seats) < 4 * len(texts)
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     chance = random.Random(2)
     long = words(chance, 400_000)
