@@ -8,12 +8,14 @@ Techniques for Language Modeling", 1998), a context h that was seen gives
 So each order adds two terms to the log probability of the order below: log backoff(h) if h was
 seen, and a gain if hw was. Every n-gram in a text is the context of the next token, so both are
 kept as weights of n-grams, and the log probability of a text is the sum of the weights of all its
-n-grams. The n-grams that end in the same two tokens lie in one shard. Each position of a text
-therefore visits one shard, and no context is ever gathered in one place for scoring.
+n-grams. These are dealt to shards by their hash, so no word or context makes a shard large.
+
+Every word is counted as itself, however rare. Below the single tokens lies an even distribution
+over all that were seen and one more, whose share is what any unseen word gets.
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, pairwise
@@ -22,14 +24,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fullyear.llm import postings
 from fullyear.llm.hashing import mix
-from fullyear.llm.ngrams import END, START, NgramCoder, frequent_words
+from fullyear.llm.ngrams import END, START, ngrams, suffix_hashes
 from fullyear.llm.ragged import Ragged, batch_blocks, release_spare_memory, run_offsets, text_blocks
 from fullyear.llm.tables import BatchStream, text_or_empty
+from fullyear.operators.joins import join_lookup
+from fullyear.session import GROUP_ROWS
 from fullyear.sources.paths import open_location
 from fullyear.workspace import discard, store, write_scratch_table
 
@@ -37,68 +41,75 @@ from fullyear.workspace import discard, store, write_scratch_table
 _NATS_PER_UNIT = 2.0**-12
 # The discounts of counts 1, 2 and more where the data are too few to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_BLOCKS_PER_COUNT = 12
+_BATCHES_PER_MESSAGE = 16
+# The longest n-grams are most of a model. They are weighed in slices, whose shuffles take turns.
+_SLICES = 4
 # All texts are scored, but in so many waves, each of which frees its shuffle files for the next.
 _WAVES = 2
 _PARTIAL_SUM = np.dtype([("key", "<i8"), ("weight", "<i8"), ("n_tokens", "<i8")])
+_ENTRY = np.dtype([("key", "<i8"), ("weight", "<i4")])
+# A key ends in a bit that marks single tokens and a bit for the fold. The rest is a hash: in a
+# shard of a million entries, about one lookup in a billion meets that of another n-gram.
+_SINGLE, _TAG_BITS = 2, 2
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A fitted model: the weights of single tokens by code, and a folder with all the others."""
+    """A fitted model: by fold the weight of an unseen word, and folders with what n-grams add."""
 
-    coder: NgramCoder
+    order: int
     n_folds: int
-    token_weights: np.ndarray
-    location: str
+    unseen_weights: np.ndarray
+    locations: tuple[str, ...]
     n_shards: int
 
 
 def fit_kneser_ney(
-    trusted: DataFrame,
-    order: int = 3,
-    vocabulary_size: int = 8192,
-    cross_fit: bool = False,
-    ngrams_per_shard: int = 500_000,
+    trusted: DataFrame, order: int = 3, *, cross_fit: bool = False, ngrams_per_shard: int = 500_000
 ) -> KneserNey:
     """Count every n-gram of every `text`; none is pruned. Texts without tokens add nothing.
 
     Args:
         trusted: The training texts. Without any, all tokens are equally likely.
         order: The length of the longest n-grams, at least 2.
-        vocabulary_size: The number of token ids; rarer words count as their shape. It also bounds
-            the rows of a context, which has no more continuations than that.
         cross_fit: Split the texts into two folds by their hash and fit a model on each. Any text
             is then scored by the model that cannot have seen it or a copy of it.
         ngrams_per_shard: About how much of the model a scoring task holds in memory.
     """
-    if order < 2 or order * (2 * vocabulary_size - 1).bit_length() > postings.KEY_BITS:
-        raise ValueError(f"No n-grams of order {order} can be packed for {vocabulary_size} ids")
+    if order < 2:
+        raise ValueError("The order must be at least 2")
     n_folds = 2 if cross_fit else 1
-    texts = trusted.select(text_or_empty().alias("text"))
-    coder = NgramCoder(frequent_words(texts, vocabulary_size), order)
-
-    counts = store(_ngram_counts(texts.withColumn("fold", _fold(n_folds)), coder))
-    n_shards = max(math.ceil(counts.count() / ngrams_per_shard), 1)
-    by_order = _estimates_by_order(counts, coder)
-    terms = _terms(reduce(DataFrame.union, by_order), coder.bits)
-    probabilities, token_weights = _token_tables(terms.where(F.col("n") <= 1).collect(), coder)
-
-    def interpolate(batches: BatchStream) -> BatchStream:
-        release_spare_memory()
-        if batches := list(batches):
-            yield _interpolate(pa.concat_batches(batches), probabilities, coder)
-
-    last_two = F.expr(f"shiftright(gram, (n - 2) * {coder.bits})")
-    weights = (
-        terms.where(F.col("n") > 1)
-        .repartitionById(n_shards, _shard_of(last_two, n_shards).cast("int"))
-        .mapInArrow(interpolate, "n bigint, gaps array<bigint>, weights array<int>")
-        .withColumn("shard", F.spark_partition_id())
-    )
-    location = write_scratch_table(weights, "shard")
-    discard(*by_order)
-    return KneserNey(coder, n_folds, token_weights, location, n_shards)
+    texts = trusted.select(text_or_empty().alias("text")).withColumn("fold", _fold(n_folds))
+
+    # A shorter n-gram counts the different tokens before it.
+    counts = {order: store(_ngram_counts(texts, order))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = store(counts[n + 1].groupBy(*_tokens(n)).count())
+    n_shards = max(math.ceil(counts[order].count() / ngrams_per_shard), 1)
+
+    shares = _even_shares(counts[1])
+    singles = _estimates(counts[1], 1, _discount(counts[1]))
+    terms = store(_terms(singles.withColumn("lower", F.lit(shares)[_own_fold()]), 1))
+    backoffs = dict(terms.groupBy(_own_fold()).agg(F.max("context_weight")).collect())
+    unseen_weights = np.rint(np.log(shares) / _NATS_PER_UNIT).astype(np.int64)
+    unseen_weights += [backoffs.get(fold, 0) for fold in (0, 1)]
+    locations = [_write_shards(terms, 1, n_shards)]
+    discard(counts[1])
+
+    for n in range(2, order):
+        shorter = terms
+        terms = store(_interpolate(counts[n], shorter, n, _discount(counts[n])))
+        discard(counts[n], shorter)
+        locations.append(_write_shards(terms, n, n_shards))
+
+    n_slices = min(_SLICES, n_shards)
+    # An n-gram shares its second newest token with all others of the same context.
+    discount, slice_of = _discount(counts[order]), F.pmod(F.xxhash64("token_1"), n_slices)
+    for number in range(n_slices):
+        longest = _interpolate(counts[order].where(slice_of == number), terms, order, discount)
+        locations.append(_write_shards(longest, order, n_shards))
+    discard(counts[order], terms)
+    return KneserNey(order, n_folds, unseen_weights, tuple(locations), n_shards)
 
 
 def perplexities(documents: DataFrame, model: KneserNey, key: str = "doc_id") -> DataFrame:
@@ -107,14 +118,14 @@ def perplexities(documents: DataFrame, model: KneserNey, key: str = "doc_id") ->
     Rows that share a key are scored together, so repeats change nothing. A null key or a text
     without tokens gives no row. Spark splits a much-visited shard over as many tasks as it needs.
     """
-    coder = model.coder
     n_receivers = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def ask(batches: BatchStream) -> BatchStream:
         for block in batch_blocks(batches):
-            grams, rows = coder.ngrams(block["text"], block["fold"].to_numpy())
-            shards = _shard_of(grams >> (coder.order - 2) * coder.bits, model.n_shards)
-            yield postings.pack(block["key"].to_numpy(), rows, grams, shards)
+            columns, rows = ngrams(block["text"], block["fold"].to_numpy(), model.order)
+            keys, shards = _addresses(columns, model.n_shards)
+            rows = rows.repeat(model.order)
+            yield postings.pack(block["key"].to_numpy(), rows, keys.ravel(), shards.ravel())
 
     def answer(batches: BatchStream) -> BatchStream:
         shard = None
@@ -162,110 +173,135 @@ def _fold(n_folds: int) -> Column:
     return F.pmod(F.xxhash64("text"), n_folds)
 
 
-def _shard_of(last_two: Column | np.ndarray, n_shards: int) -> Column | np.ndarray:
-    """A multiplicative hash that Spark and numpy compute alike."""
-    return last_two * 48271 % 2147483647 % n_shards
+def _tokens(n: int) -> list[str]:
+    """The columns with an n-gram's codes, the newest first."""
+    return [f"token_{age}" for age in range(n)]
 
 
-def _ngram_counts(texts: DataFrame, coder: NgramCoder) -> DataFrame:
-    def count(batches: BatchStream) -> BatchStream:
-        found = (coder.ngrams(b["text"], b["fold"].to_numpy())[0] for b in batch_blocks(batches))
-        for grams in batched(found, _BLOCKS_PER_COUNT):
-            yield pa.record_batch(list(np.unique_counts(np.concatenate(grams))), ["gram", "count"])
+def _own_fold() -> Column:
+    return F.col("token_0").bitwiseAND(1)
 
-    partial = texts.mapInArrow(count, "gram bigint, count bigint")
-    return partial.groupBy("gram").agg(F.sum("count").alias("count"))
 
+def _addresses(columns: list[np.ndarray], n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and the shards of n-grams, with a column for each suffix from the shortest on."""
+    hashes = np.column_stack(suffix_hashes(columns))
+    keys = (hashes >> 64 - postings.KEY_BITS + _TAG_BITS << _TAG_BITS).view(np.int64)
+    keys |= columns[0][:, None] & 1
+    keys[:, 0] |= _SINGLE
+    return keys, (hashes % n_shards).astype(np.min_scalar_type(n_shards))
 
-def _context(n: Column | int, bits: int) -> Column:
-    """An n-gram without its newest token. That of a single token is its fold."""
-    n_bits = F.greatest(F.lit((n - 1) * bits), F.lit(1))
-    return F.col("gram") % F.call_function("shiftleft", F.lit(1).cast("long"), n_bits)
 
+def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
+    names = _tokens(order)
+
+    def split(batches: BatchStream) -> BatchStream:
+        for block in batch_blocks(batches):
+            yield pa.record_batch(ngrams(block["text"], block["fold"].to_numpy(), order)[0], names)
+
+    found = texts.mapInArrow(split, ", ".join(f"{name} bigint" for name in names))
+    return found.groupBy(*names).count()
 
-def _estimates_by_order(counts: DataFrame, coder: NgramCoder) -> list[DataFrame]:
-    """A shorter n-gram counts the different tokens before it. The stored `counts` are used up."""
-    by_order = [store(_estimates(counts, coder.order, coder.bits))]
-    for n in range(coder.order - 1, 0, -1):
-        shorter = store(counts.groupBy(F.shiftright("gram", coder.bits).alias("gram")).count())
-        by_order.append(store(_estimates(shorter, n, coder.bits)))
-        discard(counts)
-        counts = shorter
-    discard(counts)
-    return by_order
 
+def _even_shares(singles: DataFrame) -> list[float]:
+    """By fold, the equal share of each of its words, of `END` and of an unseen word."""
+    words = singles.where(F.shiftright("token_0", 1) != END)
+    n_words = dict(words.groupBy(_own_fold()).count().collect())
+    return [1 / (n_words.get(fold, 0) + 2) for fold in (0, 1)]
 
-def _estimates(counts: DataFrame, n: int, bits: int) -> DataFrame:
-    """Each n-gram's `odds` and `backoff`: its probability is `backoff * (odds + the lower one)`."""
-    fold = F.col("gram").bitwiseAND(1)
+
+def _discount(counts: DataFrame) -> Column:
+    """What is taken off a `count`, as estimated from all n-grams of its order and fold."""
+    fold = _own_fold()
     rare = counts.where(F.col("count") <= 4).groupBy(fold, "count").agg(F.count("*")).collect()
     by_fold = [discounts({count: size for f, count, size in rare if f == own}) for own in (0, 1)]
     amounts = F.array(*(F.lit(list(three)) for three in by_fold))[fold]
-    discount = amounts[F.least("count", F.lit(3)) - 1]
-    same_context = Window.partitionBy(_context(n, bits))
-    freed = F.sum(discount).over(same_context)
-    return counts.select(
-        F.lit(n).alias("n"),
-        "gram",
-        ((F.col("count") - discount) / freed).cast("float").alias("odds"),
-        (freed / F.sum("count").over(same_context)).cast("float").alias("backoff"),
-        (F.col("gram") == F.min("gram").over(same_context)).alias("is_first"),
-    )
+    return amounts[F.least("count", F.lit(3)) - 1]
 
 
-def _terms(estimates: DataFrame, bits: int) -> DataFrame:
-    """The estimates, and for each context a row without `odds` that gives it its `backoff`.
+def _estimates(counts: DataFrame, n: int, discount: Column) -> DataFrame:
+    """Each n-gram's `odds` and `backoff`: its probability is `backoff * (odds + the lower one)`.
 
-    No n-gram ends in `START`. Such a context occurs once per text, so `END` takes its place.
+    Any word can follow a context. One with more than `spark.fullyear.groupRows` continuations is
+    therefore summed in two steps, and its rows stay spread over the tasks.
     """
-    n, context = F.col("n"), _context(F.col("n"), bits)
-    is_start = (n > 1) & (F.expr(f"shiftright(context, (n - 2) * {bits} + 1)") == START)
-    contexts = estimates.where("is_first").withColumn("context", context).select(
-        F.when(is_start, 1).otherwise(n - 1).alias("n"),
-        F.when(is_start, END * 2 + context.bitwiseAND(1)).otherwise(context).alias("gram"),
-        "backoff",
+    context = _tokens(n)[1:] or ["fold"]
+    counts = counts.withColumn("fold", _own_fold())
+    sums = {"freed": F.sum(discount), "total": F.sum("count"), "first": F.min("token_0")}
+    hot = (
+        counts.groupBy(*context)
+        .agg(F.count("*").alias("size"), F.struct(*(sums[s].alias(s) for s in sums)).alias("hot"))
+        .where(F.col("size") > GROUP_ROWS.of(counts.sparkSession))
+        .drop("size")
+    )
+    counts = join_lookup(counts, hot, context, "left")
+    peers = Window.partitionBy(*context, "spread")
+    freed, total, first = (F.coalesce(F.col("hot")[s], sums[s].over(peers)) for s in sums)
+    return counts.withColumn("spread", F.when(F.isnotnull("hot"), F.col("token_0"))).select(
+        *_tokens(n),
+        ((F.col("count") - discount) / freed).cast("float").alias("odds"),
+        (freed / total).cast("float").alias("backoff"),
+        (F.col("token_0") == first).alias("is_first"),
     )
-    return estimates.drop("is_first").unionByName(contexts, allowMissingColumns=True)
 
 
-def _token_tables(terms: Iterable[Row], coder: NgramCoder) -> tuple[np.ndarray, np.ndarray]:
-    """By code, each single token's probability and its weight."""
-    shares = np.full(2 * coder.n_ids, 1 / (coder.n_ids - 1))
-    scale, as_context = np.ones_like(shares), np.ones_like(shares)
-    for n, gram, odds, backoff in terms:
-        if n == 0:
-            scale[gram::2] = backoff
-        elif odds is None:
-            as_context[gram] *= backoff
-        else:
-            shares[gram] += odds
-    return shares * scale, _in_units(np.log(shares * scale * as_context)).astype(np.int64)
+def _interpolate(counts: DataFrame, shorter: DataFrame, n: int, discount: Column) -> DataFrame:
+    """The terms of one order from those of the order below. Spark splits a skewed join."""
+    lower = shorter.select(*_tokens(n - 1), F.col("probability").alias("lower"))
+    return _terms(_estimates(counts, n, discount).join(lower.hint("merge"), _tokens(n - 1)), n)
 
 
-def _interpolate(
-    terms: pa.RecordBatch, probabilities: np.ndarray, coder: NgramCoder
-) -> pa.RecordBatch:
-    """A shard's weights, a row for each order. It holds all the shorter forms of its n-grams.
+def _terms(estimates: DataFrame, n: int) -> DataFrame:
+    """Each n-gram's `probability` and `weight`. One of each context has the `context_weight`."""
+    odds, lower = F.col("odds"), F.col("lower")
+    return estimates.select(
+        *_tokens(n),
+        (F.col("backoff") * (odds + lower)).cast("float").alias("probability"),
+        _in_units(F.log1p(odds / lower)).alias("weight"),
+        F.when(F.col("is_first"), _in_units(F.log("backoff"))).alias("context_weight"),
+    )
 
-    The sorted n-grams are kept as the `gaps` between them, which compress well.
-    """
-    orders, grams, odds, backoffs = map(np.asarray, terms.columns)
-    known, rows = np.arange(len(probabilities)), []
-    for n in range(2, coder.order + 1):
-        own = np.flatnonzero((orders == n) & ~np.isnan(odds))
-        contexts = np.flatnonzero((orders == n) & np.isnan(odds))
-        own = own[grams[own].argsort()]
-        lower = probabilities[known.searchsorted(grams[own] >> coder.bits)]
-        known, probabilities = grams[own], backoffs[own] * (odds[own] + lower)
-        nats = np.log1p(odds[own] / lower)
-        nats[known.searchsorted(grams[contexts])] += np.log(backoffs[contexts])
-        gaps = np.diff(known, prepend=0)
-        rows.append({"n": n, "gaps": gaps, "weights": _in_units(nats)})
-    return pa.RecordBatch.from_pylist(rows)
 
+def _in_units(nats: Column) -> Column:
+    return F.rint(nats / _NATS_PER_UNIT).cast("int")
 
-def _in_units(nats: np.ndarray) -> np.ndarray:
-    return np.rint(nats / _NATS_PER_UNIT).astype(np.int32)
+
+def _write_shards(terms: DataFrame, n: int, n_shards: int) -> str:
+    """Write a row for each shard. Its sorted keys are kept as `gaps`, which compress better."""
+
+    def send(columns: list[np.ndarray], weights: pa.Array) -> pa.RecordBatch:
+        keys, shards = _addresses(columns, n_shards)
+        entries = np.empty(len(weights), _ENTRY)
+        entries["key"], entries["weight"] = keys[:, -1], weights.to_numpy()
+        return postings.pack_replies(entries, shards[:, -1])
+
+    def deal(batches: BatchStream) -> BatchStream:
+        release_spare_memory()
+        for grams in map(pa.concat_batches, batched(batches, _BATCHES_PER_MESSAGE)):
+            yield send([grams[name].to_numpy() for name in _tokens(n)], grams["weight"])
+            if n > 1:
+                firsts = grams.drop_null()
+                context = [firsts[name].to_numpy() for name in _tokens(n)[1:]]
+                weights, is_start = firsts["context_weight"], context[0] >> 1 == START
+                yield send([codes[~is_start] for codes in context], weights.filter(~is_start))
+                # No n-gram ends in `START`. Such a context occurs once per text, as `END` does.
+                yield send([END * 2 + (context[0][is_start] & 1)], weights.filter(is_start))
+
+    def gather(messages: pa.Table) -> pa.Table:
+        entries = Ragged.of_bytes(messages["entries"], _ENTRY).values
+        keys, weights = _summed_by_key(entries["key"], entries["weight"])
+        lists = {"gaps": np.diff(keys, prepend=0), "weights": weights.astype(np.int32)}
+        row = {name: Ragged.of_lengths(lists[name], [len(keys)]).to_lists() for name in lists}
+        return pa.table({"shard": messages["shard"][:1], **row})
+
+    by_shard = terms.drop("probability").mapInArrow(deal, postings.REPLY_SCHEMA).groupBy("shard")
+    rows = by_shard.applyInArrow(gather, "shard int, gaps array<bigint>, weights array<int>")
+    return write_scratch_table(rows, "shard")
+
+
+def _summed_by_key(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in ascending order, and the total weight of each."""
+    keys, numbers = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(numbers, weights).astype(np.int64)
 
 
 def _add_up(replies: BatchStream) -> BatchStream:
@@ -278,31 +314,32 @@ def _add_up(replies: BatchStream) -> BatchStream:
 
 
 class _Shard:
-    """One shard of a model in a task's memory: for each order, sorted n-grams and their weights."""
+    """One shard of a model in a task's memory: sorted keys of n-grams, and their weights."""
 
     def __init__(self, model: KneserNey, number: int):
-        self.number, self._model, self._orders = number, model, {}
-        file_system, path = open_location(f"{model.location}/shard={number}")
-        if file_system.get_file_info(path).type == fs.FileType.NotFound:
-            # No n-gram falls into this shard, unless the whole model is out of reach.
-            file_system.get_file_info(fs.FileSelector(path.rpartition("/")[0]))
-            return
-        rows = pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
-        for n, gaps, weights in zip(rows["n"].to_pylist(), rows["gaps"], rows["weights"]):
-            if len(gaps):
-                self._orders[n] = gaps.values.to_numpy().cumsum(), weights.values.to_numpy()
+        self.number, self._unseen_weights = number, model.unseen_weights
+        # An entry without weight keeps the shard from being empty.
+        keys, weights = [np.zeros(1, np.int64)], [np.zeros(1, np.int32)]
+        for location in model.locations:
+            file_system, path = open_location(f"{location}/shard={number}")
+            if file_system.get_file_info(path).type == fs.FileType.NotFound:
+                # No n-gram falls into this shard, unless the whole model is out of reach.
+                file_system.get_file_info(fs.FileSelector(path.rpartition("/")[0]))
+                continue
+            rows = pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
+            keys += [gaps.values.to_numpy().cumsum() for gaps in rows["gaps"]]
+            weights += [own.values.to_numpy() for own in rows["weights"]]
+        self._keys, self._weights = _summed_by_key(np.concatenate(keys), np.concatenate(weights))
 
     def score(self, messages: pa.RecordBatch) -> np.ndarray:
-        """For each document in each message, the summed weights and the number of its positions."""
-        coder, (keys, slots, documents) = self._model.coder, postings.unpack(messages)
+        """For each document in each message, the summed weights and the number of single tokens."""
+        keys, slots, documents = postings.unpack(messages)
         runs = run_offsets(keys)
         asked = keys[runs[:-1]]
-        weights = self._model.token_weights[asked >> (coder.order - 1) * coder.bits]
-        for n, (known, known_weights) in self._orders.items():
-            suffixes = asked >> (coder.order - n) * coder.bits
-            places = known.searchsorted(suffixes).clip(max=len(known) - 1)
-            weights += np.where(known[places] == suffixes, known_weights[places], 0)
+        places = self._keys.searchsorted(asked).clip(max=len(self._keys) - 1)
+        weights = np.where(self._keys[places] == asked, self._weights[places], 0)
+        weights += np.where(asked & _SINGLE, self._unseen_weights[asked & 1], 0)
         sums = np.empty(len(documents), _PARTIAL_SUM)
-        sums["key"], sums["n_tokens"] = documents, np.bincount(slots)
+        sums["key"], sums["n_tokens"] = documents, np.bincount(slots, keys & _SINGLE > 0)
         sums["weight"] = np.bincount(slots, np.repeat(weights, np.diff(runs)))
         return sums

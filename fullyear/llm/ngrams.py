@@ -1,27 +1,16 @@
-"""Texts as n-grams of words and signs, each packed into one integer."""
+"""Texts as n-grams of words and signs. A word's id is its hash, so no vocabulary is needed."""
 
 import string
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import xxhash
 
-from fullyear.llm.ragged import Ragged, batch_blocks
-from fullyear.llm.tables import BatchStream
+from fullyear.llm.hashing import mix
+from fullyear.llm.ragged import Ragged
 
 START, END = 0, 1
 
-# A word outside the vocabulary stands for its shape: one of these cases or none, and its length.
-_CASES = ("utf8_is_lower", "utf8_is_title", "utf8_is_upper", "utf8_is_digit")
-_LENGTHS = 16
-_FIRST_SHAPE = 2
-_FIRST_WORD = _FIRST_SHAPE + (len(_CASES) + 1) * _LENGTHS
-# Rarer words stay outside even if there is room, so that every shape is seen in training.
-_LEAST_COUNT = 3
-
 _BLANK, _WORD, _SIGN = 0, 1, 2
 _BYTE_KINDS = bytes(
     _SIGN if chr(byte) in string.punctuation + "\n" else _WORD if byte > ord(" ") else _BLANK
@@ -44,76 +33,38 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return runs.to_strings().take(kept), runs.starts[kept].searchsorted(text.offsets)
 
 
-def frequent_words(texts: DataFrame, n_ids: int) -> pa.Array:
-    """The most frequent tokens of all `text`, as many as `n_ids` token ids leave room for."""
-    if n_ids <= _FIRST_WORD:
-        raise ValueError(f"A vocabulary needs more than {_FIRST_WORD} ids")
-
-    def count(batches: BatchStream) -> BatchStream:
-        for block in batch_blocks(batches):
-            tokens, _ = split_tokens(block["text"])
-            yield pa.record_batch(tokens.value_counts().flatten(), ["word", "n"])
-
-    counts = texts.select("text").mapInArrow(count, "word string, n bigint")
-    frequent = (
-        counts.groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= _LEAST_COUNT)
-        .orderBy(F.desc("n"), "word")
-        .limit(n_ids - _FIRST_WORD)
-    )
-    return pa.array([row.word for row in frequent.collect()], pa.string())
+def token_ids(texts: pa.Array) -> Ragged:
+    """Each text's tokens as 62-bit hashes of their spelling."""
+    tokens, offsets = split_tokens(texts)
+    words = tokens.dictionary_encode()
+    spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+    ids = (hashes >> 2).astype(np.int64).clip(END + 1)
+    return Ragged(ids[words.indices.to_numpy()], offsets)
 
 
-@dataclass(frozen=True)
-class NgramCoder:
-    """Packs n-grams with the newest token in the highest bits.
+def ngrams(texts: pa.Array, folds: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The n-gram that ends at each token and at each text's end, and the row of its text.
 
-    A token's *code* is twice its id plus the fold of its text, so two folds share no n-gram.
+    N-grams come as `order` columns of *codes*, the newest token first. A code is twice the token's
+    id plus the fold of its text, so two folds share no n-gram. A text is preceded by as many
+    `START`s as needed. One without tokens has no n-grams.
     """
-
-    words: pa.Array
-    order: int
-
-    @property
-    def n_ids(self) -> int:
-        return _FIRST_WORD + len(self.words)
-
-    @property
-    def bits(self) -> int:
-        """The width of a code."""
-        return (2 * self.n_ids - 1).bit_length()
-
-    def token_ids(self, texts: pa.Array) -> Ragged:
-        tokens, offsets = split_tokens(texts)
-        places = pc.index_in(tokens, self.words).fill_null(-1).to_numpy()
-        ids, unknown = places.astype(np.int64) + _FIRST_WORD, np.flatnonzero(places < 0)
-        ids[unknown] = _shapes(tokens.take(unknown))
-        return Ragged(ids, offsets)
-
-    def ngrams(self, texts: pa.Array, folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each token and at each text's end, and the row of its text.
-
-        A text is preceded by as many `START`s as needed. One without tokens has no n-grams.
-        """
-        ids = self.token_ids(texts)
-        filled = np.flatnonzero(ids.lengths)
-        ids = ids.take(filled).ending_in(END)
-        rows = filled[ids.rows()]
-        codes = ids.values * 2 + folds[rows]
-        grams = codes
-        for _ in range(self.order - 1):
-            codes = np.roll(codes, 1)
-            codes[ids.starts] = START * 2 + folds[filled]
-            grams = grams << self.bits | codes
-        return grams, rows
-
-
-def _shapes(tokens: pa.Array) -> np.ndarray:
-    cases, undecided = np.full(len(tokens), len(_CASES)), np.arange(len(tokens))
-    for case, test in enumerate(_CASES):
-        fits = pc.call_function(test, [tokens.take(undecided)]).to_numpy(zero_copy_only=False)
-        cases[undecided[fits]] = case
-        undecided = undecided[~fits]
-    lengths = np.minimum(pc.utf8_length(tokens).to_numpy(), _LENGTHS - 1)
-    return _FIRST_SHAPE + cases * _LENGTHS + lengths
+    ids = token_ids(texts)
+    filled = np.flatnonzero(ids.lengths)
+    ids = ids.take(filled).ending_in(END)
+    rows = filled[ids.rows()]
+    columns = [ids.values * 2 + folds[rows]]
+    for _ in range(order - 1):
+        codes = np.roll(columns[-1], 1)
+        codes[ids.starts] = START * 2 + folds[filled]
+        columns.append(codes)
+    return columns, rows
+
+
+def suffix_hashes(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """64-bit hashes of the n-grams' newest token, of their newest two, and so on."""
+    hashes = [mix(columns[0])]
+    for codes in columns[1:]:
+        hashes.append(mix(hashes[-1] ^ codes.view(np.uint64)))
+    return hashes

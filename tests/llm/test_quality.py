@@ -15,16 +15,20 @@ from fullyear.llm import postings
 from fullyear.llm.kneser_ney import discounts, fit_kneser_ney, perplexities
 from fullyear.llm.ngrams import END, START, split_tokens
 from fullyear.llm.quality import drop_low_quality, quality_verdicts
+from fullyear.session import GROUP_ROWS, configured
 from tests.building import table_of
 from tests.comparing import rows_of
 from tests.llm.samples import ODD_TEXTS, documents_of, prose, with_clashing, words
 
+UNSEEN = -1
+
 
 class TextbookModel:
     """Interpolated modified Kneser-Ney over lists of token ids."""
 
-    def __init__(self, texts: list[list[int]], order: int, n_ids: int):
-        self.order, self.n_ids, self.followers = order, n_ids, defaultdict(dict)
+    def __init__(self, texts: list[list[int]], order: int):
+        self.order, self.followers = order, defaultdict(dict)
+        self.vocabulary = {END, UNSEEN}.union(*texts)
         counts = Counter(gram for text in texts if text for gram in self.ngrams(text))
         for _ in range(order):
             amounts = discounts(Counter(counts.values()))
@@ -37,7 +41,7 @@ class TextbookModel:
         return [tuple(padded[at : at + self.order]) for at in range(len(text) + 1)]
 
     def probability(self, gram: tuple) -> float:
-        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (self.n_ids - 1)
+        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / len(self.vocabulary)
         if not (seen := self.followers.get(gram[:-1])):
             return lower
         count, discount = seen.get(gram[-1], (0, 0))
@@ -48,6 +52,13 @@ class TextbookModel:
         return math.exp(-np.mean([math.log(self.probability(g)) for g in self.ngrams(text)]))
 
 
+def numbered(texts: list[str | None]) -> list[list[int]]:
+    """Each spelling gets its own number, without any hashing."""
+    tokens, offsets = split_tokens(pa.array(texts))
+    ids = tokens.dictionary_encode().indices.to_numpy() + END + 1
+    return [text.tolist() for text in np.split(ids, offsets[1:-1])]
+
+
 def test_tokens_are_words_signs_and_line_breaks():
     tokens, offsets = split_tokens(pa.array(["It's  é1!!\n", None, "ab", "cd "]))
     assert tokens.to_pylist() == ["It", "'", "s", "é1", "!", "!", "\n", "ab", "cd"]
@@ -78,23 +89,41 @@ def test_perplexities_equal_the_recursion(spark, order, cross_fit):
     chance = random.Random(order)
     texts = [prose(chance, chance.randint(1, 9)) for _ in range(90)] + ODD_TEXTS
     documents = documents_of(spark, [*enumerate(texts), (89, texts[89]), (None, "no key")])
-    model = fit_kneser_ney(documents.where("doc_id < 70"), order, 256, cross_fit, 300)
+    trusted = documents.where("doc_id < 70")
+    model = fit_kneser_ney(trusted, order, cross_fit=cross_fit, ngrams_per_shard=300)
     assert model.n_shards > 2
 
-    ids = model.coder.token_ids(pa.array(texts)).to_lists().to_pylist()
+    ids = numbered(texts)
     fold = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), model.n_folds)
     folds = dict(documents.select("doc_id", fold).collect())
     textbook = [
-        TextbookModel([ids[n] for n in range(70) if folds[n] == fold], order, model.coder.n_ids)
+        TextbookModel([ids[n] for n in range(70) if folds[n] == fold], order)
         for fold in reversed(range(model.n_folds))
     ]
     context = textbook[0].ngrams(ids[0])[1][:-1]
-    total = sum(textbook[0].probability((*context, word)) for word in range(1, model.coder.n_ids))
+    total = sum(textbook[0].probability((*context, word)) for word in textbook[0].vocabulary)
     assert total == pytest.approx(1)
     expected = {n: textbook[folds[n]].perplexity(text) for n, text in enumerate(ids) if text}
     assert dict(perplexities(documents, model).collect()) == pytest.approx(expected, rel=1e-3)
 
 
+def test_every_word_of_a_large_vocabulary_counts_as_itself(spark):
+    # Made-up words of one case and length, seen one to four times, all after the same two words.
+    sentences = [f"of the w{n:05} ." for n in range(20_000) for _ in range(n % 4 + 1)]
+    trusted = [" ".join(sentences[n::50]) for n in range(50)]
+    texts = [*trusted, *(f"of the w{n} ." for n in (15_002, 15_000, 99_999, 19_998, 19_996))]
+    documents = documents_of(spark, enumerate(texts))
+    with configured(spark, {GROUP_ROWS.key: 1000}):
+        model = fit_kneser_ney(documents.where("doc_id < 50"), ngrams_per_shard=10_000)
+    found = dict(perplexities(documents.where("doc_id >= 50"), model).collect())
+    seen_thrice, seen_once, unseen = found[50], found[51], found[52]
+    assert seen_thrice < seen_once < unseen
+
+    ids = numbered(texts)
+    textbook = TextbookModel(ids[:50], 3)
+    assert found == pytest.approx({n: textbook.perplexity(ids[n]) for n in found}, rel=1e-3)
+
+
 def test_junk_goes_and_unseen_prose_stays(spark):
     chance = random.Random(1)
     languages = ["aa", "bb"] * 200
