@@ -32,9 +32,11 @@ from fullyear.llm.neighbours import (
 from fullyear.llm.ragged import ArrowColumn, Ragged, offsets_of, run_offsets
 from fullyear.llm.tables import BatchStream, ColumnStream, literal, per_row
 from fullyear.operators.joins import join_lookup
-from fullyear.workspace import store
+from fullyear.workspace import discard, store
 
 _WIDENING = 1.05
+# A repeated search costs far more than a step of calibration, so it widens faster.
+_SEARCH_WIDENING = 2
 _BRUTE_FORCE_ROWS = 2048
 
 
@@ -82,7 +84,8 @@ def calibrate(
 ) -> Calibration:
     """Widen the leaf visits until they reach `recall` against brute force over all vectors.
 
-    It is measured on at most `sample_queries` of the queries.
+    This looks at no more than `sample_queries` of the queries, and its recall is theirs alone.
+    `measured_neighbours` finds that of all queries.
     """
     if not 0 <= recall <= 1:
         raise ValueError("Recall must be between 0 and 1")
@@ -141,6 +144,37 @@ def nearest_neighbours(
     return top_k(search_cells(probes, placed, search, block_vectors), k)
 
 
+def measured_neighbours(
+    index: TreeIndex,
+    queries: DataFrame,
+    k: int,
+    leaf_visits: int,
+    least_recall: float = 0.9,
+    block_vectors: int = BLOCK_VECTORS,
+) -> DataFrame:
+    """`nearest_neighbours`, with the visits widened until all queries together have `least_recall`.
+
+    The recall is that of the returned rows against brute force. That compares every query with
+    every vector once, in blocks of bounded size, and so costs more than the search itself.
+
+    Returns:
+        The columns of `nearest_neighbours`, the `leaf_visits` used and the `measured_recall`.
+    """
+    if not 0 <= least_recall <= 1:
+        raise ValueError("Recall must be between 0 and 1")
+    truth = store(_true_neighbours(index, _directed(queries), k, block_vectors))
+    n_true = truth.count()
+    while True:
+        found = store(nearest_neighbours(index, queries, k, leaf_visits, block_vectors))
+        n_found = truth.join(found, ["query_id", "vec_id"], "semi").count()
+        recall = n_found / n_true if n_true else 1.0
+        if recall >= least_recall or leaf_visits >= index.tree.n_leaves:
+            figures = {"leaf_visits": F.lit(leaf_visits), "measured_recall": F.lit(recall)}
+            return found.withColumns(figures)
+        discard(found)
+        leaf_visits = min(max(leaf_visits, 1) * _SEARCH_WIDENING, index.tree.n_leaves)
+
+
 def _directed(rows: DataFrame) -> DataFrame:
     return usable_vectors(rows, "double", lambda squared: squared > 0)
 
@@ -171,6 +205,23 @@ def _true_leaves(index: TreeIndex, sample: pa.Table, k: int) -> dict[int, list[i
     return dict(located.groupBy("query_id").agg(F.collect_list("leaf")).collect())
 
 
+def _true_neighbours(index: TreeIndex, queries: DataFrame, k: int, block_vectors: int) -> DataFrame:
+    """Every query's true `k` nearest. In a single cell, each block of them meets all vectors."""
+    dimension = index.dimension
+
+    def brute_force(probes: pa.Table, candidates: pa.Table) -> pa.Table:
+        points = _unit_rows(probes["embedding"], dimension)
+        best = BestMatches(probes["vec_id"].to_numpy(), k, float)
+        for some in candidates.to_batches(_BRUTE_FORCE_ROWS):
+            scores = inner_products(points, _unit_rows(some["embedding"], dimension))
+            best.offer(np.arange(len(points)), some["vec_id"].to_numpy(), scores)
+        return best.to_table()
+
+    cell = F.lit(0).alias("cell")
+    sides = (side.select("vec_id", "embedding", cell) for side in (queries, index.vectors))
+    return top_k(search_cells(*sides, brute_force, block_vectors), k)
+
+
 def _search_leaves(probes: pa.Table, candidates: pa.Table, dimension: int, k: int) -> pa.Table:
     """Score the `candidates`, which are sorted by leaf, against the probes that visit theirs."""
     points, vectors = (_unit_rows(side["embedding"], dimension) for side in (probes, candidates))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fullyear.llm import bpe
-from fullyear.llm.approximate_search import build_index, calibrate, nearest_neighbours
+from fullyear.llm.approximate_search import build_index, calibrate, measured_neighbours
 from fullyear.llm.exact_search import exact_top_k
 from fullyear.llm.hilbert import hilbert_shards
 from fullyear.llm.language_id import fit_language_identifier, identify_languages
@@ -118,9 +118,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
     index = build_index(vectors)
-    leaf_visits, recall = calibrate(index, queries, N_NEIGHBOURS)
-    found = nearest_neighbours(index, queries, N_NEIGHBOURS, leaf_visits)
-    return found.withColumns({"leaf_visits": F.lit(leaf_visits), "measured_recall": F.lit(recall)})
+    leaf_visits = calibrate(index, queries, N_NEIGHBOURS).leaf_visits
+    return measured_neighbours(index, queries, N_NEIGHBOURS, leaf_visits)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

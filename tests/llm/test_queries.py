@@ -8,6 +8,7 @@ from itertools import accumulate
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -120,6 +121,19 @@ def test_nearest_embeddings(spark, large_dir):
     assert len(truth & found.keys()) >= 0.95 * len(truth)
 
 
+def test_the_reported_recall_is_that_of_all_queries(spark, tmp_path):
+    points = np.random.default_rng(7).normal(size=(901, 8))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    ids = np.arange(len(points)) * queries.QUERY_STRIDE
+    table = pa.table({"vec_id": ids, "embedding": points.tolist()})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    nearest = ids[np.argsort(-points @ points.T)[:, 1:6]]
+    truth = {(query, other) for query, others in zip(ids, nearest) for other in others}
+    found = keyed(queries.nearest_embeddings(spark, str(tmp_path)), "query_id", "vec_id")
+    recall = len(truth & found.keys()) / len(truth)
+    assert {row["measured_recall"] for row in found.values()} == {recall}
+
+
 def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path, definition):
     chance = random.Random(1)
     rows = [(n, prose(chance, 20, lang), lang) for n, lang in enumerate(["aa", "bb"] * 60)]

@@ -5,7 +5,12 @@ import math
 import numpy as np
 import pytest
 
-from fullyear.llm.approximate_search import build_index, calibrate, nearest_neighbours
+from fullyear.llm.approximate_search import (
+    build_index,
+    calibrate,
+    measured_neighbours,
+    nearest_neighbours,
+)
 from fullyear.llm.cover_tree import CoverTree, DualTreeSearch
 from fullyear.llm.exact_search import exact_top_k
 from fullyear.llm.kmeans_tree import KMeansTree
@@ -120,6 +125,18 @@ def test_calibrated_recall_holds_for_other_queries(spark):
     assert [row["score"] for row in found] == pytest.approx(cosines, abs=1e-14)
 
 
+def test_too_few_visits_are_widened_until_all_queries_reach_the_recall(spark):
+    points = np.random.default_rng(6).normal(size=(600, 6))
+    vectors = vectors_of(spark, enumerate(points.tolist()))
+    index = build_index(vectors, branching=8, leaf_rows=150)
+    found = rows_of(measured_neighbours(index, vectors, 5, leaf_visits=1, block_vectors=400))
+    best = best_by_brute_force(points / np.linalg.norm(points, axis=1)[:, None], range(600), 5)
+    truth = {(query, other) for (query, _), other in best.items()}
+    recall = sum((row["query_id"], row["vec_id"]) in truth for row in found) / len(truth)
+    assert recall >= 0.9
+    assert all(row["measured_recall"] == recall and row["leaf_visits"] > 1 for row in found)
+
+
 def test_approximate_search_among_odd_rows_finds_all_candidates(spark):
     vectors = vectors_of(spark, ODD_VECTORS)
     index = build_index(vectors, leaf_rows=1)
@@ -135,3 +152,4 @@ def test_nothing_to_find(spark, n_queries, n_vectors):
     index = build_index(vectors)
     assert calibrate(index, queries, 5) == (1, 1.0)
     assert nearest_neighbours(index, queries, 5, 1).isEmpty()
+    assert measured_neighbours(index, queries, 5, 1).isEmpty()
