@@ -8,8 +8,13 @@
 4. The pairs that share a bucket and are not yet connected through a home are measured in tiles of
    bounded size. No bucket is capped, and only links that connect something new leave a task.
 
-A document's *oddness* is the private share of its weight. That of two documents bounds their
-similarity, so a large group is tiled by oddness, and tiles that cannot hold a link never meet.
+A group of near copies makes its own common text frequent, so under TF-IDF alone its members drift
+apart as the group and the corpus grow. Were the group counted as one document, its common text
+would be as rare as its edits. So shingles are also sampled and measured by *presence*, each as 1.
+
+A document's *oddness* is the private share of its weight, the smaller of the two weightings. That
+of two documents bounds their similarity under both, so a large group is tiled by oddness, and tiles
+that cannot hold a link never meet.
 """
 
 import numpy as np
@@ -18,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import sum_or_zero
-from fullyear.llm.shingles import tf_idf_vectors
+from fullyear.llm.shingles import WEIGHTINGS, tf_idf_vectors
 from fullyear.llm.tables import ColumnStream, one_row_per_id, per_row, text_or_empty, whole_row
 from fullyear.llm.weighted_minhash import TOLERANCE, band_keys, spanning_links
 from fullyear.operators.components import connected_components
@@ -41,10 +46,11 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row per document: `doc_id`, `class_id` (the smallest id of its class) and `keep`.
 
-    Two documents are linked if the weighted Jaccard similarity of their TF-IDF shingles is at least
-    `threshold`, and a class is all that links connect. Document frequencies count every distinct
-    text of the table once. With the default bands, a pair exactly at 0.8 shares no band once in
-    13,000 times, and one at 0.9 once in two billion.
+    Two documents are linked if the weighted Jaccard similarity of their shingles is at least
+    `threshold`, by TF-IDF or by presence, and a class is all that links connect. Near copies stay
+    linked however many more there are. Document frequencies count every distinct text of the table
+    once. With the default bands, a pair exactly at 0.8 shares no band once in 13,000 times, and one
+    at 0.9 once in two billion.
 
     Case and the kind of white space do not matter. A text of fewer than `shingle_words` words is
     one shingle, so null, empty and blank texts form one class. An id names one document: of rows
@@ -60,7 +66,7 @@ def near_duplicate_classes(
     originals = join_lookup(documents, members.where(is_copy).select("doc_id"), ["doc_id"], "anti")
 
     vectors = tf_idf_vectors(originals, n_texts, n_bytes, shingle_words)
-    vectors = store(vectors.where(F.col("private") <= (1 - threshold + TOLERANCE) * F.col("total")))
+    vectors = store(vectors.where(_oddness() <= 1 - threshold + TOLERANCE))
     links = _links(vectors, _signed(vectors, n_bands, band_width), threshold)
     roots = connected_components(links).withColumnRenamed("node", "original")
     class_id = F.coalesce("root", "original")
@@ -92,8 +98,12 @@ def _with_originals(documents: DataFrame) -> DataFrame:
     return store(members.select("doc_id", "n_bytes", original))
 
 
+def _oddness() -> Column:
+    return F.least(*(F.col(private) / F.col(total) for _, private, total in WEIGHTINGS))
+
+
 def _signed(vectors: DataFrame, n_bands: int, band_width: int) -> DataFrame:
-    """`doc_id`, `bands`, `n_shingles` and `oddness`."""
+    """`doc_id`, `bands`, `n_shingles`, `oddness`, and the private and total weights."""
 
     def sign(columns: ColumnStream) -> ColumnStream:
         batches = map(pa.RecordBatch.from_struct_array, columns)
@@ -105,7 +115,8 @@ def _signed(vectors: DataFrame, n_bands: int, band_width: int) -> DataFrame:
             "doc_id",
             bands.alias("bands"),
             F.size("shingles").alias("n_shingles"),
-            (F.col("private") / F.col("total")).alias("oddness"),
+            _oddness().alias("oddness"),
+            *(name for weighting in WEIGHTINGS for name in (weighting.private, weighting.total)),
         )
     )
 
@@ -159,6 +170,18 @@ def _may_match(threshold: float) -> Column:
     return (1 - a) * (1 - b) + 2 * TOLERANCE >= threshold * (1 - a * b)
 
 
+def _sizes_may_match(threshold: float) -> Column:
+    """Whether a `left` and a `right` grade can share enough weight; true without `sizes`."""
+
+    def is_enough(left: Column, right: Column) -> Column:
+        common = F.least(left["most_shared"], right["most_shared"])
+        union = left["least_total"] + right["least_total"] - common
+        return common * (1 + 2 * TOLERANCE) >= threshold * union
+
+    by_weighting = F.zip_with("left.sizes", "right.sizes", is_enough)
+    return F.coalesce(F.array_contains(by_weighting, True), F.lit(True))
+
+
 def _open_meetings(members: DataFrame, threshold: float) -> DataFrame:
     """The `left` and `right` circles that may match in a bucket, with their least oddness there.
 
@@ -219,14 +242,21 @@ def _seats(members: DataFrame, meetings: DataFrame, threshold: float) -> DataFra
 
 
 def _grades_of_large_circles(members: DataFrame) -> DataFrame:
-    """For each `circle` beyond one tile and each `grade`, `n_tiles` and the `least` oddness."""
+    """For each `circle` beyond one tile and each `grade`: `n_tiles`, `least` oddness and `sizes`."""
+    sizes = [
+        F.struct(
+            F.max(F.col(total) - F.col(private)).alias("most_shared"),
+            F.min(total).alias("least_total"),
+        )
+        for _, private, total in WEIGHTINGS
+    ]
     load = F.sum(F.greatest("n_shingles", F.lit(_LEAST_SHINGLES))) / _TILE_SHINGLES
     return materialize(
         members.groupBy("circle", "grade")
-        .agg(load.alias("load"), F.min("oddness").alias("least"))
+        .agg(load.alias("load"), F.min("oddness").alias("least"), F.array(*sizes).alias("sizes"))
         .withColumn("circle_load", F.sum("load").over(Window.partitionBy("circle")))
         .where(F.col("circle_load") > 1)
-        .select("circle", "grade", "least", F.ceil("load").alias("n_tiles"))
+        .select("circle", "grade", "least", "sizes", F.ceil("load").alias("n_tiles"))
     )
 
 
@@ -236,10 +266,10 @@ def _tile_pairs(meetings: DataFrame, grades: DataFrame, threshold: float) -> Dat
         meetings = (
             join_lookup(meetings.withColumn("circle", F.col(side)), grades, ["circle"], "left")
             .withColumn(f"{side}_least", F.greatest(f"{side}_least", "least"))
-            .withColumn(side, F.struct("circle", "grade", "n_tiles"))
+            .withColumn(side, F.struct("circle", "grade", "n_tiles", "sizes"))
             .drop(*grades.columns)
         )
-    pairs = meetings.where(_may_match(threshold))
+    pairs = meetings.where(_may_match(threshold) & _sizes_may_match(threshold))
     for side in _SIDES:
         parts = F.sequence(F.lit(0), F.coalesce(f"{side}.n_tiles", F.lit(1)) - 1)
         tile = _tile(F.col(f"{side}.circle"), F.col(f"{side}.grade"), F.col("part"))

@@ -7,6 +7,7 @@ means that after counting no text has to be read or moved again.
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,21 @@ from fullyear.llm.tables import BatchStream
 from fullyear.session import GROUP_ROWS
 from fullyear.workspace import store
 
+
+class Weighting(NamedTuple):
+    """A vector's columns with the weights of its shared shingles, its private and total weight."""
+
+    weights: str
+    private: str
+    total: str
+
+
+BY_PRESENCE = Weighting("ones", "n_private", "n_distinct")
+BY_TF_IDF = Weighting("weights", "private", "total")
+WEIGHTINGS = (BY_PRESENCE, BY_TF_IDF)
 VECTOR_SCHEMA = (
-    "doc_id bigint, shingles array<bigint>, weights array<double>, private double, total double"
+    "doc_id bigint, shingles array<bigint>, weights array<double>, private double, total double, "
+    "ones array<float>, n_private double, n_distinct double"
 )
 
 _TEXT_BYTES_PER_SHARD = 8 << 20
@@ -79,6 +93,7 @@ def tf_idf_vectors(texts: DataFrame, n_texts: int, n_bytes: int, width: int) ->
 
     Returns:
         `doc_id`, the shared `shingles` with their `weights`, and the `private` and `total` weight.
+        `ones`, `n_private` and `n_distinct` are the same if every distinct shingle weighs 1.
     """
     share = texts.sparkSession.sparkContext.broadcast
     n_shards = max(math.ceil(n_bytes / _TEXT_BYTES_PER_SHARD), 1)
@@ -152,13 +167,14 @@ class _Router:
 
 
 def _count_shard(messages: pa.Table) -> np.ndarray:
-    """An entry for each key in each document, except for private shingles."""
+    """An entry for each key in each document, except for shingles that occur only once."""
     shard = messages["shard"][0].as_py()
     keys, slots, documents = postings.unpack(messages)
     repeats = run_offsets(keys, slots)
     keys, slots, counts = keys[repeats[:-1]], slots[repeats[:-1]], np.diff(repeats)
     _, numbers, frequencies = np.unique(keys, return_inverse=True, return_counts=True)
-    kept = np.flatnonzero((frequencies[numbers] > 1) | (keys >> _HASH_BITS != _ORDINARY))
+    recurs = (frequencies[numbers] > 1) | (counts > 1)
+    kept = np.flatnonzero(recurs | (keys >> _HASH_BITS != _ORDINARY))
 
     entries = np.empty(len(kept), _ENTRY)
     entries["kind"], values = np.divmod(keys[kept], 1 << _HASH_BITS)
@@ -187,13 +203,16 @@ def _vectors(entries: Ragged, hot_frequencies: np.ndarray, n_texts: int) -> pa.T
     def rarity(frequency: np.ndarray | int) -> np.ndarray:
         return 1 + np.log((1 + n_texts) / (1 + frequency))
 
-    is_length = entries.values["kind"] == _LENGTH
-    n_shingles, shared = entries.values["value"][is_length], entries.values[~is_length]
+    found, owners = entries.values, entries.rows()
+    is_length = found["kind"] == _LENGTH
+    is_shared = ~is_length & ((found["kind"] == _HOT) | (found["frequency"] > 1))
+    n_shingles, shared, rows = found["value"][is_length], found[is_shared], owners[is_shared]
+    n_shared = np.bincount(rows, minlength=len(entries))
+    n_distinct = n_shingles - np.bincount(owners, found["count"] - 1)
     is_hot, frequencies = shared["kind"] == _HOT, shared["frequency"].astype(np.int64)
     frequencies[is_hot] = hot_frequencies[shared["value"][is_hot]]
-    weights = Ragged.of_lengths(shared["count"] * rarity(frequencies), entries.lengths - 1)
+    weights = Ragged.of_lengths(shared["count"] * rarity(frequencies), n_shared)
     shingles = Ragged(np.where(is_hot, ~shared["value"], shared["value"]), weights.offsets)
-    rows = weights.rows()
     private = (n_shingles - np.bincount(rows, shared["count"], len(entries))) * rarity(1)
     return pa.table(
         {
@@ -202,5 +221,8 @@ def _vectors(entries: Ragged, hot_frequencies: np.ndarray, n_texts: int) -> pa.T
             "weights": weights.to_lists(),
             "private": private,
             "total": private + np.bincount(rows, weights.values, len(entries)),
+            "ones": Ragged(np.ones(len(shared), np.float32), weights.offsets).to_lists(),
+            "n_private": n_distinct - n_shared,
+            "n_distinct": n_distinct,
         }
     )

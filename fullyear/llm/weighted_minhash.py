@@ -12,6 +12,7 @@ import pyarrow as pa
 
 from fullyear.llm.hashing import mix
 from fullyear.llm.ragged import Ragged
+from fullyear.llm.shingles import WEIGHTINGS, Weighting
 
 # Sums of weights are compared with so much relative slack, so that rounding cannot lose a tie.
 TOLERANCE = 1e-9
@@ -46,18 +47,26 @@ def weighted_samples(features: np.ndarray, weights: np.ndarray, n_samples: int)
 
 
 def band_keys(vectors: pa.RecordBatch, n_bands: int, band_width: int) -> pa.Array:
-    """For each vector, a key per band that is equal where all the band's samples are."""
-    shingles, weights = (Ragged.of_lists(vectors[name]) for name in ("shingles", "weights"))
+    """For each vector, a key per weighting and band that is equal where all its samples are."""
+    bands = (_bands(vectors, weighting, n_bands, band_width) for weighting in WEIGHTINGS)
+    keys = np.hstack([own + number for number, own in enumerate(bands)])
+    return Ragged(keys.ravel().view(np.int64), np.arange(len(keys) + 1) * keys.shape[1]).to_lists()
+
+
+def _bands(
+    vectors: pa.RecordBatch, weighting: Weighting, n_bands: int, band_width: int
+) -> np.ndarray:
+    shingles, weights = (Ragged.of_lists(vectors[name]) for name in ("shingles", weighting.weights))
     # All private shingles together act as one feature that no other document has.
     own_features = mix(~vectors["doc_id"].to_numpy()).view(np.int64)
     keys = np.empty((len(vectors), n_bands), np.uint64)
-    for row, private in enumerate(vectors["private"].to_numpy()):
+    for row, private in enumerate(vectors[weighting.private].to_numpy()):
         features, amounts = shingles[row], weights[row]
         if private:
             features, amounts = np.append(features, own_features[row]), np.append(amounts, private)
         samples = weighted_samples(features, amounts, n_bands * band_width)
         keys[row] = samples.reshape(n_bands, band_width).sum(axis=1)
-    return Ragged(keys.ravel().view(np.int64), np.arange(len(keys) + 1) * n_bands).to_lists()
+    return keys
 
 
 def spanning_links(seats: pa.Table, threshold: float) -> Iterator[tuple[int, int]]:
@@ -65,14 +74,27 @@ def spanning_links(seats: pa.Table, threshold: float) -> Iterator[tuple[int, int
 
     Each row is a vector with its `bands`, whether it `is_left` and `is_right`, and a `component`
     that it shares with those it is known to be connected with. A pair is measured, exactly, if it
-    shares a band and is not connected yet.
+    shares a band and is not connected yet. To be similar under one weighting is enough.
     """
-    shingles, weights, bands = (Ragged.of_lists(seats[n]) for n in ("shingles", "weights", "bands"))
-    doc_ids, total, private = (seats[name].to_numpy() for name in ("doc_id", "total", "private"))
-    bands, shareable = bands.values.reshape(len(seats), -1), total - private
-    component = seats["component"].to_numpy().copy()
-    distinct, numbers = np.unique_inverse(shingles.values)
-    features, spread = Ragged(numbers.astype(np.int32), shingles.offsets), np.zeros(len(distinct))
+    shingles, component = Ragged.of_lists(seats["shingles"]), seats["component"].to_numpy().copy()
+    features = Ragged(np.unique_inverse(shingles.values)[1].astype(np.int32), shingles.offsets)
+    bands = Ragged.of_lists(seats["bands"]).values.reshape(len(seats), len(WEIGHTINGS), -1)
+    for number, weighting in enumerate(WEIGHTINGS):
+        yield from _links_by(weighting, seats, features, bands[:, number], component, threshold)
+
+
+def _links_by(
+    weighting: Weighting,
+    seats: pa.Table,
+    features: Ragged,
+    bands: np.ndarray,
+    component: np.ndarray,
+    threshold: float,
+) -> Iterator[tuple[int, int]]:
+    """The links under one weighting. `component` is updated with each."""
+    doc_ids, weights = seats["doc_id"].to_numpy(), Ragged.of_lists(seats[weighting.weights])
+    total, private = (seats[name].to_numpy() for name in (weighting.total, weighting.private))
+    shareable, spread = total - private, np.zeros(features.values.max(initial=0) + 1)
 
     def is_similar(common: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
         return common * (1 + TOLERANCE) >= threshold * (total[row] + total[others] - common)

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -26,7 +26,9 @@ def classes_by_brute_force(texts: list[str]) -> dict[int, int]:
     rarity = {s: 1 + math.log((1 + len(counts)) / (1 + n)) for s, n in frequencies.items()}
     vectors = [{s: n * rarity[s] for s, n in counts[text].items()} for text in texts]
     classes = list(range(len(texts)))
-    for (a, left), (b, right) in combinations(enumerate(vectors), 2):
+    presences = [dict.fromkeys(vector, 1) for vector in vectors]
+    pairs = (combinations(enumerate(own), 2) for own in (vectors, presences))
+    for (a, left), (b, right) in chain(*pairs):
         common = sum(min(left[s], right[s]) for s in left.keys() & right.keys())
         if common >= 0.8 * (sum(left.values()) + sum(right.values()) - common):
             low, high = sorted((classes[a], classes[b]))
@@ -77,7 +79,7 @@ def test_classes_equal_those_from_all_pairs(spark, any_size, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_TILE_SHINGLES", 3000)
     texts = tangled_texts()
     expected = classes_by_brute_force(texts)
-    assert 40 < max(Counter(expected.values()).values()) < 130
+    assert max(Counter(expected.values()).values()) == 140
     found = rows_of(near_duplicate_classes(documents_of(spark, enumerate(texts))))
     assert {row["doc_id"]: row["class_id"] for row in found} == expected
     assert sorted(row["doc_id"] for row in found if row["keep"]) == sorted(set(expected.values()))
@@ -96,12 +98,60 @@ def test_a_large_group_that_just_misses_the_threshold_costs_linear_work(spark, m
     centre = words(chance, 280)
     texts = [" ".join(edited(chance, centre, n_edits)) for n_edits in [0] + [1] * 100 + [2] * 200]
     expected = classes_by_brute_force(texts)
+    assert Counter(expected.values()) == {0: len(texts)}
+    found = rows_of(near_duplicate_classes(documents_of(spark, enumerate(texts))))
+    assert {row["doc_id"]: row["class_id"] for row in found} == expected
+    assert sum(n_seats) < 4 * len(texts)
+
+
+def test_near_copies_stay_linked_however_large_their_group(spark):
+    chance, texts, expected = random.Random(4), [], []
+    for size in (2, 10, 150):
+        centre = words(chance, 200)
+        expected += [len(texts)] * size
+        texts += [centre] + [edited(chance, centre, 3) for _ in range(size - 1)]
+    found = rows_of(near_duplicate_classes(documents_of(spark, enumerate(map(" ".join, texts)))))
+    assert {row["doc_id"]: row["class_id"] for row in found} == dict(enumerate(expected))
+
+
+def test_a_large_group_that_just_misses_by_presence_costs_linear_work(spark, monkeypatch):
+    chance, n_seats, seats_of = random.Random(3), [], near_duplicates._seats
+
+    def counted_seats(*arguments):
+        seats = materialize(seats_of(*arguments))
+        n_seats.append(size_of(seats).n_rows)
+        return seats
+
+    monkeypatch.setattr(near_duplicates, "_seats", counted_seats)
+    monkeypatch.setattr(near_duplicates, "_TILE_SHINGLES", 2000)
+    centre = words(chance, 280)
+    texts = [" ".join(edited(chance, centre, n_edits)) for n_edits in [0] + [1] * 100 + [9] * 200]
+    expected = classes_by_brute_force(texts)
     assert len(set(expected.values())) > 150 and Counter(expected.values())[0] > 90
     found = rows_of(near_duplicate_classes(documents_of(spark, enumerate(texts))))
     assert {row["doc_id"]: row["class_id"] for row in found} == expected
     assert sum(n_seats) < 4 * len(texts)
 
 
+def test_a_large_group_around_the_threshold_by_presence(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_TILE_SHINGLES", 3000)
+    chance = random.Random(5)
+    centre = words(chance, 300)
+    group = [edited(chance, centre, chance.randint(1, 9)) for _ in range(90)]
+    texts = [" ".join(text) for text in group + [edited(chance, text, 3) for text in group[:40]]]
+    expected = classes_by_brute_force(texts)
+    assert 40 < max(Counter(expected.values()).values()) < 120
+    found = rows_of(near_duplicate_classes(documents_of(spark, enumerate(texts))))
+    assert {row["doc_id"]: row["class_id"] for row in found} == expected
+
+
+def test_a_common_refrain_does_not_link_different_texts(spark):
+    chance = random.Random(6)
+    texts = [" ".join(words(chance, 40) + ["la", "di"] * 300) for _ in range(60)]
+    found = rows_of(near_duplicate_classes(documents_of(spark, enumerate(texts))))
+    assert [row["keep"] for row in found] == [True] * len(texts)
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     chance = random.Random(2)
     long = words(chance, 400_000)
