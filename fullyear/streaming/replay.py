@@ -10,6 +10,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fullyear.session import configured
 from fullyear.sources.archive import restore_files
 from fullyear.sources.paths import move_files, new_folder, open_path
 from fullyear.streaming.job import StreamJob, stream_lines
@@ -23,7 +24,9 @@ def replay_lines(
     spark = lines.sparkSession
     folder = scratch_folder(spark, "replay")
     batch = F.pmod(F.xxhash64("file_name", "received_at"), n_batches)
-    lines.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/waiting")
+    # With a file open for every batch, a task passes its lines on instead of sorting them first.
+    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": n_batches + 1}):
+        lines.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/waiting")
 
     job = make_job(stream_lines(spark, new_folder(spark, f"{folder}/arrived")))
     file_system, base = open_path(spark, folder)
