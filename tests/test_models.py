@@ -21,6 +21,7 @@ from fullyear.plans import models
 from fullyear.plans import sql_fragments as sql
 from fullyear.plans.inputs import Inputs
 from fullyear.schemas import PROFILE_KEY, SERIES
+from fullyear.session import GROUP_ROWS, configured
 from fullyear.sources.published import PublishedTable
 from tests import brute_force
 from tests.building import ALL_YEAR, panel_of, series
@@ -170,6 +171,27 @@ def test_the_donor_search_keeps_its_tolerance_among_thousands(spark):
     assert_donors_are_near(keyed(result, *SERIES), known, 1.25)
 
 
+def test_the_donor_search_joins_no_row_per_comparison(spark, monkeypatch):
+    n_joined, join = [], donors.join_lookup
+
+    def counted_join(*arguments):
+        joined = join(*arguments)
+        n_joined.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(donors, "join_lookup", counted_join)
+    _, gappy = two_kinds_of_outlet(600, seed=5)
+    assert donors.donor_outlet_estimates(revenue_panel(spark, gappy)).dropna().count() == 200
+    assert max(n_joined) <= len(gappy)
+
+
+def test_the_size_of_the_blocks_does_not_change_the_donors(spark):
+    panel = revenue_panel(spark, two_kinds_of_outlet(900, seed=6)[1])
+    in_one_block = rows_of(donors.donor_outlet_estimates(panel, leaf_size=4))
+    with configured(spark, {GROUP_ROWS.key: 200}):
+        assert_same_rows(donors.donor_outlet_estimates(panel, leaf_size=4), in_one_block)
+
+
 def test_a_class_without_donors_gets_nulls(spark):
     panel = panel_of(spark, series(1, "E", ALL_YEAR), series(2, "X", range(1, 11)))
     [row] = rows_of(donors.donor_outlet_estimates(panel))
