@@ -1,5 +1,8 @@
 """Reporting tables: market totals, subtotals, the wide panel and the outlet ranking."""
 
+import math
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +11,12 @@ from fullyear.operators.estimates import ESTIMATES, OBSERVED
 from fullyear.operators.joins import join_lookup
 from fullyear.operators.ordering import running_totals
 from fullyear.operators.panel import panel_sums
-from fullyear.schemas import MEASURES, PERIOD, SERIES
+from fullyear.schemas import MEASURES, PANEL_VALUES, SERIES
 from fullyear.settings import DEFAULTS, Settings
-from fullyear.workspace import materialize
+from fullyear.workspace import materialize, size_of
 
 ALL = "ALL"
+_PANEL_ROWS_PER_TASK = 100_000
 
 
 def market_totals(estimates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,11 +35,25 @@ def market_totals(estimates: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def sales_cube(panel: DataFrame) -> DataFrame:
-    """Sales and distinct outlets by class, year and month; subtotals show 'ALL' or month 0."""
+    """Sales and distinct outlets by class, year and month; subtotals show 'ALL' or month 0.
+
+    Whole outlets are dealt to as many tasks as the panel's size needs. No two tasks share one, so
+    their counts of distinct outlets add up, and only finished cells leave a task.
+    """
+    subtotals = {"product_class": ALL, "year": ALL, "month": 0}
+    choices = product(*((F.col(name), F.lit(None).alias(name)) for name in subtotals))
+    cells = [F.struct(F.lit(number).alias("subset"), *key) for number, key in enumerate(choices)]
+    panel, spark = materialize(panel), panel.sparkSession
+    n_tasks = math.ceil(size_of(panel).n_rows / _PANEL_ROWS_PER_TASK)
     return (
-        panel.cube("product_class", *PERIOD)
-        .agg(F.count_distinct("outlet_id").alias("n_outlets"), *panel_sums())
-        .fillna({"product_class": ALL, "year": ALL, "month": 0})
+        panel.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), "outlet_id")
+        .select("outlet_id", *PANEL_VALUES, F.inline(F.array(*cells)))
+        .groupBy("outlet_id", "subset", *subtotals)
+        .agg(*panel_sums())
+        .groupBy("subset", *subtotals)
+        .agg(F.count("outlet_id").alias("n_outlets"), *panel_sums())
+        .drop("subset")
+        .fillna(subtotals)
     )
 
 
