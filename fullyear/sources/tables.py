@@ -47,6 +47,7 @@ class StoredTable:
         schema: If given, the table's columns; it then reads as empty before its first write.
         rebalance: Shuffle rows by partition, which gives small partitions one file each and splits
             large ones over many tasks. Not needed for rows that come period by period.
+            Pieces that are merged are always shuffled.
         sort_by: Order the rows of each file, so that a filter on these skips most row groups.
     """
 
@@ -165,7 +166,7 @@ class StoredTable:
         number = max(self._started_editions(), default=0) + 1
         if self.schema:
             rows = rows.select(*self.schema.names)
-        if self.partition_by and self.rebalance:
+        if self.partition_by and (self.rebalance or n_merges):
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

@@ -1,19 +1,25 @@
 """Streams about the deliveries themselves: repeats, lateness and silence."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import measure_totals, total
 from fullyear.functions.periods import SECONDS_PER_DAY, is_numeric_year, period_end
-from fullyear.operators.joins import join_lookup
+from fullyear.operators.joins import filter_words, possible_matches
 from fullyear.operators.lines import kept_lines, normalize_codes, period_sales
 from fullyear.schemas import LINE_FIELDS_SCHEMA, PERIOD, TOTAL_TYPE
+from fullyear.session import GROUP_ROWS
 from fullyear.settings import DEFAULTS, Settings
 from fullyear.sources.published import PublishedTable
 from fullyear.sources.tables import StoredTable
 from fullyear.streaming.job import StreamJob
-from fullyear.workspace import materialize
+from fullyear.workspace import discard, store
 
+_LINES_PER_TASK = 500_000
+# How often a sample shows a line with as many copies as one task takes, and what counts as a sign.
+_EXPECTED_SIGHTINGS, _LEAST_SIGHTINGS = 16, 4
 _MICROS_PER_DAY = SECONDS_PER_DAY * 10**6
 # Windows count from 1 January 1970, a Thursday, whatever the session's time zone.
 _FIRST_MONDAY = "4 days"
@@ -31,30 +37,39 @@ def distinct_lines(lines: DataFrame, output: str, settings: Settings = DEFAULTS)
     """
     schema = f"year string, month int, {LINE_FIELDS_SCHEMA}"
     spark = lines.sparkSession
-    table = StoredTable(spark, f"{output}/lines", PERIOD, schema, sort_by=["outlet_id"])
+    table = StoredTable(
+        spark, f"{output}/lines", PERIOD, schema, rebalance=False, sort_by=["outlet_id"]
+    )
 
-    def store(batch: DataFrame) -> None:
-        batch = materialize(batch)
+    def append_new(batch: DataFrame) -> None:
+        batch = store(batch)
         if periods := table.partitions_of(batch):
             table.append(not_yet_in(table.read(periods), batch))
+        discard(batch)
 
     kept = normalize_codes(kept_lines(period_sales(lines, settings), settings))
-    return StreamJob(kept.select(*table.schema.names), "append", store, table.read, output)
+    return StreamJob(kept.select(*table.schema.names), "append", append_new, table.read, output)
 
 
 def not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """One copy of each row that is not stored.
+    """One copy of each line that is not stored, partitioned in ranges of periods and outlets.
 
-    The scan skips the row groups of other outlets, and only stored rows with the hash of a new one
-    reach the shuffle, before which copies collapse.
+    The scan skips the row groups of other outlets, and a filter of bounded size holds back the
+    stored lines that are not among the new ones. For a batch with too many lines for that, it knows
+    their outlets' periods. The rest is shuffled once, into as many tasks as its size needs.
     """
-    outlets = F.col("outlet_id").between(*rows.agg(F.min("outlet_id"), F.max("outlet_id")).first())
-    digest = F.xxhash64(*rows.columns).alias("digest")
-    candidates = stored.where(outlets).select("*", digest)
-    alike = join_lookup(candidates, rows.select(digest).distinct(), ["digest"], "semi")
+    n_rows, *outlets = rows.agg(F.count("*"), F.min("outlet_id"), F.max("outlet_id")).first()
+    outlet_period = [*PERIOD, "outlet_id"]
+    whole_line = list(dict.fromkeys(outlet_period + rows.columns))
+    key = whole_line if n_rows <= filter_words(rows.sparkSession) else outlet_period
+    alike = possible_matches(stored.where(F.col("outlet_id").between(*outlets)), rows, key)
+    n_tasks = max(math.ceil((n_rows + alike.count()) / _LINES_PER_TASK), 1)
+    if n_tasks > 1 and _has_hot_copies(rows):
+        rows = rows.distinct()
     return (
         rows.withColumn("is_new", F.lit(True))
-        .unionByName(alike.drop("digest").withColumn("is_new", F.lit(False)))
+        .unionByName(alike.withColumn("is_new", F.lit(False)))
+        .repartitionByRange(n_tasks, *whole_line)
         .groupBy(*rows.columns)
         .agg(F.every("is_new").alias("is_new"))
         .where("is_new")
@@ -62,6 +77,13 @@ def not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _has_hot_copies(rows: DataFrame) -> bool:
+    """Whether a sample suggests that the copies of some row are too many to send to one task."""
+    fraction = min(_EXPECTED_SIGHTINGS / GROUP_ROWS.of(rows.sparkSession), 1.0)
+    sightings = rows.sample(fraction, seed=0).groupBy(*rows.columns).count()
+    return not sightings.where(F.col("count") >= _LEAST_SIGHTINGS).isEmpty()
+
+
 def outlet_month_totals(sales: DataFrame) -> DataFrame:
     """Lines, units and revenue per outlet and period, without a catalog match."""
     return sales.groupBy("outlet_id", *PERIOD).agg(F.count("*").alias("n_lines"), *measure_totals())

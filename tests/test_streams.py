@@ -8,12 +8,23 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fullyear.session import BROADCAST_BYTES, GROUP_ROWS, configured
 from fullyear.sources.tables import StoredTable
 from fullyear.streaming import arrivals, estimates
 from fullyear.streaming.inbox import watch_inbox
 from fullyear.streaming.job import stream_lines
-from tests.building import ALL_YEAR, HEADER, catalog_of, line, lines_of, table_of, utc, write_files
-from tests.comparing import keyed, plan_of, rows_of, shuffled_rows
+from tests.building import (
+    ALL_YEAR,
+    HEADER,
+    catalog_of,
+    line,
+    lines_of,
+    sales_of,
+    table_of,
+    utc,
+    write_files,
+)
+from tests.comparing import assert_same_rows, keyed, plan_of, rows_of, shuffled_rows
 
 
 class Feed:
@@ -118,6 +129,24 @@ def test_one_late_line_reads_only_its_period_and_shuffles_only_its_equals(spark,
     assert shuffled_rows(arrivals.not_yet_in(january, repeat)) == 2
 
 
+def test_a_batch_too_large_to_broadcast_shuffles_only_its_outlets_periods(spark):
+    stored = sales_of(spark, *(line(outlet=n % 40, units=n or None) for n in range(2000)))
+    new = [line(outlet=outlet, units=n or None) for outlet in (0, 39) for n in range(400)]
+    batch = sales_of(spark, *new, *new[:200])
+    with configured(spark, {BROADCAST_BYTES.key: 6400}):
+        assert shuffled_rows(arrivals.not_yet_in(stored, batch)) == 1000 + 2 * 50
+        assert_same_rows(arrivals.not_yet_in(stored, batch), batch.subtract(stored))
+
+
+def test_the_copies_of_a_much_repeated_line_do_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(arrivals, "_LINES_PER_TASK", 500)
+    stored = sales_of(spark, line(units=2), line(units=3))
+    batch = sales_of(spark, *[line(units=None)] * 3000, line(units=2), line(units=4))
+    with configured(spark, {GROUP_ROWS.key: 500}):
+        assert shuffled_rows(arrivals.not_yet_in(stored, batch)) < 500
+        assert_same_rows(arrivals.not_yet_in(stored, batch), batch.subtract(stored))
+
+
 def test_one_late_line_stores_one_slot(spark, feed):
     job = arrivals.reporting_spells(feed.lines, feed.output)
     feed.send(job, *(line(outlet=outlet) for outlet in range(50)))
