@@ -44,8 +44,6 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BATCHES_PER_MESSAGE = 16
 # The longest n-grams are most of a model. They are weighed in slices, whose shuffles take turns.
 _SLICES = 4
-# All texts are scored, but in so many waves, each of which frees its shuffle files for the next.
-_WAVES = 2
 _PARTIAL_SUM = np.dtype([("key", "<i8"), ("weight", "<i8"), ("n_tokens", "<i8")])
 _ENTRY = np.dtype([("key", "<i8"), ("weight", "<i4")])
 # A key ends in a bit that marks single tokens and a bit for the fold. The rest is a hash: in a
@@ -141,9 +139,12 @@ def perplexities(documents: DataFrame, model: KneserNey, key: str = "doc_id") ->
 
     texts = documents.select(F.col(key).cast("bigint").alias("key"), text_or_empty().alias("text"))
     texts = texts.dropna().withColumn("fold", model.n_folds - 1 - _fold(model.n_folds))
+    # All texts are scored, but in waves, each of which frees its shuffle files for the next. The
+    # keys of one order take a little more room than the text, so those of a wave take less.
+    n_waves = model.order + 1
     waves = [
         store(
-            texts.where(_fold(_WAVES) == wave)
+            texts.where(_fold(n_waves) == wave)
             .mapInArrow(ask, postings.MESSAGE_SCHEMA)
             .hint("rebalance", "shard")
             .sortWithinPartitions("shard")
@@ -151,7 +152,7 @@ def perplexities(documents: DataFrame, model: KneserNey, key: str = "doc_id") ->
             .repartition("shard")
             .mapInArrow(_add_up, "key bigint, weight bigint, n_tokens bigint")
         )
-        for wave in range(_WAVES)
+        for wave in range(n_waves)
     ]
     nats_per_token = F.sum("weight") / F.sum("n_tokens") * _NATS_PER_UNIT
     scored = reduce(DataFrame.union, waves).groupBy(F.col("key").alias(key))

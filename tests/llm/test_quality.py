@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fullyear.llm import postings
+from fullyear.llm import kneser_ney, postings
 from fullyear.llm.kneser_ney import discounts, fit_kneser_ney, perplexities
 from fullyear.llm.ngrams import END, START, split_tokens
 from fullyear.llm.quality import drop_low_quality, quality_verdicts
@@ -151,3 +151,18 @@ def test_without_trusted_text_only_empty_texts_go(spark, rows):
     documents = with_clashing(documents_of(spark, rows), ["row", "row_key"])
     kept = drop_low_quality(documents, table_of(spark, [], "doc_id bigint"))
     assert rows_of(kept) == rows_of(documents.where("text = 'kept'"))
+
+
+def test_no_wave_shuffles_more_keys_than_the_texts_have_tokens(spark, monkeypatch):
+    chance, n_tokens, store = random.Random(8), [], kneser_ney.store
+    documents = documents_of(spark, ((n, " ".join(words(chance, 20))) for n in range(400)))
+    model = fit_kneser_ney(documents)
+
+    def counted_store(wave):
+        stored = store(wave)
+        n_tokens.append(stored.agg(F.sum("n_tokens")).first()[0])
+        return stored
+
+    monkeypatch.setattr(kneser_ney, "store", counted_store)
+    assert perplexities(documents, model).count() == 400
+    assert model.order * max(n_tokens) <= sum(n_tokens)
