@@ -15,51 +15,80 @@ over all that were seen and one more, whose share is what any unseen word gets.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched, pairwise
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fullyear.llm import postings
 from fullyear.llm.hashing import mix
-from fullyear.llm.ngrams import END, START, ngrams, suffix_hashes
-from fullyear.llm.ragged import Ragged, batch_blocks, release_spare_memory, run_offsets, text_blocks
+from fullyear.llm.ngram_counts import (
+    LINK_CELLS,
+    answer_links,
+    answers_to,
+    count_ngrams,
+    count_summary,
+    links_of,
+    seen_ngrams,
+    shards_of,
+)
+from fullyear.llm.ngrams import END, ngrams, suffix_hashes
+from fullyear.llm.ragged import Ragged, batch_blocks, run_offsets, text_blocks
+from fullyear.llm.shard_tables import ShardTable, from_cell, gather, read_shard, to_cell
 from fullyear.llm.tables import BatchStream, text_or_empty
-from fullyear.operators.joins import join_lookup
-from fullyear.session import GROUP_ROWS
-from fullyear.sources.paths import open_location
-from fullyear.workspace import discard, store, write_scratch_table
+from fullyear.workspace import store
 
 # Weights are whole multiples of this, so their sums do not depend on the order of adding.
 _NATS_PER_UNIT = 2.0**-12
 # The discounts of counts 1, 2 and more where the data are too few to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_BATCHES_PER_MESSAGE = 16
-# The longest n-grams are most of a model. They are weighed in slices, whose shuffles take turns.
-_SLICES = 4
+# Only the number of shards depends on this guess.
+_TEXT_BYTES_PER_NGRAM = 5
 _PARTIAL_SUM = np.dtype([("key", "<i8"), ("weight", "<i8"), ("n_tokens", "<i8")])
-_ENTRY = np.dtype([("key", "<i8"), ("weight", "<i4")])
-# A key ends in a bit that marks single tokens and a bit for the fold. The rest is a hash: in a
-# shard of a million entries, about one lookup in a billion meets that of another n-gram.
-_SINGLE, _TAG_BITS = 2, 2
+# What the order above needs of an n-gram: the first as a suffix, the others as a context.
+_TERMS = np.dtype([("probability", "<f4"), ("backoff", "<f4"), ("freed", "<f8")])
+_CELLS = ("gaps", "weights", *_TERMS.names, *LINK_CELLS)
+_WEIGHED_SCHEMA = "start_weight bigint, " + ", ".join(f"{name} binary" for name in _CELLS)
+# A key ends in a bit that marks single tokens. The rest is a hash: in a shard of a million entries,
+# less than one lookup in a billion meets that of another n-gram.
+_SINGLE, _TAG_BITS = 1, 1
+
+
+@dataclass(frozen=True)
+class _Fold:
+    """The weights of an unseen word and of a text's start, and by order what n-grams add."""
+
+    unseen_weight: int
+    start_weight: int
+    tables: tuple[ShardTable, ...]
+    n_shards: int
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A fitted model: by fold the weight of an unseen word, and folders with what n-grams add."""
+    """A fitted model, with weights of its own for each fold of the training texts."""
 
     order: int
-    n_folds: int
-    unseen_weights: np.ndarray
-    locations: tuple[str, ...]
-    n_shards: int
+    folds: tuple[_Fold, ...]
+
+    @property
+    def n_folds(self) -> int:
+        return len(self.folds)
+
+    @property
+    def n_shards(self) -> int:
+        return sum(fold.n_shards for fold in self.folds)
+
+    def discard(self) -> None:
+        """Free the model's disk space. What `perplexities` has returned stays readable."""
+        for fold in self.folds:
+            for table in fold.tables:
+                table.discard()
 
 
 def fit_kneser_ney(
@@ -72,42 +101,14 @@ def fit_kneser_ney(
         order: The length of the longest n-grams, at least 2.
         cross_fit: Split the texts into two folds by their hash and fit a model on each. Any text
             is then scored by the model that cannot have seen it or a copy of it.
-        ngrams_per_shard: About how much of the model a scoring task holds in memory.
+        ngrams_per_shard: About how many n-grams of one order a task holds in memory.
     """
     if order < 2:
         raise ValueError("The order must be at least 2")
     n_folds = 2 if cross_fit else 1
-    texts = trusted.select(text_or_empty().alias("text")).withColumn("fold", _fold(n_folds))
-
-    # A shorter n-gram counts the different tokens before it.
-    counts = {order: store(_ngram_counts(texts, order))}
-    for n in range(order - 1, 0, -1):
-        counts[n] = store(counts[n + 1].groupBy(*_tokens(n)).count())
-    n_shards = max(math.ceil(counts[order].count() / ngrams_per_shard), 1)
-
-    shares = _even_shares(counts[1])
-    singles = _estimates(counts[1], 1, _discount(counts[1]))
-    terms = store(_terms(singles.withColumn("lower", F.lit(shares)[_own_fold()]), 1))
-    backoffs = dict(terms.groupBy(_own_fold()).agg(F.max("context_weight")).collect())
-    unseen_weights = np.rint(np.log(shares) / _NATS_PER_UNIT).astype(np.int64)
-    unseen_weights += [backoffs.get(fold, 0) for fold in (0, 1)]
-    locations = [_write_shards(terms, 1, n_shards)]
-    discard(counts[1])
-
-    for n in range(2, order):
-        shorter = terms
-        terms = store(_interpolate(counts[n], shorter, n, _discount(counts[n])))
-        discard(counts[n], shorter)
-        locations.append(_write_shards(terms, n, n_shards))
-
-    n_slices = min(_SLICES, n_shards)
-    # An n-gram shares its second newest token with all others of the same context.
-    discount, slice_of = _discount(counts[order]), F.pmod(F.xxhash64("token_1"), n_slices)
-    for number in range(n_slices):
-        longest = _interpolate(counts[order].where(slice_of == number), terms, order, discount)
-        locations.append(_write_shards(longest, order, n_shards))
-    discard(counts[order], terms)
-    return KneserNey(order, n_folds, unseen_weights, tuple(locations), n_shards)
+    texts = trusted.select(text_or_empty().alias("text"))
+    folds = (texts.where(text_fold(n_folds) == number) for number in range(n_folds))
+    return KneserNey(order, tuple(_fit_fold(own, order, ngrams_per_shard) for own in folds))
 
 
 def perplexities(documents: DataFrame, model: KneserNey, key: str = "doc_id") -> DataFrame:
@@ -116,42 +117,14 @@ def perplexities(documents: DataFrame, model: KneserNey, key: str = "doc_id") ->
     Rows that share a key are scored together, so repeats change nothing. A null key or a text
     without tokens gives no row. Spark splits a much-visited shard over as many tasks as it needs.
     """
-    n_receivers = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def ask(batches: BatchStream) -> BatchStream:
-        for block in batch_blocks(batches):
-            columns, rows = ngrams(block["text"], block["fold"].to_numpy(), model.order)
-            keys, shards = _addresses(columns, model.n_shards)
-            rows = rows.repeat(model.order)
-            yield postings.pack(block["key"].to_numpy(), rows, keys.ravel(), shards.ravel())
-
-    def answer(batches: BatchStream) -> BatchStream:
-        shard = None
-        for batch in batches:
-            numbers = batch["shard"].to_numpy()
-            for first, end in pairwise(run_offsets(numbers)):
-                if shard is None or shard.number != numbers[first]:
-                    shard = _Shard(model, numbers[first])
-                messages = batch[first:end]
-                for block in text_blocks(messages["postings"]):
-                    sums = shard.score(messages[block])
-                    yield postings.pack_replies(sums, mix(sums["key"]) % n_receivers)
-
     texts = documents.select(F.col(key).cast("bigint").alias("key"), text_or_empty().alias("text"))
-    texts = texts.dropna().withColumn("fold", model.n_folds - 1 - _fold(model.n_folds))
     # All texts are scored, but in waves, each of which frees its shuffle files for the next. The
     # keys of one order take a little more room than the text, so those of a wave take less.
     n_waves = model.order + 1
+    fold_of, wave_of = text_fold(model.n_folds), F.pmod(F.xxhash64("key"), n_waves)
     waves = [
-        store(
-            texts.where(_fold(n_waves) == wave)
-            .mapInArrow(ask, postings.MESSAGE_SCHEMA)
-            .hint("rebalance", "shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(answer, postings.REPLY_SCHEMA)
-            .repartition("shard")
-            .mapInArrow(_add_up, "key bigint, weight bigint, n_tokens bigint")
-        )
+        store(_weight_sums(texts.dropna().where((fold_of == number) & (wave_of == wave)), other))
+        for number, other in enumerate(reversed(model.folds))
         for wave in range(n_waves)
     ]
     nats_per_token = F.sum("weight") / F.sum("n_tokens") * _NATS_PER_UNIT
@@ -159,6 +132,11 @@ def perplexities(documents: DataFrame, model: KneserNey, key: str = "doc_id") ->
     return scored.agg(F.exp(-nats_per_token).alias("perplexity"))
 
 
+def text_fold(n_folds: int) -> Column:
+    """The fold of a `text`, which all its copies share."""
+    return F.pmod(F.xxhash64(text_or_empty()), n_folds)
+
+
 def discounts(n_with_count: Mapping[int, int]) -> tuple[float, ...]:
     """The discounts of counts 1, 2 and more, from how many n-grams have the counts 1 to 4."""
     n = [n_with_count.get(count, 0) for count in range(5)]
@@ -170,141 +148,146 @@ def discounts(n_with_count: Mapping[int, int]) -> tuple[float, ...]:
     return _FALLBACK_DISCOUNTS
 
 
-def _fold(n_folds: int) -> Column:
-    return F.pmod(F.xxhash64("text"), n_folds)
-
-
-def _tokens(n: int) -> list[str]:
-    """The columns with an n-gram's codes, the newest first."""
-    return [f"token_{age}" for age in range(n)]
-
-
-def _own_fold() -> Column:
-    return F.col("token_0").bitwiseAND(1)
-
-
-def _addresses(columns: list[np.ndarray], n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and the shards of n-grams, with a column for each suffix from the shortest on."""
-    hashes = np.column_stack(suffix_hashes(columns))
-    keys = (hashes >> 64 - postings.KEY_BITS + _TAG_BITS << _TAG_BITS).view(np.int64)
-    keys |= columns[0][:, None] & 1
-    keys[:, 0] |= _SINGLE
-    return keys, (hashes % n_shards).astype(np.min_scalar_type(n_shards))
-
-
-def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
-    names = _tokens(order)
-
-    def split(batches: BatchStream) -> BatchStream:
-        for block in batch_blocks(batches):
-            yield pa.record_batch(ngrams(block["text"], block["fold"].to_numpy(), order)[0], names)
-
-    found = texts.mapInArrow(split, ", ".join(f"{name} bigint" for name in names))
-    return found.groupBy(*names).count()
-
-
-def _even_shares(singles: DataFrame) -> list[float]:
-    """By fold, the equal share of each of its words, of `END` and of an unseen word."""
-    words = singles.where(F.shiftright("token_0", 1) != END)
-    n_words = dict(words.groupBy(_own_fold()).count().collect())
-    return [1 / (n_words.get(fold, 0) + 2) for fold in (0, 1)]
-
-
-def _discount(counts: DataFrame) -> Column:
-    """What is taken off a `count`, as estimated from all n-grams of its order and fold."""
-    fold = _own_fold()
-    rare = counts.where(F.col("count") <= 4).groupBy(fold, "count").agg(F.count("*")).collect()
-    by_fold = [discounts({count: size for f, count, size in rare if f == own}) for own in (0, 1)]
-    amounts = F.array(*(F.lit(list(three)) for three in by_fold))[fold]
-    return amounts[F.least("count", F.lit(3)) - 1]
-
-
-def _estimates(counts: DataFrame, n: int, discount: Column) -> DataFrame:
-    """Each n-gram's `odds` and `backoff`: its probability is `backoff * (odds + the lower one)`.
-
-    Any word can follow a context. One with more than `spark.fullyear.groupRows` continuations is
-    therefore summed in two steps, and its rows stay spread over the tasks.
+def _fit_fold(texts: DataFrame, order: int, ngrams_per_shard: int) -> _Fold:
+    """Count from the longest n-grams down, then weigh from the single tokens up."""
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    n_shards = math.ceil(n_bytes / _TEXT_BYTES_PER_NGRAM / ngrams_per_shard)
+    counts = count_ngrams(texts, order, n_shards)
+    summaries = {n: count_summary(table) for n, table in counts.items()}
+    amounts = {n: np.array(discounts(n_with_count)) for n, (n_with_count, _) in summaries.items()}
+    root = _empty_ngram(*summaries[1])
+
+    tables = []
+    for n in range(1, order + 1):
+        # A row without entries calls up each shard, also one that has no links to be answered.
+        messages = counts[n].rows.select("shard")
+        if tables:
+            answers = tables[-1].messages(_send_terms)
+            messages = answers.unionByName(messages, allowMissingColumns=True)
+        weigh = partial(
+            _weigh,
+            locations=counts[n].locations,
+            n_shards=n_shards,
+            amounts=amounts[n],
+            amounts_above=amounts.get(n + 1),
+            root=None if tables else root,
+        )
+        weighed = gather(messages, weigh, _WEIGHED_SCHEMA, n_shards, n_turns=max(n - 1, 1))
+        counts[n].discard()
+        if tables:
+            tables[-1] = tables[-1].narrowed("start_weight", "gaps", "weights")
+        tables.append(weighed)
+
+    starts = reduce(DataFrame.union, (table.rows.select("start_weight") for table in tables[:-1]))
+    start_weight = starts.agg(F.sum("start_weight")).first()[0] or 0
+    unseen_weight = _in_units(np.log([root["probability"], root["backoff"]])).sum()
+    return _Fold(int(unseen_weight), start_weight, tuple(tables), n_shards)
+
+
+def _empty_ngram(n_with_count: Mapping[int, int], total: int) -> dict:
+    """The terms of the even distribution, which is the suffix and context of all single tokens."""
+    amounts = discounts(n_with_count)
+    freed = sum(amounts[min(count, 3) - 1] * size for count, size in n_with_count.items())
+    # `END` has a share even if there is no text.
+    share = 1 / (max(sum(n_with_count.values()), 1) + 1)
+    backoff = np.float32(freed / total if total else 1)
+    return {"probability": np.float64(share), "backoff": backoff, "freed": freed}
+
+
+def _send_terms(shard: dict) -> pa.RecordBatch:
+    terms = np.rec.fromarrays([from_cell(shard[name]) for name in _TERMS.names], _TERMS)
+    return answer_links(shard, np.asarray(terms))
+
+
+def _weigh(
+    messages: pa.Table,
+    locations: Sequence[str],
+    n_shards: int,
+    amounts: np.ndarray,
+    amounts_above: np.ndarray | None,
+    root: dict | None,
+) -> dict:
+    """A shard's weights and terms, from its counts and the terms of its links or of the `root`.
+
+    A probability is `backoff * (odds + the lower one)`. The `amounts` are the discounts of this
+    order and of the one above, if any. The sorted keys are kept as `gaps`, which compress better.
     """
-    context = _tokens(n)[1:] or ["fold"]
-    counts = counts.withColumn("fold", _own_fold())
-    sums = {"freed": F.sum(discount), "total": F.sum("count"), "first": F.min("token_0")}
-    hot = (
-        counts.groupBy(*context)
-        .agg(F.count("*").alias("size"), F.struct(*(sums[s].alias(s) for s in sums)).alias("hot"))
-        .where(F.col("size") > GROUP_ROWS.of(counts.sparkSession))
-        .drop("size")
-    )
-    counts = join_lookup(counts, hot, context, "left")
-    peers = Window.partitionBy(*context, "spread")
-    freed, total, first = (F.coalesce(F.col("hot")[s], sums[s].over(peers)) for s in sums)
-    return counts.withColumn("spread", F.when(F.isnotnull("hot"), F.col("token_0"))).select(
-        *_tokens(n),
-        ((F.col("count") - discount) / freed).cast("float").alias("odds"),
-        (freed / total).cast("float").alias("backoff"),
-        (F.col("token_0") == first).alias("is_first"),
-    )
+    shard = read_shard(locations, messages["shard"][0].as_py())
+    suffix = context = root
+    if root is None:
+        links = links_of(shard, n_shards)
+        terms = answers_to(links, messages, _TERMS)
+        suffix, context = terms.take(links.suffixes), terms.take(links.contexts)
+    counts = from_cell(shard["counts"])
+    seen = counts > 0
+    odds = (counts - amounts[counts.clip(1, 3) - 1])[seen] / context["freed"]
+    odds = odds.astype(np.float32)
+    weights, cells = np.zeros(len(counts), np.int32), {}
+    weights[seen] = _in_units(np.log1p(odds.astype(float) / suffix["probability"]))
+
+    if amounts_above is not None:
+        followers = from_cell(shard["followers"]).reshape(3, -1)
+        cells["freed"] = (amounts_above[:, None] * followers).sum(axis=0)
+        totals, backoff = from_cell(shard["totals"]), np.ones(len(counts), np.float32)
+        cells["backoff"] = np.divide(cells["freed"], totals, out=backoff, where=totals > 0)
+        cells["probability"] = np.zeros(len(counts), np.float32)
+        cells["probability"][seen] = context["backoff"] * (odds + suffix["probability"])
+        weights += _in_units(np.log(backoff, dtype=float))
+
+    keys = _keys(suffix_hashes(list(seen_ngrams(shard)))[-1], root is not None)
+    cells |= {"gaps": np.diff(keys, prepend=0), "weights": weights[seen]}
+    return {
+        "start_weight": weights[~seen].sum(),
+        **{name: shard[name] for name in LINK_CELLS},
+        **{name: to_cell(values) for name, values in cells.items()},
+    }
+
+
+def _in_units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats / _NATS_PER_UNIT).astype(np.int32)
+
+
+def _keys(hashes: np.ndarray, is_single: np.ndarray | bool) -> np.ndarray:
+    return (hashes >> 64 - postings.KEY_BITS + _TAG_BITS << _TAG_BITS).view(np.int64) | is_single
+
+
+def _weight_sums(texts: DataFrame, fold: _Fold) -> DataFrame:
+    """Rows that add up to the `weight` and `n_tokens` of each `key`."""
+    n_receivers = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order, n_shards = len(fold.tables), fold.n_shards
+    locations = [table.locations for table in fold.tables]
+    load = partial(_Shard, locations, fold.unseen_weight, fold.start_weight)
 
+    def ask(batches: BatchStream) -> BatchStream:
+        for block in batch_blocks(batches):
+            columns, rows = ngrams(block["text"], order)
+            hashes = np.column_stack(suffix_hashes(columns))
+            keys = _keys(hashes, np.arange(order) == 0).ravel()
+            shards = shards_of(hashes.ravel(), n_shards)
+            yield postings.pack(block["key"].to_numpy(), rows.repeat(order), keys, shards)
 
-def _interpolate(counts: DataFrame, shorter: DataFrame, n: int, discount: Column) -> DataFrame:
-    """The terms of one order from those of the order below. Spark splits a skewed join."""
-    lower = shorter.select(*_tokens(n - 1), F.col("probability").alias("lower"))
-    return _terms(_estimates(counts, n, discount).join(lower.hint("merge"), _tokens(n - 1)), n)
-
+    def answer(batches: BatchStream) -> BatchStream:
+        shard = None
+        for batch in batches:
+            numbers = batch["shard"].to_numpy()
+            for first, end in pairwise(run_offsets(numbers)):
+                if shard is None or shard.number != numbers[first]:
+                    shard = load(numbers[first])
+                messages = batch[first:end]
+                for block in text_blocks(messages["postings"]):
+                    sums = shard.score(messages[block])
+                    yield postings.pack_replies(sums, mix(sums["key"]) % n_receivers)
 
-def _terms(estimates: DataFrame, n: int) -> DataFrame:
-    """Each n-gram's `probability` and `weight`. One of each context has the `context_weight`."""
-    odds, lower = F.col("odds"), F.col("lower")
-    return estimates.select(
-        *_tokens(n),
-        (F.col("backoff") * (odds + lower)).cast("float").alias("probability"),
-        _in_units(F.log1p(odds / lower)).alias("weight"),
-        F.when(F.col("is_first"), _in_units(F.log("backoff"))).alias("context_weight"),
+    return (
+        texts.mapInArrow(ask, postings.MESSAGE_SCHEMA)
+        .hint("rebalance", "shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(answer, postings.REPLY_SCHEMA)
+        .repartition("shard")
+        .mapInArrow(_add_up, "key bigint, weight bigint, n_tokens bigint")
     )
 
 
-def _in_units(nats: Column) -> Column:
-    return F.rint(nats / _NATS_PER_UNIT).cast("int")
-
-
-def _write_shards(terms: DataFrame, n: int, n_shards: int) -> str:
-    """Write a row for each shard. Its sorted keys are kept as `gaps`, which compress better."""
-
-    def send(columns: list[np.ndarray], weights: pa.Array) -> pa.RecordBatch:
-        keys, shards = _addresses(columns, n_shards)
-        entries = np.empty(len(weights), _ENTRY)
-        entries["key"], entries["weight"] = keys[:, -1], weights.to_numpy()
-        return postings.pack_replies(entries, shards[:, -1])
-
-    def deal(batches: BatchStream) -> BatchStream:
-        release_spare_memory()
-        for grams in map(pa.concat_batches, batched(batches, _BATCHES_PER_MESSAGE)):
-            yield send([grams[name].to_numpy() for name in _tokens(n)], grams["weight"])
-            if n > 1:
-                firsts = grams.drop_null()
-                context = [firsts[name].to_numpy() for name in _tokens(n)[1:]]
-                weights, is_start = firsts["context_weight"], context[0] >> 1 == START
-                yield send([codes[~is_start] for codes in context], weights.filter(~is_start))
-                # No n-gram ends in `START`. Such a context occurs once per text, as `END` does.
-                yield send([END * 2 + (context[0][is_start] & 1)], weights.filter(is_start))
-
-    def gather(messages: pa.Table) -> pa.Table:
-        entries = Ragged.of_bytes(messages["entries"], _ENTRY).values
-        keys, weights = _summed_by_key(entries["key"], entries["weight"])
-        lists = {"gaps": np.diff(keys, prepend=0), "weights": weights.astype(np.int32)}
-        row = {name: Ragged.of_lengths(lists[name], [len(keys)]).to_lists() for name in lists}
-        return pa.table({"shard": messages["shard"][:1], **row})
-
-    by_shard = terms.drop("probability").mapInArrow(deal, postings.REPLY_SCHEMA).groupBy("shard")
-    rows = by_shard.applyInArrow(gather, "shard int, gaps array<bigint>, weights array<int>")
-    return write_scratch_table(rows, "shard")
-
-
-def _summed_by_key(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys in ascending order, and the total weight of each."""
-    keys, numbers = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(numbers, weights).astype(np.int64)
-
-
 def _add_up(replies: BatchStream) -> BatchStream:
     """Within each batch, add up what the shards found for the same key."""
     for batch in replies:
@@ -317,29 +300,29 @@ def _add_up(replies: BatchStream) -> BatchStream:
 class _Shard:
     """One shard of a model in a task's memory: sorted keys of n-grams, and their weights."""
 
-    def __init__(self, model: KneserNey, number: int):
-        self.number, self._unseen_weights = number, model.unseen_weights
-        # An entry without weight keeps the shard from being empty.
-        keys, weights = [np.zeros(1, np.int64)], [np.zeros(1, np.int32)]
-        for location in model.locations:
-            file_system, path = open_location(f"{location}/shard={number}")
-            if file_system.get_file_info(path).type == fs.FileType.NotFound:
-                # No n-gram falls into this shard, unless the whole model is out of reach.
-                file_system.get_file_info(fs.FileSelector(path.rpartition("/")[0]))
-                continue
-            rows = pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
-            keys += [gaps.values.to_numpy().cumsum() for gaps in rows["gaps"]]
-            weights += [own.values.to_numpy() for own in rows["weights"]]
-        self._keys, self._weights = _summed_by_key(np.concatenate(keys), np.concatenate(weights))
+    def __init__(
+        self, locations: list[list[str]], unseen_weight: int, start_weight: int, number: int
+    ):
+        self.number, self._unseen_weight, self._start_weight = number, unseen_weight, start_weight
+        self._end_key = _keys(*suffix_hashes([np.array([END])]), True)
+        rows = [row for own in locations if (row := read_shard(own, number))]
+        # An entry beyond all keys, without weight, ends every search.
+        keys = [from_cell(row["gaps"]).cumsum() for row in rows] + [[1 << postings.KEY_BITS]]
+        weights = [from_cell(row["weights"]) for row in rows] + [[0]]
+        keys, weights = np.concatenate(keys), np.concatenate(weights)
+        order = keys.argsort(kind="stable")
+        self._keys, self._weights = keys[order], weights[order]
 
     def score(self, messages: pa.RecordBatch) -> np.ndarray:
         """For each document in each message, the summed weights and the number of single tokens."""
         keys, slots, documents = postings.unpack(messages)
         runs = run_offsets(keys)
         asked = keys[runs[:-1]]
-        places = self._keys.searchsorted(asked).clip(max=len(self._keys) - 1)
+        places = self._keys.searchsorted(asked)
         weights = np.where(self._keys[places] == asked, self._weights[places], 0)
-        weights += np.where(asked & _SINGLE, self._unseen_weights[asked & 1], 0)
+        weights += (asked & _SINGLE) * self._unseen_weight
+        # No n-gram ends in `START`. Such a context occurs once per text, as `END` does.
+        weights[asked == self._end_key] += self._start_weight
         sums = np.empty(len(documents), _PARTIAL_SUM)
         sums["key"], sums["n_tokens"] = documents, np.bincount(slots, keys & _SINGLE > 0)
         sums["weight"] = np.bincount(slots, np.repeat(weights, np.diff(runs)))

@@ -43,28 +43,26 @@ def token_ids(texts: pa.Array) -> Ragged:
     return Ragged(ids[words.indices.to_numpy()], offsets)
 
 
-def ngrams(texts: pa.Array, folds: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+def ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The n-gram that ends at each token and at each text's end, and the row of its text.
 
-    N-grams come as `order` columns of *codes*, the newest token first. A code is twice the token's
-    id plus the fold of its text, so two folds share no n-gram. A text is preceded by as many
+    N-grams come as `order` columns of token ids, the newest first. A text is preceded by as many
     `START`s as needed. One without tokens has no n-grams.
     """
     ids = token_ids(texts)
     filled = np.flatnonzero(ids.lengths)
     ids = ids.take(filled).ending_in(END)
-    rows = filled[ids.rows()]
-    columns = [ids.values * 2 + folds[rows]]
+    columns = [ids.values]
     for _ in range(order - 1):
-        codes = np.roll(columns[-1], 1)
-        codes[ids.starts] = START * 2 + folds[filled]
-        columns.append(codes)
-    return columns, rows
+        older = np.roll(columns[-1], 1)
+        older[ids.starts] = START
+        columns.append(older)
+    return columns, filled[ids.rows()]
 
 
 def suffix_hashes(columns: list[np.ndarray]) -> list[np.ndarray]:
     """64-bit hashes of the n-grams' newest token, of their newest two, and so on."""
     hashes = [mix(columns[0])]
-    for codes in columns[1:]:
-        hashes.append(mix(hashes[-1] ^ codes.view(np.uint64)))
+    for ids in columns[1:]:
+        hashes.append(mix(hashes[-1] ^ ids.view(np.uint64)))
     return hashes

@@ -7,6 +7,7 @@ if a retried task cuts its blocks differently. With very many shards the message
 cost approaches that of a row per occurrence.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -44,8 +45,8 @@ def pack(
     slots = np.arange(len(named.values)) - np.repeat(named.starts, named.lengths)
 
     pairs = keys << _SLOT_BITS | np.repeat(slots, np.diff(visits))
-    by_pair = pairs.argsort()
-    pairs = pairs[by_pair[shards[by_pair].argsort(kind="stable")]]
+    for first, end in pairwise(messages.tolist()):
+        pairs[first:end].sort()
     gaps = np.diff(pairs, prepend=0)
     gaps[messages[:-1]] = pairs[messages[:-1]]
     return pa.record_batch(

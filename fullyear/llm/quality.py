@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fullyear.llm.kneser_ney import fit_kneser_ney, perplexities
+from fullyear.llm.kneser_ney import fit_kneser_ney, perplexities, text_fold
 from fullyear.llm.tables import text_or_empty, whole_row
 from fullyear.operators.joins import join_lookup
 from fullyear.operators.ordering import exact_quantiles
@@ -28,8 +28,7 @@ def quality_verdicts(
     """
     trusted_ids = materialize(trusted_ids.select("doc_id").distinct())
     rows = documents.select("doc_id", "lang", "text", _row_key())
-    model = fit_kneser_ney(join_lookup(rows, trusted_ids, ["doc_id"], "semi"), cross_fit=True)
-    scores = store(perplexities(rows, model, "row_key"))
+    scores = store(_cross_perplexities(rows, join_lookup(rows, trusted_ids, ["doc_id"], "semi")))
     scored = store(rows.drop("text").join(scores, "row_key", "left"))
 
     own_language = text_or_empty("lang").alias("scope")
@@ -60,6 +59,16 @@ def drop_low_quality(
     return kept.select("row.*")
 
 
+def _cross_perplexities(rows: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Score each of two folds by a model of the other, with one model on disk at a time."""
+    fold, scores = text_fold(2), []
+    for number in (0, 1):
+        model = fit_kneser_ney(trusted.where(fold != number))
+        scores.append(perplexities(rows.where(fold == number), model, "row_key"))
+        model.discard()
+    return DataFrame.union(*scores)
+
+
 def _row_key() -> Column:
     """Tells rows apart even if their ids are null or repeat."""
     return F.xxhash64("doc_id", text_or_empty("lang"), text_or_empty()).alias("row_key")

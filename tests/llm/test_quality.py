@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fullyear import workspace
 from fullyear.llm import kneser_ney, postings
 from fullyear.llm.kneser_ney import discounts, fit_kneser_ney, perplexities
 from fullyear.llm.ngrams import END, START, split_tokens
@@ -166,3 +167,27 @@ def test_no_wave_shuffles_more_keys_than_the_texts_have_tokens(spark, monkeypatc
     monkeypatch.setattr(kneser_ney, "store", counted_store)
     assert perplexities(documents, model).count() == 400
     assert model.order * max(n_tokens) <= sum(n_tokens)
+
+
+def test_fitting_stores_a_row_per_shard_and_not_per_ngram(spark, monkeypatch):
+    n_rows, write = [], workspace.write_scratch_table
+
+    def counted_write(rows, *partition_by):
+        folder = write(rows, *partition_by)
+        n_rows.append(spark.read.schema(rows.schema).parquet(folder).count())
+        return folder
+
+    monkeypatch.setattr(workspace, "write_scratch_table", counted_write)
+    # Made-up words, all before and after the same two.
+    documents = documents_of(spark, ((n, f"w{n} of the w{n}") for n in range(3000)))
+    model = fit_kneser_ney(documents, ngrams_per_shard=3000)
+    assert 1 < max(n_rows) <= model.n_shards < 10
+
+
+def test_shards_without_ngrams_change_no_perplexity(spark):
+    texts = ["a b", "a b a", "c"]
+    documents = documents_of(spark, enumerate([texts[0].ljust(100), *texts[1:]])).coalesce(1)
+    model = fit_kneser_ney(documents.where("doc_id = 0"), ngrams_per_shard=1)
+    ids = numbered(texts)
+    expected = dict(enumerate(map(TextbookModel(ids[:1], 3).perplexity, ids)))
+    assert dict(perplexities(documents, model).collect()) == pytest.approx(expected, rel=1e-3)
