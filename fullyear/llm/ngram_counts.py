@@ -110,7 +110,7 @@ def _record(n: int, is_link: bool) -> np.dtype:
 def _distinct(columns: list[np.ndarray], n_shards: int) -> tuple[np.ndarray, ...]:
     """The different n-grams in the order of their hashes, their shards, and which each row is."""
     hashes = suffix_hashes(columns)[-1]
-    order = hashes.argsort()
+    order = _ascending(hashes)
     alike = Ragged(order, run_offsets(hashes[order]))
     firsts, numbers = order[alike.starts], np.empty(len(order), np.int32)
     numbers[order] = alike.rows()
@@ -118,6 +118,14 @@ def _distinct(columns: list[np.ndarray], n_shards: int) -> tuple[np.ndarray, ...
     return tokens, shards_of(hashes[firsts], n_shards), numbers
 
 
+def _ascending(hashes: np.ndarray) -> np.ndarray:
+    """A faster `argsort`: sort the high bits with the places attached, then settle the few ties."""
+    n_bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> n_bits << n_bits | np.arange(len(hashes), dtype=np.uint64))
+    nearly = tagged.view(np.int64) & (1 << n_bits) - 1
+    return nearly[hashes[nearly].argsort(kind="stable")]
+
+
 def _link_sums(shard: dict, n_shards: int) -> pa.RecordBatch:
     links, counts = links_of(shard, n_shards), from_cell(shard["counts"])
     counts, (n_links, n) = counts[counts > 0], links.tokens.shape

@@ -22,6 +22,8 @@ from fullyear.workspace import discard, folder_of, store
 MESSAGE_SCHEMA = "shard int, entries binary, sender int"
 
 _TYPE_AND_SIZE = "<3sq"
+# A task builds its shards one after the other, which spreads the cost of starting it.
+_SHARDS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -81,8 +83,10 @@ def gather(
         return pa.Table.from_pylist([row], arrow_schema)
 
     parts, n_turns = [], min(n_turns, n_shards)
+    n_cores = messages.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_shards // n_turns // _SHARDS_PER_TASK, min(n_shards, n_cores))
     for turn in range(n_turns):
-        due = messages.where(F.col("shard") % n_turns == turn).repartition(n_shards, "shard")
+        due = messages.where(F.col("shard") % n_turns == turn).repartition(n_tasks, "shard")
         rows = due.groupBy("shard").applyInArrow(build_row, schema)
         parts.append(store(rows, "shard"))
     return ShardTable(tuple(parts))

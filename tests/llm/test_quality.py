@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from fullyear.llm.kneser_ney import discounts, fit_kneser_ney, perplexities
 from fullyear.llm.ngrams import END, START, split_tokens
 from fullyear.llm.quality import drop_low_quality, quality_verdicts
 from fullyear.session import GROUP_ROWS, configured
+from fullyear.sources.paths import open_location
 from tests.building import table_of
 from tests.comparing import rows_of
 from tests.llm.samples import ODD_TEXTS, documents_of, prose, with_clashing, words
@@ -191,3 +193,13 @@ def test_shards_without_ngrams_change_no_perplexity(spark):
     ids = numbered(texts)
     expected = dict(enumerate(map(TextbookModel(ids[:1], 3).perplexity, ids)))
     assert dict(perplexities(documents, model).collect()) == pytest.approx(expected, rel=1e-3)
+
+
+def test_filtering_leaves_no_model_on_disk(spark):
+    chance = random.Random(9)
+    documents = documents_of(spark, ((n, prose(chance, 3)) for n in range(30))).coalesce(1)
+    scratch = Path(open_location(workspace.shared_folder(spark))[1])
+    shards_before = set(scratch.glob("table-*/shard=*"))
+    kept = drop_low_quality(documents, documents.select("doc_id"), quantile=1.0)
+    assert set(scratch.glob("table-*/shard=*")) == shards_before
+    assert kept.count() == 30
