@@ -20,6 +20,7 @@ REPLY_SCHEMA = "shard int, entries binary"
 
 _SLOT_BITS = (BLOCK_ROWS - 1).bit_length()
 KEY_BITS = 63 - _SLOT_BITS
+_NUMBERS_AT_ONCE = 1 << 16
 
 
 class Postings(NamedTuple):
@@ -37,25 +38,34 @@ def pack(
 
     The rows must be ascending, and the keys have at most `KEY_BITS` bits.
     """
+    receivers, named, gaps = _by_shard(documents, rows, keys, shards)
+    return pa.record_batch(
+        {
+            "shard": receivers.astype(np.int32),
+            "documents": named.to_lists(),
+            "postings": _to_varints(gaps.values).joined(gaps.offsets).to_binary(),
+        }
+    )
+
+
+def _by_shard(
+    documents: np.ndarray, rows: np.ndarray, keys: np.ndarray, shards: np.ndarray
+) -> tuple[np.ndarray, Ragged, Ragged]:
+    """The shards that get a message, and for each its documents and the gaps between its pairs."""
     shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
     by_shard = shards.argsort(kind="stable")
-    shards, rows, keys = shards[by_shard], rows[by_shard], keys[by_shard]
+    shards, rows = shards[by_shard], rows[by_shard]
     messages, visits = run_offsets(shards), run_offsets(shards, rows)
     named = Ragged(documents[rows[visits[:-1]]], visits.searchsorted(messages))
     slots = np.arange(len(named.values)) - np.repeat(named.starts, named.lengths)
 
-    pairs = keys << _SLOT_BITS | np.repeat(slots, np.diff(visits))
+    pairs = keys[by_shard] << _SLOT_BITS | np.repeat(slots, np.diff(visits))
     for first, end in pairwise(messages.tolist()):
         pairs[first:end].sort()
-    gaps = np.diff(pairs, prepend=0)
+    gaps = np.empty_like(pairs)
+    np.subtract(pairs[1:], pairs[:-1], out=gaps[1:])
     gaps[messages[:-1]] = pairs[messages[:-1]]
-    return pa.record_batch(
-        {
-            "shard": shards[messages[:-1]].astype(np.int32),
-            "documents": named.to_lists(),
-            "postings": _to_varints(gaps).joined(messages).to_binary(),
-        }
-    )
+    return shards[messages[:-1]], named, Ragged(gaps, messages)
 
 
 def unpack(messages: pa.RecordBatch | pa.Table) -> Postings:
@@ -82,11 +92,14 @@ def _to_varints(numbers: np.ndarray) -> Ragged:
     for n_bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
         lengths += numbers >= 1 << n_bits
     offsets = offsets_of(lengths)
-    coded, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(places):
-        coded[places] = numbers.astype(np.uint8) | 128
-        longer = np.flatnonzero(numbers >= 128)
-        places, numbers = places[longer] + 1, numbers[longer] >> 7
+    coded = np.empty(offsets[-1], np.uint8)
+    for first in range(0, len(numbers), _NUMBERS_AT_ONCE):
+        some = slice(first, first + _NUMBERS_AT_ONCE)
+        places, rest = offsets[:-1][some], numbers[some]
+        while len(places):
+            coded[places] = rest.astype(np.uint8) | 128
+            longer = np.flatnonzero(rest >= 128)
+            places, rest = places[longer] + 1, rest[longer] >> 7
     coded[offsets[1:] - 1] &= 127
     return Ragged(coded, offsets)
 

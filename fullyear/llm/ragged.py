@@ -1,5 +1,7 @@
 """Rows of unequal length as two flat numpy arrays, the layout of Arrow's texts and lists."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -131,6 +133,16 @@ def release_spare_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
+def release_spare_heap() -> None:
+    """Also hand back what glibc has kept, which a reused worker would hold for the rest of a job.
+
+    This costs more than `release_spare_memory`, as numpy then has to ask for fresh pages.
+    """
+    release_spare_memory()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(ctypes.c_size_t(0))
+
+
 def text_blocks(texts: pa.Array) -> Iterator[slice]:
     """The blocks of a string or binary column."""
     release_spare_memory()

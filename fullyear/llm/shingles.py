@@ -170,20 +170,36 @@ def _count_shard(messages: pa.Table) -> np.ndarray:
     """An entry for each key in each document, except for shingles that occur only once."""
     shard = messages["shard"][0].as_py()
     keys, slots, documents = postings.unpack(messages)
-    repeats = run_offsets(keys, slots)
-    keys, slots, counts = keys[repeats[:-1]], slots[repeats[:-1]], np.diff(repeats)
-    _, numbers, frequencies = np.unique(keys, return_inverse=True, return_counts=True)
-    recurs = (frequencies[numbers] > 1) | (counts > 1)
+    keys, slots, counts = _without_repeats(keys, slots)
+    numbers = _dense_ranks(keys)
+    frequencies = np.bincount(numbers)
+    recurs = (frequencies > 1)[numbers] | (counts > 1)
     kept = np.flatnonzero(recurs | (keys >> _HASH_BITS != _ORDINARY))
+    numbers = numbers[kept].astype(np.int64)
 
     entries = np.empty(len(kept), _ENTRY)
     entries["kind"], values = np.divmod(keys[kept], 1 << _HASH_BITS)
-    entries["value"] = np.where(entries["kind"] == _ORDINARY, shard << 32 | numbers[kept], values)
-    entries["count"], entries["frequency"] = counts[kept], frequencies[numbers[kept]]
+    entries["value"] = np.where(entries["kind"] == _ORDINARY, shard << 32 | numbers, values)
+    entries["count"], entries["frequency"] = counts[kept], frequencies[numbers]
     entries["doc_id"] = documents[slots[kept]]
     return entries
 
 
+def _without_repeats(keys: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each pair of a key and a slot once, and how often it came."""
+    repeats = run_offsets(keys, slots)
+    slots, counts = slots[repeats[:-1]].astype(np.int32), np.diff(repeats).astype(np.int32)
+    return keys[repeats[:-1]], slots, counts
+
+
+def _dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """The inverse that `np.unique` gives, without its many copies of the keys."""
+    order = keys.argsort()
+    ascending, ranks = keys[order], np.zeros(len(keys), np.int32)
+    ranks[order[1:]] = np.cumsum(ascending[1:] != ascending[:-1], dtype=np.int32)
+    return ranks
+
+
 def _hot_frequencies(entries: DataFrame, n_hot: int) -> np.ndarray:
     def count(batches: BatchStream) -> BatchStream:
         for batch in batches:

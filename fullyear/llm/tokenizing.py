@@ -9,14 +9,14 @@ import os
 import re
 import string
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fullyear.llm.ragged import Ragged, offsets_of, release_spare_memory, text_blocks
+from fullyear.llm.ragged import Ragged, offsets_of, release_spare_heap, text_blocks
 
 TOKEN_ID = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -25,7 +25,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 EncodedBlocks = Iterator[tuple[slice, Ragged]]
 
 _CACHED_WORDS = 750_000
-_BLOCKS_PER_LOOKUP = 4
+# In scripts without blanks a word can be a whole paragraph.
+_CACHED_BYTES = 32 << 20
 _NEW_WORDS_AT_ONCE = 50_000
 _WORDS_PER_CALL = 128
 
@@ -86,23 +87,18 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> EncodedBlocks:
         """The ids of the texts, a block at a time."""
-        for some_blocks in batched(text_blocks(texts), _BLOCKS_PER_LOOKUP):
-            yield from self._encode_blocks(texts, some_blocks)
-            release_spare_memory()
+        for block in text_blocks(texts):
+            release_spare_heap()
+            yield block, self._encode_block(Ragged.of_bytes(texts[block]))
 
-    def _encode_blocks(self, texts: pa.Array, blocks: Iterable[slice]) -> EncodedBlocks:
-        if len(self._words) > _CACHED_WORDS:
+    def _encode_block(self, text: Ragged) -> Ragged:
+        n_bytes = self._words.nbytes + self._ids.values.nbytes
+        if len(self._words) > _CACHED_WORDS or n_bytes > _CACHED_BYTES:
             self._forget()
-        words, layout = [self._words], []
-        for block in blocks:
-            text = Ragged.of_bytes(texts[block])
-            bounds = self._word_bounds(text)
-            words.append(Ragged(text.values, bounds).to_strings())
-            layout.append((block, bounds.searchsorted(text.offsets)))
-        numbers = self._number(pa.concat_arrays(words))
-        for block, text_offsets in layout:
-            yield block, self._ids.take(numbers[: text_offsets[-1]]).joined(text_offsets)
-            numbers = numbers[text_offsets[-1] :]
+        bounds = self._word_bounds(text)
+        words = Ragged(text.values, bounds).to_strings().dictionary_encode()
+        numbers = self._number(words.dictionary)[words.indices.to_numpy()]
+        return self._ids.take(numbers).joined(bounds.searchsorted(text.offsets))
 
     def _word_bounds(self, text: Ragged) -> np.ndarray:
         data = text.values.tobytes()
@@ -122,14 +118,20 @@ class WordCache:
         is_bound[text.offsets] = True
         return np.flatnonzero(is_bound)
 
-    def _number(self, known_and_fresh: pa.Array) -> np.ndarray:
-        """Number the words that follow the known ones, and encode those never seen before."""
-        n_known, numbered = len(self._words), known_and_fresh.dictionary_encode()
-        self._words = numbered.dictionary
-        for first in range(n_known, len(self._words), _NEW_WORDS_AT_ONCE):
-            new_ids = self._encode_words(self._words.slice(first, _NEW_WORDS_AT_ONCE))
+    def _number(self, distinct: pa.Array) -> np.ndarray:
+        """The places of distinct words in the cache. Those never seen before are encoded."""
+        # The cache is looked up in the block, so the hash table does not grow with the cache.
+        found = pc.index_in(self._words, distinct)
+        numbers = np.full(len(distinct), -1, np.int32)
+        numbers[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        is_new = numbers < 0
+        new_words = distinct.filter(is_new)
+        numbers[is_new] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        for first in range(0, len(new_words), _NEW_WORDS_AT_ONCE):
+            new_ids = self._encode_words(new_words.slice(first, _NEW_WORDS_AT_ONCE))
             self._ids = self._ids.followed_by(new_ids)
-        return numbered.indices.to_numpy()[n_known:]
+        return numbers
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
@@ -155,6 +157,10 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The library's own word cache outlives its tokenizer, so every task would leave one behind
+        # in the worker. Not every kind of model has one.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._cache = None
         if is_plain_byte_level(parsed := json.loads(definition)):
             added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
