@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fullyear.functions.arithmetic import measure_totals, total
+from fullyear.functions.arithmetic import measure_totals, sum_or_zero, total
 from fullyear.functions.periods import SECONDS_PER_DAY, is_numeric_year, period_end
 from fullyear.operators.joins import filter_words, possible_matches
 from fullyear.operators.lines import kept_lines, normalize_codes, period_sales
@@ -15,9 +15,12 @@ from fullyear.settings import DEFAULTS, Settings
 from fullyear.sources.published import PublishedTable
 from fullyear.sources.tables import StoredTable
 from fullyear.streaming.job import StreamJob
-from fullyear.workspace import discard, store
+from fullyear.workspace import discard, materialize, size_of, store
 
+_OUTLET_PERIOD = (*PERIOD, "outlet_id")
 _LINES_PER_TASK = 500_000
+# A filter with this many words for each of its lines passes about one other line in a million.
+_SPARSE_FILTER_WORDS = 100
 # How often a sample shows a line with as many copies as one task takes, and what counts as a sign.
 _EXPECTED_SIGHTINGS, _LEAST_SIGHTINGS = 16, 4
 _MICROS_PER_DAY = SECONDS_PER_DAY * 10**6
@@ -43,28 +46,41 @@ def distinct_lines(lines: DataFrame, output: str, settings: Settings = DEFAULTS)
 
     def append_new(batch: DataFrame) -> None:
         batch = store(batch)
-        if periods := table.partitions_of(batch):
-            table.append(not_yet_in(table.read(periods), batch))
+        counts = _count_lines(batch)
+        if periods := table.partitions_of(counts):
+            table.append(not_yet_in(table.read(periods), batch, counts))
         discard(batch)
 
     kept = normalize_codes(kept_lines(period_sales(lines, settings), settings))
     return StreamJob(kept.select(*table.schema.names), "append", append_new, table.read, output)
 
 
-def not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
+def not_yet_in(stored: DataFrame, rows: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One copy of each line that is not stored, partitioned in ranges of periods and outlets.
 
     The scan skips the row groups of other outlets, and a filter of bounded size holds back the
     stored lines that are not among the new ones. For a batch with too many lines for that, it knows
     their outlets' periods. The rest is shuffled once, into as many tasks as its size needs.
+
+    The stored lines are read once. `counts` is `_count_lines(rows)`, if the caller has it already.
     """
-    n_rows, *outlets = rows.agg(F.count("*"), F.min("outlet_id"), F.max("outlet_id")).first()
-    outlet_period = [*PERIOD, "outlet_id"]
-    whole_line = list(dict.fromkeys(outlet_period + rows.columns))
-    key = whole_line if n_rows <= filter_words(rows.sparkSession) else outlet_period
-    alike = possible_matches(stored.where(F.col("outlet_id").between(*outlets)), rows, key)
-    n_tasks = max(math.ceil((n_rows + alike.count()) / _LINES_PER_TASK), 1)
-    if n_tasks > 1 and _has_hot_copies(rows):
+    counts = _count_lines(rows) if counts is None else counts
+    extent = sum_or_zero("count"), F.min("outlet_id"), F.max("outlet_id")
+    n_rows, *outlets = counts.agg(*extent).first()
+    n_words = filter_words(rows.sparkSession)
+    whole_line = list(dict.fromkeys([*_OUTLET_PERIOD, *rows.columns]))
+    keys, on = (rows, whole_line) if n_rows <= n_words else (counts, _OUTLET_PERIOD)
+    alike = possible_matches(stored.where(F.col("outlet_id").between(*outlets)), keys, on)
+    if n_rows * _SPARSE_FILTER_WORDS <= n_words:
+        # Little passes but the one stored copy that a line can have, so there is no need to count.
+        n_alike = n_rows
+    else:
+        alike = materialize(alike)
+        n_alike = size_of(alike).n_rows
+        # Beside many almost empty partitions, Spark would sample the full ones twice for ranges.
+        alike = alike.coalesce(_tasks_for(n_alike))
+    n_tasks = _tasks_for(n_rows + n_alike)
+    if n_tasks > 1 and _has_hot_copies(counts):
         rows = rows.distinct()
     return (
         rows.withColumn("is_new", F.lit(True))
@@ -77,13 +93,27 @@ def not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _has_hot_copies(rows: DataFrame) -> bool:
-    """Whether a sample suggests that the copies of some row are too many to send to one task."""
+def _count_lines(rows: DataFrame) -> DataFrame:
+    """The `count` of lines per outlet and period: all that planning a batch needs, in one scan.
+
+    The lines of a small sample are counted apart, each under its hash in `sampled`.
+    """
     fraction = min(_EXPECTED_SIGHTINGS / GROUP_ROWS.of(rows.sparkSession), 1.0)
-    sightings = rows.sample(fraction, seed=0).groupBy(*rows.columns).count()
+    sampled = F.when(F.rand(seed=0) < fraction, F.xxhash64(*rows.columns))
+    marked = rows.select(*_OUTLET_PERIOD, sampled.alias("sampled"))
+    return materialize(marked.groupBy(*marked.columns).count())
+
+
+def _has_hot_copies(counts: DataFrame) -> bool:
+    """Whether the sample suggests that the copies of some line are too many to send to one task."""
+    sightings = counts.where(F.isnotnull("sampled"))
     return not sightings.where(F.col("count") >= _LEAST_SIGHTINGS).isEmpty()
 
 
+def _tasks_for(n_lines: int) -> int:
+    return max(math.ceil(n_lines / _LINES_PER_TASK), 1)
+
+
 def outlet_month_totals(sales: DataFrame) -> DataFrame:
     """Lines, units and revenue per outlet and period, without a catalog match."""
     return sales.groupBy("outlet_id", *PERIOD).agg(F.count("*").alias("n_lines"), *measure_totals())

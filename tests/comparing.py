@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 TABLES = ("outlet_lines", "resent_lines", "product_catalog", "inbox_files", "lineitem", "part")
@@ -41,6 +42,18 @@ def shuffled_rows(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in TABLES:

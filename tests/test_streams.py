@@ -24,7 +24,14 @@ from tests.building import (
     utc,
     write_files,
 )
-from tests.comparing import assert_same_rows, keyed, plan_of, rows_of, shuffled_rows
+from tests.comparing import (
+    assert_same_rows,
+    counting_reads,
+    keyed,
+    plan_of,
+    rows_of,
+    shuffled_rows,
+)
 
 
 class Feed:
@@ -147,6 +154,31 @@ def test_the_copies_of_a_much_repeated_line_do_not_meet_in_one_task(spark, monke
         assert_same_rows(arrivals.not_yet_in(stored, batch), batch.subtract(stored))
 
 
+@pytest.mark.parametrize(
+    ("filter_bytes", "lines_per_task", "batch_scans"),
+    [(BROADCAST_BYTES.default, 5000, 3), (64_000, 500, 4), (6400, 500, 3)],
+)
+def test_a_batch_reads_the_stored_lines_once(
+    spark, monkeypatch, filter_bytes, lines_per_task, batch_scans
+):
+    monkeypatch.setattr(arrivals, "_LINES_PER_TASK", lines_per_task)
+    old = sales_of(spark, *(line(outlet=n % 40, units=n) for n in range(1000)))
+    new = sales_of(spark, *(line(outlet=n % 40, units=n) for n in range(900, 1700)))
+    (stored, stored_reads), (batch, batch_reads) = counting_reads(old), counting_reads(new)
+    with configured(spark, {BROADCAST_BYTES.key: filter_bytes}):
+        assert_same_rows(arrivals.not_yet_in(stored, batch), new.subtract(old))
+    assert stored_reads.value == 1000
+    assert batch_reads.value <= batch_scans * 800
+
+
+def test_null_empty_and_repeated_lines_are_told_apart(spark, any_size):
+    odd = [line(code=None), line(code=""), line(units=None), line(units=0), line(revenue=None)]
+    stored, batch = sales_of(spark, *odd[::2]), sales_of(spark, *odd, *odd)
+    assert_same_rows(arrivals.not_yet_in(stored, batch), sales_of(spark, *odd[1::2]))
+    assert_same_rows(arrivals.not_yet_in(stored.limit(0), batch), sales_of(spark, *odd))
+    assert rows_of(arrivals.not_yet_in(stored, batch.limit(0))) == []
+
+
 def test_one_late_line_stores_one_slot(spark, feed):
     job = arrivals.reporting_spells(feed.lines, feed.output)
     feed.send(job, *(line(outlet=outlet) for outlet in range(50)))
