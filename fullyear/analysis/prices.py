@@ -1,15 +1,21 @@
 """Price levels from the same products in the same outlets."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fullyear.functions.arithmetic import ratio, total
+from fullyear.functions.arithmetic import ratio, sum_or_zero, total
 from fullyear.functions.periods import period_label
 from fullyear.operators.panel import line_sums, on_calendar
-from fullyear.schemas import SERIES
+from fullyear.schemas import MEASURES, SERIES
 from fullyear.workspace import materialize
 
 _ITEM = (*SERIES, "product_code")
+_LINES_PER_TASK = 100_000
+# More lines of one item take no more memory, but from here on their task would finish late.
+_HOT_ITEM_LINES = 10 * _LINES_PER_TASK
+_SAMPLE_FRACTION = 0.001
 
 
 def matched_price_index(counted: DataFrame) -> DataFrame:
@@ -50,29 +56,59 @@ def matched_price_index(counted: DataFrame) -> DataFrame:
 def _links(counted: DataFrame) -> DataFrame:
     """Per class and pair of months `start <= end`: the common items and their `log_ratio`.
 
-    An item has at most one price per month. Its pairs of months are summed where they arise, so
-    only one row per pair of months and task is shuffled.
+    An item has at most one price per month, so a window over its earlier prices holds one short
+    list at a time, where a grouping would buffer the lists of all items. Pairs of months are summed
+    where they arise, so only one row per pair of months and task is shuffled. `revenue` is that of
+    the month where `start == end`, and 0 for the other pairs.
     """
     log_price = F.log(ratio("revenue", "units")).alias("log_price")
+    price = F.struct("running_month", F.col("revenue").cast("double").alias("weight"), "log_price")
+    history = Window.partitionBy(*_ITEM).orderBy("running_month")
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pairs = (
-        on_calendar(counted)
+        _partition_by_item(on_calendar(counted))
         .groupBy(*_ITEM, "running_month")
         .agg(*line_sums(F.col("n_listings")))
         .where((F.col("units") > 0) & (F.col("revenue") > 0))
-        .groupBy(*_ITEM)
-        .agg(F.collect_list(F.struct("running_month", "revenue", log_price)).alias("months"))
-        .select("product_class", "months", F.explode("months").alias("old"))
-        .select("product_class", "old", F.explode("months").alias("new"))
-        .where(F.col("old.running_month") <= F.col("new.running_month"))
+        .select(*_ITEM, "running_month", "revenue", log_price)
+        .withColumn("prices", F.collect_list(price).over(so_far))
+        .select("product_class", "revenue", price.alias("new"), "prices")
+        .select("product_class", "revenue", "new", F.explode("prices").alias("old"))
     )
+    is_own = F.col("old.running_month") == F.col("new.running_month")
     change = F.col("new.log_price") - F.col("old.log_price")
-    weights = [F.col(f"{side}.revenue").cast("double") for side in ("old", "new")]
+    weights = [F.col(f"{side}.weight") for side in ("old", "new")]
     return pairs.groupBy(
         "product_class",
         F.col("old.running_month").alias("start"),
         F.col("new.running_month").alias("end"),
     ).agg(
         F.count("*").alias("n_items"),
-        total("new.revenue").alias("revenue"),
+        total(F.when(is_own, F.col("revenue"))).alias("revenue"),
         (sum(F.sum(weight * change) / F.sum(weight) for weight in weights) / 2).alias("log_ratio"),
     )
+
+
+def _partition_by_item(dated: DataFrame) -> DataFrame:
+    """Deal whole items to as many tasks as the number of lines needs.
+
+    Most items have a line or two per month, so summing before the shuffle would make each scanning
+    task hold nearly all that it reads. Only the lines of hot items are summed first. A sample tells
+    which these are and how many lines there are; it has no bearing on the result.
+    """
+    lines = dated.select(*_ITEM, "running_month", "n_listings", *MEASURES)
+    sample = lines.select(*_ITEM).sample(_SAMPLE_FRACTION, seed=0)
+    items = materialize(sample.groupBy(*_ITEM).agg((F.count("*") / _SAMPLE_FRACTION).alias("n")))
+    is_hot = F.col("n") > _HOT_ITEM_LINES
+    n_lines, n_hot = items.agg(sum_or_zero("n"), F.count_if(is_hot)).first()
+    if n_hot:
+        hot = F.broadcast(items.where(is_hot))
+        summed = (
+            lines.join(hot, list(_ITEM), "semi")
+            .groupBy(*_ITEM, "running_month")
+            .agg(*line_sums(F.col("n_listings")))
+            .select(*_ITEM, "running_month", F.lit(1).alias("n_listings"), *MEASURES)
+        )
+        lines = lines.join(hot, list(_ITEM), "anti").unionByName(summed)
+    n_cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(max(math.ceil(n_lines / _LINES_PER_TASK), n_cores), *_ITEM)
