rolling_year_estimates: shuffle the panel by outlet only once

Symptom: The same panel was shuffled by outlet for the profile and again for the estimates, and a third time when median groups are large.
Evidence: The panel was stored before it was repartitioned, so each later pass repeated that exchange. On 1.2 million lines two stages wrote the same 110,259 rows.
Fix: Keep only the needed columns, repartition first and store the panel with its partitioning, which all windows then reuse.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1597 -> 1586 s, shuffle 2.46 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 189 -> 189 MB; at 6 GB of input CPU 7281 -> 6811 s, shuffle 10.28 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 4.84 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 1609 -> 1417 s, shuffle 2.40 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -28,26 +28,24 @@ from fullyear.operators.series import (
 )
 from fullyear.schemas import MEASURE_TYPE, MEASURES, PANEL_KEY, PROFILE_KEY, SERIES
 from fullyear.settings import DEFAULTS, Settings
-from fullyear.workspace import materialize
+from fullyear.workspace import materialize, materialize_partitioned
 
 
 def rolling_year_estimates(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Moving annual totals: profile and estimates of every twelve-month span, by `span_end`.
 
-    Spans end in each month of the panel that has eleven months of history before it. A row is
-    copied to the twelve spans that it can lie in, but only after the shuffle by outlet, which all
-    windows reuse; so the copies are neither shuffled nor stored.
+    Spans end in each month of the panel that has eleven months of history before it. The panel is
+    shuffled by outlet once and kept that way, for the windows of both profile and estimates. Only
+    then is a row copied to the twelve spans that it can lie in, so the copies are not shuffled.
     """
-    dated = materialize(on_calendar(panel))
+    rows = on_calendar(panel).select(*SERIES, "month", "running_month", *MEASURES)
+    dated = materialize_partitioned(spread_before_copying(rows, "outlet_id"))
     # Two-digit years allow at most 1,200 distinct months.
     months = sorted(dated.agg(F.collect_set("running_month")).first()[0])
     ends = [month for month in months if month >= months[0] + MONTHS_PER_YEAR - 1]
     covering = F.sequence("running_month", F.col("running_month") + MONTHS_PER_YEAR - 1)
-    spans = (
-        spread_before_copying(dated, "outlet_id")
-        .select(F.explode(covering).alias("span_end"), *SERIES, "month", *MEASURES)
-        .where(F.col("span_end").isin(ends))
-    )
+    copies = dated.select(F.explode(covering).alias("span_end"), *SERIES, "month", *MEASURES)
+    spans = copies.where(F.col("span_end").isin(ends))
     span = ["span_end"]
     bound = largest_group(dated, ["product_class", "running_month"])
     medians = median_indices(conditional_indices(spans, settings, span), span, group_bound=bound)

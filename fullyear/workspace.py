@@ -74,6 +74,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_partitioned(rows: DataFrame) -> DataFrame:
+    """`materialize` repartitioned rows so that later queries use their partitioning as it is.
+
+    A checkpoint only knows its partitioning if that was fixed before the plan ran.
+    """
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(rows)
+
+
 def size_of(materialized: DataFrame) -> Size:
     """What `materialize` measured of a table that it returned."""
     return _sizes[materialized]
