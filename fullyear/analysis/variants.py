rolling_year_estimates: size the median sketches to what a task holds

Symptom: Once a class has more than 100,000 series in a month, the sketches that narrow the medians down are the largest shuffle of the query.
Evidence: Every task sends a sketch for each span, class and month. It holds only a few thousand values of each, so a sketch of accuracy 1,000 is almost as large as the values.
Fix: exact_quantiles takes the accuracy as an option, with the old default. The rolling estimates derive it from the values per task. The medians stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1597 -> 1586 s, shuffle 2.46 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 189 -> 189 MB; at 6 GB of input CPU 7281 -> 6811 s, shuffle 10.28 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 4.84 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 1609 -> 1417 s, shuffle 2.40 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -17,7 +17,7 @@ from fullyear.operators.estimates import (
 )
 from fullyear.operators.joins import join_lookup, spread_before_copying
 from fullyear.operators.lines import counted_lines, product_lines
-from fullyear.operators.ordering import largest_group
+from fullyear.operators.ordering import largest_group, sketch_accuracy
 from fullyear.operators.panel import line_sums, monthly_sales, on_calendar
 from fullyear.operators.profile import median_indices, normalize_profile
 from fullyear.operators.series import (
@@ -48,7 +48,10 @@ def rolling_year_estimates(panel: DataFrame, settings: Settings = DEFAULTS) -> D
     spans = copies.where(F.col("span_end").isin(ends))
     span = ["span_end"]
     bound = largest_group(dated, ["product_class", "running_month"])
-    medians = median_indices(conditional_indices(spans, settings, span), span, group_bound=bound)
+    # Every task holds a few values of each of the many groups; a fine sketch would be as large.
+    accuracy = sketch_accuracy(bound / max(dated.rdd.getNumPartitions(), 1))
+    indexed = conditional_indices(spans, settings, span)
+    medians = median_indices(indexed, span, group_bound=bound, accuracy=accuracy)
     estimates = annual_estimates(spans, normalize_profile(medians, settings, span), settings, span)
     return estimates.withColumn("span_end", period_label("span_end"))
 

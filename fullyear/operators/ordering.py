@@ -15,7 +15,8 @@ MEDIAN = 0.5
 
 Quantiles = Mapping[str, tuple[str, float]]
 
-_SKETCH_ACCURACY = 1000
+SKETCH_ACCURACY = 1000
+_LEAST_ACCURACY = 100
 
 
 def running_totals(
@@ -63,12 +64,22 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     return largest[0] if largest else 0
 
 
+def sketch_accuracy(values_per_task: float) -> int:
+    """An `accuracy` for `exact_quantiles`, given how many values of a group one task holds.
+
+    Each task shuffles a sketch per group, which grows with the accuracy, and then the values near
+    the quantile, which shrink with it. The two balance at a few times the root of the values.
+    """
+    return min(max(round(4 * math.sqrt(values_per_task)), _LEAST_ACCURACY), SKETCH_ACCURACY)
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     quantiles: Quantiles,
     group_bound: int | None = None,
     times: str | None = None,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """One row per group with exact, linearly interpolated quantiles; nulls are skipped.
 
@@ -81,6 +92,7 @@ def exact_quantiles(
         quantiles: Input column and probability for each output column.
         group_bound: A known upper bound of the group sizes; a low one saves the check.
         times: An integer column that says how often each row counts; once if not given.
+        accuracy: Of the sketch that narrows a large group down. It changes the cost only.
 
     Returns:
         `keys`, `n_values` (non-null values of the first input column) and the quantiles.
@@ -89,7 +101,7 @@ def exact_quantiles(
     if group_bound is None or group_bound > limit:
         group_bound = largest_group(rows, keys)
     if group_bound > limit:
-        return _ranked_quantiles(rows, keys, quantiles, times)
+        return _ranked_quantiles(rows, keys, quantiles, times, accuracy)
     if times:
         return _weighted_quantiles(rows, keys, quantiles, times)
 
@@ -122,7 +134,7 @@ def _interpolate(below: Column, above: Column, part: Column) -> Column:
 
 
 def _ranked_quantiles(
-    rows: DataFrame, keys: Sequence[str], quantiles: Quantiles, times: str | None
+    rows: DataFrame, keys: Sequence[str], quantiles: Quantiles, times: str | None, accuracy: int
 ) -> DataFrame:
     """Count equal values, rank the distinct ones across tasks, and pick those at each position."""
     values = rows.select(
@@ -131,7 +143,7 @@ def _ranked_quantiles(
         *(F.col(column).cast("double").alias(name) for name, (column, _) in quantiles.items()),
     )
     if not times:
-        values = _collapse_far_values(materialize(values), keys, quantiles)
+        values = _collapse_far_values(materialize(values), keys, quantiles, accuracy)
     distinct_values = (
         values.select(*keys, "_n", F.posexplode(F.array(*quantiles)).alias("_target", "_value"))
         .groupBy(*keys, "_target", "_value")
@@ -157,19 +169,21 @@ def _ranked_quantiles(
     )
 
 
-def _collapse_far_values(values: DataFrame, keys: Sequence[str], quantiles: Quantiles) -> DataFrame:
+def _collapse_far_values(
+    values: DataFrame, keys: Sequence[str], quantiles: Quantiles, accuracy: int
+) -> DataFrame:
     """Turn the values that are certainly below or above a quantile into -inf or +inf.
 
-    Their ranks still count, but they collapse before the shuffle, so only about 0.6% of a large
+    Their ranks still count, but they collapse before the shuffle, so only `6 / accuracy` of a large
     group is sorted. The bracket comes from a sketch, and is wider than its guaranteed rank error.
     """
-    margin = 3 / _SKETCH_ACCURACY
+    margin = 3 / accuracy
     brackets, collapsed = [], {}
     for name, (_, p) in quantiles.items():
         around = [max(p - margin, 0.0), min(p + margin, 1.0)]
-        ends = F.percentile_approx(name, around, _SKETCH_ACCURACY)
+        ends = F.percentile_approx(name, around, accuracy)
         # In a smaller group the margin would be less than the gap between two neighbours.
-        brackets.append(F.when(F.count(name) >= 2 * _SKETCH_ACCURACY, ends).alias(f"_{name}"))
+        brackets.append(F.when(F.count(name) >= 2 * accuracy, ends).alias(f"_{name}"))
         value, bracket = F.col(name), F.col(f"_{name}")
         far = F.when(value < bracket[0], -math.inf).when(value > bracket[1], math.inf)
         collapsed[name] = far.otherwise(value)

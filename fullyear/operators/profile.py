@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fullyear.functions.arithmetic import or_zero, ratio, sum_or_zero
 from fullyear.operators.joins import join_lookup
-from fullyear.operators.ordering import MEDIAN, exact_quantiles
+from fullyear.operators.ordering import MEDIAN, SKETCH_ACCURACY, exact_quantiles
 from fullyear.operators.series import INDICES, conditional_indices
 from fullyear.schemas import MEASURES, PROFILE_KEY
 from fullyear.settings import DEFAULTS, Settings
@@ -30,16 +30,18 @@ def median_indices(
     span: Sequence[str] = (),
     with_quartiles: bool = False,
     group_bound: int | None = None,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """Exact, unweighted medians of the indices, and the `n_series` behind them.
 
     Every class and month of the input gets a row, with null medians if no series has indices there.
-    `group_bound` is as in `exact_quantiles`.
+    `group_bound` and `accuracy` are as in `exact_quantiles`.
     """
     points = QUARTILES if with_quartiles else {"median": MEDIAN}
     quantiles = {f"{m}_{name}": (f"{m}_index", p) for m in MEASURES for name, p in points.items()}
     key = [*span, *PROFILE_KEY]
-    medians = exact_quantiles(paired_indices(indexed), key, quantiles, group_bound)
+    paired = paired_indices(indexed)
+    medians = exact_quantiles(paired, key, quantiles, group_bound, accuracy=accuracy)
     return medians.withColumnRenamed("n_values", "n_series")
 
 

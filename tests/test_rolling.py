@@ -1,10 +1,14 @@
 """What moving annual totals shuffle, and what they make of odd panels."""
 
+import random
+
 from pytest import approx
 
 from fullyear.analysis.variants import rolling_year_estimates
+from fullyear.operators import ordering
+from fullyear.session import GROUP_ROWS, configured
 from tests.building import ALL_YEAR, panel_of, series
-from tests.comparing import keyed, rows_of, shuffled_rows
+from tests.comparing import assert_same_rows, keyed, rows_of, shuffled_rows
 
 
 def test_the_estimates_reuse_the_shuffle_by_outlet(spark):
@@ -15,6 +19,26 @@ def test_the_estimates_reuse_the_shuffle_by_outlet(spark):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_large_groups_get_a_coarse_sketch_and_the_same_medians(spark, monkeypatch):
+    chance = random.Random(4)
+    revenues = [{m: chance.randint(1, 9999) for m in ALL_YEAR} for _ in range(600)]
+    panel = panel_of(spark, *(series(n, "E", ALL_YEAR, 1, r) for n, r in enumerate(revenues)))
+    panel = panel.where("outlet_id >= 10 OR month < 12")
+    expected = keyed(rolling_year_estimates(panel), "outlet_id")
+
+    accuracies, sketch = [], ordering.F.percentile_approx
+
+    def noting_accuracy(column, points, accuracy):
+        accuracies.append(accuracy)
+        return sketch(column, points, accuracy)
+
+    monkeypatch.setattr(ordering.F, "percentile_approx", noting_accuracy)
+    with configured(spark, {GROUP_ROWS.key: 500}):
+        assert_same_rows(rolling_year_estimates(panel), list(expected.values()))
+    assert accuracies == [100, 100]
+    assert [ordering.sketch_accuracy(n) for n in (0, 2500, 10**6)] == [100, 200, 1000]
+
+
 def test_null_keys_repeated_rows_and_short_histories(spark):
     panel = panel_of(
         spark,
